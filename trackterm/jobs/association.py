@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackterm.jobs.ingest import set_aside_short_lines
+from trackterm.jobs.ingest import default_quarantine, set_aside_short_lines
 from trackterm.operators.corpus.association import (
     attach_stems,
     category_stem_jaccard,
@@ -41,7 +41,7 @@ def run_association(
     With ``dictionary``, terms are replaced by their stems. With ``distinct``, repeated rows count once. Assignment
     and dictionary lines with a single field go to ``quarantine``, by default ``<output>_rejected``.
     """
-    quarantine = quarantine or f"{str(output).rstrip('/')}_rejected"
+    quarantine = quarantine or default_quarantine(output)
     assignment_lines = union_shards(spark, assignments)
     set_aside_short_lines(assignment_lines, f"{quarantine}/assignments")
     doc_categories, doc_terms = parse_assignments(assignment_lines), read_term_vectors(spark, vectors)

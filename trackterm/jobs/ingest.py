@@ -13,6 +13,11 @@ from trackterm.sources.sinks import write_table
 from trackterm.sources.text_files import Paths, union_shards
 
 
+def default_quarantine(output: str) -> str:
+    """A folder beside ``output``, so that the output itself holds nothing but results."""
+    return f"{os.fspath(output).rstrip('/')}_rejected"
+
+
 def set_aside_short_lines(lines: DataFrame, quarantine: str) -> None:
     """Replace ``quarantine`` with the lines that have one field where two are needed, unchanged."""
     one_field_lines(lines).select("line").write.mode("overwrite").text(os.fspath(quarantine))

@@ -32,9 +32,9 @@ def _least_per_time(reports: DataFrame, order: list[str]) -> DataFrame:
     return least.select("mmsi", "report_time", "fix.*")
 
 
-def position_fixes(reports: DataFrame) -> DataFrame:
-    """One valid position per vessel and time: the smallest longitude, then latitude."""
-    return _least_per_time(reports, COORDINATES)
+def position_fixes(reports: DataFrame, *also: str) -> DataFrame:
+    """One valid position per vessel and time: the smallest longitude, then latitude and ``also``."""
+    return _least_per_time(reports, [*COORDINATES, *also])
 
 
 def speed_fixes(reports: DataFrame, *also: str) -> DataFrame:
@@ -57,9 +57,9 @@ def knots(km: Column, seconds: Column) -> Column:
     return km / (seconds / HOUR) / KMH_PER_KNOT
 
 
-def is_jump() -> Column:
-    """The step from :func:`with_steps` is too long and too fast for any ship."""
-    return (F.col("km") > JUMP_KM) & (knots(F.col("km"), F.col("seconds")) > JUMP_KNOTS)
+def is_jump(km: Column, seconds: Column) -> Column:
+    """The step is too long and too fast for any ship."""
+    return (km > JUMP_KM) & (knots(km, seconds) > JUMP_KNOTS)
 
 
 def pause(before: Mapping[str, Column], after: Mapping[str, Column]) -> Column:
@@ -131,7 +131,8 @@ def vessel_status_spells(reports: DataFrame) -> DataFrame:
 def implausible_jumps(reports: DataFrame) -> DataFrame:
     """The ids whose track has steps of over 1 km at over 60 knots: faulty fixes, or several ships under one id."""
     steps = with_steps(position_fixes(reports)).where(known("previous"))
-    speeds = steps.select("mmsi", "report_time", F.when(is_jump(), knots(F.col("km"), F.col("seconds"))).alias("jump"))
+    km, seconds = F.col("km"), F.col("seconds")
+    speeds = steps.select("mmsi", "report_time", F.when(is_jump(km, seconds), knots(km, seconds)).alias("jump"))
     vessels = speeds.groupBy("mmsi").agg(
         F.count("*").alias("steps"),
         F.count("jump").alias("jumps"),

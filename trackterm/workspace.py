@@ -7,6 +7,7 @@ import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,18 +29,19 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/trackterm/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and return that table.
 
-    This cuts the lineage, and it gives the optimizer the real size in place of an estimate.
+    This cuts the lineage, and it gives the optimizer the real size in place of an estimate. ``read_as`` is for
+    types that are stored as plain structs, such as MLlib vectors.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "stage")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(read_as or rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also returning whole-table aggregates that are gathered during the write."""
     observation = Observation()
     table = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
