@@ -35,15 +35,19 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return arrow_rows(frame.toArrow())
 
 
+def _is_number(value: object) -> bool:
+    return isinstance(value, float) and not math.isnan(value)
+
+
 def _sort_key(row: tuple) -> tuple:
-    exact = [value for value in row if not isinstance(value, float)]
-    return repr(exact), [round(value, 6) for value in row if isinstance(value, float)]
+    exact = ["" if _is_number(value) else value for value in row]
+    return repr(exact), [round(value, 6) for value in row if _is_number(value)]
 
 
 def _same(actual: object, expected: object) -> bool:
-    if isinstance(actual, float) and isinstance(expected, float):
+    if _is_number(actual) and _is_number(expected):
         return math.isclose(actual, expected, rel_tol=RELATIVE_TOLERANCE, abs_tol=ABSOLUTE_TOLERANCE)
-    return type(actual) is type(expected) and actual == expected
+    return repr(actual) == repr(expected)
 
 
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:

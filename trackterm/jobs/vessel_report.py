@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackterm.operators.joins import union_all
 from trackterm.operators.vessels.headings import station_heading_gap
 from trackterm.operators.vessels.shared_days import DEFAULT_STATIONS, avg_speed_at_all_stations
 from trackterm.operators.vessels.traffic import station_daily_counts, top_statuses, top_vessels
@@ -47,5 +47,4 @@ def stack_answers(answers: Mapping[int, DataFrame]) -> DataFrame:
         answer.select(F.lit(number).alias("question"), *answer.columns[:-1], answer[-1].cast("double").alias("result"))
         for number, answer in answers.items()
     )
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    return stacked.select("question", "day", "station", "mmsi", "status", "result")
+    return union_all(*parts).select("question", "day", "station", "mmsi", "status", "result")

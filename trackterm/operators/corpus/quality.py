@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackterm.functions.reports import known
 from trackterm.functions.scores import jaccard
 from trackterm.operators.corpus.association import PAIR, join_with_copies, set_overlaps, term_doc_counts, with_copies
+from trackterm.operators.joins import union_all
 
 MIN_DRIFT_DOCS = 3
 
@@ -50,21 +50,26 @@ def corpus_integrity_audit(doc_categories: DataFrame, doc_terms: DataFrame, stem
     assignments = with_copies(doc_categories, "category", "row_count")
     postings = with_copies(doc_terms, "term_id", "row_count")
 
-    def totals(rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.sum("row_count").alias("row_count"))
-
-    labelled, indexed = totals(assignments, "doc_id"), totals(postings, "doc_id")
-    repeated = F.col("row_count") > 1
-    findings = {
-        "repeated_assignment": assignments.where(repeated).withColumnRenamed("category", "item"),
-        "repeated_posting": postings.where(repeated).withColumnRenamed("term_id", "item"),
-        "no_terms": labelled.join(indexed, "doc_id", "left_anti"),
-        "no_category": indexed.join(labelled, "doc_id", "left_anti"),
-        "unknown_term": totals(postings, "term_id").join(stems, "term_id", "left_anti").toDF("item", "row_count"),
-    }
-    tagged = (rows.withColumn("issue", F.lit(issue)) for issue, rows in findings.items())
-    audit = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-    return audit.select("issue", "doc_id", "item", "row_count")
+    def totals(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.sum("row_count").alias(name))
+
+    def repeats(rows: DataFrame, issue: str, item: str) -> DataFrame:
+        repeated = rows.where(F.col("row_count") > 1)
+        return repeated.select(F.lit(issue).alias("issue"), "doc_id", F.col(item).alias("item"), "row_count")
+
+    documents = totals(assignments, "doc_id", "labels").join(totals(postings, "doc_id", "terms"), "doc_id", "full")
+    one_sided = documents.where(~known("labels", "terms")).select(
+        F.when(known("labels"), "no_terms").otherwise("no_category").alias("issue"),
+        "doc_id",
+        F.coalesce("labels", "terms").alias("row_count"),
+    )
+    unknown = totals(postings, "term_id", "row_count").join(stems, "term_id", "left_anti")
+    return union_all(
+        repeats(assignments, "repeated_assignment", "category"),
+        repeats(postings, "repeated_posting", "term_id"),
+        one_sided,
+        unknown.select(F.lit("unknown_term").alias("issue"), F.col("term_id").alias("item"), "row_count"),
+    )
 
 
 def jaccard_repeat_effect(doc_categories: DataFrame, doc_terms: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from trackterm.operators.corpus.association import (
     join_categories_terms,
     score_pairs,
 )
+from trackterm.operators.joins import union_all
 
 COUNTS_SCHEMA = "category string, term_id string, docs bigint"
 SCORES_SCHEMA = "category string, term_id string, jaccard double"
@@ -25,10 +26,7 @@ SCORES_SCHEMA = "category string, term_id string, jaccard double"
 
 def count_memberships(*memberships: DataFrame) -> DataFrame:
     """Counts from rows that each stand for one document, and have a ``category``, a ``term_id`` or both."""
-    rows = memberships[0]
-    for more in memberships[1:]:
-        rows = rows.unionByName(more, allowMissingColumns=True)
-    return rows.groupBy(*PAIR).agg(F.count("*").alias("docs"))
+    return union_all(*memberships).groupBy(*PAIR).agg(F.count("*").alias("docs"))
 
 
 def corpus_counts(doc_categories: DataFrame, doc_terms: DataFrame) -> DataFrame:

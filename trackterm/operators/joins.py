@@ -1,4 +1,4 @@
-"""Joins of many rows to a lookup table, safe against hot keys and against lookup tables of any size."""
+"""Combining tables, above all joins to a lookup table that are safe against hot keys and tables of any size."""
 
 from __future__ import annotations
 
@@ -18,6 +18,11 @@ HOT_LOOKUP_BYTES = 64 * 2**20
 _BYTES_PER_VALUE = 16
 
 
+def union_all(*tables: DataFrame) -> DataFrame:
+    """All rows of the tables, matched by column name, with nulls for the columns that a table lacks."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which a null key equals a null key, as it does in ``groupBy``."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trackterm.functions.parsing import leading_date, leading_time, parse_decimal, parse_integer
 from trackterm.sources.schemas import POSITION_COLUMNS, REPORT_FIELDS
-from trackterm.sources.text_files import Paths, path_list
+from trackterm.sources.text_files import Paths, batch_options, path_list
 
 LOG_FIELDS = ("timestamp", *REPORT_FIELDS)
 LOG_HEADER = ",".join(LOG_FIELDS)
@@ -58,7 +58,7 @@ def read_positions(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def stream_logs(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like :func:`read_logs`, as a stream of the files that arrive in ``folder``."""
-    reader = spark.readStream.schema(LOG_SCHEMA).options(**_FILE_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.schema(LOG_SCHEMA).options(**_FILE_OPTIONS, **batch_options(files_per_batch))
     return _typed(reader.csv(os.fspath(folder)), F.col("_metadata.file_path"))
 
 

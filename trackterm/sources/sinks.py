@@ -7,16 +7,21 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Quotes are doubled, text keeps its outer blanks, and an empty string is written as "" to tell it from null.
+_WRITE_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Only an unquoted empty field reads as null, because no text equals this marker.
+_READ_CSV = {"escape": '"', "nullValue": "\0"}
+
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write headerless CSV, and return a scan of what was written."""
     path = os.fspath(path)
-    writer = rows.write.mode("overwrite").option("escape", '"')
+    writer = rows.write.mode("overwrite").options(**_WRITE_CSV)
     if len(rows.columns) == 1:
         # A lone null would be a blank line, which CSV readers skip.
         writer = writer.option("nullValue", '""')
     writer.csv(path)
-    return rows.sparkSession.read.schema(rows.schema).option("escape", '"').csv(path)
+    return rows.sparkSession.read.schema(rows.schema).options(**_READ_CSV).csv(path)
 
 
 def write_tuple_text(rows: DataFrame, path: str) -> None:

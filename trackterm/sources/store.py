@@ -31,9 +31,12 @@ class TableStore:
         self._writing = False
         self._load()
 
-    def _load(self) -> None:
+    def _newest_version(self) -> int:
         names = filesystem.list_names(self.spark, f"{self.path}/_commits")
-        self.version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=-1)
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=-1)
+
+    def _load(self) -> None:
+        self.version = self._newest_version()
         self._folders: dict[str, list[str]] = {}
         if self.version >= 0:
             self._folders = json.loads(filesystem.read_text(self.spark, self._commit_file()))
@@ -42,11 +45,11 @@ class TableStore:
         return f"{self.path}/_commits/{self.version}.json"
 
     @contextmanager
-    def transaction(self, version: int | None = None) -> Iterator[None]:
-        """Publish all writes of the block at once, as ``version`` or the next one. Write each table at most once."""
-        if version is not None and version <= self.version:
-            raise ValueError(f"version {version} is not newer than the stored version {self.version}")
-        self.version = self.version + 1 if version is None else version
+    def transaction(self) -> Iterator[None]:
+        """Publish all writes of the block at once, as the next version. Write each table at most once."""
+        if self._newest_version() != self.version:
+            raise RuntimeError(f"{self.path} has changed since it was opened; open it again")
+        self.version += 1
         self._writing = True
         try:
             yield

@@ -35,9 +35,14 @@ def union_shards(spark: SparkSession, paths: Paths) -> DataFrame:
     return spark.read.options(**TEXT_OPTIONS).text(path_list(paths)).toDF("line")
 
 
+def batch_options(files_per_batch: int | None) -> dict[str, int]:
+    """Options for a file stream whose micro-batches take at most that many files, or all that are waiting."""
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+
+
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the files that arrive in ``folder``, as a stream with the column ``line``."""
-    reader = spark.readStream.options(**TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.options(**TEXT_OPTIONS, **batch_options(files_per_batch))
     return reader.text(os.fspath(folder)).toDF("line")
 
 

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from trackterm.sources import filesystem
 from trackterm.sources.store import TableStore
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -38,6 +39,7 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._checkpoint = f"{self.path}/_progress"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the query. If it aggregates, set ``stateful``; batches then hold the changed groups."""
@@ -56,11 +58,13 @@ class LiveTable(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at the interval ``every``, such as ``"30 seconds"``, or without it until the waiting input is used up."""
+        if self.open_store().version >= 0 and not filesystem.list_names(self.spark, self._checkpoint):
+            raise RuntimeError(f"{self.path} has lost its checkpoint; starting over would skip or repeat input")
         writer = (
             self.prepare(stream)
             .writeStream.foreachBatch(self.commit_batch)
             .outputMode("update" if self.stateful else "append")
-            .option("checkpointLocation", f"{self.path}/_progress")
+            .option("checkpointLocation", self._checkpoint)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         if not self.stateful:
@@ -76,11 +80,11 @@ class LiveTable(ABC):
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         store = self.open_store()
-        if batch_id < store.version:
-            raise RuntimeError(f"{self.path} is ahead of its checkpoint; resuming would skip or repeat input")
-        if batch_id > store.version:
-            with store.transaction(batch_id):
+        if batch_id == store.version + 1:
+            with store.transaction():
                 self.apply(store, batch)
+        elif batch_id != store.version:
+            raise RuntimeError(f"{self.path} is at version {store.version}, but its checkpoint at batch {batch_id}")
         elif self.stateful:
             # Spark's own state only advances when the batch is consumed.
             batch.write.format("noop").mode("overwrite").save()
