@@ -25,6 +25,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<int>": pa.list_(pa.int32()),
+    "array<string>": pa.list_(pa.string()),
 }
 
 

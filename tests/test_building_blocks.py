@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame
 from tests.comparison import assert_rows, rows_of
-from trackterm.functions.clock import seconds_between
+from trackterm.functions.clock import HOUR, seconds_between
 from trackterm.operators import cooccurrence, graphs, joins, quantiles, sequences
 
 FEW_EXAMPLES = settings(max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 # Times in steps of four hours over ten days, so that runs often span midnights and whole days are silent.
 HISTORIES = st.dictionaries(st.tuples(st.integers(1, 3), st.integers(0, 60)), st.integers(0, 1), min_size=30, max_size=120)
+HISTORY_SCHEMA = "key int, time timestamp_ntz, value int"
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_too_large_to_broadcast_gives_the_same_rows(spark, without_broadcasts, monkeypatch, how):
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
     rows = [(1, "hot")] * 50 + [(None, "null")] * 20 + [(key, "cold") for key in range(2, 9)]
     table = [(1, "a"), (1, "b"), (None, "c"), (3, "d"), (99, "e")]
     matches = {row: [value for key, value in table if key == row[0]] for row in rows}
@@ -39,26 +41,34 @@ def test_lookup_too_large_to_broadcast_gives_the_same_rows(spark, without_broadc
     assert_rows(joined, expected[how])
 
 
-def test_lookup_broadcasts_only_what_it_has_measured(spark, monkeypatch):
-    monkeypatch.setattr(joins, "HOT_LOOKUP_BYTES", 1000)
-    rows = spark.range(100).toDF("key")
+@pytest.mark.parametrize(
+    ("hot_entry_bytes", "other_entry_bytes", "strategy"),
+    [(1, 1, "broadcast"), (1, 100, "hot keys apart"), (10_000, 1, "shuffle")],
+)
+def test_lookup_broadcasts_only_what_fits(spark, monkeypatch, hot_entry_bytes, other_entry_bytes, strategy):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 5000)
+    rows = spark.range(3 * joins.MIN_HOT_ROWS).select(F.least("id", F.lit(99)).alias("key"))
+    length = F.when(F.col("key") == 99, hot_entry_bytes).otherwise(other_entry_bytes)
+    joined = joins.lookup_join(rows, rows.distinct().withColumn("text", F.repeat(F.lit("x"), length)), ["key"])
 
-    def hints(text_length: int) -> int:
-        joined = joins.lookup_join(rows, rows.withColumn("text", F.repeat(F.lit("x"), text_length)), ["key"])
-        return joined._jdf.queryExecution().analyzed().toString().count("strategy=broadcast")
-
-    assert (hints(10), hints(200_000)) == (1, 0)
+    plan = joined._jdf.queryExecution().analyzed().toString()
+    assert strategy == ("hot keys apart" if "Union" in plan else "broadcast" if "broadcast" in plan else "shuffle")
+    assert joined.count() == 3 * joins.MIN_HOT_ROWS
 
 
 @FEW_EXAMPLES
 @given(HISTORIES)
 def test_previous_row_is_found_across_days(spark, history):
     rows = sorted((key, at(240 * step), value) for (key, step), value in history.items())
-    expected = [
-        (*row, before[1] if before and before[0] == row[0] else None) for before, row in zip([None, *rows], rows)
-    ]
-    found = sequences.with_previous(frame(spark, rows, "key int, time timestamp_ntz, value int"), "key", "time", [])
-    assert_rows(found.select("key", "time", "value", "previous.time"), expected)
+    for max_gap in (None, 8 * HOUR, 36 * HOUR):
+        expected = [(*rows[0], None)]
+        for before, row in itertools.pairwise(rows):
+            follows = before[0] == row[0] and (row[1] - before[1]).total_seconds() <= (max_gap or math.inf)
+            expected.append((*row, before[1] if follows else None))
+        found = sequences.with_previous(frame(spark, rows, HISTORY_SCHEMA), "key", "time", [], max_gap)
+        before = F.col("previous.time")
+        within_gap = F.when(seconds_between(before, F.col("time")) <= (max_gap or math.inf), before)
+        assert_rows(found.select("key", "time", "value", within_gap), expected)
 
 
 @FEW_EXAMPLES
@@ -72,7 +82,7 @@ def test_runs_are_joined_up_across_days(spark, history):
             expected.append((key, run[0], run[-1], len(run), (run[-1] - run[0]).total_seconds(), following[0]))
 
     found = sequences.collapse_runs(
-        frame(spark, rows, "key int, time timestamp_ntz, value int"),
+        frame(spark, rows, HISTORY_SCHEMA),
         "key",
         "time",
         continues=lambda before, after: before["value"] == after["value"],

@@ -14,12 +14,12 @@ from tests.awkward_data import awkward_tables
 from tests.builders import assignments_frame, at, frame, haversine_km, postings_frame, report, reports_frame
 from tests.comparison import assert_rows, connect, rows_of
 from trackterm.models.anomalies import abnormal_trips
-from trackterm.models.categories import CategoryClassifier
+from trackterm.models.categories import CategoryClassifier, evaluate_predictions
 from trackterm.models.clusters import story_clusters
 from trackterm.models.forecast import PositionForecaster
 from trackterm.models.routes import route_patterns
 from trackterm.models.status import STATUS_CODES, StatusClassifier
-from trackterm.models.topics import latent_topics
+from trackterm.models.topics import describe_topics, story_topics
 from trackterm.operators.vessels.tracks import vessel_trips
 from trackterm.plans import inputs, learning
 
@@ -184,6 +184,13 @@ def test_the_classifier_ignores_labels_of_stories_it_does_not_train_on(spark):
     assert sum(map(len, predicted.values())) >= 20
 
 
+def test_predictions_are_judged_only_where_there_are_assignments(spark):
+    guesses = [("1", ["A", "B"]), ("2", []), ("3", ["A"]), ("unlabelled", ["A", "D"])]
+    labels = assignments_frame(spark, [("1", "A"), ("1", "A"), ("2", "A"), ("3", "C"), ("training", "E")])
+    report_card = evaluate_predictions(frame(spark, guesses, "doc_id string, categories array<string>"), labels)
+    assert_rows(report_card, [("A", 2, 2, 1, 0.5, 0.5, 0.5), ("B", 0, 1, 0, 0.0, None, 0.0), ("C", 1, 0, 0, None, 0.0, 0.0)])
+
+
 def exact_similarities(postings: list[tuple], cluster_of: dict[str, int]) -> dict[str, float]:
     vectors = defaultdict(dict)
     for doc_id, term, weight in postings:
@@ -222,7 +229,7 @@ def test_latent_topics_recover_planted_themes(spark):
     postings = postings_frame(spark, themed_postings(600))
     labels = assignments_frame(spark, [(str(n), "ABC"[n % 3]) for n in range(590)] * 2)
     stems = postings.where(F.col("term_id") != "a1").select("term_id", F.upper("term_id").alias("stem")).distinct()
-    topics = latent_topics(labels, postings, stems, k=3).collect()
+    topics = describe_topics(story_topics(postings, k=3), labels, postings, stems).collect()
 
     assert sorted(topic.categories[0] for topic in topics) == ["A", "B", "C"]
     assert sum(topic.stories for topic in topics) == 600

@@ -58,6 +58,8 @@ QUERIES_WITH_SQL = [
     (tracks.traffic_density_grid, tracks.TRAFFIC_DENSITY_GRID_SQL),
     (tracks.origin_destination_flows, tracks.ORIGIN_DESTINATION_FLOWS_SQL),
     (tracks.anchorage_areas, tracks.ANCHORAGE_AREAS_SQL),
+    (tracks.port_calls, tracks.PORT_CALLS_SQL),
+    (tracks.vessel_dark_periods, tracks.VESSEL_DARK_PERIODS_SQL),
     (tracks.sea_cell_rank, tracks.SEA_CELL_RANK_SQL),
     (deliveries.category_term_jaccard_job, deliveries.DELIVERY_SCORES_SQL),
     (deliveries.category_stem_jaccard_job, deliveries.DELIVERY_STEM_SCORES_SQL),
@@ -97,6 +99,7 @@ QUERIES_WITH_SQL = [
     (corpus.category_term_groups, corpus.CATEGORY_TERM_GROUPS_SQL),
     (corpus.category_pair_jaccard, corpus.CATEGORY_PAIR_JACCARD_SQL),
     (corpus.category_hierarchy, corpus.CATEGORY_HIERARCHY_SQL),
+    (corpus.missing_parent_labels, corpus.MISSING_PARENT_LABELS_SQL),
     (corpus.term_pair_jaccard, corpus.TERM_PAIR_JACCARD_SQL),
     (streams.stream_station_daily_counts, streams.LOGGED_DAILY_COUNTS_SQL),
     (streams.stream_report_dedup, streams.DISTINCT_REPORTS_SQL),

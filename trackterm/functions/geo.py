@@ -14,10 +14,11 @@ KMH_PER_KNOT = 1.852
 
 def great_circle_km(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Column:
     """Haversine distance, which stays accurate for points that are metres apart."""
-    across = F.sin(F.radians(lon_b - lon_a) / 2)
-    along = F.sin(F.radians(lat_b - lat_a) / 2)
-    half_chord = F.sqrt(along * along + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * across * across)
-    return F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord)) * (2 * EARTH_RADIUS_KM)
+    across = F.sin(F.radians(lon_b - lon_a) / 2) ** 2
+    along = F.sin(F.radians(lat_b - lat_a) / 2) ** 2
+    half_chord = F.sqrt(along + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * across)
+    # Rounding can push the half chord of opposite points just above 1, where the arcsine is not a number.
+    return F.nanvl(F.asin(half_chord), F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_KM)
 
 
 def distance_km(start, end) -> Column:

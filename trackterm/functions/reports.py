@@ -12,8 +12,10 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOP_SPEED = 102.2
+# Speeds in knots.
 STEERAGE_SPEED = 2.0
+UNDER_WAY_SPEED = 3.0
+TOP_SPEED = 102.2
 
 
 def known(*names: str) -> Column:

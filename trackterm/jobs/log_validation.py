@@ -5,24 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackterm.sources.position_logs import LOG_FIELDS, report_lines, split_log_lines, typed_field
+from trackterm.functions.parsing import leading_date, parse_decimal, parse_integer
+from trackterm.sources.position_logs import LOG_FIELDS, report_lines, split_log_lines
 from trackterm.sources.sinks import write_table
 from trackterm.workspace import materialize
 
-# What the report calls the nine fields, in the order of the log files.
-FIELD_LABELS = ("time", "station", "mmsi", "longitude", "latitude", "speed", "course", "heading", "status")
+# What the findings call the nine fields, in the order of the log files.
+FIELD_LABELS = ["time", "station", "mmsi", "longitude", "latitude", "speed", "course", "heading", "status"]
 
+_AS_TEXT = ", ".join(f"`{label}` string" for label in FIELD_LABELS)
+_MISSING, _UNPARSABLE = 1, 2
 
-def _is_missing(name: str) -> Column:
-    return F.coalesce(F.col(name) == "", F.lit(True))
 
-
-def _is_unparsable(name: str) -> Column:
-    return ~_is_missing(name) & typed_field(name).isNull()
-
-
-def _labels_where(condition) -> Column:
-    return F.array_compact(F.array(*(F.when(condition(name), label) for name, label in zip(LOG_FIELDS, FIELD_LABELS))))
+def _flaw(text: Column, data_type: str) -> Column:
+    """``_MISSING``, ``_UNPARSABLE``, or null for a good value."""
+    if data_type == "timestamp_ntz":
+        value = leading_date(text)
+    else:
+        value = parse_decimal(text) if data_type == "double" else parse_integer(text, data_type)
+    return F.when(text.isNull() | (text == ""), _MISSING).when(value.isNull(), _UNPARSABLE)
 
 
 def validate_position_logs(lines: DataFrame, quarantine: str) -> DataFrame:
@@ -31,22 +32,22 @@ def validate_position_logs(lines: DataFrame, quarantine: str) -> DataFrame:
     ``quarantine`` is replaced with a table of the lines that have an unparsable field, each with its file, its line
     number and the names of those fields. The logs are parsed once, and only their flawed lines are kept.
     """
-    checked = split_log_lines(lines).select(
-        "src_file",
-        "line_no",
-        "line",
-        _labels_where(_is_missing).alias("missing"),
-        _labels_where(_is_unparsable).alias("unparsable"),
-    )
-    flawed = materialize(checked.where(F.size("missing") + F.size("unparsable") > 0))
-    write_table(flawed.where(F.size("unparsable") > 0).drop("missing"), quarantine)
+    flaws = (_flaw(F.col(label), kind).alias(label) for label, kind in zip(FIELD_LABELS, LOG_FIELDS.values()))
+    checked = split_log_lines(lines, _AS_TEXT).select("src_file", "line_no", "line", *flaws)
+    flawed = materialize(checked.where(F.coalesce(*FIELD_LABELS).isNotNull()))
+
+    culprits = F.array_compact(F.array(*(F.when(F.col(label) == _UNPARSABLE, label) for label in FIELD_LABELS)))
+    rejected = flawed.where(F.greatest(*FIELD_LABELS) == _UNPARSABLE)
+    write_table(rejected.select("src_file", "line_no", "line", culprits.alias("unparsable")), quarantine)
 
-    flaws = (
-        flawed.select("src_file", "missing", F.explode(F.concat("missing", "unparsable")).alias("field"))
-        .withColumn("is_missing", F.array_contains("missing", F.col("field")))
+    counts = (
+        flawed.unpivot("src_file", FIELD_LABELS, "field", "flaw")
         .groupBy("src_file", "field")
-        .agg(F.count_if("is_missing").alias("missing"), F.count_if(~F.col("is_missing")).alias("unparsable"))
+        .agg(
+            F.count_if(F.col("flaw") == _MISSING).alias("missing"),
+            F.count_if(F.col("flaw") == _UNPARSABLE).alias("unparsable"),
+        )
     )
     files = report_lines(lines).groupBy("src_file").agg(F.count("*").alias("reports"))
-    fields = files.select("src_file", F.explode(F.lit(list(FIELD_LABELS))).alias("field"), "reports")
-    return fields.join(flaws, ["src_file", "field"], "left").fillna(0, ["missing", "unparsable"])
+    fields = files.select("src_file", F.explode(F.lit(FIELD_LABELS)).alias("field"), "reports")
+    return fields.join(counts, ["src_file", "field"], "left").fillna(0, ["missing", "unparsable"])

@@ -68,3 +68,30 @@ class CategoryClassifier:
         lists = accepted.groupBy("doc_id").agg(F.sort_array(F.collect_set("category")).alias("categories"))
         categories = F.coalesce("categories", F.array().cast("array<string>"))
         return documents.join(lists, "doc_id", "left").select("doc_id", categories.alias("categories"))
+
+
+def evaluate_predictions(predictions: DataFrame, doc_categories: DataFrame) -> DataFrame:
+    """Precision, recall and F1 per category, over the predicted documents that have assignments.
+
+    A ratio is null where it would divide by zero, such as the precision of a category that was never predicted.
+    """
+    predictions, labels = materialize(predictions), distinct_assignments(doc_categories)
+    judged = predictions.join(labels, "doc_id", "left_semi")
+    predicted = judged.select("doc_id", F.explode("categories").alias("category"), F.lit(True).alias("is_predicted"))
+    assigned = labels.join(predictions, "doc_id", "left_semi").withColumn("is_assigned", F.lit(True))
+    counts = (
+        predicted.join(assigned, ["doc_id", "category"], "full")
+        .groupBy("category")
+        .agg(
+            F.count("is_assigned").alias("assigned"),
+            F.count("is_predicted").alias("predicted"),
+            F.count_if(F.col("is_assigned") & F.col("is_predicted")).alias("correct"),
+        )
+    )
+    return counts.withColumns(
+        {
+            "precision": F.try_divide("correct", "predicted"),
+            "recall": F.try_divide("correct", "assigned"),
+            "f1": 2 * F.col("correct") / (F.col("assigned") + F.col("predicted")),
+        }
+    )

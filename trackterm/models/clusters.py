@@ -2,50 +2,35 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackterm.models.vectors import sparse_vectors
+from trackterm.models.vectors import hashed_vectors, scaled_to_unit_length, unit_vectors
 from trackterm.operators.joins import lookup_join
 from trackterm.workspace import materialize, materialize_and_measure
 
 CLUSTERS = 20
 ITERATIONS = 10
-# Terms are hashed into this many dimensions, which bounds the centres that k-means sends to every task.
 DIMENSIONS = 2**15
-# The squares of weights in this range neither vanish nor overflow.
-_WEIGHT_RANGE = (1e-140, 1e140)
-
-
-def unit_vectors(doc_terms: DataFrame) -> DataFrame:
-    """``(doc_id, term_id, weight)`` with each term's largest positive weight, scaled so that a story has length 1."""
-    smallest, largest = map(F.lit, _WEIGHT_RANGE)
-    positive = doc_terms.where((F.col("weight") > 0) & (F.col("weight") < math.inf))
-    weights = positive.groupBy("doc_id", "term_id").agg(F.least(F.greatest(F.max("weight"), smallest), largest).alias("weight"))
-    lengths = weights.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
-    return weights.join(lengths, "doc_id").select("doc_id", "term_id", (F.col("weight") / F.col("length")).alias("weight"))
 
 
 def story_clusters(doc_terms: DataFrame, k: int = CLUSTERS, iterations: int = ITERATIONS, seed: int = 0) -> DataFrame:
     """``(doc_id, cluster, similarity)`` from spherical k-means, for each story with a positive weight.
 
     ``similarity`` is the cosine between a story and the mean of its cluster. It is computed on the real terms, so
-    the hashing affects at most which cluster a story joins.
+    hashing them for k-means affects at most which cluster a story joins.
     """
     postings, measured = materialize_and_measure(unit_vectors(doc_terms), postings=F.count("*"))
     if measured["postings"] == 0:
         return postings.select("doc_id", F.lit(0).alias("cluster"), F.col("weight").alias("similarity"))
 
-    index = F.pmod(F.xxhash64("term_id"), F.lit(DIMENSIONS)).alias("index")
-    vectors = sparse_vectors(postings.groupBy("doc_id", index).agg(F.sum("weight").alias("value")), DIMENSIONS)
+    vectors = hashed_vectors(postings, DIMENSIONS)
     model = KMeans(k=k, maxIter=iterations, distanceMeasure="cosine", predictionCol="cluster", seed=seed).fit(vectors)
     members = postings.join(materialize(model.transform(vectors).select("doc_id", "cluster")), "doc_id")
 
-    sums = members.groupBy("cluster", "term_id").agg(F.sum("weight").alias("total"))
-    lengths = sums.groupBy("cluster").agg(F.sqrt(F.sum(F.col("total") * F.col("total"))).alias("length"))
-    centres = sums.join(lengths, "cluster").select("cluster", "term_id", (F.col("total") / F.col("length")).alias("centre"))
+    sums = members.groupBy("cluster", "term_id").agg(F.sum("weight").alias("weight"))
+    centres = scaled_to_unit_length(sums, "cluster").withColumnRenamed("weight", "centre")
     cosine = F.least(F.sum(F.col("weight") * F.col("centre")), F.lit(1.0))
-    return lookup_join(members, centres, ["cluster", "term_id"]).groupBy("doc_id", "cluster").agg(cosine.alias("similarity"))
+    products = lookup_join(members, centres, ["cluster", "term_id"])
+    return products.groupBy("doc_id", "cluster").agg(cosine.alias("similarity"))

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from trackterm.functions.clock import HOUR, MINUTE
 from trackterm.functions.geo import KM_PER_DEGREE, KMH_PER_KNOT, wrapped_degrees
-from trackterm.functions.reports import has_course, has_heading, known
+from trackterm.functions.reports import UNDER_WAY_SPEED, has_course, has_heading, known
 from trackterm.operators.joins import Lookup
-from trackterm.operators.vessels.encounters import UNDER_WAY_SPEED
 from trackterm.operators.vessels.places import CELL, SEA_CELLS_PER_DEGREE, cell_columns
-from trackterm.operators.vessels.tracks import TRIP_GAP, is_jump, speed_fixes, with_steps
+from trackterm.operators.vessels.tracks import TRIP_GAP, is_jump, speed_fixes, steps_between
 from trackterm.workspace import materialize
 
 SECTOR_DEGREES = 30
@@ -34,9 +33,9 @@ def _steps(reports: DataFrame) -> DataFrame:
     # Without a course the heading is the best guess of the direction.
     direction = F.when(has_course(), F.col("courseoverground")).when(has_heading(), F.col("heading"))
     fixes = speed_fixes(reports.withColumn("direction", direction), "direction")
-    steps = with_steps(fixes, "speedoverground", "direction")
+    steps = steps_between(fixes, "speedoverground", "direction", max_gap=TRIP_GAP)
     before = F.col("previous")
-    return steps.where((F.col("seconds") <= TRIP_GAP) & (before["speedoverground"] >= UNDER_WAY_SPEED)).select(
+    return steps.where(before["speedoverground"] >= UNDER_WAY_SPEED).select(
         "*",
         *cell_columns(SEA_CELLS_PER_DEGREE, source="previous"),
         F.floor(before["direction"] / SECTOR_DEGREES).alias("sector"),

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from trackterm.functions.clock import HOUR, seconds_between
 from trackterm.functions.geo import KM_PER_DEGREE, distance_km, great_circle_km, grid_index, wrapped_degrees
-from trackterm.functions.reports import report_day
+from trackterm.functions.reports import UNDER_WAY_SPEED, report_day
 from trackterm.operators.graphs import resolve_roots
 from trackterm.operators.joins import Lookup, lookup_join
 from trackterm.operators.ranking import top_per_group
 from trackterm.operators.sequences import collapse_runs
-from trackterm.operators.vessels.encounters import UNDER_WAY_SPEED
 from trackterm.operators.vessels.places import SEA_CELLS_PER_DEGREE
 from trackterm.operators.vessels.tracks import COORDINATES, TRIP_GAP, is_jump, pause, run_span, speed_fixes
 from trackterm.workspace import materialize

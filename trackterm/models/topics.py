@@ -4,87 +4,73 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackterm.models.vectors import sparse_vectors
-from trackterm.operators.corpus.association import distinct_postings, set_overlaps, term_doc_counts
+from trackterm.models.vectors import hashed_vectors, unit_vectors
+from trackterm.operators.corpus.association import set_overlaps
 from trackterm.operators.corpus.keywords import preferred_stems
 from trackterm.operators.ranking import top_per_group
-from trackterm.workspace import materialize, materialize_and_measure
+from trackterm.workspace import materialize
 
 TOPICS = 20
 ITERATIONS = 15
-# The model is a dense matrix of topics by terms, so it knows only this many of the commonest terms.
-VOCABULARY = 2**13
-# Terms in more than this share of the stories, and in more than this many, belong to every topic and are left out.
-STOP_SHARE = 0.08
-STOP_DOCS = 25
+DIMENSIONS = 2**14
 STORIES_PER_ITERATION = 2000
+# The model expects word counts. This turns a unit vector into about as many words as a short story has.
+WORDS_PER_UNIT_WEIGHT = 10.0
 SHOWN_STEMS = 10
 SHOWN_CATEGORIES = 3
 
-_RESULT = "topic int, stories bigint, stems array<string>, categories array<string>, jaccards array<double>"
 
+def story_topics(doc_terms: DataFrame, k: int = TOPICS, iterations: int = ITERATIONS, seed: int = 0) -> DataFrame:
+    """``(doc_id, topic, share)``: the largest topic of each story with a positive weight, and how much of it that is.
 
-def latent_topics(
-    doc_categories: DataFrame,
-    doc_terms: DataFrame,
-    stems: DataFrame,
-    k: int = TOPICS,
-    iterations: int = ITERATIONS,
-    seed: int = 0,
-) -> DataFrame:
-    """One row per topic of a latent Dirichlet allocation over the terms that each story holds.
-
-    ``stories`` counts the stories in which the topic is the largest. ``stems`` are its most probable terms, shown by
-    id where the dictionary lacks them. ``categories`` are those whose stories overlap most with the topic's, best
-    first, and ``jaccards`` are those overlaps. Training draws random batches; every story is then assigned.
+    The model is a latent Dirichlet allocation. It trains on random batches of stories and is then applied to all.
     """
-    commonest = [F.desc("term_docs"), F.col("term_id")]
-    stop_level = F.greatest(doc_terms.agg(F.count_distinct("doc_id")).scalar() * STOP_SHARE, F.lit(STOP_DOCS))
-    known_terms = term_doc_counts(doc_terms).where(F.col("term_docs") <= stop_level).orderBy(*commonest).limit(VOCABULARY)
-    vocabulary, measured = materialize_and_measure(
-        known_terms.select("term_id", (F.row_number().over(Window.orderBy(*commonest)) - 1).alias("index")), size=F.count("*")
-    )
-    if measured["size"] == 0:
-        return doc_terms.sparkSession.createDataFrame([], _RESULT)
-
-    entries = distinct_postings(doc_terms).join(F.broadcast(vocabulary), "term_id").withColumn("value", F.lit(1.0))
-    vectors = sparse_vectors(entries, measured["size"])
+    words = unit_vectors(doc_terms).withColumn("weight", F.col("weight") * WORDS_PER_UNIT_WEIGHT)
+    vectors = hashed_vectors(words, DIMENSIONS)
+    stories = vectors.count()
+    if stories == 0:
+        return vectors.select("doc_id", F.lit(0).alias("topic"), F.lit(0.0).alias("share"))
     learner = LDA(
         k=k,
         maxIter=iterations,
-        subsamplingRate=min(STORIES_PER_ITERATION / vectors.count(), 1.0),
+        subsamplingRate=min(STORIES_PER_ITERATION / stories, 1.0),
         learningOffset=1.0,
         optimizeDocConcentration=False,
         seed=seed,
     )
-    model = learner.fit(vectors)
+    mixtures = learner.fit(vectors).transform(vectors).select("doc_id", vector_to_array("topicDistribution").alias("mix"))
+    topic = (F.array_position("mix", F.array_max("mix")) - 1).cast("int")
+    return materialize(mixtures.select("doc_id", topic.alias("topic"), F.array_max("mix").alias("share")))
 
-    mixture = vector_to_array("topicDistribution")
-    mixtures = model.transform(vectors).select("doc_id", mixture.alias("mixture"))
-    largest = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int")
-    story_topics = materialize(mixtures.select("doc_id", largest.alias("topic")))
 
-    terms = model.describeTopics(SHOWN_STEMS).select("topic", F.posexplode("termIndices").alias("rank", "index"))
-    named = terms.join(vocabulary, "index").join(preferred_stems(stems), "term_id", "left")
-    words = named.groupBy("topic").agg(
-        F.sort_array(F.collect_list(F.struct("rank", F.coalesce("stem", "term_id").alias("word"))))["word"].alias("stems")
-    )
-    sizes = story_topics.groupBy("topic").agg(F.count("*").alias("stories"))
-    topics = words.join(sizes, "topic", "left").join(_closest_categories(doc_categories, story_topics), "topic", "left")
-    return topics.select(
-        "topic",
-        F.coalesce("stories", F.lit(0)).alias("stories"),
-        "stems",
-        F.coalesce("closest.category", F.array().cast("array<string>")).alias("categories"),
-        F.coalesce("closest.jaccard", F.array().cast("array<double>")).alias("jaccards"),
-    )
+def describe_topics(topics: DataFrame, doc_categories: DataFrame, doc_terms: DataFrame, stems: DataFrame) -> DataFrame:
+    """One row per topic of :func:`story_topics` that is the largest in some of the ``stories``.
 
+    Terms and categories are related to a topic by the Jaccard index of their stories with the topic's. ``stems`` are
+    the closest terms, shown by id where the dictionary lacks them. ``categories`` are the closest categories, and
+    ``jaccards`` their scores. All lists start with the best.
+    """
+
+    def closest(overlaps: DataFrame, topic: str, label: str, k: int) -> DataFrame:
+        return top_per_group(overlaps.withColumnRenamed(topic, "topic"), ["topic"], [F.desc("jaccard"), label], k)
+
+    def in_rank_order(value: Column) -> Column:
+        return F.sort_array(F.collect_list(F.struct("rank", value.alias("value"))))["value"]
+
+    term_overlaps = set_overlaps(topics.withColumnRenamed("topic", "category"), doc_terms)
+    terms = closest(term_overlaps, "category", "term_id", SHOWN_STEMS).join(preferred_stems(stems), "term_id", "left")
+    words = terms.groupBy("topic").agg(in_rank_order(F.coalesce("stem", "term_id")).alias("stems"))
+
+    category_overlaps = set_overlaps(doc_categories, topics.withColumnRenamed("topic", "term_id"))
+    labels = (
+        closest(category_overlaps, "term_id", "category", SHOWN_CATEGORIES)
+        .groupBy("topic")
+        .agg(in_rank_order(F.col("category")).alias("categories"), in_rank_order(F.col("jaccard")).alias("jaccards"))
+    )
 
-def _closest_categories(doc_categories: DataFrame, story_topics: DataFrame) -> DataFrame:
-    overlaps = set_overlaps(doc_categories, story_topics.withColumnRenamed("topic", "term_id"))
-    closest = top_per_group(overlaps, ["term_id"], [F.desc("jaccard"), "category"], SHOWN_CATEGORIES)
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "category", "jaccard")))
-    return closest.groupBy(F.col("term_id").alias("topic")).agg(ranked.alias("closest"))
+    sizes = topics.groupBy("topic").agg(F.count("*").alias("stories"), F.avg("share").alias("mean_share"))
+    described = sizes.join(words, "topic").join(labels, "topic", "left")
+    return described.withColumns({name: F.coalesce(name, F.array()) for name in ("categories", "jaccards")})

@@ -1,32 +1,48 @@
-"""Postings as the sparse vectors that MLlib works on."""
+"""Stories as vectors: first as rows of weights, then in the sparse form that MLlib works on."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from trackterm.workspace import materialize
+from trackterm.workspace import materialize, spread_out
 
+# The squares of weights in this range neither vanish nor overflow.
+_SMALLEST_WEIGHT, _LARGEST_WEIGHT = 1e-140, 1e140
 _SPARSE = 0
 _VECTORS = StructType().add("doc_id", StringType()).add("features", VectorUDT())
 
 
-def sparse_vectors(entries: DataFrame, size: int) -> DataFrame:
-    """``(doc_id, features)`` from rows ``(doc_id, index, value)`` that are unique per document and index.
+def scaled_to_unit_length(weights: DataFrame, key: str) -> DataFrame:
+    """Divide the column ``weight`` by the length of the vector that the rows of its ``key`` form."""
+    lengths = weights.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
+    return weights.join(lengths, key).withColumn("weight", F.col("weight") / F.col("length")).drop("length")
+
+
+def unit_vectors(doc_terms: DataFrame) -> DataFrame:
+    """``(doc_id, term_id, weight)`` with each term's largest positive weight, scaled so that a story has length 1."""
+    positive = doc_terms.where((F.col("weight") > 0) & (F.col("weight") < math.inf))
+    largest = F.least(F.greatest(F.max("weight"), F.lit(_SMALLEST_WEIGHT)), F.lit(_LARGEST_WEIGHT))
+    return scaled_to_unit_length(positive.groupBy("doc_id", "term_id").agg(largest.alias("weight")), "doc_id")
+
+
+def hashed_vectors(postings: DataFrame, dimensions: int) -> DataFrame:
+    """``(doc_id, features)``, with every term hashed into one of ``dimensions``.
 
-    A document has at most ``size`` entries. They are written in the layout in which MLlib stores a vector and read
-    back as one, which needs no Python worker.
+    Hashing bounds both a story's vector and any model over it, however large the vocabulary grows. The vectors are
+    written in the layout in which MLlib stores them and read back as vectors, which needs no Python worker.
     """
+    index = F.pmod(F.xxhash64("term_id"), F.lit(dimensions)).cast("int").alias("index")
+    entries = postings.groupBy("doc_id", index).agg(F.sum("weight").alias("value"))
     ordered = entries.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("entries"))
     features = F.struct(
         F.lit(_SPARSE).cast("tinyint").alias("type"),
-        F.lit(size).alias("size"),
-        F.col("entries.index").cast("array<int>").alias("indices"),
-        F.col("entries.value").cast("array<double>").alias("values"),
+        F.lit(dimensions).alias("size"),
+        F.col("entries.index").alias("indices"),
+        F.col("entries.value").alias("values"),
     )
-    vectors = materialize(ordered.select("doc_id", features.alias("features")), read_as=_VECTORS)
-    # Fitting costs far more per byte than scanning, so even a small table should keep every core busy.
-    cores = entries.sparkSession.sparkContext.defaultParallelism
-    return vectors.repartition(cores, "doc_id") if len(vectors.inputFiles()) < cores else vectors
+    return spread_out(materialize(ordered.select("doc_id", features.alias("features")), read_as=_VECTORS), "doc_id")

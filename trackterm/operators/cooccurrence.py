@@ -8,25 +8,29 @@ from pyspark.sql import functions as F
 TILE_WIDTH = 64
 
 
-def explode_pairs(sets: DataFrame) -> DataFrame:
+def explode_pairs(sets: DataFrame, identity: str = "items") -> DataFrame:
     """Replace the sorted array ``items`` by its pairs ``(item_a, item_b)``, keeping the other columns.
 
     A wide set is first cut into square tiles that are dealt out over the cluster, so its pairs are never produced
-    by a single task. Aggregate the result straight away: the pairs then exist only inside the tasks.
+    by a single task. The deal depends only on the column ``identity``, which tells the sets apart, so a task that
+    is run again sends every tile to the same place. Aggregate the result straight away: the pairs then exist only
+    inside the tasks.
     """
     carried = [name for name in sets.columns if name != "items"]
     last_offset = F.size("items") - 1
     tiles = (
         sets.where(F.size("items") > 1)
+        .withColumn("_set", F.xxhash64(identity))
         .withColumn("_top", F.explode(F.sequence(F.lit(0), last_offset, F.lit(TILE_WIDTH))))
         .withColumn("_left", F.explode(F.sequence(F.col("_top"), last_offset, F.lit(TILE_WIDTH))))
         .select(
             *carried,
+            F.xxhash64("_set", "_top", "_left").alias("_tile"),
             F.slice("items", F.col("_top") + 1, TILE_WIDTH).alias("_rows"),
             F.when(F.col("_left") > F.col("_top"), F.slice("items", F.col("_left") + 1, TILE_WIDTH)).alias("_columns"),
         )
         # Tiles are small for the work they stand for, so their partitions are not sized by bytes.
-        .repartition(sets.sparkSession.sparkContext.defaultParallelism)
+        .repartition(sets.sparkSession.sparkContext.defaultParallelism, "_tile")
     )
     rows = tiles.select("*", F.posexplode("_rows").alias("_place", "item_a"))
     partners = F.coalesce("_columns", F.slice("_rows", F.col("_place") + 2, TILE_WIDTH))

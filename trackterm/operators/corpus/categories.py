@@ -7,9 +7,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackterm.functions.reports import known
 from trackterm.functions.scores import jaccard
 from trackterm.operators.cooccurrence import distinct_sets, item_sizes, set_overlaps
+from trackterm.operators.corpus.association import distinct_assignments
 from trackterm.operators.graphs import resolve_roots
+from trackterm.operators.joins import lookup_join
 from trackterm.workspace import materialize
 
 COVER_SHARE = Fraction(9, 10)
@@ -45,3 +48,11 @@ def category_hierarchy(doc_categories: DataFrame, cover_share: Fraction = COVER_
     tree = materialize(item_sizes(label_sets).toDF("node", "docs").join(parents, "node", "left"))
     placed = tree.join(resolve_roots(tree.select("node", "parent")), "node")
     return placed.select(F.col("node").alias("category"), "docs", "parent", "root", "depth")
+
+
+def missing_parent_labels(doc_categories: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """``(doc_id, category, parent)`` for each assignment whose story lacks the broader category above it."""
+    assignments = distinct_assignments(doc_categories)
+    implied = lookup_join(assignments, hierarchy.where(known("parent")).select("category", "parent"), ["category"])
+    missing = implied.join(assignments.toDF("doc_id", "parent"), ["doc_id", "parent"], "left_anti")
+    return missing.select("doc_id", "category", "parent")

@@ -18,7 +18,7 @@ from trackterm.operators.corpus.association import (
 from trackterm.operators.graphs import connected_components
 from trackterm.operators.joins import Lookup, lookup_join
 from trackterm.operators.ranking import top_per_group
-from trackterm.workspace import materialize, materialize_and_measure
+from trackterm.workspace import materialize, materialize_and_measure, spread_out
 
 MIN_TESTED_DOCS = 5
 THEME_MIN_DOCS = 3
@@ -42,19 +42,16 @@ def top_stems_per_category(doc_categories: DataFrame, doc_terms: DataFrame, stem
 
 def best_category_per_term(doc_categories: DataFrame, doc_terms: DataFrame) -> DataFrame:
     """Each term's best and second-best category, and the number of categories that share a document with it."""
-    scores = category_term_jaccard_distinct(doc_categories, doc_terms)
-    # A term has one score per category, so this list is bounded by the category scheme and not by the corpus.
-    ranking = F.sort_array(F.collect_list(F.struct((-F.col("jaccard")).alias("negated"), "category")))
-    terms = scores.groupBy("term_id").agg(ranking.alias("ranking"))
-    best, second = F.get("ranking", 0), F.get("ranking", 1)
-    return terms.select(
-        "term_id",
-        best["category"].alias("category"),
-        (-best["negated"]).alias("jaccard"),
-        second["category"].alias("second_category"),
-        (-second["negated"]).alias("second_jaccard"),
-        F.size("ranking").cast("bigint").alias("categories"),
+    scores = materialize(category_term_jaccard_distinct(doc_categories, doc_terms))
+    leaders = top_per_group(scores, ["term_id"], [F.desc("jaccard"), "category"], 2)
+    side_by_side = leaders.groupBy("term_id").agg(
+        *(
+            F.max(F.when(F.col("rank") == rank, F.col(name))).alias(prefix + name)
+            for rank, prefix in [(1, ""), (2, "second_")]
+            for name in ("category", "jaccard")
+        )
     )
+    return side_by_side.join(scores.groupBy("term_id").agg(F.count("*").alias("categories")), "term_id")
 
 
 def shared_overlaps(doc_categories: DataFrame, doc_terms: DataFrame) -> DataFrame:
@@ -79,7 +76,7 @@ def story_category_suggestions(doc_categories: DataFrame, doc_terms: DataFrame,
     """For each story without a category, the ``k`` categories with the largest sum of scores over its terms."""
     unlabelled = materialize(distinct_postings(doc_terms).join(doc_categories, "doc_id", "left_anti"))
     scores = category_term_jaccard_distinct(doc_categories, doc_terms)
-    votes = lookup_join(unlabelled, scores, ["term_id"])
+    votes = lookup_join(spread_out(unlabelled, "doc_id"), scores, ["term_id"])
     totals = votes.groupBy("doc_id", "category").agg(F.sum("jaccard").alias("score"))
     leaders = top_per_group(totals, ["doc_id"], [F.round("score", RANKING_DECIMALS).desc(), "category"], k)
     return leaders.select("doc_id", "rank", "category", "score")

@@ -98,7 +98,7 @@ def _candidates(kept: DataFrame, profiles: DataFrame, min_docs: int, min_jaccard
     """The pairs that would qualify if they shared all the documents set aside; ``seen`` counts the other ones."""
     numerator, denominator = min_jaccard.numerator, min_jaccard.denominator
     items = F.sort_array(F.collect_list(F.struct("docs", "number", "aside")))
-    pairs = explode_pairs(kept.groupBy("doc_id").agg(items.alias("items")).select("items"))
+    pairs = explode_pairs(kept.groupBy("doc_id").agg(items.alias("items")), identity="doc_id")
     a, b = F.col("item_a"), F.col("item_b")
     required = F.greatest(F.ceil((a["docs"] + b["docs"]) * numerator / (numerator + denominator)), F.lit(min_docs))
     counted = (

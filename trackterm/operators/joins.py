@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from trackterm.workspace import materialize, materialize_and_measure
+from trackterm.workspace import materialize_and_measure
 
+BROADCAST_BYTES = 32 * 2**20
 # A key outside the HOT_KEYS most frequent ones holds at most one part in HOT_KEYS of the rows.
 HOT_KEYS = 2048
-HOT_LOOKUP_BYTES = 64 * 2**20
+MIN_HOT_ROWS = 10_000
 _BYTES_PER_VALUE = 16
 
 
@@ -30,10 +31,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower().removesuffix("b")
-    units = {"k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
-    return int(setting[:-1]) * units[setting[-1]] if setting[-1] in units else int(setting)
+def _broadcasts_enabled(spark: SparkSession) -> bool:
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
 def _table_bytes(table: DataFrame) -> Column:
@@ -44,9 +43,9 @@ def _table_bytes(table: DataFrame) -> Column:
 class Lookup:
     """A table of flat columns that is computed once and measured, so that joins to it can choose their strategy.
 
-    Within the session's broadcast threshold it is broadcast, and the other side is never shuffled. Beyond it, only
-    the entries of the most frequent keys are broadcast, and the remaining rows, which are then free of hot keys, go
-    through a shuffle join. Null keys match each other.
+    Up to ``BROADCAST_BYTES`` it is broadcast, and the other side is never shuffled. Beyond that, or where the session
+    has broadcast joins switched off, only the entries of the most frequent keys are broadcast. The remaining rows,
+    which are then free of hot keys, go through a shuffle join. Null keys match each other.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -55,14 +54,19 @@ class Lookup:
         self.size_bytes: int = measured["size"]
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to the table. A large table has ``rows`` scanned three times, so they should be cheap."""
-        if self.size_bytes == 0 or self.size_bytes <= _broadcast_limit(rows.sparkSession):
+        """Join ``rows`` to the table. A large table has them computed up to three times, so they should be cheap."""
+        if self.size_bytes <= BROADCAST_BYTES and _broadcasts_enabled(rows.sparkSession):
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
 
-        frequencies = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
-        hot_keys = F.broadcast(materialize(frequencies.orderBy(F.desc("_rows")).limit(HOT_KEYS).drop("_rows")))
+        frequent = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") >= MIN_HOT_ROWS)
+        hottest = frequent.orderBy(F.desc("_rows")).limit(HOT_KEYS).drop("_rows")
+        hot_keys, measured = materialize_and_measure(hottest, keys=F.count("*"))
+        if measured["keys"] == 0:
+            return join_null_safe(rows, self.table, self.keys, how)
+
+        hot_keys = F.broadcast(hot_keys)
         hot = Lookup(join_null_safe(self.table, hot_keys, self.keys, "left_semi"), self.keys)
-        if hot.size_bytes > HOT_LOOKUP_BYTES:
+        if hot.size_bytes > BROADCAST_BYTES:
             # Hot on both sides: adaptive execution splits the skewed partitions of a plain shuffle join.
             return join_null_safe(rows, self.table, self.keys, how)
         hot_rows = join_null_safe(rows, hot_keys, self.keys, "left_semi")

@@ -17,9 +17,31 @@ RowColumns = Mapping[str, Column]
 PairExpression = Callable[[RowColumns, RowColumns], Column]
 
 
-def with_previous(rows: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
-    """Add the struct ``previous``: ``time`` and ``columns`` of the key's preceding row, however long ago that was."""
+def with_previous(
+    rows: DataFrame, key: str, time: str, columns: Sequence[str], look_back: int | None = None
+) -> DataFrame:
+    """Add the struct ``previous``: ``time`` and ``columns`` of the key's preceding row, null if there is none.
+
+    A caller that ignores gaps of more than ``look_back`` seconds saves a pass by saying so. ``previous`` may then
+    also be null after such a gap.
+    """
     values = F.struct(time, *columns)
+    if look_back is None:
+        return _after_any_gap(rows, key, time, values)
+    return _after_short_gap(rows, key, time, values, look_back)
+
+
+def _after_short_gap(rows: DataFrame, key: str, time: str, values: Column, max_gap: int) -> DataFrame:
+    """Rows shortly before midnight also visit the next day, so one pass finds every predecessor within the gap."""
+    own_day = F.unix_date(F.col(time).cast("date"))
+    last_day = F.unix_date((F.col(time) + F.lit(max_gap).cast("interval second")).cast("date"))
+    visits = rows.withColumn("_day", F.explode(F.sequence(own_day, last_day)))
+    marked = visits.withColumn("previous", F.lag(values).over(Window.partitionBy(key, "_day").orderBy(time)))
+    return marked.where(F.col("_day") == own_day).drop("_day")
+
+
+def _after_any_gap(rows: DataFrame, key: str, time: str, values: Column) -> DataFrame:
+    """The first and last row of each day go through a second pass, which links a day to the one before."""
     in_day = Window.partitionBy(key, F.col(time).cast("date")).orderBy(time)
     marked = rows.select(
         "*", F.lag(values).over(in_day).alias("previous"), F.lead(time).over(in_day).isNull().alias("_ends_day")
@@ -82,9 +104,11 @@ def collapse_runs(
             F.max_by("next_start", start).alias("next_start"),
         )
 
-    single_rows = rows.select(
+    # Shuffling first keeps the doubled columns of the next step off the network.
+    by_day = rows.withColumn("_group", F.col(time).cast("date")).repartition(key, "_group")
+    single_rows = by_day.select(
         key,
-        F.col(time).cast("date").alias("_group"),
+        "_group",
         *(F.col(name).alias(f"{end}_{name}") for end in ("first", "last") for name in tracked),
         *(value.alias(name) for name, value in totals.items()),
         *(F.lit(0.0).alias(name) for name in step_totals),

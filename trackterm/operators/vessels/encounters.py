@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from trackterm.functions.clock import MINUTE, epoch_seconds
 from trackterm.functions.geo import cartesian_km, great_circle_km
-from trackterm.functions.reports import has_position, has_speed, known
+from trackterm.functions.reports import UNDER_WAY_SPEED, has_position, has_speed, known
 from trackterm.operators.joins import Lookup
 from trackterm.workspace import materialize
 
 ENCOUNTER_KM = 0.5
 ENCOUNTER_SECONDS = MINUTE
-UNDER_WAY_SPEED = 3.0
 POINTS_PER_LANE = 128
 
 # Box sizes as multiples of the search range. Larger boxes mean fewer copies of a point but more comparisons.

@@ -1,23 +1,25 @@
-"""Traffic on a grid of sea cells: density, anchorages, passages and importance."""
+"""Traffic on a grid of sea cells: density, anchorages, port calls, silences, passages and importance."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackterm.functions.clock import HOUR
+from trackterm.functions.clock import HOUR, seconds_between, time_slot
 from trackterm.functions.geo import grid_index
-from trackterm.functions.reports import has_position, has_speed, known
+from trackterm.functions.reports import UNDER_WAY_SPEED, has_position, has_speed, known
 from trackterm.operators.graphs import connected_components, page_rank
 from trackterm.operators.joins import lookup_join
 from trackterm.operators.quantiles import exact_median
-from trackterm.operators.vessels.tracks import TRIP_GAP, position_fixes, speed_fixes, with_steps
+from trackterm.operators.sequences import collapse_runs
+from trackterm.operators.vessels.tracks import MIN_STOP, TRIP_GAP, position_fixes, run_span, speed_fixes, steps_between
 from trackterm.workspace import materialize
 
 SEA_CELLS_PER_DEGREE = 10
 HARBOUR_CELLS_PER_DEGREE = 100
 RESTING_SPEED = 0.5
 BUSY_CELL_VESSELS = 3
+DARK_SECONDS = 2 * HOUR
 DAMPING = 0.85
 RANK_ITERATIONS = 20
 
@@ -46,9 +48,9 @@ def _cell_of(cell_id: Column) -> list[Column]:
     return [(index - _AXIS_RANGE // 2).cast("int").alias(name) for index, name in zip((x, y), CELL)]
 
 
-def _cell_changes(fixes: DataFrame) -> DataFrame:
+def _cell_changes(fixes: DataFrame, max_gap: int | None = None) -> DataFrame:
     """The steps between consecutive fixes that lead into another sea cell."""
-    steps = with_steps(fixes).select(
+    steps = steps_between(fixes, max_gap=max_gap).select(
         "mmsi",
         "seconds",
         *cell_columns(SEA_CELLS_PER_DEGREE, "from", source="previous"),
@@ -73,25 +75,37 @@ def traffic_density_grid(reports: DataFrame, cells_per_degree: int = SEA_CELLS_P
     )
 
 
-def anchorage_areas(reports: DataFrame, min_vessels: int = BUSY_CELL_VESSELS) -> DataFrame:
-    """Ports and anchorages: patches of touching cells in each of which ``min_vessels`` vessels lay still.
+def _harbour_cell() -> Column:
+    return _cell_id(*cell_columns(HARBOUR_CELLS_PER_DEGREE)).alias("node")
 
-    An area is named by its westernmost, then southernmost, cell of a hundredth of a degree.
-    """
+
+def _resting_visits(reports: DataFrame) -> DataFrame:
+    """One row per harbour cell and vessel that lay still in it."""
     resting = reports.where(known("mmsi") & has_position() & has_speed() & (F.col("speedoverground") < RESTING_SPEED))
-    visits = materialize(
-        resting.groupBy(_cell_id(*cell_columns(HARBOUR_CELLS_PER_DEGREE)).alias("node"), "mmsi").agg(
+    return materialize(
+        resting.groupBy(_harbour_cell(), "mmsi").agg(
             F.count("*").alias("reports"), F.sum("longitude").alias("lon_sum"), F.sum("latitude").alias("lat_sum")
         )
     )
+
+
+def _areas_of_cells(visits: DataFrame, min_vessels: int) -> DataFrame:
+    """``(node, area)`` for each cell in which at least ``min_vessels`` lay still."""
     busy = visits.groupBy("node").count().where(F.col("count") >= min_vessels).select("node")
     around = F.array(*(F.col("node") + (dx * _AXIS_RANGE + dy) for dx, dy in _NEIGHBOUR_OFFSETS))
     touching = busy.select(F.col("node").alias("a"), F.explode(around).alias("b")).join(busy.toDF("b"), "b")
-    areas = busy.join(connected_components(touching), "node", "left").select(
-        "node", F.coalesce("component", "node").alias("area")
-    )
+    connected = busy.join(connected_components(touching), "node", "left")
+    return connected.select("node", F.coalesce("component", "node").alias("area"))
+
+
+def anchorage_areas(reports: DataFrame, min_vessels: int = BUSY_CELL_VESSELS) -> DataFrame:
+    """Ports and anchorages: patches of touching cells in each of which ``min_vessels`` vessels lay still.
+
+    An area is named by its westernmost, then southernmost, cell of a hundredth of a degree.
+    """
+    visits = _resting_visits(reports)
     summary = (
-        lookup_join(visits, areas, ["node"])
+        lookup_join(visits, _areas_of_cells(visits, min_vessels), ["node"])
         .groupBy("area")
         .agg(
             F.count_distinct("node").alias("cells"),
@@ -104,6 +118,51 @@ def anchorage_areas(reports: DataFrame, min_vessels: int = BUSY_CELL_VESSELS) ->
     return summary.select(*_cell_of(F.col("area")), *summary.columns[1:])
 
 
+def port_calls(reports: DataFrame, min_vessels: int = BUSY_CELL_VESSELS, min_seconds: int = MIN_STOP) -> DataFrame:
+    """Each stay of at least ``min_seconds`` in one of the :func:`anchorage_areas`, named as the area is there.
+
+    A stay ends with the first fix elsewhere. Silence does not end it, because moored ships often switch off.
+    """
+    areas = _areas_of_cells(_resting_visits(reports), min_vessels)
+    placed = lookup_join(position_fixes(reports).select("mmsi", "report_time", _harbour_cell()), areas, ["node"], "left")
+    stays = collapse_runs(
+        placed,
+        "mmsi",
+        "report_time",
+        continues=lambda before, after: before["area"].eqNullSafe(after["area"]),
+        state=["area"],
+    )
+    seconds = seconds_between(F.col("first_report_time"), F.col("last_report_time"))
+    calls = stays.where(known("first_area") & (seconds >= min_seconds))
+    return calls.select(*run_span(), *_cell_of(F.col("first_area")), (seconds / HOUR).alias("hours"))
+
+
+def vessel_dark_periods(reports: DataFrame) -> DataFrame:
+    """The silences of more than two hours that began while a vessel was under way.
+
+    ``others_heard`` counts the vessels with a fix in the same sea cell during the next full hour, which lies wholly
+    inside the silence. If there were any, the network was listening there, so a station is unlikely to be at fault.
+    """
+    steps = steps_between(speed_fixes(reports), "speedoverground")
+    went_dark = (F.col("seconds") > DARK_SECONDS) & (F.col("previous.speedoverground") >= UNDER_WAY_SPEED)
+    silences = steps.where(went_dark).select(
+        "mmsi",
+        F.col("previous.report_time").alias("dark_from"),
+        F.col("report_time").alias("dark_until"),
+        (F.col("seconds") / HOUR).alias("hours"),
+        "km",
+        *cell_columns(SEA_CELLS_PER_DEGREE, source="previous"),
+        (time_slot(F.col("previous.report_time"), HOUR) + 1).alias("hour"),
+    )
+    heard = (
+        reports.where(known("mmsi", "report_time") & has_position() & has_speed())
+        .groupBy(*cell_columns(SEA_CELLS_PER_DEGREE), time_slot(F.col("report_time"), HOUR).alias("hour"))
+        .agg(F.count_distinct("mmsi").alias("others_heard"))
+    )
+    witnessed = silences.join(heard, [*CELL, "hour"], "left").fillna(0, ["others_heard"])
+    return witnessed.select("mmsi", "dark_from", "dark_until", "hours", "km", *CELL, "others_heard")
+
+
 def origin_destination_flows(reports: DataFrame) -> DataFrame:
     """Passages from one cell where a vessel lay still to the next, with their vessels and median duration."""
     # The slowest report of a time is its fix, so filtering by speed first selects the same fixes.
@@ -117,7 +176,7 @@ def origin_destination_flows(reports: DataFrame) -> DataFrame:
 
 def sea_cell_rank(reports: DataFrame, damping: float = DAMPING, iterations: int = RANK_ITERATIONS) -> DataFrame:
     """PageRank of the sea cells, over the moves that vessels made from cell to cell within a trip."""
-    moves = _cell_changes(position_fixes(reports)).where(F.col("seconds") <= TRIP_GAP)
+    moves = _cell_changes(position_fixes(reports), TRIP_GAP)
     edges = moves.groupBy(
         _cell_id(F.col("from_x"), F.col("from_y")).alias("source"),
         _cell_id(F.col("to_x"), F.col("to_y")).alias("target"),

@@ -6,12 +6,12 @@ before anything is shuffled or ordered, so even the busiest id has at most one f
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackterm.functions.clock import HOUR, MINUTE, epoch_seconds, from_epoch_seconds, seconds_between
+from trackterm.functions.clock import HOUR, MINUTE, epoch_seconds, from_epoch_seconds, seconds_between, time_slot
 from trackterm.functions.geo import KMH_PER_KNOT, distance_km
 from trackterm.functions.reports import has_position, has_speed, known
 from trackterm.operators.sequences import collapse_runs, with_previous
@@ -42,10 +42,9 @@ def speed_fixes(reports: DataFrame, *also: str) -> DataFrame:
     return _least_per_time(reports.where(has_speed()), ["speedoverground", *COORDINATES, *also])
 
 
-def with_steps(fixes: DataFrame, *also: str) -> DataFrame:
-    """Add the ``previous`` fix (time, position and ``also``) and the ``seconds`` and ``km`` that lie between."""
+def _with_steps(fixes: DataFrame, also: Sequence[str], look_back: int | None) -> DataFrame:
     previous = F.col("previous")
-    return with_previous(fixes, "mmsi", "report_time", [*COORDINATES, *also]).withColumns(
+    return with_previous(fixes, "mmsi", "report_time", [*COORDINATES, *also], look_back).withColumns(
         {
             "seconds": seconds_between(previous["report_time"], F.col("report_time")),
             "km": distance_km(previous, {name: F.col(name) for name in COORDINATES}),
@@ -53,6 +52,15 @@ def with_steps(fixes: DataFrame, *also: str) -> DataFrame:
     )
 
 
+def steps_between(fixes: DataFrame, *also: str, max_gap: int | None = None) -> DataFrame:
+    """The fixes that follow another of their vessel, within ``max_gap`` seconds if given.
+
+    Each gets the struct ``previous`` (time, position and ``also``) and the ``seconds`` and ``km`` that lie between.
+    """
+    steps = _with_steps(fixes, also, max_gap)
+    return steps.where(known("previous") if max_gap is None else F.col("seconds") <= max_gap)
+
+
 def knots(km: Column, seconds: Column) -> Column:
     return km / (seconds / HOUR) / KMH_PER_KNOT
 
@@ -130,7 +138,7 @@ def vessel_status_spells(reports: DataFrame) -> DataFrame:
 
 def implausible_jumps(reports: DataFrame) -> DataFrame:
     """The ids whose track has steps of over 1 km at over 60 knots: faulty fixes, or several ships under one id."""
-    steps = with_steps(position_fixes(reports)).where(known("previous"))
+    steps = steps_between(position_fixes(reports))
     km, seconds = F.col("km"), F.col("seconds")
     speeds = steps.select("mmsi", "report_time", F.when(is_jump(km, seconds), knots(km, seconds)).alias("jump"))
     vessels = speeds.groupBy("mmsi").agg(
@@ -144,10 +152,10 @@ def implausible_jumps(reports: DataFrame) -> DataFrame:
 
 def resampled_tracks(reports: DataFrame, tick: int = TICK, max_gap: int = TRIP_GAP) -> DataFrame:
     """Positions at every multiple of ``tick`` seconds, interpolated between fixes at most ``max_gap`` apart."""
-    steps = with_steps(position_fixes(reports)).withColumn("end", epoch_seconds(F.col("report_time")))
+    steps = _with_steps(position_fixes(reports), [], max_gap).withColumn("end", epoch_seconds(F.col("report_time")))
     end, seconds = F.col("end"), F.col("seconds")
     # A step owns the ticks after its start, up to and including its end. A fix without a step owns only its own time.
-    first = F.when(seconds <= max_gap, F.floor(epoch_seconds(F.col("previous.report_time")) / tick) + 1)
+    first = F.when(seconds <= max_gap, time_slot(F.col("previous.report_time"), tick) + 1)
     bounds = steps.withColumns({"first": F.coalesce(first, F.ceil(end / tick)), "last": F.floor(end / tick)})
     ticks = bounds.withColumn("number", F.explode(F.when(F.col("first") <= F.col("last"), F.sequence("first", "last"))))
     at = F.col("number") * tick

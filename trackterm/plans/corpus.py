@@ -166,6 +166,16 @@ def category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.category_hierarchy(assignments(spark, data_dir))
 
 
+MISSING_PARENT_LABELS_SQL = f"""
+SELECT DISTINCT doc_id, category, parent FROM story_topics JOIN ({CATEGORY_HIERARCHY_SQL}) USING (category)
+WHERE parent IS NOT NULL AND (doc_id, parent) NOT IN (SELECT (doc_id, category) FROM story_topics)"""
+
+
+def missing_parent_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stories that carry a category but not the broader one above it, which is probably a lost label."""
+    return categories.missing_parent_labels(assignments(spark, data_dir), category_hierarchy(spark, data_dir))
+
+
 TERM_PAIR_JACCARD_SQL = """WITH postings AS (SELECT DISTINCT doc_id, term_id FROM story_terms),
 sized AS (SELECT *, count(*) OVER (PARTITION BY term_id) AS docs FROM postings QUALIFY docs >= 5)
 SELECT a.term_id AS term_a, b.term_id AS term_b, count(*) AS both_docs, both_docs / (a.docs + b.docs - both_docs) AS jaccard

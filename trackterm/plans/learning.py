@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackterm.models import anomalies, clusters, routes, topics
-from trackterm.models.categories import CategoryClassifier
+from trackterm.models.categories import CategoryClassifier, evaluate_predictions
 from trackterm.models.forecast import PositionForecaster
 from trackterm.models.status import StatusClassifier
 from trackterm.plans.inputs import corpus, postings, reports, stems
@@ -53,6 +53,12 @@ def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return CategoryClassifier.fit(labels, explode_postings(training)).predict(unseen, explode_postings(test))
 
 
+def category_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well those predictions match the delivered assignments, category by category."""
+    labels = parse_assignments(load_table(spark, data_dir, "topic_lines"))
+    return evaluate_predictions(category_classifier(spark, data_dir), labels)
+
+
 def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored stories in 20 clusters, each story with its similarity to its cluster's centre."""
     return clusters.story_clusters(postings(spark, data_dir))
@@ -60,4 +66,5 @@ def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latent_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty latent topics of the stored stories, with their stems and the categories closest to them."""
-    return topics.latent_topics(*corpus(spark, data_dir), stems(spark, data_dir))
+    doc_categories, doc_terms = corpus(spark, data_dir)
+    return topics.describe_topics(topics.story_topics(doc_terms), doc_categories, doc_terms, stems(spark, data_dir))

@@ -145,7 +145,7 @@ def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.origin_destination_flows(reports(spark, data_dir))
 
 
-ANCHORAGE_AREAS_SQL = f"""WITH RECURSIVE resting AS (
+_AREAS_SQL = f"""resting AS (
     SELECT *, floor(longitude * 100)::INTEGER AS x, floor(latitude * 100)::INTEGER AS y FROM ais_reports
     WHERE mmsi IS NOT NULL AND {ON_EARTH_SQL} AND speedoverground >= 0 AND speedoverground < 0.5),
 busy AS (SELECT x, y FROM resting GROUP BY ALL HAVING count(DISTINCT mmsi) >= 3),
@@ -153,7 +153,8 @@ reach(x, y, other_x, other_y) AS (
     SELECT x, y, x, y FROM busy
     UNION
     SELECT r.x, r.y, b.x, b.y FROM reach r JOIN busy b ON abs(b.x - other_x) <= 1 AND abs(b.y - other_y) <= 1),
-areas AS (SELECT x, y, min([other_x, other_y]) AS area FROM reach GROUP BY ALL)
+areas AS (SELECT x, y, min([other_x, other_y]) AS area FROM reach GROUP BY ALL)"""
+ANCHORAGE_AREAS_SQL = f"""WITH RECURSIVE {_AREAS_SQL}
 SELECT area[1] AS cell_x, area[2] AS cell_y, count(DISTINCT [x, y]) AS cells, count(*) AS reports,
        count(DISTINCT mmsi) AS vessels, avg(longitude) AS longitude, avg(latitude) AS latitude
 FROM resting JOIN areas USING (x, y) GROUP BY area"""
@@ -164,6 +165,38 @@ def anchorage_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.anchorage_areas(reports(spark, data_dir))
 
 
+PORT_CALLS_SQL = f"""WITH RECURSIVE {_AREAS_SQL}, {_POSITION_FIXES_SQL},
+steps AS (
+    SELECT mmsi, report_time, area, lag(area) OVER (PARTITION BY mmsi ORDER BY report_time) AS area0
+    FROM fixes LEFT JOIN areas ON x = floor(longitude * 100) AND y = floor(latitude * 100)),
+{_runs_sql("area = area0")}
+SELECT mmsi, min(report_time) AS start_time, max(report_time) AS end_time, count(*) AS fixes,
+       area[1] AS cell_x, area[2] AS cell_y, epoch(end_time - start_time) / 3600 AS hours
+FROM runs WHERE area IS NOT NULL GROUP BY mmsi, run, area HAVING hours >= 0.5"""
+
+
+def port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which vessel stayed in which of those areas, from when to when."""
+    return places.port_calls(reports(spark, data_dir))
+
+
+VESSEL_DARK_PERIODS_SQL = f"""WITH {_SPEED_FIXES_SQL}, {_steps_sql()},
+silences AS (
+    SELECT mmsi, time0 AS dark_from, report_time AS dark_until, seconds / 3600 AS hours, km,
+           floor(lon0 * 10)::INTEGER AS cell_x, floor(lat0 * 10)::INTEGER AS cell_y
+    FROM steps WHERE seconds > 7200 AND speed0 >= 3)
+SELECT s.*, count(DISTINCT r.mmsi) AS others_heard
+FROM silences s LEFT JOIN (FROM ais_reports WHERE {ON_EARTH_SQL} AND {VALID_SPEED_SQL}) r
+  ON floor(longitude * 10) = cell_x AND floor(latitude * 10) = cell_y
+ AND date_trunc('hour', report_time) = date_trunc('hour', dark_from) + INTERVAL 1 HOUR AND r.mmsi <> s.mmsi
+GROUP BY ALL"""
+
+
+def vessel_dark_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long silences of vessels that were under way, and whether others were still heard in the same place."""
+    return places.vessel_dark_periods(reports(spark, data_dir))
+
+
 SEA_CELL_RANK_SQL = f"""WITH RECURSIVE {_POSITION_FIXES_SQL}, {_steps_sql()}, {_CELL_CHANGES_SQL},
 moves AS MATERIALIZED (
     SELECT [from_x, from_y] AS source, [to_x, to_y] AS target,

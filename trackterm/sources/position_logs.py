@@ -1,8 +1,7 @@
 """Position logs: CSV files with a header line and nine fields, bound by position.
 
 Every nonblank line after the header is one report. A field that is missing or does not fit its type becomes null
-and leaves the other fields intact; extra fields are ignored. Fields are typed by column expressions, so a query
-pays only for the fields it reads.
+and leaves the other fields intact; extra fields are ignored. A query pays only for the fields that it reads.
 """
 
 from __future__ import annotations
@@ -12,33 +11,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackterm.functions.parsing import leading_date, leading_time, parse_decimal, parse_integer
+from trackterm.functions.parsing import leading_date, leading_time, parse_decimal
 from trackterm.sources.schemas import POSITION_COLUMNS, REPORT_FIELDS
 from trackterm.sources.text_files import Paths, batch_options, path_list
 
-LOG_FIELDS = ("timestamp", *REPORT_FIELDS)
+LOG_FIELDS = {"timestamp": "timestamp_ntz", **REPORT_FIELDS}
 LOG_HEADER = ",".join(LOG_FIELDS)
-LOG_SCHEMA = ", ".join(f"`{name}` string" for name in LOG_FIELDS)
+# The CSV reader types the integers. Times and decimals come in as text, because it would shift a time by its zone
+# offset and take "NaN" or "1f" for a number.
+LOG_SCHEMA = ", ".join(f"`{name}` {kind if kind in ('int', 'bigint') else 'string'}" for name, kind in LOG_FIELDS.items())
 
 CSV_DIALECT = {"mode": "PERMISSIVE", "escape": '"', "maxColumns": "100000"}
 _FILE_OPTIONS = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
 
-def typed_field(name: str) -> Column:
-    """The value of the text column ``name``; for the time field, the date that it starts with."""
-    text = F.col(name)
-    if name == "timestamp":
-        return leading_date(text)
-    data_type = REPORT_FIELDS[name]
-    return parse_decimal(text) if data_type == "double" else parse_integer(text, data_type)
-
-
 def _typed(fields: DataFrame, src_file: Column) -> DataFrame:
     return fields.select(
         src_file.alias("src_file"),
         leading_time(F.col("timestamp")).alias("report_time"),
-        typed_field("timestamp").alias("day"),
-        *(typed_field(name).alias(name) for name in REPORT_FIELDS),
+        leading_date(F.col("timestamp")).alias("day"),
+        *(parse_decimal(F.col(name)).alias(name) if kind == "double" else name for name, kind in REPORT_FIELDS.items()),
     )
 
 
@@ -67,10 +59,10 @@ def report_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & F.col("line").rlike(r"\S"))
 
 
-def split_log_lines(lines: DataFrame) -> DataFrame:
-    """The report lines of a line table, each with its nine fields as text; an empty field is null."""
+def split_log_lines(lines: DataFrame, schema: str = LOG_SCHEMA) -> DataFrame:
+    """The report lines of a line table, each with its nine fields; an empty field is null."""
     # As a generator the parser runs once per line, however many fields the later steps and filters read.
-    return report_lines(lines).select("*", F.inline(F.array(F.from_csv("line", LOG_SCHEMA, CSV_DIALECT))))
+    return report_lines(lines).select("*", F.inline(F.array(F.from_csv("line", schema, CSV_DIALECT))))
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:

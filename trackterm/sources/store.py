@@ -79,9 +79,9 @@ class TableStore:
         """The rows of a by-day table on the days that occur in ``changes``; other days are not scanned."""
         if not self._folders.get(name):
             return self.read(name)
-        days = [row.day for row in changes.select("day").distinct().collect()]
-        wanted = F.col("day").isin([day for day in days if day is not None])
-        return self.read(name).where(wanted | F.col("day").isNull() if None in days else wanted)
+        label = F.coalesce(F.col("day").cast("string"), F.lit("undated"))
+        days = [day for (day,) in changes.select(label).distinct().collect()]
+        return self.read(name).where(label.isin(days))
 
     def append(self, name: str, rows: DataFrame) -> None:
         self._folders[name] = self._folders.get(name, []) + self._write(name, rows)

@@ -46,3 +46,9 @@ def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Dat
     observation = Observation()
     table = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
     return table, observation.get
+
+
+def spread_out(table: DataFrame, key: str) -> DataFrame:
+    """Deal a materialized table of few files out to all cores, ahead of work that costs far more than reading it."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, key) if len(table.inputFiles()) < cores else table
