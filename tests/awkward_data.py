@@ -79,7 +79,9 @@ def _log_files(rng: random.Random, reports: list[tuple]) -> dict[str, list[str]]
 
     files = {"header only.csv": [LOG_HEADER], "no header.csv": ["", line(reports[0])]}
     for name in ["a.csv", "_b.csv", "feed=1/c%20.csv", "d.csv"]:
-        later = [report(at(rng.randrange(4000), days=20), rng.randrange(4), station=rng.choice(STATIONS)) for _ in range(60)]
+        later = [
+            report(at(rng.randrange(4000), days=20), rng.randrange(4), station=rng.choice(STATIONS)) for _ in range(60)
+        ]
         lines = [line(row) for row in rng.sample(reports, 80) + later] + BROKEN_LOG_LINES
         rng.shuffle(lines)
         files[name] = [LOG_HEADER, *lines]
@@ -87,7 +89,8 @@ def _log_files(rng: random.Random, reports: list[tuple]) -> dict[str, list[str]]
 
 
 def _stories(rng: random.Random, doc_ids: list[str]) -> tuple[list[tuple], list[tuple]]:
-    lineages = [["A"], ["A", "A1"], ["A", "A1", "A11"], ["A", "A2"], ["B", "é,1"], ["B", "b"], ["10"], ["Z", "😀", "ｚ"]]
+    # The last two names sort differently by code point and by UTF-16 unit.
+    lineages = [["A"], ["A", "A1"], ["A", "A1", "A11"], ["A", "A2"], ["B", "é,1"], ["B", "b"], ["10"], ["😀", "ｚ"]]
     assignments, postings = [], []
     for doc_id in doc_ids:
         kind = rng.randrange(len(lineages))
@@ -104,6 +107,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
     rng = random.Random(7)
     reports = _reports(rng)
     assignments, postings = _stories(rng, [str(number) for number in range(120)] + ["007"])
+    # A story that has lost the broader label above its own.
+    assignments += [("orphan", "A2")]
     # Repeats that drive the raw score to 2, to infinity and below zero.
     assignments += [("x1", "X1"), ("x1", "X1"), ("x2", "X2"), ("x3", "X3")]
     postings += [("x1", "t1", 1.0)] + [("x2", "t2", 1.0)] * 2 + [("x3", "t3", 1.0)] * 3
@@ -120,7 +125,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
     vector_files["v_test0.dat"] += ["", " \t", "5", "x3 ", "\t150 7 8: 9:n/a 11:0.5:1 12:2.5e-05 :0.3 13:NaN 7:1 "]
 
     stem_lines = [f"stem{number} {number} 1.5" for number in range(50)]
-    stem_lines += ["", "alone", "stem1 1 2.0", "Stem1 1", "stem2 3", " é 10\t", "é 20", "a,b 30", "t t2", "ｚ 01", "😀 01"]
+    stem_lines += ["", "alone", "stem1 1 2.0", "Stem1 1", "stem2 3", "a,b 30", "t t2"]
+    stem_lines += [" é 10\t", "e\u0301 20", "ｚ 01", "😀 01"]
     return {
         "ais_reports": reports,
         "ais_log_lines": line_rows(_log_files(rng, reports)),

@@ -74,7 +74,8 @@ def test_job_writes_tuples_and_sets_short_lines_aside(spark, files, vectors, tmp
 
 @pytest.mark.parametrize("distinct", [False, True])
 def test_job_with_a_dictionary_drops_unknown_terms(spark, files, vectors, tmp_path, distinct):
-    scores = run_association(spark, files["topics.txt"], vectors, str(tmp_path / "scores"), files["stems.txt"], distinct)
+    output = str(tmp_path / "scores")
+    scores = run_association(spark, files["topics.txt"], vectors, output, files["stems.txt"], distinct)
     assert scores.columns == ["category", "stem", "jaccard"]
     assert_rows(scores, [(category, STEMS[term], score) for category, term, score in SCORES if term in STEMS])
     assert part_lines(tmp_path / "scores_rejected" / "dictionary") == ["stray"]

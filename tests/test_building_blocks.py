@@ -18,9 +18,11 @@ from tests.comparison import assert_rows, rows_of
 from trackterm.functions.clock import HOUR, seconds_between
 from trackterm.operators import cooccurrence, graphs, joins, quantiles, sequences
 
-FEW_EXAMPLES = settings(max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+FEW_EXAMPLES = settings(
+    max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
 # Times in steps of four hours over ten days, so that runs often span midnights and whole days are silent.
-HISTORIES = st.dictionaries(st.tuples(st.integers(1, 3), st.integers(0, 60)), st.integers(0, 1), min_size=30, max_size=120)
+HISTORIES = st.dictionaries(st.tuples(st.integers(1, 3), st.integers(0, 60)), st.integers(0, 1), min_size=30)
 HISTORY_SCHEMA = "key int, time timestamp_ntz, value int"
 
 
@@ -37,7 +39,8 @@ def test_lookup_too_large_to_broadcast_gives_the_same_rows(spark, without_broadc
         "left_semi": [row for row in rows if matches[row]],
         "left_anti": [row for row in rows if not matches[row]],
     }
-    joined = joins.lookup_join(frame(spark, rows, "key int, kind string"), frame(spark, table, "key int, value string"), ["key"], how)
+    left, right = frame(spark, rows, "key int, kind string"), frame(spark, table, "key int, value string")
+    joined = joins.lookup_join(left, right, ["key"], how)
     assert_rows(joined, expected[how])
 
 
@@ -96,7 +99,8 @@ def test_a_long_interval_swallows_those_inside_it(spark):
     minutes = [(0, 100), (10, 20), (90, 95), (110, 111), (122, 130)]
     rows = [(1, at(first), at(last), 1) for first, last in minutes]
     intervals = frame(spark, rows, "key int, first_time timestamp_ntz, last_time timestamp_ntz, n bigint")
-    assert_rows(sequences.merge_intervals(intervals, ["key"], 600, ["n"]), [(1, at(0), at(111), 4), (1, at(122), at(130), 1)])
+    merged = sequences.merge_intervals(intervals, ["key"], 600, ["n"])
+    assert_rows(merged, [(1, at(0), at(111), 4), (1, at(122), at(130), 1)])
 
 
 def test_quantiles_are_exact_for_groups_far_larger_than_the_sketch(spark):

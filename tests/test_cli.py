@@ -45,7 +45,13 @@ def test_associate(run, tmp_path):
 
 @pytest.mark.parametrize(
     ("kind", "folder", "rows"),
-    [("logs", "logs", 2), ("assignments", "topics", 2), ("vectors", "vectors", 1), ("dictionary", "stems", 1), ("lines", "logs", 3)],
+    [
+        ("logs", "logs", 2),
+        ("assignments", "topics", 2),
+        ("vectors", "vectors", 1),
+        ("dictionary", "stems", 1),
+        ("lines", "logs", 3),
+    ],
 )
 def test_load(run, spark, tmp_path, kind, folder, rows):
     run(f"load {kind} --files @/{folder} --table @/out")
@@ -54,7 +60,8 @@ def test_load(run, spark, tmp_path, kind, folder, rows):
 
 def test_validate_logs(run, spark, tmp_path):
     run("validate-logs --logs @/logs --output @/out")
-    assert_rows(spark.read.parquet(str(tmp_path / "out" / "quarantine")).select("line_no", "unparsable"), [(3, ["status"])])
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    assert_rows(quarantine.select("line_no", "unparsable"), [(3, ["status"])])
 
 
 def test_count_and_archive_logs(run, spark, tmp_path):

@@ -31,7 +31,8 @@ def greedy_keywords(assignments: list[tuple], postings: list[tuple]) -> list[tup
         matched, score = set(), 0.0
         for step in range(1, 6):
             options = (
-                (-len((matched | docs) & members) / len(matched | docs | members), term) for term, docs in candidates.items()
+                (-len((matched | docs) & members) / len(matched | docs | members), term)
+                for term, docs in candidates.items()
             )
             negated, term = min(options, default=(0.0, None))
             if -negated <= score:

@@ -70,7 +70,13 @@ def test_postings_are_read_once_and_without_weights(spark, data_dir, without_bro
 
 @pytest.mark.parametrize(
     "query",
-    [tracks.vessel_trips, tracks.vessel_stops, tracks.implausible_jumps, tracks.resampled_tracks, stations.station_outages],
+    [
+        tracks.vessel_trips,
+        tracks.vessel_stops,
+        tracks.implausible_jumps,
+        tracks.resampled_tracks,
+        stations.station_outages,
+    ],
 )
 def test_tracks_read_the_reports_once_and_collapse_them_before_any_shuffle(spark, data_dir, query):
     plan = final_plan(query(spark, data_dir))

@@ -70,7 +70,8 @@ def test_a_late_report_bridges_two_contacts_across_midnight(spark, inbox, tmp_pa
 
 def test_a_vessel_day_is_announced_once_the_second_station_hears_it(spark, inbox, tmp_path):
     speeds = vessels.LiveSharedDaySpeed(spark, str(tmp_path / "live"))
-    assert speeds.catch_up(inbox.deliver([report(at(50), speed=4.0), report(at(9), speed=None, station=None)])).count() == 0
+    early = [report(at(50), speed=4.0), report(at(9), speed=None, station=None)]
+    assert speeds.catch_up(inbox.deliver(early)).count() == 0
     result = speeds.catch_up(inbox.deliver([report(at(20), speed=8.0, station=10003)]))
     assert_rows(result, [(1, at().date(), at(50), 3, 6.0)])
 

@@ -86,10 +86,12 @@ def test_forecasts_of_held_out_vessels_beat_standing_still(spark, large):
         f"""WITH fixes AS (
                 FROM ais_reports WHERE mmsi % 5 = 0 AND report_time IS NOT NULL
                 AND {inputs.ON_EARTH_SQL} AND {inputs.VALID_SPEED_SQL}
-                QUALIFY row_number() OVER (PARTITION BY mmsi, report_time ORDER BY speedoverground, longitude, latitude) = 1)
+                QUALIFY row_number() OVER (
+                    PARTITION BY mmsi, report_time ORDER BY speedoverground, longitude, latitude) = 1)
             SELECT mmsi, report_time, longitude, latitude, lag(longitude) OVER track, lag(latitude) OVER track
             FROM fixes WINDOW track AS (PARTITION BY mmsi ORDER BY report_time)
-            QUALIFY epoch(report_time - lag(report_time) OVER track) <= 1800 AND lag(speedoverground) OVER track >= 3""",
+            QUALIFY epoch(report_time - lag(report_time) OVER track) <= 1800
+                AND lag(speedoverground) OVER track >= 3""",
     )
     forecasts = rows_of(learning.position_forecast(spark, large))
 
@@ -114,7 +116,7 @@ def test_the_forecaster_learns_a_current_and_never_looks_at_the_fix_it_predicts(
     assert awkward and all(-180 <= lon <= 180 and -90 <= lat <= 90 for _, _, lon, lat in awkward)
 
 
-def test_routes_tell_apart_directions_and_ways_round_an_island(spark):
+def test_routes_tell_apart_directions_and_ways_past_an_island(spark):
     rng = random.Random(10)
     west, east = (24.0, 37.0), (25.0, 37.0)
     lanes = {"north": [west, (24.5, 37.3), east], "south": [west, (24.5, 36.7), east], "back": [east, west]}
@@ -153,14 +155,15 @@ def test_every_trip_gets_a_finite_score(spark):
 
 
 def test_categories_of_test_stories_beat_the_commonest_three(spark, large):
-    truth = dict(fetch(large, f"WITH {inputs.DELIVERY_SQL} SELECT doc_id, list(DISTINCT category) FROM delivered_topics GROUP BY ALL"))
-    in_training = dict(
-        fetch(large, f"WITH {inputs.DELIVERY_SQL} SELECT doc_id, bool_or(src_file LIKE '%train.dat') FROM vectors GROUP BY ALL")
-    )
+    def per_story(aggregate: str, table: str) -> dict:
+        return dict(fetch(large, f"WITH {inputs.DELIVERY_SQL} SELECT doc_id, {aggregate} FROM {table} GROUP BY ALL"))
+
+    truth = per_story("list(DISTINCT category)", "delivered_topics")
+    in_training = per_story("bool_or(src_file LIKE '%train.dat')", "vectors")
     popular = Counter(category for doc_id, known in in_training.items() if known for category in truth.get(doc_id, []))
     predicted = rows_of(learning.category_classifier(spark, large))
 
-    assert sorted(doc_id for doc_id, _ in predicted) == sorted(doc_id for doc_id, known in in_training.items() if not known)
+    assert sorted(row[0] for row in predicted) == sorted(doc_id for doc_id, known in in_training.items() if not known)
     assert all(found == sorted(set(found) & set(popular)) for _, found in predicted)
 
     def micro_f1(guesses: list[tuple]) -> float:
@@ -188,7 +191,8 @@ def test_predictions_are_judged_only_where_there_are_assignments(spark):
     guesses = [("1", ["A", "B"]), ("2", []), ("3", ["A"]), ("unlabelled", ["A", "D"])]
     labels = assignments_frame(spark, [("1", "A"), ("1", "A"), ("2", "A"), ("3", "C"), ("training", "E")])
     report_card = evaluate_predictions(frame(spark, guesses, "doc_id string, categories array<string>"), labels)
-    assert_rows(report_card, [("A", 2, 2, 1, 0.5, 0.5, 0.5), ("B", 0, 1, 0, 0.0, None, 0.0), ("C", 1, 0, 0, None, 0.0, 0.0)])
+    expected = [("A", 2, 2, 1, 0.5, 0.5, 0.5), ("B", 0, 1, 0, 0.0, None, 0.0), ("C", 1, 0, 0, None, 0.0, 0.0)]
+    assert_rows(report_card, expected)
 
 
 def exact_similarities(postings: list[tuple], cluster_of: dict[str, int]) -> dict[str, float]:
@@ -203,7 +207,8 @@ def exact_similarities(postings: list[tuple], cluster_of: dict[str, int]) -> dic
         centres[cluster_of[doc_id]].update(vectors[doc_id])
     lengths = {cluster: math.hypot(*centre.values()) for cluster, centre in centres.items()}
     return {
-        doc_id: sum(weight * centres[cluster_of[doc_id]][term] for term, weight in vector.items()) / lengths[cluster_of[doc_id]]
+        doc_id: sum(weight * centres[cluster_of[doc_id]][term] for term, weight in vector.items())
+        / lengths[cluster_of[doc_id]]
         for doc_id, vector in vectors.items()
     }
 
@@ -212,7 +217,8 @@ def test_clusters_are_much_tighter_than_one_cluster_of_everything(spark, large):
     postings, clustered = rows_of(inputs.postings(spark, large)), rows_of(learning.story_clusters(spark, large))
     cluster_of = {doc_id: cluster for doc_id, cluster, _ in clustered}
 
-    assert_rows([(doc_id, similarity) for doc_id, _, similarity in clustered], exact_similarities(postings, cluster_of).items())
+    expected = exact_similarities(postings, cluster_of)
+    assert_rows([(doc_id, similarity) for doc_id, _, similarity in clustered], expected.items())
     assert len(set(cluster_of.values())) >= 15 and set(cluster_of.values()) <= set(range(20))
     undivided = statistics.mean(exact_similarities(postings, defaultdict(int)).values())
     assert statistics.mean(similarity for *_, similarity in clustered) >= 1.7 * undivided

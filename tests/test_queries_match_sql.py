@@ -7,7 +7,18 @@ import pytest
 from tests.awkward_data import awkward_tables
 from tests.builders import write_data_dir
 from tests.comparison import assert_matches_sql
-from trackterm.plans import association, corpus, deliveries, headings, logs, shared_days, stations, streams, tracks, traffic
+from trackterm.plans import (
+    association,
+    corpus,
+    deliveries,
+    headings,
+    logs,
+    shared_days,
+    stations,
+    streams,
+    tracks,
+    traffic,
+)
 from trackterm.plans.catalog import available_queries
 
 QUERIES_WITH_SQL = [

@@ -26,7 +26,8 @@ def open_store(spark, path) -> TableStore:
 
 def test_an_upsert_rewrites_only_the_days_it_touches(spark, tmp_path):
     store = open_store(spark, tmp_path)
-    for changes in [[(FIRST, 1, 1), (SECOND, 1, 1), (SECOND, 2, 1), (None, None, 1)], [(SECOND, 1, None), (None, None, 2)]]:
+    first_batch = [(FIRST, 1, 1), (SECOND, 1, 1), (SECOND, 2, 1), (None, None, 1)]
+    for changes in [first_batch, [(SECOND, 1, None), (None, None, 2)]]:
         with store.transaction():
             store.upsert("values", frame(spark, changes, VALUES), ["day", "key"])
     expected = [(FIRST, 1, 1, 0), (SECOND, 1, None, 1), (SECOND, 2, 1, 1), (None, None, 2, 1)]
@@ -39,7 +40,8 @@ def test_a_failed_transaction_leaves_no_trace(spark, tmp_path):
         store.append("values", frame(spark, [(date(2000, 1, 1), 1, 1)], VALUES))
         store.append("notes", frame(spark, [("lost",)], "text string"))
         raise Stopped
-    assert (store.version, store.read("notes").count(), open_store(spark, tmp_path).read("values").count()) == (-1, 0, 0)
+    for handle in (store, open_store(spark, tmp_path)):
+        assert (handle.version, handle.read("notes").count(), handle.read("values").count()) == (-1, 0, 0)
 
     with store.transaction():
         store.append("values", frame(spark, [(FIRST, 2, 2)], VALUES))

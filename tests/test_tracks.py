@@ -41,7 +41,8 @@ def greedy_size(trip: list[tuple]) -> int:
     size, pending = min(len(trip), 2), [trip]
     while pending:
         part = pending.pop()
-        worst, place = max(((error_km(fix, part[0], part[-1]), i) for i, fix in enumerate(part[1:-1], 1)), default=(0, 0))
+        errors = [(error_km(fix, part[0], part[-1]), place) for place, fix in enumerate(part[1:-1], start=1)]
+        worst, place = max(errors, default=(0, 0))
         if worst > 0.1:
             size += 1
             pending += [part[: place + 1], part[place:]]

@@ -35,7 +35,7 @@ class ReportArchive:
         return self._store.read("reports")
 
     def merge(self, reports: DataFrame) -> DataFrame:
-        """Insert the reports that the archive lacks. Returns, per day, how many it had ``kept`` and how many it ``added``."""
+        """Insert the reports that the archive lacks. Returns, per day, how many were ``kept`` and ``added``."""
         with self._store.transaction():
             append_missing_reports(self._store, reports)
         is_new = F.col("version") == self._store.version

@@ -63,7 +63,7 @@ class StoredCorpus:
         touched = Lookup(relabelled.table.union(reindexed.table).distinct(), ["doc_id"])
 
         def counts_of_touched() -> DataFrame:
-            return corpus_counts(touched.join(self.assignments(), "left_semi"), touched.join(self.postings(), "left_semi"))
+            return corpus_counts(*(touched.join(rows, "left_semi") for rows in (self.assignments(), self.postings())))
 
         before = counts_of_touched()
         with self._store.transaction():

@@ -53,7 +53,8 @@ class CategoryClassifier:
         strongest = top_per_group(useful, ["category"], order, PROFILE_TERMS)
         profiles = Lookup(strongest.select(*PAIR, weight.alias("weight")), ["term_id"])
 
-        outcomes = _story_scores(profiles, postings).join(labels.withColumn("hit", F.lit(1)), ["doc_id", "category"], "left")
+        hits = labels.withColumn("hit", F.lit(True))
+        outcomes = _story_scores(profiles, postings).join(hits, ["doc_id", "category"], "left")
         levels = outcomes.groupBy("category", "score").agg(F.count("hit").alias("hits"), F.count("*").alias("stories"))
         from_top = Window.partitionBy("category").orderBy(F.desc("score"))
         f1 = 2 * F.sum("hits").over(from_top) / (F.sum("stories").over(from_top) + category)

@@ -48,7 +48,9 @@ def _steps(reports: DataFrame) -> DataFrame:
 
 
 def _typical_ratios(examples: DataFrame, keys: list[str], prefix: str) -> Lookup:
-    medians = [F.percentile_approx(name, 0.5, _MEDIAN_ACCURACY).alias(f"{prefix}_{name}") for name in ("ahead", "aside")]
+    medians = [
+        F.percentile_approx(name, 0.5, _MEDIAN_ACCURACY).alias(f"{prefix}_{name}") for name in ("ahead", "aside")
+    ]
     ratios = examples.groupBy(*keys).agg(F.count("*").alias("examples"), *medians)
     return Lookup(ratios.where(F.col("examples") >= MIN_EXAMPLES).drop("examples"), keys)
 

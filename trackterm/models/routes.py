@@ -1,7 +1,7 @@
 """The usual sea routes, found by clustering passages.
 
 A *passage* is an unbroken run of fixes under way. Its *shape* is the cell where it starts, the cell where it ends,
-and how far it bends away from the straight line, which tells apart two ways round an island. Each shape points to the
+and how far it bends away from the straight line, which tells apart two ways past an island. Each shape points to the
 busiest shape next to it, and all shapes that lead to the same peak form a route. Unlike linking all neighbours, this
 does not chain different routes together along a busy coast.
 """
@@ -60,7 +60,8 @@ def find_passages(fixes: DataFrame) -> DataFrame:
     end_east, end_north = offset_km(to_lon, to_lat)
     mid_east, mid_north = offset_km(F.degrees(F.atan2("sin", "cos")), F.col("lat") / F.col("rows"))
     bend_km = (mid_east * end_north - mid_north * end_east) / span
-    passages = runs.where(F.col("first_moving") & (F.col("rows") >= MIN_PASSAGE_FIXES) & (span >= MIN_PASSAGE_KM)).select(
+    is_passage = F.col("first_moving") & (F.col("rows") >= MIN_PASSAGE_FIXES) & (span >= MIN_PASSAGE_KM)
+    passages = runs.where(is_passage).select(
         *run_span(),
         "distance_km",
         *(measure.alias(name) for measure, name in zip((from_lon, from_lat, to_lon, to_lat, bend_km), _MEASURES)),
@@ -83,7 +84,8 @@ def assign_routes(passages: DataFrame) -> DataFrame:
     own, other = spread(shapes, "from_x", "from_y").alias("own"), spread(shapes, "to_x", "to_y").alias("other")
     neighbours = own.join(other, list(_ENDS)).where(F.abs(F.col("own.bend") - F.col("other.bend")) <= 1)
     busiest = F.max(F.struct("other.count", "other.shape"))["shape"]
-    parents = neighbours.groupBy(F.col("own.shape").alias("node")).agg(F.nullif(busiest, F.col("own.shape")).alias("parent"))
+    parent = F.nullif(busiest, F.col("own.shape"))
+    parents = neighbours.groupBy(F.col("own.shape").alias("node")).agg(parent.alias("parent"))
     routes = resolve_roots(parents).select(F.col("node").alias("shape"), F.col("root").alias("route"))
     return lookup_join(passages, routes, ["shape"])
 

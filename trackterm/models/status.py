@@ -73,4 +73,5 @@ class StatusClassifier:
         if self.tree is None:
             return observations.select("mmsi", "report_time", F.lit(STATUS_CODES[0]).alias("predicted_status"))
         status = F.get(F.lit(list(STATUS_CODES)), F.col("prediction").cast("int"))
-        return self.tree.transform(_assembled(observations)).select("mmsi", "report_time", status.alias("predicted_status"))
+        classified = self.tree.transform(_assembled(observations))
+        return classified.select("mmsi", "report_time", status.alias("predicted_status"))

@@ -41,7 +41,8 @@ def story_topics(doc_terms: DataFrame, k: int = TOPICS, iterations: int = ITERAT
         optimizeDocConcentration=False,
         seed=seed,
     )
-    mixtures = learner.fit(vectors).transform(vectors).select("doc_id", vector_to_array("topicDistribution").alias("mix"))
+    model = learner.fit(vectors)
+    mixtures = model.transform(vectors).select("doc_id", vector_to_array("topicDistribution").alias("mix"))
     topic = (F.array_position("mix", F.array_max("mix")) - 1).cast("int")
     return materialize(mixtures.select("doc_id", topic.alias("topic"), F.array_max("mix").alias("share")))
 

@@ -132,7 +132,8 @@ def category_stem_jaccard(doc_categories: DataFrame, doc_terms: DataFrame, stems
         total = F.sum(F.col(measure) * F.col("entries")).alias(measure)
         return counts.join(entries, "term_id").groupBy(*keys, F.col("stem").alias("term_id")).agg(total)
 
-    postings = with_copies(doc_terms, "term_id", "postings").groupBy("term_id").agg(F.sum("postings").alias("term_docs"))
+    postings = with_copies(doc_terms, "term_id", "postings")
+    term_postings = postings.groupBy("term_id").agg(F.sum("postings").alias("term_docs"))
     pairs = per_stem(category_term_counts(doc_categories, doc_terms), "both_docs", "category")
-    scores = score_pairs(pairs, category_doc_counts(doc_categories), per_stem(postings, "term_docs"))
+    scores = score_pairs(pairs, category_doc_counts(doc_categories), per_stem(term_postings, "term_docs"))
     return scores.select("category", F.col("term_id").alias("stem"), "jaccard")

@@ -65,7 +65,9 @@ def shared_overlaps(doc_categories: DataFrame, doc_terms: DataFrame) -> DataFram
     return overlaps.withColumn("documents", F.lit(measured["documents"]).cast("bigint"))
 
 
-def category_term_chi_square(doc_categories: DataFrame, doc_terms: DataFrame, min_docs: int = MIN_TESTED_DOCS) -> DataFrame:
+def category_term_chi_square(
+    doc_categories: DataFrame, doc_terms: DataFrame, min_docs: int = MIN_TESTED_DOCS
+) -> DataFrame:
     """``lift`` and ``chi_square`` against independence, for the pairs that share at least ``min_docs`` documents."""
     tested = shared_overlaps(doc_categories, doc_terms).where(F.col("both_docs") >= min_docs)
     table = [F.col(name) for name in ("both_docs", "category_docs", "term_docs", "documents")]

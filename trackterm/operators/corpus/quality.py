@@ -104,7 +104,7 @@ def jaccard_drift(train: DataFrame, test: DataFrame, min_docs: int = MIN_DRIFT_D
     """Two results of :func:`split_overlaps` side by side, for the pairs with ``min_docs`` documents in either."""
 
     def side(overlaps: DataFrame, name: str) -> DataFrame:
-        return overlaps.select(*PAIR, F.col("both_docs").alias(f"{name}_docs"), F.col("jaccard").alias(f"{name}_jaccard"))
+        return overlaps.select(*PAIR, "both_docs", "jaccard").toDF(*PAIR, f"{name}_docs", f"{name}_jaccard")
 
     def or_zero(name: str) -> Column:
         return F.coalesce(name, F.lit(0)).alias(name)

@@ -22,7 +22,10 @@ def resolve_roots(parents: DataFrame) -> DataFrame:
     is_root = F.col("parent").isNull()
     reached = materialize(
         parents.select(
-            "node", F.coalesce("parent", "node").alias("root"), (~is_root).cast("int").alias("depth"), is_root.alias("done")
+            "node",
+            F.coalesce("parent", "node").alias("root"),
+            F.when(is_root, 0).otherwise(1).alias("depth"),
+            is_root.alias("done"),
         )
     )
     open_before = None
@@ -95,4 +98,5 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
         received = shares.join(inflow, "node", "left").groupBy(F.col("target").alias("node"))
         inflow, measured = materialize_and_measure(received.agg(F.sum(passed).alias("inflow")), total=F.sum("inflow"))
         even_part = (1 - (measured["total"] or 0.0)) / node_count
-    return nodes.join(inflow, "node", "left").select("node", (F.coalesce("inflow", F.lit(0.0)) + even_part).alias("score"))
+    score = F.coalesce("inflow", F.lit(0.0)) + even_part
+    return nodes.join(inflow, "node", "left").select("node", score.alias("score"))

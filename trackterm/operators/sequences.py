@@ -91,10 +91,11 @@ def collapse_runs(
         if across_days:
             linked &= before[time].cast("date") != after[time].cast("date")
         linked = F.coalesce(linked & before[time].isNotNull(), F.lit(False))
+        links = {name: F.when(linked, step(before, after)).otherwise(0) for name, step in step_totals.items()}
         numbered = neighbours.withColumns(
             {
                 "_run": F.count_if(~linked).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-                **{name: F.col(name) + F.when(linked, step(before, after)).otherwise(0) for name, step in step_totals.items()},
+                **{name: F.col(name) + length for name, length in links.items()},
             }
         )
         return numbered.groupBy(key, "_group", "_run").agg(

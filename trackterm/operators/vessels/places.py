@@ -124,7 +124,8 @@ def port_calls(reports: DataFrame, min_vessels: int = BUSY_CELL_VESSELS, min_sec
     A stay ends with the first fix elsewhere. Silence does not end it, because moored ships often switch off.
     """
     areas = _areas_of_cells(_resting_visits(reports), min_vessels)
-    placed = lookup_join(position_fixes(reports).select("mmsi", "report_time", _harbour_cell()), areas, ["node"], "left")
+    cells = position_fixes(reports).select("mmsi", "report_time", _harbour_cell())
+    placed = lookup_join(cells, areas, ["node"], "left")
     stays = collapse_runs(
         placed,
         "mmsi",

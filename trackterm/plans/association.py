@@ -76,7 +76,8 @@ PAIRS_WITH_CATEGORY_COUNTS_SQL = f"WITH {RAW_SCORES_SQL} SELECT category, term_i
 
 def pairs_with_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those counts next to the size of the category."""
-    return association.attach_category_counts(category_term_counts(spark, data_dir), category_doc_counts(spark, data_dir))
+    pairs = category_term_counts(spark, data_dir)
+    return association.attach_category_counts(pairs, category_doc_counts(spark, data_dir))
 
 
 PAIRS_WITH_ALL_COUNTS_SQL = f"WITH {RAW_SCORES_SQL} SELECT * EXCLUDE (union_docs, jaccard) FROM scored"
@@ -84,7 +85,8 @@ PAIRS_WITH_ALL_COUNTS_SQL = f"WITH {RAW_SCORES_SQL} SELECT * EXCLUDE (union_docs
 
 def pairs_with_all_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those counts next to the sizes of both the category and the term."""
-    counts = association.attach_term_counts(pairs_with_category_counts(spark, data_dir), term_doc_counts(spark, data_dir))
+    pairs = pairs_with_category_counts(spark, data_dir)
+    counts = association.attach_term_counts(pairs, term_doc_counts(spark, data_dir))
     return counts.select(*association.COUNT_COLUMNS)
 
 
@@ -121,7 +123,8 @@ def score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     write_tuple_text(category_term_jaccard(spark, data_dir), output)
     parts = r"^\((.*),([^,]*)\)$"
     return union_shards(spark, output).select(
-        F.regexp_extract("line", parts, 1).alias("pair"), F.regexp_extract("line", parts, 2).cast("double").alias("jaccard")
+        F.regexp_extract("line", parts, 1).alias("pair"),
+        F.regexp_extract("line", parts, 2).cast("double").alias("jaccard"),
     )
 
 

@@ -41,9 +41,12 @@ CORPUS_INTEGRITY_AUDIT_SQL = f"""WITH {STEMS_SQL}
 SELECT 'repeated_assignment' AS issue, doc_id, category AS item, count(*) AS row_count
 FROM story_topics GROUP BY ALL HAVING count(*) > 1
 UNION ALL SELECT 'repeated_posting', doc_id, term_id, count(*) FROM story_terms GROUP BY ALL HAVING count(*) > 1
-UNION ALL SELECT 'no_terms', doc_id, NULL, count(*) FROM story_topics ANTI JOIN story_terms USING (doc_id) GROUP BY doc_id
-UNION ALL SELECT 'no_category', doc_id, NULL, count(*) FROM story_terms ANTI JOIN story_topics USING (doc_id) GROUP BY doc_id
-UNION ALL SELECT 'unknown_term', NULL, term_id, count(*) FROM story_terms ANTI JOIN stems USING (term_id) GROUP BY term_id"""
+UNION ALL SELECT 'no_terms', doc_id, NULL, count(*)
+FROM story_topics ANTI JOIN story_terms USING (doc_id) GROUP BY doc_id
+UNION ALL SELECT 'no_category', doc_id, NULL, count(*)
+FROM story_terms ANTI JOIN story_topics USING (doc_id) GROUP BY doc_id
+UNION ALL SELECT 'unknown_term', NULL, term_id, count(*)
+FROM story_terms ANTI JOIN stems USING (term_id) GROUP BY term_id"""
 
 
 def corpus_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +124,8 @@ def story_category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 CATEGORY_TERM_GROUPS_SQL = f"""WITH RECURSIVE {SET_SCORES_SQL},
 links AS MATERIALIZED (SELECT category, term_id FROM scored WHERE both_docs >= 3 AND 20 * both_docs >= 3 * union_docs),
 neighbours AS MATERIALIZED (SELECT DISTINCT a.category AS a, b.category AS b FROM links a JOIN links b USING (term_id)),
-reach(category, other) AS (SELECT a, b FROM neighbours UNION SELECT category, b FROM reach JOIN neighbours ON other = a),
+reach(category, other) AS (
+    SELECT a, b FROM neighbours UNION SELECT category, b FROM reach JOIN neighbours ON other = a),
 themes AS (SELECT category, min(other) AS theme FROM reach GROUP BY ALL),
 members AS (
     SELECT 'category' AS kind, category AS name, theme FROM themes
@@ -178,7 +182,8 @@ def missing_parent_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TERM_PAIR_JACCARD_SQL = """WITH postings AS (SELECT DISTINCT doc_id, term_id FROM story_terms),
 sized AS (SELECT *, count(*) OVER (PARTITION BY term_id) AS docs FROM postings QUALIFY docs >= 5)
-SELECT a.term_id AS term_a, b.term_id AS term_b, count(*) AS both_docs, both_docs / (a.docs + b.docs - both_docs) AS jaccard
+SELECT a.term_id AS term_a, b.term_id AS term_b, count(*) AS both_docs,
+       both_docs / (a.docs + b.docs - both_docs) AS jaccard
 FROM sized a JOIN sized b USING (doc_id) WHERE a.term_id < b.term_id
 GROUP BY a.term_id, b.term_id, a.docs, b.docs HAVING both_docs >= 5 AND 5 * both_docs >= a.docs + b.docs - both_docs"""
 

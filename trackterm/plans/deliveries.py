@@ -65,7 +65,8 @@ def delivered_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_vector_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same postings, loaded into a table."""
-    return ingest.ingest_term_vectors(spark, text_files(spark, data_dir, "vector_lines"), fresh_folder(spark, "postings"))
+    files = text_files(spark, data_dir, "vector_lines")
+    return ingest.ingest_term_vectors(spark, files, fresh_folder(spark, "postings"))
 
 
 DICTIONARY_ENTRIES_SQL = f"WITH {STEMS_SQL} SELECT * FROM stems"
@@ -114,7 +115,8 @@ DELIVERY_STEM_SCORES_SQL = f"WITH {DELIVERY_SQL}, {STEMS_SQL}, {stem_scores_sql(
 
 def category_stem_jaccard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The association job with the dictionary, so that scores are keyed by readable stems."""
-    topics, vectors, stems = (text_files(spark, data_dir, name) for name in ("topic_lines", "vector_lines", "stem_lines"))
+    topics, vectors = text_files(spark, data_dir, "topic_lines"), text_files(spark, data_dir, "vector_lines")
+    stems = text_files(spark, data_dir, "stem_lines")
     return run_association(spark, topics, vectors, fresh_folder(spark, "scores"), dictionary=stems)
 
 

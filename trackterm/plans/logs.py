@@ -40,11 +40,13 @@ def cleaned_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VESSEL_REPORT_SQL = f"""WITH {LOGS_SQL},
-vessel_days AS (SELECT mmsi, day FROM logs WHERE station IN (8006, 10003) GROUP BY ALL HAVING count(DISTINCT station) = 2),
+vessel_days AS (
+    SELECT mmsi, day FROM logs WHERE station IN (8006, 10003) GROUP BY ALL HAVING count(DISTINCT station) = 2),
 answers AS (
     (SELECT 1 AS question, day, station, count(*)::DOUBLE AS result FROM logs GROUP BY ALL)
     UNION ALL BY NAME
-    (SELECT 2 AS question, mmsi, count(day) AS result FROM logs GROUP BY ALL ORDER BY result DESC, mmsi NULLS LAST LIMIT 1)
+    (SELECT 2 AS question, mmsi, count(day) AS result FROM logs GROUP BY ALL
+     ORDER BY result DESC, mmsi NULLS LAST LIMIT 1)
     UNION ALL BY NAME
     (SELECT 3 AS question, avg(speedoverground) AS result FROM logs JOIN vessel_days USING (mmsi, day))
     UNION ALL BY NAME
@@ -63,7 +65,8 @@ def vessel_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 LOG_VALIDATION_SQL = f"""WITH {LOGS_SQL},
 fields AS (
     SELECT src_file,
-           unnest(['time', 'station', 'mmsi', 'longitude', 'latitude', 'speed', 'course', 'heading', 'status']) AS field,
+           unnest(['time', 'station', 'mmsi', 'longitude', 'latitude', 'speed', 'course', 'heading', 'status'])
+               AS field,
            unnest(f[:9]) AS text,
            unnest([day IS NULL, station IS NULL, mmsi IS NULL, longitude IS NULL, latitude IS NULL,
                    speedoverground IS NULL, courseoverground IS NULL, heading IS NULL, status IS NULL]) AS lost

@@ -48,7 +48,8 @@ def vessel_days_at_both_stations(spark: SparkSession, data_dir: str) -> DataFram
     return shared_days.vessel_days_at_all_stations(positions(spark, data_dir))
 
 
-POSITIONS_ON_SHARED_VESSEL_DAYS_SQL = f"WITH {_AT_BOTH_SQL} SELECT positions.* FROM positions JOIN vessel_days USING (mmsi, day)"
+POSITIONS_ON_SHARED_VESSEL_DAYS_SQL = f"""WITH {_AT_BOTH_SQL}
+SELECT positions.* FROM positions JOIN vessel_days USING (mmsi, day)"""
 
 
 def positions_on_shared_vessel_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ centres AS (
 ranges AS (
     SELECT station, list_sort(list({distance_sql("centre_lon", "centre_lat", "longitude", "latitude")})) AS km
     FROM heard JOIN centres USING (station) GROUP BY station)
-SELECT centres.*, km[(95 * reports + 99) // 100] AS reach_km, km[-1] AS max_km FROM centres JOIN ranges USING (station)"""
+SELECT centres.*, km[(95 * reports + 99) // 100] AS reach_km, km[-1] AS max_km
+FROM centres JOIN ranges USING (station)"""
 
 
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,8 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERGED_TRANSMISSIONS_SQL = """
-SELECT mmsi, report_time, longitude, latitude, count(*) AS receptions, list_sort(list_distinct(list(station))) AS stations
+SELECT mmsi, report_time, longitude, latitude, count(*) AS receptions,
+       list_sort(list_distinct(list(station))) AS stations
 FROM ais_reports WHERE mmsi IS NOT NULL AND report_time IS NOT NULL GROUP BY mmsi, report_time, longitude, latitude"""
 
 

@@ -46,7 +46,8 @@ def stream_vessel_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SHARED_DAY_SPEEDS_SQL = f"""WITH {POSITIONS_SQL}
-SELECT mmsi, day, greatest(min(report_time) FILTER (station = 8006), min(report_time) FILTER (station = 10003)) AS qualified_at,
+SELECT mmsi, day,
+       greatest(min(report_time) FILTER (station = 8006), min(report_time) FILTER (station = 10003)) AS qualified_at,
        count(*) AS reports, avg(speedoverground) AS avg_sog
 FROM positions WHERE mmsi IS NOT NULL AND day IS NOT NULL
 GROUP BY mmsi, day HAVING bool_or(station = 8006) AND bool_or(station = 10003)"""
@@ -73,7 +74,9 @@ STATION_CONTACTS_SQL = """WITH times AS (
            epoch(report_time - lag(report_time) OVER (PARTITION BY station, mmsi ORDER BY report_time)) AS pause
     FROM ais_reports WHERE station IS NOT NULL AND mmsi IS NOT NULL AND report_time IS NOT NULL
     GROUP BY station, mmsi, report_time),
-numbered AS (SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY station, mmsi ORDER BY report_time) AS contact FROM times)
+numbered AS (
+    SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY station, mmsi ORDER BY report_time) AS contact
+    FROM times)
 SELECT station, mmsi, min(report_time) AS first_time, max(report_time) AS last_time, sum(reports)::BIGINT AS reports
 FROM numbered GROUP BY station, mmsi, contact"""
 
@@ -89,5 +92,6 @@ SELECT category, term_id, jaccard FROM scored"""
 
 def stream_category_term_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set scores, kept current while assignments and vectors arrive separately."""
-    arriving = corpus_stream(replay_table(spark, data_dir, "topic_lines"), replay_table(spark, data_dir, "vector_lines"))
+    topics, vectors = replay_table(spark, data_dir, "topic_lines"), replay_table(spark, data_dir, "vector_lines")
+    arriving = corpus_stream(topics, vectors)
     return LiveAssociation(spark, fresh_folder(spark, "live")).catch_up(arriving)

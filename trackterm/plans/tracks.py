@@ -59,7 +59,9 @@ def vessel_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VESSEL_STATUS_SPELLS_SQL = f"""WITH {_fixes_sql("status IS NOT NULL", "status")}, {_steps_sql()},
 {_runs_sql("status = status0")},
-spells AS (SELECT mmsi, min(report_time) AS valid_from, status, count(*) AS observations FROM runs GROUP BY mmsi, run, status)
+spells AS (
+    SELECT mmsi, min(report_time) AS valid_from, status, count(*) AS observations
+    FROM runs GROUP BY mmsi, run, status)
 SELECT mmsi, valid_from, lead(valid_from) OVER (PARTITION BY mmsi ORDER BY valid_from) AS valid_to, status, observations
 FROM spells"""
 

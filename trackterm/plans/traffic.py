@@ -135,7 +135,8 @@ STATION_DAILY_TREND_SQL = f"""WITH {POSITIONS_SQL},
 daily AS (
     SELECT station, day, count(*) AS reports FROM positions WHERE station IS NOT NULL AND day IS NOT NULL GROUP BY ALL),
 weeks AS (
-    SELECT station, day, reports, min(day) OVER (PARTITION BY station) AS first_day, unnest(range(1, 8))::INTEGER AS back
+    SELECT station, day, reports, min(day) OVER (PARTITION BY station) AS first_day,
+           unnest(range(1, 8))::INTEGER AS back
     FROM daily),
 trend AS (
     SELECT w.station, w.day, w.reports, avg(coalesce(d.reports, 0)) FILTER (w.day - back >= first_day) AS baseline

@@ -19,7 +19,7 @@ LOG_FIELDS = {"timestamp": "timestamp_ntz", **REPORT_FIELDS}
 LOG_HEADER = ",".join(LOG_FIELDS)
 # The CSV reader types the integers. Times and decimals come in as text, because it would shift a time by its zone
 # offset and take "NaN" or "1f" for a number.
-LOG_SCHEMA = ", ".join(f"`{name}` {kind if kind in ('int', 'bigint') else 'string'}" for name, kind in LOG_FIELDS.items())
+LOG_SCHEMA = ", ".join(f"`{name}` {kind if kind.endswith('int') else 'string'}" for name, kind in LOG_FIELDS.items())
 
 CSV_DIALECT = {"mode": "PERMISSIVE", "escape": '"', "maxColumns": "100000"}
 _FILE_OPTIONS = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}

@@ -14,10 +14,7 @@ REPORT_FIELDS = {
 REPORT_COLUMNS = ("report_time", *REPORT_FIELDS)
 POSITION_COLUMNS = ("day", *REPORT_FIELDS)
 
-_FIELDS = ", ".join(f"{name} {data_type}" for name, data_type in REPORT_FIELDS.items())
-REPORTS = f"report_time timestamp_ntz, {_FIELDS}"
-POSITIONS = f"day date, {_FIELDS}"
-
+REPORTS = ", ".join(["report_time timestamp_ntz", *(f"{name} {kind}" for name, kind in REPORT_FIELDS.items())])
 ASSIGNMENTS = "doc_id string, category string"
 POSTINGS = "doc_id string, term_id string, weight double"
 LINES = "src_file string, line_no bigint, line string"

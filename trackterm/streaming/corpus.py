@@ -19,6 +19,10 @@ def corpus_stream(assignment_lines: DataFrame, vector_lines: DataFrame) -> DataF
     return parse_assignments(assignment_lines).unionByName(postings, allowMissingColumns=True)
 
 
+def _unseen(arrived: DataFrame, stored: DataFrame, label: str) -> DataFrame:
+    return arrived.where(known(label)).join(stored, ["doc_id", label], "left_anti")
+
+
 class LiveAssociation(LiveTable):
     """Set scores of categories and terms, from a :func:`corpus_stream`.
 
@@ -35,8 +39,8 @@ class LiveAssociation(LiveTable):
             arrived.count()
             old_assignments = store.read("assignments").join(arrived, "doc_id", "left_semi")
             old_postings = store.read("postings").join(arrived, "doc_id", "left_semi")
-            for table, label, old in [("assignments", "category", old_assignments), ("postings", "term_id", old_postings)]:
-                store.append(table, arrived.where(known(label)).join(old, ["doc_id", label], "left_anti"))
+            store.append("assignments", _unseen(arrived, old_assignments, "category"))
+            store.append("postings", _unseen(arrived, old_postings, "term_id"))
 
             assignments, postings = store.read_latest("assignments"), store.read_latest("postings")
             changes = count_memberships(

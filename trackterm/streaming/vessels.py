@@ -166,20 +166,24 @@ class LiveStationContacts(LiveTable):
     """
 
     schemas = {
-        "contacts": "day date, station int, mmsi bigint, first_time timestamp_ntz, last_time timestamp_ntz, reports bigint"
+        "contacts": "day date, station int, mmsi bigint, "
+        "first_time timestamp_ntz, last_time timestamp_ntz, reports bigint"
     }
     by_day = ["contacts"]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(known("station", "mmsi", "report_time")).select(report_day(), "station", "mmsi", "report_time")
+        identified = stream.where(known("station", "mmsi", "report_time"))
+        return identified.select(report_day(), "station", "mmsi", "report_time")
 
     def apply(self, store: TableStore, batch: DataFrame) -> None:
         keys = ["day", "station", "mmsi"]
         # Reports within one slot belong to one contact, which leaves at most 48 intervals per key and day to order.
-        slots = batch.groupBy(*keys, time_slot(F.col("report_time"), CONTACT_PAUSE)).agg(
-            F.min("report_time").alias("first_time"), F.max("report_time").alias("last_time"), F.count("*").alias("reports")
+        slots = batch.groupBy(*keys, time_slot(F.col("report_time"), CONTACT_PAUSE).alias("slot")).agg(
+            F.min("report_time").alias("first_time"),
+            F.max("report_time").alias("last_time"),
+            F.count("*").alias("reports"),
         )
-        intervals = store.read_days_of("contacts", batch).unionByName(slots.select(*keys, "first_time", "last_time", "reports"))
+        intervals = store.read_days_of("contacts", batch).unionByName(slots.drop("slot"))
         store.replace("contacts", merge_intervals(intervals, keys, CONTACT_PAUSE, ["reports"]))
 
     def result(self) -> DataFrame:
