@@ -231,11 +231,12 @@ def test_fewer_stories_than_clusters_and_useless_weights(spark):
     assert_rows([(doc_id, similarity) for doc_id, _, similarity in clustered], expected.items())
 
 
-def test_latent_topics_recover_planted_themes(spark):
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_latent_topics_recover_planted_themes(spark, seed):
     postings = postings_frame(spark, themed_postings(600))
     labels = assignments_frame(spark, [(str(n), "ABC"[n % 3]) for n in range(590)] * 2)
     stems = postings.where(F.col("term_id") != "a1").select("term_id", F.upper("term_id").alias("stem")).distinct()
-    topics = describe_topics(story_topics(postings, k=3), labels, postings, stems).collect()
+    topics = describe_topics(story_topics(postings, k=3, seed=seed), labels, postings, stems).collect()
 
     assert sorted(topic.categories[0] for topic in topics) == ["A", "B", "C"]
     assert sum(topic.stories for topic in topics) == 600

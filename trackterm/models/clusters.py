@@ -6,9 +6,9 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackterm.models.vectors import hashed_vectors, scaled_to_unit_length, unit_vectors
+from trackterm.models.vectors import mllib_vectors, scaled_to_unit_length, unit_vectors
 from trackterm.operators.joins import lookup_join
-from trackterm.workspace import materialize, materialize_and_measure
+from trackterm.workspace import materialize, materialize_and_measure, spread_out
 
 CLUSTERS = 20
 ITERATIONS = 10
@@ -25,7 +25,7 @@ def story_clusters(doc_terms: DataFrame, k: int = CLUSTERS, iterations: int = IT
     if measured["postings"] == 0:
         return postings.select("doc_id", F.lit(0).alias("cluster"), F.col("weight").alias("similarity"))
 
-    vectors = hashed_vectors(postings, DIMENSIONS)
+    vectors = spread_out(mllib_vectors(postings, DIMENSIONS), "doc_id")
     model = KMeans(k=k, maxIter=iterations, distanceMeasure="cosine", predictionCol="cluster", seed=seed).fit(vectors)
     members = postings.join(materialize(model.transform(vectors).select("doc_id", "cluster")), "doc_id")
 

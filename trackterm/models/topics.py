@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackterm.models.factorization import fit_topics, largest_topics
 from trackterm.models.vectors import hashed_vectors, unit_vectors
 from trackterm.operators.corpus.association import set_overlaps
 from trackterm.operators.corpus.keywords import preferred_stems
 from trackterm.operators.ranking import top_per_group
-from trackterm.workspace import materialize
+from trackterm.workspace import materialize, spread_out
 
 TOPICS = 20
-ITERATIONS = 15
+ITERATIONS = 10
 DIMENSIONS = 2**14
-STORIES_PER_ITERATION = 2000
-# The model expects word counts. This turns a unit vector into about as many words as a short story has.
-WORDS_PER_UNIT_WEIGHT = 10.0
 SHOWN_STEMS = 10
 SHOWN_CATEGORIES = 3
 
@@ -26,25 +22,10 @@ SHOWN_CATEGORIES = 3
 def story_topics(doc_terms: DataFrame, k: int = TOPICS, iterations: int = ITERATIONS, seed: int = 0) -> DataFrame:
     """``(doc_id, topic, share)``: the largest topic of each story with a positive weight, and how much of it that is.
 
-    The model is a latent Dirichlet allocation. It trains on random batches of stories and is then applied to all.
+    The topics are a non-negative factorization of all the stories' term vectors.
     """
-    words = unit_vectors(doc_terms).withColumn("weight", F.col("weight") * WORDS_PER_UNIT_WEIGHT)
-    vectors = hashed_vectors(words, DIMENSIONS)
-    stories = vectors.count()
-    if stories == 0:
-        return vectors.select("doc_id", F.lit(0).alias("topic"), F.lit(0.0).alias("share"))
-    learner = LDA(
-        k=k,
-        maxIter=iterations,
-        subsamplingRate=min(STORIES_PER_ITERATION / stories, 1.0),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=seed,
-    )
-    model = learner.fit(vectors)
-    mixtures = model.transform(vectors).select("doc_id", vector_to_array("topicDistribution").alias("mix"))
-    topic = (F.array_position("mix", F.array_max("mix")) - 1).cast("int")
-    return materialize(mixtures.select("doc_id", topic.alias("topic"), F.array_max("mix").alias("share")))
+    vectors = spread_out(materialize(hashed_vectors(unit_vectors(doc_terms), DIMENSIONS)), "doc_id")
+    return materialize(largest_topics(vectors, fit_topics(vectors, DIMENSIONS, k, iterations, seed)))
 
 
 def describe_topics(topics: DataFrame, doc_categories: DataFrame, doc_terms: DataFrame, stems: DataFrame) -> DataFrame:

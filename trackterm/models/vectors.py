@@ -1,4 +1,4 @@
-"""Stories as vectors: first as rows of weights, then in the sparse form that MLlib works on."""
+"""Stories as vectors: as rows of weights, and as one sparse vector per story."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from trackterm.workspace import materialize, spread_out
+from trackterm.workspace import materialize
 
 # The squares of weights in this range neither vanish nor overflow.
 _SMALLEST_WEIGHT, _LARGEST_WEIGHT = 1e-140, 1e140
@@ -31,18 +31,21 @@ def unit_vectors(doc_terms: DataFrame) -> DataFrame:
 
 
 def hashed_vectors(postings: DataFrame, dimensions: int) -> DataFrame:
-    """``(doc_id, features)``, with every term hashed into one of ``dimensions``.
+    """``(doc_id, indices, values)``: one sparse vector per story, with every term hashed into one of ``dimensions``.
 
-    Hashing bounds both a story's vector and any model over it, however large the vocabulary grows. The vectors are
-    written in the layout in which MLlib stores them and read back as vectors, which needs no Python worker.
+    Hashing bounds both a story's vector and any model over it, however large the vocabulary grows.
     """
     index = F.pmod(F.xxhash64("term_id"), F.lit(dimensions)).cast("int").alias("index")
     entries = postings.groupBy("doc_id", index).agg(F.sum("weight").alias("value"))
     ordered = entries.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("entries"))
-    features = F.struct(
-        F.lit(_SPARSE).cast("tinyint").alias("type"),
-        F.lit(dimensions).alias("size"),
-        F.col("entries.index").alias("indices"),
-        F.col("entries.value").alias("values"),
-    )
-    return spread_out(materialize(ordered.select("doc_id", features.alias("features")), read_as=_VECTORS), "doc_id")
+    return ordered.select("doc_id", F.col("entries.index").alias("indices"), F.col("entries.value").alias("values"))
+
+
+def mllib_vectors(postings: DataFrame, dimensions: int) -> DataFrame:
+    """:func:`hashed_vectors` as a table ``(doc_id, features)`` for MLlib.
+
+    They are written in the layout in which MLlib stores vectors and read back as such, which needs no Python worker.
+    """
+    kind, size = F.lit(_SPARSE).cast("tinyint").alias("type"), F.lit(dimensions).alias("size")
+    features = F.struct(kind, size, "indices", "values").alias("features")
+    return materialize(hashed_vectors(postings, dimensions).select("doc_id", features), read_as=_VECTORS)
