@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest import mock
 
-from trackterm.sources import filesystem
+from trackterm import filesystem
 
 
 class Stopped(Exception):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -90,6 +92,19 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_scratch_scope_removes_only_the_tables_made_inside_it(spark):
+    def exists(table) -> bool:
+        return all(Path(urlparse(name).path).exists() for name in table.inputFiles())
+
+    before = workspace.materialize(spark.range(3))
+    with workspace.scratch_scope(spark):
+        outer = workspace.materialize(before)
+        with workspace.scratch_scope(spark):
+            inner = workspace.materialize(outer)
+        assert (exists(outer), exists(inner)) == (True, False)
+    assert (exists(before), exists(outer), exists(workspace.materialize(before))) == (True, False, True)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -24,6 +24,7 @@ from trackterm.sources.text_files import read_line_table, stream_lines, union_sh
 from trackterm.streaming import vessels as live
 from trackterm.streaming.corpus import LiveAssociation, corpus_stream
 from trackterm.streaming.live_table import LiveTable
+from trackterm.workspace import scratch_scope
 
 SHOWN_ROWS = 20
 LIVE_TABLES: dict[str, type[LiveTable]] = {
@@ -184,4 +185,6 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    args.run(build_session(args.master), args)
+    spark = build_session(args.master)
+    with scratch_scope(spark):
+        args.run(spark, args)

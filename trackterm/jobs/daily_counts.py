@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackterm.operators.vessels.traffic import station_daily_counts
 from trackterm.sources.store import TableStore
-from trackterm.workspace import materialize_and_measure
+from trackterm.workspace import materialize_and_measure, scratch_scope
 
 COUNTS_SCHEMA = "day date, station int, count bigint"
 
@@ -41,11 +41,13 @@ class DailyCounts:
         """Add the reports of those files in ``logs`` that are not yet listed, in up to ``batches`` commits."""
         per_file = logs.groupBy("src_file", "day", "station").count()
         unseen = per_file.join(self.applied_files(), "src_file", "left_anti")
-        pending, measured = materialize_and_measure(
-            unseen.withColumn("batch", F.pmod(F.xxhash64("src_file"), F.lit(batches))), batches=F.collect_set("batch")
-        )
-        for batch in sorted(measured["batches"]):
-            changes = pending.where(F.col("batch") == batch)
-            with self._store.transaction():
-                self._store.merge("counts", changes.select("day", "station", "count"), _add_up)
-                self._store.append("files", changes.groupBy("src_file").agg(F.sum("count").alias("reports")))
+        dealt = unseen.withColumn("batch", F.pmod(F.xxhash64("src_file"), F.lit(batches)))
+        with scratch_scope(self._store.spark):
+            pending, measured = materialize_and_measure(dealt, batches=F.collect_set("batch"))
+            for batch in sorted(measured["batches"]):
+                self._commit(pending.where(F.col("batch") == batch))
+
+    def _commit(self, per_file: DataFrame) -> None:
+        with self._store.transaction():
+            self._store.merge("counts", per_file.select("day", "station", "count"), _add_up)
+            self._store.append("files", per_file.groupBy("src_file").agg(F.sum("count").alias("reports")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackterm.operators.corpus.association import documents_of
 from trackterm.operators.corpus.running_counts import (
     COUNTS_SCHEMA,
     SCORES_SCHEMA,
@@ -16,6 +17,7 @@ from trackterm.operators.joins import Lookup
 from trackterm.sources import schemas
 from trackterm.sources.corpus_files import explode_postings, parse_assignments, vector_documents
 from trackterm.sources.store import TableStore
+from trackterm.workspace import scratch_scope
 
 _SCHEMAS = {
     "assignments": schemas.ASSIGNMENTS,
@@ -57,19 +59,20 @@ class StoredCorpus:
         replaces all its stored postings. Only the delivered documents are joined and counted, once as they were and
         once as they are, and the difference is added to the stored counts.
         """
-        delivered_assignments = parse_assignments(assignment_lines)
-        relabelled = Lookup(delivered_assignments.select("doc_id").distinct(), ["doc_id"])
-        reindexed = Lookup(vector_documents(vector_lines), ["doc_id"])
-        touched = Lookup(relabelled.table.union(reindexed.table).distinct(), ["doc_id"])
+        delivered_assignments, delivered_postings = parse_assignments(assignment_lines), explode_postings(vector_lines)
+        store = self._store
+        with scratch_scope(store.spark), store.transaction():
+            relabelled = Lookup(documents_of(delivered_assignments), ["doc_id"])
+            reindexed = Lookup(vector_documents(vector_lines), ["doc_id"])
+            touched = Lookup(relabelled.table.union(reindexed.table).distinct(), ["doc_id"])
 
-        def counts_of_touched() -> DataFrame:
-            return corpus_counts(*(touched.join(rows, "left_semi") for rows in (self.assignments(), self.postings())))
-
-        before = counts_of_touched()
-        with self._store.transaction():
+            before = self._counts_of(touched)
             kept_assignments = relabelled.join(self.assignments(), "left_anti")
             kept_postings = reindexed.join(self.postings(), "left_anti")
-            self._store.replace("assignments", kept_assignments.unionByName(delivered_assignments))
-            self._store.replace("postings", kept_postings.unionByName(explode_postings(vector_lines)))
-            self._store.merge("counts", counts_of_touched().unionByName(negated(before)), add_up)
-            self._store.replace("scores", scores_from_counts(self._store.read("counts")))
+            store.replace("assignments", kept_assignments.unionByName(delivered_assignments))
+            store.replace("postings", kept_postings.unionByName(delivered_postings))
+            store.merge("counts", self._counts_of(touched).unionByName(negated(before)), add_up)
+            store.replace("scores", scores_from_counts(store.read("counts")))
+
+    def _counts_of(self, stories: Lookup) -> DataFrame:
+        return corpus_counts(stories.join(self.assignments(), "left_semi"), stories.join(self.postings(), "left_semi"))

@@ -14,7 +14,7 @@ from trackterm.operators.vessels.traffic import station_daily_counts, top_status
 from trackterm.sources.position_logs import read_positions
 from trackterm.sources.sinks import write_csv
 from trackterm.sources.text_files import Paths
-from trackterm.workspace import materialize
+from trackterm.workspace import materialize, scratch_scope
 
 
 def run_vessel_report(
@@ -30,15 +30,16 @@ def run_vessel_report(
 
     The logs are parsed once, and each question then scans only its own columns.
     """
-    positions = materialize(read_positions(spark, logs).drop("longitude", "latitude"))
-    answers = [
-        station_daily_counts(positions),
-        top_vessels(positions),
-        avg_speed_at_all_stations(positions, stations),
-        station_heading_gap(positions),
-        top_statuses(positions),
-    ]
-    return {number: write_csv(answer, f"{output}/question{number}") for number, answer in enumerate(answers, start=1)}
+    with scratch_scope(spark):
+        positions = materialize(read_positions(spark, logs).drop("longitude", "latitude"))
+        answers = {
+            1: station_daily_counts(positions),
+            2: top_vessels(positions),
+            3: avg_speed_at_all_stations(positions, stations),
+            4: station_heading_gap(positions),
+            5: top_statuses(positions),
+        }
+        return {number: write_csv(answer, f"{output}/question{number}") for number, answer in answers.items()}
 
 
 def stack_answers(answers: Mapping[int, DataFrame]) -> DataFrame:

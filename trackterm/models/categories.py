@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackterm.functions.scores import chi_square
-from trackterm.operators.corpus.association import PAIR, category_doc_counts, distinct_assignments, distinct_postings
+from trackterm.operators.corpus.association import (
+    PAIR,
+    category_doc_counts,
+    distinct_assignments,
+    distinct_postings,
+    documents_of,
+)
 from trackterm.operators.corpus.keywords import shared_overlaps
 from trackterm.operators.joins import Lookup
 from trackterm.operators.ranking import top_per_group
@@ -43,8 +49,8 @@ class CategoryClassifier:
     @classmethod
     def fit(cls, doc_categories: DataFrame, doc_terms: DataFrame) -> CategoryClassifier:
         """Learn from the documents that occur in both inputs; the others have no effect."""
-        postings = materialize(distinct_postings(doc_terms).join(doc_categories, "doc_id", "left_semi"))
-        labels = materialize(distinct_assignments(doc_categories).join(postings.select("doc_id").distinct(), "doc_id"))
+        postings = materialize(distinct_postings(doc_terms).join(documents_of(doc_categories), "doc_id"))
+        labels = materialize(distinct_assignments(doc_categories).join(documents_of(postings), "doc_id"))
 
         both, category, term, total = map(F.col, ("both_docs", "category_docs", "term_docs", "documents"))
         weight = (both - term * (category / total)) / (term + SMOOTHING_DOCS)

@@ -41,6 +41,11 @@ def distinct_postings(doc_terms: DataFrame) -> DataFrame:
     return _distinct(doc_terms, "term_id")
 
 
+def documents_of(rows: DataFrame) -> DataFrame:
+    """The distinct ``doc_id`` values of assignments or postings."""
+    return rows.select("doc_id").distinct()
+
+
 def category_doc_counts(doc_categories: DataFrame) -> DataFrame:
     """``(category, category_docs)``: assignment rows per category, repeats included."""
     return doc_categories.groupBy("category").agg(F.count("*").alias("category_docs"))

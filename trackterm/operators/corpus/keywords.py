@@ -13,6 +13,7 @@ from trackterm.operators.corpus.association import (
     category_term_jaccard_distinct,
     distinct_assignments,
     distinct_postings,
+    documents_of,
     set_overlaps,
 )
 from trackterm.operators.graphs import connected_components
@@ -56,7 +57,7 @@ def best_category_per_term(doc_categories: DataFrame, doc_terms: DataFrame) -> D
 
 def shared_overlaps(doc_categories: DataFrame, doc_terms: DataFrame) -> DataFrame:
     """Set overlaps among the documents that have both a category and a term; ``documents`` is their number."""
-    present = doc_categories.select("doc_id").distinct().join(doc_terms.select("doc_id").distinct(), "doc_id")
+    present = documents_of(doc_categories).join(documents_of(doc_terms), "doc_id")
     shared, measured = materialize_and_measure(present, documents=F.count("*"))
     overlaps = set_overlaps(
         distinct_assignments(doc_categories).join(shared, "doc_id", "left_semi"),
@@ -76,7 +77,7 @@ def category_term_chi_square(
 
 def story_category_suggestions(doc_categories: DataFrame, doc_terms: DataFrame, k: int = 3) -> DataFrame:
     """For each story without a category, the ``k`` categories with the largest sum of scores over its terms."""
-    unlabelled = materialize(distinct_postings(doc_terms).join(doc_categories, "doc_id", "left_anti"))
+    unlabelled = materialize(distinct_postings(doc_terms).join(documents_of(doc_categories), "doc_id", "left_anti"))
     scores = category_term_jaccard_distinct(doc_categories, doc_terms)
     votes = lookup_join(spread_out(unlabelled, "doc_id"), scores, ["term_id"])
     totals = votes.groupBy("doc_id", "category").agg(F.sum("jaccard").alias("score"))

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from trackterm.functions.reports import known
 from trackterm.functions.scores import jaccard
-from trackterm.operators.corpus.association import PAIR, join_with_copies, set_overlaps, term_doc_counts, with_copies
+from trackterm.operators.corpus.association import (
+    PAIR,
+    distinct_assignments,
+    documents_of,
+    join_with_copies,
+    set_overlaps,
+    term_doc_counts,
+    with_copies,
+)
 from trackterm.operators.joins import union_all
 
 MIN_DRIFT_DOCS = 3
@@ -15,7 +23,7 @@ MIN_DRIFT_DOCS = 3
 
 def category_sizes(doc_categories: DataFrame, doc_terms: DataFrame) -> DataFrame:
     """Per category its assignment rows, its distinct documents, and those of them that have terms."""
-    with_terms = doc_terms.select("doc_id").distinct().withColumn("has_terms", F.lit(True))
+    with_terms = documents_of(doc_terms).withColumn("has_terms", F.lit(True))
     assignments = with_copies(doc_categories, "category", "copies").join(with_terms, "doc_id", "left")
     return assignments.groupBy("category").agg(
         F.sum("copies").alias("category_docs"),
@@ -63,7 +71,7 @@ def corpus_integrity_audit(doc_categories: DataFrame, doc_terms: DataFrame, stem
         "doc_id",
         F.coalesce("labels", "terms").alias("row_count"),
     )
-    unknown = totals(postings, "term_id", "row_count").join(stems, "term_id", "left_anti")
+    unknown = totals(postings, "term_id", "row_count").join(stems.select("term_id").distinct(), "term_id", "left_anti")
     return union_all(
         repeats(assignments, "repeated_assignment", "category"),
         repeats(postings, "repeated_posting", "term_id"),
@@ -97,7 +105,7 @@ def jaccard_repeat_effect(doc_categories: DataFrame, doc_terms: DataFrame) -> Da
 
 def split_overlaps(doc_categories: DataFrame, documents: DataFrame, doc_terms: DataFrame) -> DataFrame:
     """Set scores within one split of a corpus: categories count only the split's ``documents``."""
-    return set_overlaps(doc_categories.join(documents, "doc_id", "left_semi"), doc_terms)
+    return set_overlaps(distinct_assignments(doc_categories).join(documents, "doc_id", "left_semi"), doc_terms)
 
 
 def jaccard_drift(train: DataFrame, test: DataFrame, min_docs: int = MIN_DRIFT_DOCS) -> DataFrame:

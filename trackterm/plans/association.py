@@ -55,12 +55,13 @@ def term_doc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return association.term_doc_counts(postings(spark, data_dir))
 
 
-CATEGORIZED_POSTINGS_SQL = "SELECT doc_id, category, term_id FROM story_topics JOIN story_terms USING (doc_id)"
+CATEGORIZED_POSTINGS_SQL = """
+SELECT doc_id, category, term_id, count(*) AS copies FROM story_topics JOIN story_terms USING (doc_id) GROUP BY ALL"""
 
 
 def categorized_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every category of a story with every term of it."""
-    return association.join_categories_terms(*corpus(spark, data_dir)).drop("weight")
+    """Every category of a story with every term of it; repeats are counted in ``copies`` and not multiplied out."""
+    return association.join_with_copies(*corpus(spark, data_dir))
 
 
 CATEGORY_TERM_COUNTS_SQL = f"WITH {RAW_SCORES_SQL} SELECT category, term_id, both_docs FROM scored"

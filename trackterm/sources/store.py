@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from trackterm.sources import filesystem
+from trackterm import filesystem
 from trackterm.sources.sinks import write_table
 
 

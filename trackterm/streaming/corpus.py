@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trackterm.functions.reports import known
-from trackterm.operators.corpus.association import join_categories_terms
+from trackterm.operators.corpus.association import documents_of, join_categories_terms
 from trackterm.operators.corpus.running_counts import COUNTS_SCHEMA, add_up, count_memberships, scores_from_counts
+from trackterm.operators.joins import Lookup
 from trackterm.sources.corpus_files import explode_postings, parse_assignments
 from trackterm.sources.schemas import ASSIGNMENTS
 from trackterm.sources.store import TableStore
 from trackterm.streaming.live_table import LiveTable
+from trackterm.workspace import materialize
 
 
 def corpus_stream(assignment_lines: DataFrame, vector_lines: DataFrame) -> DataFrame:
@@ -33,25 +35,22 @@ class LiveAssociation(LiveTable):
     schemas = {"assignments": ASSIGNMENTS, "postings": "doc_id string, term_id string", "counts": COUNTS_SCHEMA}
 
     def apply(self, store: TableStore, batch: DataFrame) -> None:
-        # Cached data has an exact size, so Spark broadcasts a small batch and then never shuffles the stored tables.
-        arrived = batch.distinct().persist()
-        try:
-            arrived.count()
-            old_assignments = store.read("assignments").join(arrived, "doc_id", "left_semi")
-            old_postings = store.read("postings").join(arrived, "doc_id", "left_semi")
-            store.append("assignments", _unseen(arrived, old_assignments, "category"))
-            store.append("postings", _unseen(arrived, old_postings, "term_id"))
-
-            assignments, postings = store.read_latest("assignments"), store.read_latest("postings")
-            changes = count_memberships(
-                assignments,
-                postings,
-                join_categories_terms(assignments, old_postings),
-                join_categories_terms(old_assignments.unionByName(assignments), postings),
-            )
-            store.merge("counts", changes, add_up)
-        finally:
-            arrived.unpersist()
+        arrived = materialize(batch.distinct())
+        # While a batch's stories fit a broadcast, the stored postings are scanned once and never shuffled.
+        stories = Lookup(documents_of(arrived), ["doc_id"])
+        old_assignments = stories.join(store.read("assignments"), "left_semi")
+        old_postings = materialize(stories.join(store.read("postings"), "left_semi"))
+        store.append("assignments", _unseen(arrived, old_assignments, "category"))
+        store.append("postings", _unseen(arrived, old_postings, "term_id"))
+
+        assignments, postings = store.read_latest("assignments"), store.read_latest("postings")
+        changes = count_memberships(
+            assignments,
+            postings,
+            join_categories_terms(assignments, old_postings),
+            join_categories_terms(old_assignments.unionByName(assignments), postings),
+        )
+        store.merge("counts", changes, add_up)
 
     def result(self) -> DataFrame:
         return scores_from_counts(self.open_store().read("counts"))

@@ -9,8 +9,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from trackterm.sources import filesystem
+from trackterm import filesystem
 from trackterm.sources.store import TableStore
+from trackterm.workspace import scratch_scope
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -81,7 +82,7 @@ class LiveTable(ABC):
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         store = self.open_store()
         if batch_id == store.version + 1:
-            with store.transaction():
+            with scratch_scope(self.spark), store.transaction():
                 self.apply(store, batch)
         elif batch_id != store.version:
             raise RuntimeError(f"{self.path} is at version {store.version}, but its checkpoint at batch {batch_id}")

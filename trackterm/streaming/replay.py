@@ -23,7 +23,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = R
     A file stream cannot split a file, so a table of fewer files than that is first copied into smaller ones.
     """
     table, folder = load_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(table.inputFiles()) < batches:
+    if len(table.inputFiles()) < max(batches, 2):
         folder = fresh_folder(spark, "replay")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
         table = spark.read.schema(table.schema).parquet(folder)

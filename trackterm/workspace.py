@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from trackterm import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_tables_in_scope: ContextVar[list[str] | None] = ContextVar("tables_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary folder."""
@@ -38,6 +45,8 @@ def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame
     spark = rows.sparkSession
     path = fresh_folder(spark, "stage")
     rows.write.parquet(path)
+    if (written := _tables_in_scope.get()) is not None:
+        written.append(path)
     return spark.read.schema(read_as or rows.schema).parquet(path)
 
 
@@ -48,6 +57,23 @@ def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Dat
     return table, observation.get
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the tables that :func:`materialize` created within it, and nothing else.
+
+    For work that writes its results elsewhere: no DataFrame over those tables may be used afterwards.
+    """
+    written: list[str] = []
+    token = _tables_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for path in written:
+            system, location = filesystem.locate(spark, path)
+            system.delete(location, True)
+
+
 def spread_out(table: DataFrame, key: str) -> DataFrame:
     """Deal a materialized table of few files out to all cores, ahead of work that costs far more than reading it."""
     cores = table.sparkSession.sparkContext.defaultParallelism
