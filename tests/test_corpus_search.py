@@ -12,7 +12,7 @@ import pytest
 from tests.awkward_data import awkward_tables
 from tests.builders import assignments_frame, postings_frame
 from tests.comparison import assert_rows, rows_of
-from trackterm.operators.corpus.keywords import category_keyword_sets
+from trackterm.operators.corpus.keyword_sets import category_keyword_sets
 from trackterm.operators.corpus.term_pairs import term_pair_jaccard
 from trackterm.plans import inputs
 

@@ -76,7 +76,7 @@ PAIRS_WITH_CATEGORY_COUNTS_SQL = f"WITH {RAW_SCORES_SQL} SELECT category, term_i
 
 
 def pairs_with_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those counts next to the size of the category."""
+    """How often each category and term occur together, next to the size of the category."""
     pairs = category_term_counts(spark, data_dir)
     return association.attach_category_counts(pairs, category_doc_counts(spark, data_dir))
 
@@ -85,7 +85,7 @@ PAIRS_WITH_ALL_COUNTS_SQL = f"WITH {RAW_SCORES_SQL} SELECT * EXCLUDE (union_docs
 
 
 def pairs_with_all_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those counts next to the sizes of both the category and the term."""
+    """How often each category and term occur together, next to the sizes of both."""
     pairs = pairs_with_category_counts(spark, data_dir)
     counts = association.attach_term_counts(pairs, term_doc_counts(spark, data_dir))
     return counts.select(*association.COUNT_COLUMNS)

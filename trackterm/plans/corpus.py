@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackterm.operators.corpus import categories, keywords, quality, term_pairs
+from trackterm.operators.corpus import categories, keyword_sets, keywords, quality, term_pairs
 from trackterm.plans.inputs import SET_SCORES_SQL, STEMS_SQL, assignments, corpus, overlaps_sql, postings, stems
 
 _CATEGORY_PAIRS_SQL = """labels AS (SELECT DISTINCT doc_id, category FROM story_topics),
@@ -140,7 +140,7 @@ def category_term_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_keyword_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each category, up to five keywords whose stories together match it best."""
-    return keywords.category_keyword_sets(*corpus(spark, data_dir))
+    return keyword_sets.category_keyword_sets(*corpus(spark, data_dir))
 
 
 CATEGORY_PAIR_JACCARD_SQL = f"""WITH {_CATEGORY_PAIRS_SQL}

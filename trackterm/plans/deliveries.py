@@ -45,7 +45,7 @@ def delivered_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_assignment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same assignments, loaded into a table. One-field lines are quarantined."""
+    """The delivered assignments, loaded into a table. One-field lines are quarantined."""
     files, output = text_files(spark, data_dir, "topic_lines"), fresh_folder(spark, "assignments")
     return ingest.ingest_assignments(spark, files, f"{output}/table", f"{output}/rejected")
 
@@ -64,7 +64,7 @@ def delivered_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_vector_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same postings, loaded into a table."""
+    """The postings of all delivered vector files, loaded into a table."""
     files = text_files(spark, data_dir, "vector_lines")
     return ingest.ingest_term_vectors(spark, files, fresh_folder(spark, "postings"))
 

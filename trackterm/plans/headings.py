@@ -27,7 +27,7 @@ SELECT station, avg(abs(heading - courseoverground)) AS average_abs_head_minus_c
 
 
 def station_heading_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean plain difference per station, published as CSV."""
+    """The mean plain difference of heading and course per station, published as CSV."""
     gaps = headings.station_heading_gap(reports(spark, data_dir))
     return sinks.write_csv(gaps, fresh_folder(spark, "station_heading_gap"))
 

@@ -54,7 +54,7 @@ def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well those predictions match the delivered assignments, category by category."""
+    """How well the predicted categories of the test stories match the delivered assignments, category by category."""
     labels = parse_assignments(load_table(spark, data_dir, "topic_lines"))
     return evaluate_predictions(category_classifier(spark, data_dir), labels)
 

@@ -26,7 +26,7 @@ def logged_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ais_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same reports, loaded into a table that is laid out by day."""
+    """The reports of all log files, loaded into a table that is laid out by day."""
     return ingest_position_logs(spark, log_files(spark, data_dir), fresh_folder(spark, "positions"))
 
 

@@ -53,7 +53,7 @@ SELECT positions.* FROM positions JOIN vessel_days USING (mmsi, day)"""
 
 
 def positions_on_shared_vessel_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every report, with its day, of the vessel-days that both stations heard."""
+    """Every report, with its day, of the vessel-days that both station 8006 and station 10003 heard."""
     archive = positions(spark, data_dir)
     return shared_days.positions_on_vessel_days(archive, shared_days.vessel_days_at_all_stations(archive))
 
@@ -62,7 +62,7 @@ REPORTS_ON_SHARED_VESSEL_DAYS_SQL = f"SELECT * EXCLUDE (day) FROM ({POSITIONS_ON
 
 
 def reports_on_shared_vessel_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same reports with just the archive's own nine columns."""
+    """Every report, unchanged, of the vessel-days that both station 8006 and station 10003 heard."""
     return positions_on_shared_vessel_days(spark, data_dir).drop("day")
 
 
@@ -70,7 +70,7 @@ AVG_SPEED_AT_BOTH_STATIONS_SQL = f"SELECT avg(speedoverground) AS avg_sog FROM (
 
 
 def avg_speed_at_both_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean speed of vessels on the days when both stations heard them, published as CSV."""
+    """The mean speed of vessels on the days when stations 8006 and 10003 both heard them, published as CSV."""
     speed = shared_days.avg_speed_at_all_stations(positions(spark, data_dir))
     return sinks.write_csv(speed, fresh_folder(spark, "avg_speed_at_both_stations"))
 
@@ -80,7 +80,7 @@ SELECT avg(speedoverground) AS avg_sog FROM positions JOIN vessel_days USING (mm
 
 
 def avg_speed_at_three_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same mean for the days on which a third station, 18006, heard the vessel as well."""
+    """The mean speed of vessels on the days when stations 8006, 10003 and 18006 all heard them."""
     return shared_days.avg_speed_at_all_stations(positions(spark, data_dir), NEIGHBOURING_STATIONS)
 
 
@@ -96,5 +96,5 @@ WHERE a.station < b.station GROUP BY ALL"""
 
 
 def station_pair_avg_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two-station speed question for every pair of stations."""
+    """For every pair of stations, the mean speed of vessels on the days when both heard them."""
     return shared_days.station_pair_avg_speed(positions(spark, data_dir))

@@ -178,7 +178,7 @@ FROM runs WHERE area IS NOT NULL GROUP BY mmsi, run, area HAVING hours >= 0.5"""
 
 
 def port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which vessel stayed in which of those areas, from when to when."""
+    """Which vessel stayed in which port or anchorage, from when to when."""
     return places.port_calls(reports(spark, data_dir))
 
 
