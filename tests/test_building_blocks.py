@@ -59,6 +59,11 @@ def test_lookup_broadcasts_only_what_fits(spark, monkeypatch, hot_entry_bytes, o
     assert joined.count() == 3 * joins.MIN_HOT_ROWS
 
 
+def test_lookup_refuses_a_table_that_it_cannot_measure(spark):
+    with pytest.raises(TypeError, match="nested column items"):
+        joins.Lookup(frame(spark, [(1, [1, 2])], "key int, items array<int>"), ["key"])
+
+
 @FEW_EXAMPLES
 @given(HISTORIES)
 def test_previous_row_is_found_across_days(spark, history):

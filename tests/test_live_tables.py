@@ -37,8 +37,10 @@ class Inbox:
         folder.mkdir()
 
     def deliver(self, reports: list[tuple]):
-        number = len(list(self.folder.iterdir()))
-        pq.write_table(arrow_table(reports, schemas.REPORTS), self.folder / f"{number}.parquet")
+        name = f"{len(list(self.folder.iterdir()))}.parquet"
+        # Streams ignore hidden files, so a running one never sees the file half written.
+        pq.write_table(arrow_table(reports, schemas.REPORTS), self.folder / f".{name}")
+        (self.folder / f".{name}").rename(self.folder / name)
         return self.stream()
 
     def stream(self):
@@ -76,6 +78,19 @@ def test_a_vessel_day_is_announced_once_the_second_station_hears_it(spark, inbox
     assert_rows(result, [(1, at().date(), at(50), 3, 6.0)])
 
 
+def test_a_running_stream_keeps_its_table_current_and_readable(spark, inbox, tmp_path):
+    vessel_state = vessels.LiveVesselState(spark, str(tmp_path / "live"))
+    running = vessel_state.start(inbox.deliver([report(at(10), lon=25.0)]), every="200 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert_rows(vessel_state.result(), [(1, 1, at(10), 25.0, 37.0)])
+        inbox.deliver([report(at(5), lon=20.0), report(at(20), lon=181.0)])
+        running.processAllAvailable()
+        assert_rows(vessel_state.result(), [(1, 3, at(10), 25.0, 37.0)])
+    finally:
+        running.stop()
+
+
 def test_a_lost_checkpoint_is_refused_instead_of_skipping_input(spark, inbox, tmp_path):
     gaps = vessels.LiveHeadingGap(spark, str(tmp_path / "live"))
     gaps.catch_up(inbox.deliver([report(at())]))

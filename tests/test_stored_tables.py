@@ -34,6 +34,14 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, tmp_path):
     assert_rows(open_store(spark, tmp_path).read("values", with_version=True), expected)
 
 
+def test_days_far_from_the_present_are_merged_like_any_other(spark, tmp_path):
+    store, days = open_store(spark, tmp_path / "with space, comma"), [date(1, 1, 1), date(1500, 2, 28), date.max]
+    for value in (1, 2):
+        with store.transaction():
+            store.upsert("values", frame(spark, [(day, value, value) for day in days], VALUES), ["day", "key"])
+    assert_rows(store.read("values"), [(day, value, value) for day in days for value in (1, 2)])
+
+
 def test_a_failed_transaction_leaves_no_trace(spark, tmp_path):
     store = open_store(spark, tmp_path)
     with pytest.raises(Stopped), store.transaction():

@@ -123,7 +123,7 @@ def build_parser() -> argparse.ArgumentParser:
     store = {"required": True, "help": "folder of the stored tables; created on first use"}
     output = {"required": True, "help": "folder to replace with the result"}
     quarantine = {"help": "folder for one-field lines (default: the output's name with _rejected)"}
-    every = {"metavar": "INTERVAL", "help": 'keep running, e.g. "30 seconds" (default: catch up and stop)'}
+    every = {"metavar": "INTERVAL", "help": 'keep running, e.g. "5 minutes" (default: catch up and stop)'}
 
     sub = command(vessel_report)
     sub.add_argument("--logs", **paths)

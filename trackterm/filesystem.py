@@ -11,6 +11,11 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries in ``folder``; none if it does not exist."""
     system, location = locate(spark, folder)

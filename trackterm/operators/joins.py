@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add, and_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from trackterm.workspace import materialize_and_measure
 
@@ -36,8 +36,13 @@ def _broadcasts_enabled(spark: SparkSession) -> bool:
 
 
 def _table_bytes(table: DataFrame) -> Column:
-    texts = (F.coalesce(F.octet_length(f.name), F.lit(0)) for f in table.schema if isinstance(f.dataType, StringType))
-    return F.coalesce(F.sum(reduce(add, texts, F.lit(_BYTES_PER_VALUE * len(table.columns)))), F.lit(0))
+    row_bytes = F.lit(_BYTES_PER_VALUE * len(table.columns))
+    for field in table.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif not isinstance(field.dataType, AtomicType):
+            raise TypeError(f"the size of the nested column {field.name} cannot be measured")
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
 class Lookup:

@@ -19,6 +19,14 @@ from pyspark.sql.types import LongType, StructType
 from trackterm import filesystem
 from trackterm.sources.sinks import write_table
 
+# What Spark calls the folder of the rows whose partition column is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _day_of(folder: str) -> str:
+    """The ``day=`` part of a table's folder; empty in a table that is not laid out by day."""
+    return folder.partition("/")[2]
+
 
 class TableStore:
     """The tables under ``path``. Those named in ``by_day`` have a ``day`` column and are rewritten day by day."""
@@ -31,29 +39,26 @@ class TableStore:
         self._writing = False
         self._load()
 
-    def _newest_version(self) -> int:
-        names = filesystem.list_names(self.spark, f"{self.path}/_commits")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=-1)
-
     def _load(self) -> None:
-        self.version = self._newest_version()
-        self._folders: dict[str, list[str]] = {}
+        names = filesystem.list_names(self.spark, f"{self.path}/_commits")
+        self.version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=-1)
+        self._folders: dict[str, list[str]] = {name: [] for name in self._schemas}
         if self.version >= 0:
-            self._folders = json.loads(filesystem.read_text(self.spark, self._commit_file()))
+            self._folders |= json.loads(filesystem.read_text(self.spark, self._commit_file(self.version)))
 
-    def _commit_file(self) -> str:
-        return f"{self.path}/_commits/{self.version}.json"
+    def _commit_file(self, version: int) -> str:
+        return f"{self.path}/_commits/{version}.json"
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish all writes of the block at once, as the next version. Write each table at most once."""
-        if self._newest_version() != self.version:
+        if filesystem.exists(self.spark, self._commit_file(self.version + 1)):
             raise RuntimeError(f"{self.path} has changed since it was opened; open it again")
         self.version += 1
         self._writing = True
         try:
             yield
-            filesystem.publish_text(self.spark, self._commit_file(), json.dumps(self._folders, indent=1))
+            filesystem.publish_text(self.spark, self._commit_file(self.version), json.dumps(self._folders, indent=1))
         except BaseException:
             self._load()
             raise
@@ -62,36 +67,28 @@ class TableStore:
 
     def read(self, name: str, with_version: bool = False) -> DataFrame:
         """The rows of a table; ``with_version`` adds the version that wrote each. A transaction sees its own writes."""
-        schema = self._schemas[name]
-        versioned = StructType(schema.fields.copy()).add("version", LongType())
-        folders = [f"{self.path}/{name}/{folder}" for folder in self._folders.get(name, [])]
-        if folders:
-            rows = self.spark.read.schema(versioned).option("basePath", f"{self.path}/{name}").parquet(*folders)
-        else:
-            rows = self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in versioned))
-        return rows.select(*(versioned if with_version else schema).names)
+        return self._scan(name, self._folders[name], with_version)
 
     def read_latest(self, name: str) -> DataFrame:
         """Only the rows that the newest version wrote."""
-        return self.read(name, with_version=True).where(F.col("version") == self.version).drop("version")
+        return self._scan(name, self._latest_folders(name))
 
     def read_days_of(self, name: str, changes: DataFrame) -> DataFrame:
-        """The rows of a by-day table on the days that occur in ``changes``; other days are not scanned."""
-        if not self._folders.get(name):
+        """The rows of a by-day table on the days that occur in ``changes``; other days are not even listed."""
+        if not self._folders[name]:
             return self.read(name)
-        label = F.coalesce(F.col("day").cast("string"), F.lit("undated"))
-        days = [day for (day,) in changes.select(label).distinct().collect()]
-        return self.read(name).where(label.isin(days))
+        label = F.coalesce(F.col("day").cast("string"), F.lit(_NULL_PARTITION))
+        days = {f"day={day}" for (day,) in changes.select(label).distinct().collect()}
+        return self._scan(name, [folder for folder in self._folders[name] if _day_of(folder) in days])
 
     def append(self, name: str, rows: DataFrame) -> None:
-        self._folders[name] = self._folders.get(name, []) + self._write(name, rows)
+        self._folders[name] += self._write(name, rows)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace the table, or in a by-day table the days that occur in ``rows``."""
         written = self._write(name, rows)
-        replaced = {folder.partition("/")[2] for folder in written}
-        kept = [folder for folder in self._folders.get(name, []) if folder.partition("/")[2] not in replaced]
-        self._folders[name] = kept + written
+        replaced = set(map(_day_of, written))
+        self._folders[name] = [folder for folder in self._folders[name] if _day_of(folder) not in replaced] + written
 
     def merge(self, name: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the affected rows with ``combine`` of them and ``changes`` taken together."""
@@ -104,12 +101,25 @@ class TableStore:
         newest = [F.max_by(value, is_change).alias(value) for value in changes.columns if value not in keys]
         self.merge(name, changes.withColumn("is_change", F.lit(True)), lambda rows: rows.groupBy(*keys).agg(*newest))
 
+    def _latest_folders(self, name: str) -> list[str]:
+        return [folder for folder in self._folders[name] if folder.partition("/")[0] == f"version={self.version}"]
+
+    def _scan(self, name: str, folders: Sequence[str], with_version: bool = False) -> DataFrame:
+        schema, table = self._schemas[name], f"{self.path}/{name}"
+        versioned = StructType(schema.fields.copy()).add("version", LongType())
+        if folders:
+            reader = self.spark.read.schema(versioned).option("basePath", table)
+            rows = reader.parquet(*(f"{table}/{folder}" for folder in folders))
+        else:
+            rows = self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in versioned))
+        return rows.select(*(versioned if with_version else schema).names)
+
     def _write(self, name: str, rows: DataFrame) -> list[str]:
         if not self._writing:
             raise RuntimeError("tables can only be changed inside a transaction")
-        folder = f"version={self.version}"
-        if any(used.partition("/")[0] == folder for used in self._folders.get(name, [])):
+        if self._latest_folders(name):
             raise RuntimeError(f"table {name} was already written in this transaction")
+        folder = f"version={self.version}"
         path = f"{self.path}/{name}/{folder}"
         write_table(rows.select(*self._schemas[name].names), path, by_day=name in self._by_day)
         if name not in self._by_day:

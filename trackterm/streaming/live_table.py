@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -58,12 +59,13 @@ class LiveTable(ABC):
         return TableStore(self.spark, self.path, self.schemas, self.by_day)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run at the interval ``every``, such as ``"30 seconds"``, or without it until the waiting input is used up."""
-        if self.open_store().version >= 0 and not filesystem.list_names(self.spark, self._checkpoint):
+        """Run at the interval ``every``, such as ``"5 minutes"``, or without it until the waiting input is used up."""
+        store = self.open_store()
+        if store.version >= 0 and not filesystem.exists(self.spark, self._checkpoint):
             raise RuntimeError(f"{self.path} has lost its checkpoint; starting over would skip or repeat input")
         writer = (
             self.prepare(stream)
-            .writeStream.foreachBatch(self.commit_batch)
+            .writeStream.foreachBatch(partial(self._commit_batch, store))
             .outputMode("update" if self.stateful else "append")
             .option("checkpointLocation", self._checkpoint)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
@@ -79,8 +81,7 @@ class LiveTable(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        store = self.open_store()
+    def _commit_batch(self, store: TableStore, batch: DataFrame, batch_id: int) -> None:
         if batch_id == store.version + 1:
             with scratch_scope(self.spark), store.transaction():
                 self.apply(store, batch)
