@@ -6,9 +6,6 @@ heading 511. Each condition here excludes those together with nulls.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,11 +15,6 @@ UNDER_WAY_SPEED = 3.0
 TOP_SPEED = 102.2
 
 
-def known(*names: str) -> Column:
-    """None of the named columns is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
-
-
 def has_position() -> Column:
     return F.col("longitude").between(-180, 180) & F.col("latitude").between(-90, 90)
 

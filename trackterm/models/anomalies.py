@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackterm.functions.geo import distance_km
-from trackterm.functions.reports import STEERAGE_SPEED, has_course, has_speed, known
+from trackterm.functions.nulls import known
+from trackterm.functions.reports import STEERAGE_SPEED, has_course, has_speed
 from trackterm.operators.joins import lookup_join
 from trackterm.operators.sequences import collapse_runs
 from trackterm.operators.vessels.places import CELL, SEA_CELLS_PER_DEGREE, cell_columns

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from trackterm.functions.clock import HOUR, MINUTE
 from trackterm.functions.geo import KM_PER_DEGREE, KMH_PER_KNOT, wrapped_degrees
-from trackterm.functions.reports import UNDER_WAY_SPEED, has_course, has_heading, known
+from trackterm.functions.nulls import known
+from trackterm.functions.reports import UNDER_WAY_SPEED, has_course, has_heading
 from trackterm.operators.joins import Lookup
 from trackterm.operators.vessels.places import CELL, SEA_CELLS_PER_DEGREE, cell_columns
 from trackterm.operators.vessels.tracks import TRIP_GAP, is_jump, speed_fixes, steps_between

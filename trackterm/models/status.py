@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackterm.functions.geo import wrapped_degrees
-from trackterm.functions.reports import STEERAGE_SPEED, has_course, has_heading, has_speed, known
+from trackterm.functions.nulls import known
+from trackterm.functions.reports import STEERAGE_SPEED, has_course, has_heading, has_speed
 from trackterm.operators.joins import lookup_join
 from trackterm.workspace import materialize_and_measure
 

@@ -46,19 +46,6 @@ def sum_over_pairs(sets: DataFrame) -> DataFrame:
     return explode_pairs(sets.groupBy("items").agg(*sums)).groupBy("item_a", "item_b").agg(*sums)
 
 
-def set_overlaps(distinct_sets: DataFrame) -> DataFrame:
-    """``(item_a, item_b, both, size_a, size_b)`` from :func:`distinct_sets`: in how many groups each occurs."""
-    pairs = explode_pairs(distinct_sets).groupBy("item_a", "item_b").agg(F.sum("groups").alias("both"))
-    sizes = item_sizes(distinct_sets)
-    return pairs.join(sizes.toDF("item_a", "size_a"), "item_a").join(sizes.toDF("item_b", "size_b"), "item_b")
-
-
-def item_sizes(distinct_sets: DataFrame) -> DataFrame:
-    """``(item, size)`` from :func:`distinct_sets`: the number of groups that hold each item."""
-    members = distinct_sets.select(F.explode("items").alias("item"), "groups")
-    return members.groupBy("item").agg(F.sum("groups").alias("size"))
-
-
 def distinct_sets(rows: DataFrame, group: list[str], item: str) -> DataFrame:
     """``(items, groups)``: each sorted set of ``item`` values that some group has, and how many groups have it.
 
@@ -66,3 +53,16 @@ def distinct_sets(rows: DataFrame, group: list[str], item: str) -> DataFrame:
     """
     per_group = rows.groupBy(*group).agg(F.sort_array(F.collect_set(item)).alias("items"))
     return per_group.groupBy("items").agg(F.count("*").alias("groups"))
+
+
+def item_sizes(sets: DataFrame) -> DataFrame:
+    """``(item, size)`` from :func:`distinct_sets`: the number of groups that hold each item."""
+    members = sets.select(F.explode("items").alias("item"), "groups")
+    return members.groupBy("item").agg(F.sum("groups").alias("size"))
+
+
+def item_overlaps(sets: DataFrame) -> DataFrame:
+    """``(item_a, item_b, both, size_a, size_b)`` from :func:`distinct_sets`: in how many groups each occurs."""
+    pairs = explode_pairs(sets).groupBy("item_a", "item_b").agg(F.sum("groups").alias("both"))
+    sizes = item_sizes(sets)
+    return pairs.join(sizes.toDF("item_a", "size_a"), "item_a").join(sizes.toDF("item_b", "size_b"), "item_b")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackterm.functions.reports import known
+from trackterm.functions.nulls import known
 from trackterm.functions.scores import jaccard
 from trackterm.operators.joins import lookup_join
 

@@ -7,9 +7,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackterm.functions.reports import known
+from trackterm.functions.nulls import known
 from trackterm.functions.scores import jaccard
-from trackterm.operators.cooccurrence import distinct_sets, item_sizes, set_overlaps
+from trackterm.operators.cooccurrence import distinct_sets, item_overlaps, item_sizes
 from trackterm.operators.corpus.association import distinct_assignments
 from trackterm.operators.graphs import resolve_roots
 from trackterm.operators.joins import lookup_join
@@ -25,7 +25,7 @@ def _label_sets(doc_categories: DataFrame) -> DataFrame:
 def category_pair_jaccard(doc_categories: DataFrame) -> DataFrame:
     """For each pair of categories with a common document: the overlap, as a Jaccard index and as a share of each."""
     both, size_a, size_b = F.col("both"), F.col("size_a"), F.col("size_b")
-    return set_overlaps(_label_sets(doc_categories)).select(
+    return item_overlaps(_label_sets(doc_categories)).select(
         F.col("item_a").alias("category_a"),
         F.col("item_b").alias("category_b"),
         both.alias("both_docs"),
@@ -40,7 +40,7 @@ def category_hierarchy(doc_categories: DataFrame, cover_share: Fraction = COVER_
     label_sets = _label_sets(doc_categories)
     a = F.struct(F.col("size_a").alias("docs"), F.col("item_a").alias("category"))
     b = F.struct(F.col("size_b").alias("docs"), F.col("item_b").alias("category"))
-    pairs = set_overlaps(label_sets).where(F.col("size_a") != F.col("size_b"))
+    pairs = item_overlaps(label_sets).where(F.col("size_a") != F.col("size_b"))
     pairs = pairs.select("both", F.least(a, b).alias("narrow"), F.greatest(a, b).alias("broad"))
     covers = pairs.where(F.col("both") * cover_share.denominator >= F.col("narrow.docs") * cover_share.numerator)
     parents = covers.groupBy(F.col("narrow.category").alias("node")).agg(F.min("broad")["category"].alias("parent"))

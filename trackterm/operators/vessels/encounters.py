@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from trackterm.functions.clock import MINUTE, epoch_seconds
 from trackterm.functions.geo import cartesian_km, great_circle_km
-from trackterm.functions.reports import UNDER_WAY_SPEED, has_position, has_speed, known
+from trackterm.functions.nulls import known
+from trackterm.functions.reports import UNDER_WAY_SPEED, has_position, has_speed
 from trackterm.operators.joins import Lookup
 from trackterm.workspace import materialize
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackterm.functions.reports import is_steering, known
+from trackterm.functions.nulls import known
+from trackterm.functions.reports import is_steering
 from trackterm.operators.quantiles import exact_median
 
 MIN_BIAS_REPORTS = 20

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from trackterm.functions.clock import HOUR, seconds_between, time_slot
 from trackterm.functions.geo import grid_index
-from trackterm.functions.reports import UNDER_WAY_SPEED, has_position, has_speed, known
+from trackterm.functions.nulls import known
+from trackterm.functions.reports import UNDER_WAY_SPEED, has_position, has_speed
 from trackterm.operators.graphs import connected_components, page_rank
 from trackterm.operators.joins import lookup_join
 from trackterm.operators.quantiles import exact_median

@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackterm.functions.reports import known
+from trackterm.functions.nulls import known
 from trackterm.operators.cooccurrence import sum_over_pairs
 from trackterm.operators.joins import lookup_join
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from trackterm.functions.clock import DAY, epoch_seconds
 from trackterm.functions.geo import EARTH_RADIUS_KM
-from trackterm.functions.reports import has_position, known, report_day
+from trackterm.functions.nulls import known
+from trackterm.functions.reports import has_position, report_day
 from trackterm.operators.joins import lookup_join
 from trackterm.operators.vessels.tracks import TRIP_GAP, position_fixes
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackterm.functions.reports import has_speed, known
+from trackterm.functions.nulls import known
+from trackterm.functions.reports import has_speed
 
 # 2**13 registers estimate distinct counts with a standard error of about 1.2%.
 REGISTER_BITS = 13

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from trackterm.functions.clock import HOUR, seconds_between, time_slot
 from trackterm.functions.geo import great_circle_km
-from trackterm.functions.reports import has_position, known
+from trackterm.functions.nulls import known
+from trackterm.functions.reports import has_position
 from trackterm.functions.scores import jaccard
-from trackterm.operators.cooccurrence import distinct_sets, item_sizes, set_overlaps
+from trackterm.operators.cooccurrence import distinct_sets, item_overlaps, item_sizes
 from trackterm.operators.graphs import connected_components
 from trackterm.operators.joins import lookup_join
 from trackterm.operators.quantiles import exact_median, exact_percentile
@@ -83,7 +84,7 @@ def _audiences(reports: DataFrame) -> DataFrame:
 
 def station_overlap_jaccard(reports: DataFrame) -> DataFrame:
     """For each pair of stations with a message in common, the overlap of their sets of messages."""
-    pairs = set_overlaps(_audiences(reports)).select(
+    pairs = item_overlaps(_audiences(reports)).select(
         F.col("item_a").alias("station_a"),
         F.col("item_b").alias("station_b"),
         F.col("both").alias("shared"),
@@ -96,7 +97,7 @@ def station_overlap_jaccard(reports: DataFrame) -> DataFrame:
 def station_network_components(reports: DataFrame) -> DataFrame:
     """Each station's ``network`` of overlapping coverage, named by its smallest station, and the network's size."""
     audiences = _audiences(reports)
-    links = set_overlaps(audiences).where(F.col("both") * LINK_ONE_IN >= F.least("size_a", "size_b"))
+    links = item_overlaps(audiences).where(F.col("both") * LINK_ONE_IN >= F.least("size_a", "size_b"))
     components = connected_components(links.select(F.col("item_a").alias("a"), F.col("item_b").alias("b")))
     stations = item_sizes(audiences).select(F.col("item").alias("node"))
     networks = stations.join(components, "node", "left").select(

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from trackterm.functions.clock import HOUR, MINUTE, epoch_seconds, from_epoch_seconds, seconds_between, time_slot
 from trackterm.functions.geo import KMH_PER_KNOT, distance_km
-from trackterm.functions.reports import has_position, has_speed, known
+from trackterm.functions.nulls import known
+from trackterm.functions.reports import has_position, has_speed
 from trackterm.operators.sequences import collapse_runs, with_previous
 
 COORDINATES = ["longitude", "latitude"]

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from trackterm.functions.nulls import known
 from trackterm.functions.parsing import leading_date
-from trackterm.functions.reports import has_speed, known, report_day
+from trackterm.functions.reports import has_speed, report_day
 from trackterm.operators.ranking import top_per_group
 
 TREND_DAYS = 7

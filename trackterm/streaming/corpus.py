@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from trackterm.functions.reports import known
+from trackterm.functions.nulls import known
 from trackterm.operators.corpus.association import documents_of, join_categories_terms
 from trackterm.operators.corpus.running_counts import COUNTS_SCHEMA, add_up, count_memberships, scores_from_counts
 from trackterm.operators.joins import Lookup

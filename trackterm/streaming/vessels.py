@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackterm.functions.clock import MINUTE, from_epoch_seconds, time_slot
-from trackterm.functions.reports import has_position, known, report_day
+from trackterm.functions.nulls import known
+from trackterm.functions.reports import has_position, report_day
 from trackterm.jobs.archive import ARCHIVE_SCHEMAS, append_missing_reports
 from trackterm.jobs.daily_counts import COUNTS_SCHEMA
 from trackterm.operators.sequences import merge_intervals
