@@ -8,7 +8,9 @@ dearest one.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackterm.llm.texts import offsets_of, sliced
+from trackterm.llm.texts import sliced
 from trackterm.llm.tokenization import Encoder, share_tokenizer
 
 SEQUENCE_LENGTH = 2048
@@ -25,6 +27,7 @@ BREAK_EVEN_LENGTH = 6 * 1024
 POOL_TOKENS = 4_000_000
 ID_TYPE = np.dtype("<u4")
 
+_PIECES_PER_BATCH = 512
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
 )
@@ -66,17 +69,41 @@ def balance(lengths: Iterable[int], capacity: int, break_even: float) -> list[tu
     return placed
 
 
-def _pools(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, pool_tokens: int) -> Iterator[list]:
-    pool, tokens = [], 0
-    for batch in sliced(batches):
-        ids, bounds = encoder.encode(batch["text"], end_id)
-        pool.append((batch["doc_id"], ids, np.diff(bounds)))
-        tokens += len(ids)
-        if tokens >= pool_tokens:
-            yield pool
-            pool, tokens = [], 0
-    if pool:
-        yield pool
+@dataclass
+class _Pool:
+    """Encoded documents that wait to be packed, and the first sequence id that is still free."""
+
+    next_sequence: int
+    doc_ids: list[int | None] = field(default_factory=list)
+    documents: list[np.ndarray] = field(default_factory=list)
+    tokens: int = 0
+
+    def add(self, doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> None:
+        self.doc_ids += doc_ids.to_pylist()
+        self.documents += np.split(ids.astype(ID_TYPE), bounds[1:-1])
+        self.tokens += len(ids)
+
+    def drain(self, capacity: int, break_even: float) -> Iterator[pa.RecordBatch]:
+        """The pieces in order of sequence and offset, a few at a time, so that the ids are never held twice."""
+        placed = sorted(balance(map(len, self.documents), capacity, break_even), key=lambda piece: piece[3:])
+        for first in range(0, len(placed), _PIECES_PER_BATCH):
+            document, start, length, sequence, offset = np.array(placed[first : first + _PIECES_PER_BATCH]).T
+            whole = [self.documents[number] for number in document]
+            ids = [own[begin:end].tobytes() for own, begin, end in zip(whole, start, start + length)]
+            yield pa.record_batch(
+                {
+                    "doc_id": pa.array([self.doc_ids[number] for number in document], pa.int64()),
+                    "start": start,
+                    "length": length,
+                    "doc_tokens": list(map(len, whole)),
+                    "sequence_id": self.next_sequence + sequence,
+                    "offset": offset,
+                    "cost": attention_cost(length, break_even),
+                    "ids": pa.array(ids, pa.binary()),
+                }
+            )
+        self.next_sequence += math.ceil(self.tokens / capacity)
+        self.doc_ids, self.documents, self.tokens = [], [], 0
 
 
 def pack_documents(
@@ -104,27 +131,12 @@ def pack_documents(
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_sequence = TaskContext.get().partitionId() << 32
-        for pool in _pools(batches, Encoder(tokenizer.value), end_id, pool_tokens):
-            doc_ids, ids, lengths = zip(*pool)
-            ids, lengths = np.concatenate(ids, dtype=ID_TYPE, casting="unsafe"), np.concatenate(lengths)
-            placed = np.array(balance(lengths.tolist(), sequence_length, break_even))
-            document, start, length, sequence, offset = placed[np.lexsort((placed[:, 4], placed[:, 3]))].T
-            begins = offsets_of(lengths)[document] + start
-            pieces = [ids[begin : begin + size].tobytes() for begin, size in zip(begins.tolist(), length.tolist())]
-            yield pa.record_batch(
-                {
-                    "doc_id": pa.concat_arrays(doc_ids).take(document),
-                    "start": start,
-                    "length": length,
-                    "doc_tokens": lengths[document].astype(np.int64),
-                    "sequence_id": first_sequence + sequence,
-                    "offset": offset,
-                    "cost": attention_cost(length, break_even),
-                    "ids": pa.array(pieces, pa.binary()),
-                }
-            )
-            first_sequence += int(sequence[-1]) + 1
+        encoder, pool = Encoder(tokenizer.value), _Pool(next_sequence=TaskContext.get().partitionId() << 32)
+        for batch in sliced(batches):
+            pool.add(batch["doc_id"], *encoder.encode(batch["text"], end_id))
+            if pool.tokens >= pool_tokens:
+                yield from pool.drain(sequence_length, break_even)
+        yield from pool.drain(sequence_length, break_even)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     return rows.sortWithinPartitions("doc_id", "text").mapInArrow(pack, _PIECES)

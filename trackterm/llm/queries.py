@@ -98,8 +98,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, bounds = batch["token_ids"].values.to_numpy().astype("<u4"), batch["token_ids"].offsets.to_pylist()
-        sums = [zlib.crc32(ids[first:last]) for first, last in zip(bounds, bounds[1:])]
+        ids, bounds = batch["token_ids"].values.to_numpy(), batch["token_ids"].offsets.to_pylist()
+        sums = [zlib.crc32(ids[first:last].astype("<u4")) for first, last in zip(bounds, bounds[1:])]
         yield batch.drop_columns("token_ids").append_column("ids_crc32", pa.array(np.array(sums, np.int64)))
 
 

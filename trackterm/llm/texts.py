@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 SPACE = ord(" ")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -45,7 +45,10 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of batches with a ``text`` column, cut by :func:`text_slices`."""
     for batch in batches:
-        yield from (batch[rows] for rows in text_slices(batch["text"]))
+        for rows in text_slices(batch["text"]):
+            yield batch[rows]
+            # Workers are reused, and Arrow's allocator would otherwise keep the peak of every task that they ran.
+            pa.default_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
