@@ -109,3 +109,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster)
+
+
+def test_a_machine_s_own_disk_is_accepted_on_a_cluster_only_if_executors_see_it(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with monkeypatch.context() as unshared, pytest.raises(RuntimeError, match="cannot see"):
+        unshared.setattr(type(spark.range(0)), "count", lambda rows: 0)
+        workspace.shared_folder(spark)
+    assert workspace.shared_folder(spark) == spark.conf.get(workspace.CHECKPOINT_SETTING)
+    spark.conf.unset(workspace.MOUNT_SETTING)

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that this run has made, if it is still there."""
+    system, location = locate(spark, path)
+    system.delete(location, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries in ``folder``; none if it does not exist."""
     system, location = locate(spark, folder)

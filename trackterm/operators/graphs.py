@@ -1,7 +1,8 @@
 """Graph algorithms as loops of joins.
 
 Every pass is written to the shared folder. That keeps plans short, lets a lost executor cost only the current pass,
-and makes both sides of each join plain tables, whose skewed partitions adaptive execution can split.
+and makes both sides of each join plain tables, whose skewed partitions adaptive execution can split. A pass is removed
+as soon as the next one is written.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackterm.workspace import materialize, materialize_and_measure
+from trackterm.workspace import materialize, materialize_and_measure, release
 
 _JUMPS_PER_PASS = 3
 
@@ -30,7 +31,7 @@ def resolve_roots(parents: DataFrame) -> DataFrame:
     )
     open_before = None
     while True:
-        onward = reached.toDF("root", "_root", "_depth", "_done")
+        before, onward = reached, reached.toDF("root", "_root", "_depth", "_done")
         for _ in range(_JUMPS_PER_PASS):
             reached = reached.join(onward, "root").select(
                 "node",
@@ -39,6 +40,7 @@ def resolve_roots(parents: DataFrame) -> DataFrame:
                 F.col("_done").alias("done"),
             )
         reached, measured = materialize_and_measure(reached, open=F.count_if(~F.col("done")))
+        release(before)
         if measured["open"] == 0:
             return reached.drop("done")
         if measured["open"] == open_before:
@@ -52,7 +54,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node joins its smallest neighbour and the resulting trees shrink to single nodes. That at least
     halves the graph every two passes, however long its chains are.
     """
-    edges = materialize(edges.select("a", "b"))
+    edges, measured = materialize_and_measure(edges.select("a", "b"), edges=F.count("*"))
+    if measured["edges"] == 0:
+        return edges.toDF("node", "component")
     labels = None
     while True:
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least("a", "b").alias("lower"))
@@ -69,7 +73,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where(F.col("root_a") != F.col("root_b"))
             .select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b"))
         )
+        before = edges
         edges, measured = materialize_and_measure(contracted.distinct(), edges=F.count("*"))
+        release(before)
         if measured["edges"] == 0:
             return labels
 
@@ -96,7 +102,10 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     for _ in range(iterations):
         passed = F.col("share") * (F.coalesce("inflow", F.lit(0.0)) + even_part)
         received = shares.join(inflow, "node", "left").groupBy(F.col("target").alias("node"))
+        before = inflow
         inflow, measured = materialize_and_measure(received.agg(F.sum(passed).alias("inflow")), total=F.sum("inflow"))
+        release(before)
         even_part = (1 - (measured["total"] or 0.0)) / node_count
+    release(edges, shares)
     score = F.coalesce("inflow", F.lit(0.0)) + even_part
     return nodes.join(inflow, "node", "left").select("node", score.alias("score"))

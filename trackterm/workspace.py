@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
@@ -15,20 +19,44 @@ from pyspark.sql.types import StructType
 from trackterm import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MOUNT_SETTING = "spark.trackterm.sharedMount"
 
 _tables_in_scope: ContextVar[list[str] | None] = ContextVar("tables_in_scope", default=None)
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary folder."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary folder.
+
+    On a cluster a ``file:`` folder is refused, unless ``spark.trackterm.sharedMount`` declares that every machine has
+    mounted it, or an executor proves able to read what the driver writes there.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    is_local = context.master.startswith("local")
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local:
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="trackterm-"))
+        own = tempfile.mkdtemp(prefix="trackterm-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
         folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    folder = folder.rstrip("/")
+    if not is_local and urlparse(folder).scheme in ("", "file") and spark.conf.get(MOUNT_SETTING, "") != "true":
+        _prove_shared(spark, folder)
+    return folder
+
+
+def _prove_shared(spark: SparkSession, folder: str) -> None:
+    probe = f"{folder}/trackterm/{spark.sparkContext.applicationId}/probe-{uuid.uuid4().hex}"
+    filesystem.publish_text(spark, probe, "written by the driver")
+    try:
+        is_seen = spark.read.option("ignoreMissingFiles", "true").text(probe).count() > 0
+    finally:
+        filesystem.remove(spark, probe)
+    if not is_seen:
+        raise RuntimeError(f"executors cannot see {folder}; set {CHECKPOINT_SETTING} to a folder that they all share")
+    spark.conf.set(MOUNT_SETTING, "true")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -47,7 +75,16 @@ def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame
     rows.write.parquet(path)
     if (written := _tables_in_scope.get()) is not None:
         written.append(path)
-    return spark.read.schema(read_as or rows.schema).parquet(path)
+    table = spark.read.schema(read_as or rows.schema).parquet(path)
+    _paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that :func:`materialize` returned and that nothing reads any more."""
+    for table in tables:
+        if path := _paths.pop(table, None):
+            filesystem.remove(table.sparkSession, path)
 
 
 def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -70,8 +107,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _tables_in_scope.reset(token)
         for path in written:
-            system, location = filesystem.locate(spark, path)
-            system.delete(location, True)
+            filesystem.remove(spark, path)
 
 
 def spread_out(table: DataFrame, key: str) -> DataFrame:
