@@ -8,11 +8,13 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_data import awkward_tables
 from tests.builders import at, haversine_km, report, reports_frame
 from tests.comparison import assert_rows, rows_of
 from trackterm.operators.vessels import encounters, simplification
+from trackterm.operators.vessels.tracks import COORDINATES
 from trackterm.plans import inputs
 
 
@@ -107,3 +109,21 @@ def test_encounters_in_a_crowd_match_all_pairs(spark, monkeypatch, centre):
 
     assert len(expected) > 50
     assert_rows(encounters.close_encounters(reports_frame(spark, [report(*point) for point in points * 2])), expected)
+
+
+@pytest.mark.parametrize(("step_seconds", "copies"), [(1, 0), (600, 60_000)], ids=["every second", "copies"])
+def test_a_still_vessel_keeps_two_fixes_however_many_rows_it_has(spark, step_seconds, copies):
+    seconds = spark.range(0, 5 * 86_400, step_seconds).union(spark.range(5 * copies).selectExpr("id % 5 * 86400"))
+    time = F.lit(str(at())).cast("timestamp_ntz") + F.col("id").cast("interval second")
+    reports = seconds.select(time.alias("report_time"), F.lit(1).alias("mmsi"), *map(F.lit(9.0).alias, COORDINATES))
+    assert simplification.simplified_tracks(reports).count() == 2
+
+
+def test_the_size_of_a_block_does_not_change_what_is_kept(spark):
+    rng = random.Random(5)
+    minutes = [n * 7 + 40 * (n // 700) for n in range(1500)]
+    drifting = [report(at(m), 1, 24 + 1e-9 * m * m, 37 + 0.01 * (m == 700) + rng.uniform(0, 1e-4)) for m in minutes]
+    reports = reports_frame(spark, [*drifting, report(at(), 2)])
+    whole = rows_of(simplification.simplified_tracks(reports))
+    assert_faithful_and_small(whole, rows_of(reports))
+    assert_rows(simplification.simplified_tracks(reports, fixes_per_block=200), whole)

@@ -1,7 +1,8 @@
 """Thinning of tracks by top-down splitting, with errors measured at equal times.
 
 Spark orders the fixes and deals them out in blocks of bounded size. The recursion inside a block has no form in
-column expressions, so it runs on Arrow batches, for all the trips of a batch at once.
+column expressions, so it runs on Arrow batches, for all the trips of a batch at once. A track too long for one task is
+first split by the same rule in rounds of Spark jobs, so where the blocks end has no effect on what is kept.
 """
 
 from __future__ import annotations
@@ -13,20 +14,21 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackterm.functions.clock import DAY, epoch_seconds
-from trackterm.functions.geo import EARTH_RADIUS_KM
-from trackterm.functions.nulls import known
-from trackterm.functions.reports import has_position, report_day
-from trackterm.operators.joins import lookup_join
-from trackterm.operators.vessels.tracks import TRIP_GAP, position_fixes
+from trackterm.functions.clock import epoch_seconds
+from trackterm.functions.geo import EARTH_RADIUS_KM, great_circle_km
+from trackterm.functions.reports import report_day
+from trackterm.operators.joins import Lookup, lookup_join, union_all
+from trackterm.operators.vessels.tracks import COORDINATES, TRIP_GAP, position_fixes
+from trackterm.workspace import materialize, materialize_and_measure, release
 
 TOLERANCE_KM = 0.1
 FIXES_PER_BLOCK = 50_000
-# Beyond this depth segments are halved, which bounds the work on tracks that split badly.
-_GREEDY_DEPTH = 48
+
+_FIX = ["t", "report_time", *COORDINATES]
+_RESULT = ["mmsi", "report_time", *COORDINATES]
 
 # The batch functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,26 +39,90 @@ def simplified_tracks(
 ) -> DataFrame:
     """The fixes from which every other fix can be interpolated in time to within ``tolerance_km``.
 
-    The ends of every trip are kept. A very long track is cut at midnight into blocks of about ``fixes_per_block``
-    fixes, which costs two extra fixes per cut.
+    The ends of every trip are kept. ``fixes_per_block`` bounds what one task holds and does not change the result.
     """
-    daily = (
-        reports.where(known("mmsi", "report_time") & has_position())
-        .groupBy("mmsi", report_day())
-        .agg(F.least(F.count("*"), F.lit(DAY)).alias("fixes"))
+    fixes = materialize(position_fixes(reports).withColumn("t", epoch_seconds(F.col("report_time"))))
+    long_tracks = Lookup(fixes.groupBy("mmsi").count().where(F.col("count") > fixes_per_block).drop("count"), ["mmsi"])
+    if long_tracks.size_bytes == 0:
+        return _thin_blocks(fixes.withColumn("block", F.lit(0.0)), tolerance_km).select(*_RESULT)
+
+    short = long_tracks.join(fixes, "left_anti").withColumn("block", F.lit(0.0))
+    bounded = _between_anchors(long_tracks.join(fixes, "left_semi"), tolerance_km)
+    anchors, inner = _split_long_segments(bounded, tolerance_km, fixes_per_block)
+    block = F.col("start.t").alias("block")
+    ends = inner.select("mmsi", "start", "end").distinct().select("mmsi", block, F.inline(F.array("start", "end")))
+    rows = union_all(short, inner.select("mmsi", block, "fix.*"), ends.withColumn("is_anchor", F.lit(True)))
+    kept = _thin_blocks(rows, tolerance_km).where(F.col("is_anchor").isNull())
+    return kept.select(*_RESULT).unionByName(anchors.select("mmsi", "fix.*").select(*_RESULT))
+
+
+def _error_km(fix: Column, start: Column, end: Column) -> Column:
+    share = (fix["t"] - start["t"]) / (end["t"] - start["t"])
+    on_line = (start[axis] + (end[axis] - start[axis]) * share for axis in COORDINATES)
+    return great_circle_km(*on_line, *(fix[axis] for axis in COORDINATES))
+
+
+def _between_anchors(fixes: DataFrame, tolerance_km: float) -> DataFrame:
+    """``(mmsi, fix, is_anchor, start, end)``: anchors are kept in any case, and other fixes lie between two."""
+    fix, is_anchor = F.col("fix"), F.col("is_anchor")
+    rows = _with_nearest(fixes.select("mmsi", report_day(), F.struct(*_FIX).alias("fix")), fix)
+    in_trip = (fix["t"] - F.col("start.t") <= TRIP_GAP) & (F.col("end.t") - fix["t"] <= TRIP_GAP)
+    in_line = _error_km(fix, F.col("start"), F.col("end")) <= 2 * tolerance_km
+    rows = materialize(rows.withColumn("is_anchor", ~F.coalesce(in_trip & in_line, F.lit(False))).drop("start", "end"))
+    return materialize(_with_nearest(rows, F.when(is_anchor, fix)).drop("day"))
+
+
+def _with_nearest(rows: DataFrame, mark: Column) -> DataFrame:
+    """Add the nearest non-null ``mark`` before each fix as ``start`` and after it as ``end``, one day at a time."""
+
+    def last_before(value: Column | str, keys: list[str], order: Column) -> Column:
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(value, ignorenulls=True).over(earlier)
+
+    day = ["mmsi", "day"]
+    days = rows.groupBy(*day).agg(F.min(mark).alias("first"), F.max(mark).alias("last"))
+    days = days.select(
+        *day,
+        last_before("last", ["mmsi"], F.asc("day")).alias("start"),
+        last_before("first", ["mmsi"], F.desc("day")).alias("end"),
     )
-    fixes_before = F.sum("fixes").over(Window.partitionBy("mmsi").orderBy("day")) - F.col("fixes")
-    blocks = daily.select("mmsi", "day", F.floor(fixes_before / fixes_per_block).alias("block"))
-
-    fixes = position_fixes(reports)
-    placed = lookup_join(fixes.select("*", report_day()), blocks.where(F.col("block") > 0), ["mmsi", "day"], "left")
-    ordered = (
-        placed.select(
-            *fixes.columns, epoch_seconds(F.col("report_time")).alias("t"), F.coalesce("block", F.lit(0)).alias("block")
-        )
-        .repartition("mmsi", "block")
-        .sortWithinPartitions("mmsi", "report_time")
+    return rows.join(days, day).withColumns(
+        {
+            "start": F.coalesce(last_before(mark, day, F.asc("fix.t")), "start"),
+            "end": F.coalesce(last_before(mark, day, F.desc("fix.t")), "end"),
+        }
     )
+
+
+def _split_long_segments(rows: DataFrame, tolerance_km: float, fixes_per_block: int) -> tuple[DataFrame, DataFrame]:
+    """The anchors and the undecided fixes, after splitting every segment at its worst fix until it fits a task."""
+    fix, start, end, is_anchor = map(F.col, ("fix", "start", "end", "is_anchor"))
+    segment = ["mmsi", "block"]
+    while True:
+        off_middle = F.abs(2 * fix["t"] - start["t"] - end["t"])
+        worst = F.max(F.struct(_error_km(fix, start, end).alias("error"), (-off_middle).alias("central"), fix))
+        segments = rows.where(~is_anchor).groupBy("mmsi", start["t"].alias("block"))
+        segments = segments.agg(F.count("*").alias("fixes"), worst.alias("worst"))
+        too_long = segments.where(F.col("fixes") > fixes_per_block).select(*segment, "worst.error", "worst.fix.*")
+        splits, measured = materialize_and_measure(too_long, segments=F.count("*"))
+        if measured["segments"] == 0:
+            return rows.where(is_anchor), rows.where(~is_anchor)
+
+        joined = lookup_join(rows.withColumn("block", F.when(~is_anchor, start["t"])), splits, segment, "left")
+        at, split = F.col("t"), F.struct(*_FIX)
+        after = joined.where(F.col("error").isNull() | (F.col("error") > tolerance_km)).select(
+            "mmsi",
+            "fix",
+            (is_anchor | fix["t"].eqNullSafe(at)).alias("is_anchor"),
+            F.when(at < fix["t"], split).otherwise(start).alias("start"),
+            F.when(at > fix["t"], split).otherwise(end).alias("end"),
+        )
+        before, rows = rows, materialize(after)
+        release(before, splits)
+
+
+def _thin_blocks(fixes: DataFrame, tolerance_km: float) -> DataFrame:
+    ordered = fixes.repartition("mmsi", "block").sortWithinPartitions("mmsi", "block", "t")
     return ordered.mapInArrow(partial(_thin_batches, tolerance_km=tolerance_km), fixes.schema)
 
 
@@ -97,7 +163,7 @@ def _thin(fixes: pa.RecordBatch, tolerance_km: float) -> pa.RecordBatch:
     undecided = np.flatnonzero(~keep)
     keep[undecided] = error_km(undecided, undecided - 1, undecided + 1) > 2 * tolerance_km
 
-    undecided, depth = np.flatnonzero(~keep), 0
+    undecided = np.flatnonzero(~keep)
     while undecided.size:
         kept = np.flatnonzero(keep)
         segment = np.searchsorted(kept, undecided)
@@ -106,7 +172,9 @@ def _thin(fixes: pa.RecordBatch, tolerance_km: float) -> pa.RecordBatch:
         _, first, size = np.unique(segment, return_index=True, return_counts=True)
         worst = np.repeat(np.maximum.reduceat(error, first), size)
         too_far = worst > tolerance_km
-        splits = too_far & (error == worst if depth < _GREEDY_DEPTH else undecided == (start + end) // 2)
+        # Of equally bad fixes the most central is taken, so that regular zigzags are halved and not peeled.
+        splits = np.flatnonzero(too_far & (error == worst))
+        splits = splits[np.argsort(np.abs(2 * time[undecided] - time[start] - time[end])[splits], kind="stable")]
         keep[undecided[splits][np.unique(segment[splits], return_index=True)[1]]] = True
-        undecided, depth = undecided[too_far & ~keep[undecided]], depth + 1
-    return fixes.drop_columns(["t", "block"]).filter(pa.array(keep))
+        undecided = undecided[too_far & ~keep[undecided]]
+    return fixes.filter(pa.array(keep))
