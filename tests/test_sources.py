@@ -12,7 +12,7 @@ from tests.comparison import assert_rows
 from trackterm.jobs import ingest
 from trackterm.jobs.log_validation import validate_position_logs
 from trackterm.sources import corpus_files, schemas, text_files
-from trackterm.sources.position_logs import LOG_HEADER, parse_log_lines, read_logs
+from trackterm.sources.position_logs import LOG_HEADER, parse_log_lines, read_logs, stream_logs
 from trackterm.sources.sinks import write_csv, write_tuple_text
 
 DAY, NOON = date(2024, 3, 1), datetime(2024, 3, 1, 12)
@@ -23,6 +23,9 @@ LOG_CASES = {
     "2024-03-01,4294967296,4294967296,NaN,Infinity,1f,0x10,45.0,1O": (None, DAY, None, 4294967296, *NULLS[:6]),
     "2024-03-01 24:00:00,1": (None, DAY, 1, *NULLS[:7]),
     "2024-02-30 12:00:00,1": (None, None, 1, *NULLS[:7]),
+    "2024-03-01,1" + "," * 120_000: (None, DAY, 1, *NULLS[:7]),
+    "2024-03-01,1\r2,3": (None, DAY, None, 3, *NULLS[:6]),
+    '2024-03-01,８００６,"2,3.5': (None, DAY, None, None, 3.5, *NULLS[:5]),
     "reconnecting": NULLS,
     LOG_HEADER: NULLS,
 }
@@ -30,15 +33,23 @@ LOG_CASES = {
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_bad_log_field_leaves_the_others_intact(spark, tmp_path, line_end):
-    log = write_lines(tmp_path / "log.csv", [LOG_HEADER, "", *LOG_CASES, " \t"], line_end)
+    log = write_lines(tmp_path / "log.csv", [LOG_HEADER, "", *LOG_CASES, " \t", "\x1a"], line_end)
     assert_rows(read_logs(spark, log).drop("src_file"), LOG_CASES.values())
 
 
 def test_a_line_table_parses_like_its_file(spark):
-    lines = lines_frame(spark, [LOG_HEADER, "", *LOG_CASES, " \t"])
+    lines = lines_frame(spark, [LOG_HEADER, "", *LOG_CASES, " \t", "\x1a"])
     assert_rows(parse_log_lines(lines).drop("src_file"), LOG_CASES.values())
 
 
+def test_a_stream_and_a_stored_line_table_parse_like_the_file(spark, tmp_path):
+    log = write_lines(tmp_path / "logs" / "log.csv", [LOG_HEADER, "", *LOG_CASES, "\x1a"], "\r\n")
+    assert_rows(parse_log_lines(text_files.read_line_table(spark, log)).drop("src_file"), LOG_CASES.values())
+    writer = stream_logs(spark, tmp_path / "logs").drop("src_file").writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "out"), "parquet", checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), LOG_CASES.values())
+
+
 def test_log_ingest_lays_out_days_and_a_rerun_replaces_all_of_them(spark, tmp_path):
     table = tmp_path / "table"
     ingest.ingest_position_logs(spark, write_lines(tmp_path / "old.csv", [LOG_HEADER, "2020-01-01,1"]), str(table))

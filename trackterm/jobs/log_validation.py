@@ -5,25 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackterm.functions.parsing import leading_date, parse_decimal, parse_integer
-from trackterm.sources.position_logs import LOG_FIELDS, report_lines, split_log_lines
+from trackterm.functions.parsing import leading_date
+from trackterm.sources.position_logs import LOG_FIELDS, parse_field, report_lines, with_log_fields
 from trackterm.sources.sinks import write_table
-from trackterm.workspace import materialize
+from trackterm.workspace import materialize, release
 
 # What the findings call the nine fields, in the order of the log files.
 FIELD_LABELS = ["time", "station", "mmsi", "longitude", "latitude", "speed", "course", "heading", "status"]
 
-_AS_TEXT = ", ".join(f"`{label}` string" for label in FIELD_LABELS)
 _MISSING, _UNPARSABLE = 1, 2
 
 
 def _flaw(text: Column, data_type: str) -> Column:
     """``_MISSING``, ``_UNPARSABLE``, or null for a good value."""
-    if data_type == "timestamp_ntz":
-        value = leading_date(text)
-    else:
-        value = parse_decimal(text) if data_type == "double" else parse_integer(text, data_type)
-    return F.when(text.isNull() | (text == ""), _MISSING).when(value.isNull(), _UNPARSABLE)
+    value = leading_date(text) if data_type == "timestamp_ntz" else parse_field(text, data_type)
+    return F.when(text.isNull(), _MISSING).when(value.isNull(), _UNPARSABLE)
 
 
 def validate_position_logs(lines: DataFrame, quarantine: str) -> DataFrame:
@@ -33,7 +29,7 @@ def validate_position_logs(lines: DataFrame, quarantine: str) -> DataFrame:
     number and the names of those fields. The logs are parsed once, and only their flawed lines are kept.
     """
     flaws = (_flaw(F.col(label), kind).alias(label) for label, kind in zip(FIELD_LABELS, LOG_FIELDS.values()))
-    checked = split_log_lines(lines, _AS_TEXT).select("src_file", "line_no", "line", *flaws)
+    checked = with_log_fields(report_lines(lines), FIELD_LABELS).select("src_file", "line_no", "line", *flaws)
     flawed = materialize(checked.where(F.coalesce(*FIELD_LABELS).isNotNull()))
 
     culprits = F.array_compact(F.array(*(F.when(F.col(label) == _UNPARSABLE, label) for label in FIELD_LABELS)))
@@ -50,4 +46,6 @@ def validate_position_logs(lines: DataFrame, quarantine: str) -> DataFrame:
     )
     files = report_lines(lines).groupBy("src_file").agg(F.count("*").alias("reports"))
     fields = files.select("src_file", F.explode(F.lit(FIELD_LABELS)).alias("field"), "reports")
-    return fields.join(counts, ["src_file", "field"], "left").fillna(0, ["missing", "unparsable"])
+    findings = materialize(fields.join(counts, ["src_file", "field"], "left").fillna(0, ["missing", "unparsable"]))
+    release(flawed)
+    return findings

@@ -75,9 +75,9 @@ POSITIONS_SQL = "positions AS (SELECT *, report_time::DATE AS day FROM ais_repor
 
 LOG_FIELDS_SQL = r"""log_fields AS (
     SELECT src_file, list_transform(
-               regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+               regexp_extract_all(',' || regexp_replace(line, '\r$', ''), ',("(?:[^"]|"")*"|[^,]*)', 1),
                lambda field: nullif(regexp_replace(field, '^"(.*)"$', '\1'), '')) AS f
-    FROM ais_log_lines WHERE line_no > 1 AND regexp_matches(line, '[^ \t\n\v\f\r]'))"""
+    FROM ais_log_lines WHERE line_no > 1 AND regexp_matches(line, '[^\x00-\x20]'))"""
 _INTEGER_SQL = r"try_cast(regexp_extract(f[{}], '^[+-]?\d+$') AS {})"
 _DECIMAL_SQL = r"try_cast(regexp_extract(f[{}], '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DOUBLE)"
 LOGS_SQL = rf"""{LOG_FIELDS_SQL},

@@ -1,46 +1,77 @@
 """Position logs: CSV files with a header line and nine fields, bound by position.
 
-Every nonblank line after the header is one report. A field that is missing or does not fit its type becomes null
-and leaves the other fields intact; extra fields are ignored. A query pays only for the fields that it reads.
+Every nonblank line after the header is one report. Only a line feed ends a line, and a line of nothing but spaces and
+control characters is blank. A field that is missing or does not fit its type becomes null and leaves the other fields
+intact; extra fields are ignored. Files, streams and line tables go through the same parser.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackterm.functions.parsing import leading_date, leading_time, parse_decimal
+from trackterm.functions.parsing import leading_date, leading_time, parse_decimal, parse_integer
 from trackterm.sources.schemas import POSITION_COLUMNS, REPORT_FIELDS
 from trackterm.sources.text_files import Paths, batch_options, path_list
 
 LOG_FIELDS = {"timestamp": "timestamp_ntz", **REPORT_FIELDS}
 LOG_HEADER = ",".join(LOG_FIELDS)
-# The CSV reader types the integers. Times and decimals come in as text, because it would shift a time by its zone
-# offset and take "NaN" or "1f" for a number.
-LOG_SCHEMA = ", ".join(f"`{name}` {kind if kind.endswith('int') else 'string'}" for name, kind in LOG_FIELDS.items())
 
-CSV_DIALECT = {"mode": "PERMISSIVE", "escape": '"', "maxColumns": "100000"}
-_FILE_OPTIONS = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
+# The CSV reader finds the lines and skips each file's header. Its own splitting would fail on a very wide line and
+# run on after an unclosed quote, so it is given non-characters as its marks and returns every line whole.
+_WHOLE_LINES = {
+    "header": "true",
+    "recursiveFileLookup": "true",
+    "lineSep": "\n",
+    "sep": "\ufffe\ufdd0\ufffe",
+    "quote": "\ufdd1",
+    "escape": "\ufdd1",
+}
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"(?=,|\z)'
 
 
-def _typed(fields: DataFrame, src_file: Column) -> DataFrame:
-    return fields.select(
-        src_file.alias("src_file"),
+def _fields(line: Column) -> Column:
+    """The texts of a line's fields, without their quotes. A line without quotes needs no regular expression."""
+    line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_QUOTED}|[^,]*+)"), 1)
+    unquoted = F.transform(F.slice(found, 1, len(LOG_FIELDS)), lambda text: F.regexp_replace(text, '^"(.*)"$', "$1"))
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ",", len(LOG_FIELDS) + 1))
+
+
+def with_log_fields(lines: DataFrame, names: Sequence[str] = tuple(LOG_FIELDS)) -> DataFrame:
+    """Add the nine fields of the column ``line`` as texts under ``names``; an empty or missing field is null."""
+    # As a generator the split runs once per line, however many fields the later steps and filters read.
+    split = lines.withColumn("fields", F.explode(F.array(_fields(F.col("line")))))
+    texts = {name: F.nullif(F.get("fields", place), F.lit("")) for place, name in enumerate(names)}
+    return split.withColumns(texts).drop("fields")
+
+
+def parse_field(text: Column, data_type: str) -> Column:
+    return parse_decimal(text) if data_type == "double" else parse_integer(text, data_type)
+
+
+def _reports(lines: DataFrame) -> DataFrame:
+    return with_log_fields(lines).select(
+        "src_file",
         leading_time(F.col("timestamp")).alias("report_time"),
         leading_date(F.col("timestamp")).alias("day"),
-        *(parse_decimal(F.col(name)).alias(name) if kind == "double" else name for name, kind in REPORT_FIELDS.items()),
+        *(parse_field(F.col(name), kind).alias(name) for name, kind in REPORT_FIELDS.items()),
     )
 
 
+def _file_reports(lines: DataFrame) -> DataFrame:
+    return _reports(lines.select(F.col("_metadata.file_path").alias("src_file"), "line"))
+
+
 def read_logs(spark: SparkSession, paths: Paths) -> DataFrame:
     """Reports from log files: ``src_file``, ``report_time``, ``day`` and the eight other fields.
 
     ``day`` needs only a valid date, so it can be known where ``report_time`` is null.
     """
-    fields = spark.read.schema(LOG_SCHEMA).options(**_FILE_OPTIONS).csv(path_list(paths))
-    return _typed(fields, F.col("_metadata.file_path"))
+    return _file_reports(spark.read.schema("line string").options(**_WHOLE_LINES).csv(path_list(paths)))
 
 
 def read_positions(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -50,21 +81,15 @@ def read_positions(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def stream_logs(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like :func:`read_logs`, as a stream of the files that arrive in ``folder``."""
-    reader = spark.readStream.schema(LOG_SCHEMA).options(**_FILE_OPTIONS, **batch_options(files_per_batch))
-    return _typed(reader.csv(os.fspath(folder)), F.col("_metadata.file_path"))
+    reader = spark.readStream.schema("line string").options(**_WHOLE_LINES, **batch_options(files_per_batch))
+    return _file_reports(reader.csv(os.fspath(folder)))
 
 
 def report_lines(lines: DataFrame) -> DataFrame:
     """The rows of a line table that are reports: all but headers and blank lines."""
-    return lines.where((F.col("line_no") > 1) & F.col("line").rlike(r"\S"))
-
-
-def split_log_lines(lines: DataFrame, schema: str = LOG_SCHEMA) -> DataFrame:
-    """The report lines of a line table, each with its nine fields; an empty field is null."""
-    # As a generator the parser runs once per line, however many fields the later steps and filters read.
-    return report_lines(lines).select("*", F.inline(F.array(F.from_csv("line", schema, CSV_DIALECT))))
+    return lines.where((F.col("line_no") > 1) & F.col("line").rlike(r"[^\x00-\x20]"))
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Like :func:`read_logs`, for logs that are archived as a line table."""
-    return _typed(split_log_lines(lines), F.col("src_file"))
+    return _reports(report_lines(lines))

@@ -53,13 +53,13 @@ def read_line_table(spark: SparkSession, paths: Paths) -> DataFrame:
     before it give the offset, so no task ever sees a whole file.
     """
     block = ["src_file", "block_start"]
-    files = spark.read.option("recursiveFileLookup", "true").text(path_list(paths))
+    files = spark.read.options(**TEXT_OPTIONS).text(path_list(paths))
     lines = materialize(
         files.select(
             F.col("_metadata.file_path").alias("src_file"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
     )
     blocks = lines.groupBy(*block).agg(F.min("serial").alias("first_serial"), F.count("*").alias("lines"))
