@@ -9,10 +9,11 @@ import pytest
 from tests.builders import assignments_frame, at, frame, lines_frame, postings_frame, report, reports_frame, write_lines
 from tests.comparison import assert_rows
 from tests.failures import Stopped, stop_before_commit
-from trackterm.jobs.archive import ReportArchive
+from trackterm.jobs.archive import ARCHIVE_SCHEMAS, ReportArchive, possible_copies
 from trackterm.jobs.daily_counts import DailyCounts
 from trackterm.jobs.delivery import StoredCorpus
 from trackterm.operators.vessels.traffic import with_day
+from trackterm.sources import store as store_module
 from trackterm.sources.position_logs import LOG_HEADER, read_logs
 from trackterm.sources.store import TableStore
 
@@ -119,3 +120,40 @@ def test_a_delivery_replaces_each_side_of_a_story_separately(spark, tmp_path):
         corpus.apply(*delivery)
         assert_rows(corpus.scores(), [("A", "x", 2 / 3), ("A", "w", 1 / 2), ("B", "x", 1 / 4)])
         assert_rows(corpus.postings(), [("1", "x", 1.0), ("2", "x", 0.5), ("4", "x", None), ("4", "w", None)])
+
+
+def test_a_small_batch_meets_only_its_own_copies_however_full_the_day_is(spark, tmp_path):
+    stored = [report(time, mmsi) for time in (at(), at(5), None) for mmsi in range(500)]
+    ReportArchive(spark, str(tmp_path)).merge(reports_frame(spark, stored))
+    batch = with_day(reports_frame(spark, [report(at(5), 7), report(None, 8), report(None, 999)]))
+    copies = possible_copies(TableStore(spark, str(tmp_path), ARCHIVE_SCHEMAS, ["reports"]), batch)
+    assert_rows(copies.drop("day"), [report(at(5), 7), report(None, 8)])
+    assert "Exchange hashpartitioning" not in copies._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_delivery_writes_only_its_own_stories_until_a_rewrite_is_due(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+    corpus, stories = StoredCorpus(spark, str(tmp_path)), [str(n) for n in range(100)]
+    assignments = assignments_frame(spark, [(story, "A") for story in stories])
+    corpus.seed(assignments, postings_frame(spark, [(story, "x") for story in stories]))
+    for version, (line, written) in enumerate([("1 y", 1), ("2 y", 100), ("1 z", 1)], start=1):
+        corpus.apply(lines_frame(spark, []), lines_frame(spark, [line]))
+        assert spark.read.parquet(str(tmp_path / "postings" / f"version={version}")).count() == written
+    assert_rows(corpus.scores(), [("A", "x", 0.98), ("A", "y", 0.01), ("A", "z", 0.01)])
+
+
+def test_upserts_append_changed_rows_and_a_handle_expires_only_its_own_old_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 3)
+    schema = "key int, value int"
+    earlier, rows = TableStore(spark, str(tmp_path), {"values": schema}), [(key, 0) for key in (None, 1, 2)]
+    with earlier.transaction():
+        earlier.upsert("values", frame(spark, rows, schema), ["key"])
+
+    store = TableStore(spark, str(tmp_path), {"values": schema})
+    for value, written in [(1, 1), (2, 1), (3, 3), (None, 1)]:
+        with store.transaction():
+            store.upsert("values", frame(spark, [(None, value)], schema), ["key"])
+        assert store.read_latest("values").count() == written
+        store.expire(kept_versions=2)
+        assert_rows(store.read_newest("values", ["key"]), [(None, value), *rows[1:]])
+    assert store.superseded() == [f"{tmp_path}/values/version=0"]

@@ -6,23 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackterm.functions.reports import report_day
+from trackterm.operators.joins import join_null_safe, lookup_join
 from trackterm.sources import schemas
 from trackterm.sources.store import TableStore
+from trackterm.workspace import materialize, scratch_scope
 
 ARCHIVE_SCHEMAS = {"reports": f"{schemas.REPORTS}, day date"}
 
 
-def append_missing_reports(store: TableStore, reports: DataFrame) -> None:
-    """Within a transaction, append the distinct ``reports`` that the store lacks; null equals null.
+def possible_copies(store: TableStore, arrived: DataFrame) -> DataFrame:
+    """The stored reports that may equal one of ``arrived``, found without shuffling the others.
 
-    Only the stored days that the new reports fall on are read. A single aggregation removes copies among the new
-    reports and compares them with the stored ones, so a report that was sent a million times is shuffled once a task.
+    Only the days of the new reports are listed, and of their time-ordered files only the new reports' range of times is
+    read. What remains is sifted by the fingerprints of the new reports, which are broadcast if they are few enough.
     """
-    arrived = reports.select(*schemas.REPORT_COLUMNS, report_day())
-    stored = store.read_days_of("reports", arrived)
-    both = arrived.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
-    distinct = both.groupBy(*schemas.REPORT_COLUMNS).agg(F.bool_or("is_stored").alias("is_stored"))
-    store.append("reports", distinct.where(~F.col("is_stored")).select(*schemas.REPORT_COLUMNS, report_day()))
+    time, fingerprint = F.col("report_time"), F.xxhash64(*schemas.REPORT_COLUMNS)
+    # As text the times pass through Python unchanged, whatever their year.
+    first, last = arrived.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    in_range = time.between(*(F.lit(end).cast("timestamp_ntz") for end in (first, last))) | time.isNull()
+    stored = store.read_days_of("reports", arrived).where(in_range).withColumn("fingerprint", fingerprint)
+    wanted = arrived.select(fingerprint.alias("fingerprint"))
+    return lookup_join(stored, wanted, ["fingerprint"], "left_semi").drop("fingerprint")
+
+
+def append_missing_reports(store: TableStore, reports: DataFrame) -> None:
+    """Within a transaction, append the distinct ``reports`` that the store lacks; null equals null."""
+    missing = reports.select(*schemas.REPORT_COLUMNS).distinct().select("*", report_day())
+    with scratch_scope(store.spark):
+        if not store.is_empty("reports"):
+            arrived = materialize(missing)
+            missing = join_null_safe(arrived, possible_copies(store, arrived), arrived.columns, "left_anti")
+        store.append("reports", missing, order_by=["report_time"])
 
 
 class ReportArchive:

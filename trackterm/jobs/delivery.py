@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackterm.operators.corpus.association import documents_of
 from trackterm.operators.corpus.running_counts import (
@@ -13,7 +14,7 @@ from trackterm.operators.corpus.running_counts import (
     negated,
     scores_from_counts,
 )
-from trackterm.operators.joins import Lookup
+from trackterm.operators.joins import Lookup, lookup_join
 from trackterm.sources import schemas
 from trackterm.sources.corpus_files import explode_postings, parse_assignments, vector_documents
 from trackterm.sources.store import TableStore
@@ -22,22 +23,28 @@ from trackterm.workspace import scratch_scope
 _SCHEMAS = {
     "assignments": schemas.ASSIGNMENTS,
     "postings": schemas.POSTINGS,
+    "replaced_assignments": "doc_id string",
+    "replaced_postings": "doc_id string",
     "counts": COUNTS_SCHEMA,
     "scores": SCORES_SCHEMA,
 }
 
 
 class StoredCorpus:
-    """Assignments, postings and set scores under ``path``, which always change together."""
+    """Assignments, postings and set scores under ``path``, which always change together.
+
+    A delivery is appended, along with the ids of its documents, which hide the older rows of those documents. Only the
+    scores are rewritten each time: one story changes the size of its categories, and with it all their scores.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._store = TableStore(spark, path, _SCHEMAS)
 
     def assignments(self) -> DataFrame:
-        return self._store.read("assignments")
+        return self._current("assignments")
 
     def postings(self) -> DataFrame:
-        return self._store.read("postings")
+        return self._current("postings")
 
     def scores(self) -> DataFrame:
         return self._store.read("scores")
@@ -67,12 +74,26 @@ class StoredCorpus:
             touched = Lookup(relabelled.table.union(reindexed.table).distinct(), ["doc_id"])
 
             before = self._counts_of(touched)
-            kept_assignments = relabelled.join(self.assignments(), "left_anti")
-            kept_postings = reindexed.join(self.postings(), "left_anti")
-            store.replace("assignments", kept_assignments.unionByName(delivered_assignments))
-            store.replace("postings", kept_postings.unionByName(delivered_postings))
-            store.merge("counts", self._counts_of(touched).unionByName(negated(before)), add_up)
-            store.replace("scores", scores_from_counts(store.read("counts")))
+            self._replace_documents("assignments", relabelled, delivered_assignments)
+            self._replace_documents("postings", reindexed, delivered_postings)
+            store.accumulate("counts", add_up(self._counts_of(touched).unionByName(negated(before))), add_up)
+            store.replace("scores", scores_from_counts(add_up(store.read("counts"))))
+
+    def _current(self, table: str) -> DataFrame:
+        if self._store.is_empty(f"replaced_{table}"):
+            return self._store.read(table)
+        replaced = self._store.read(f"replaced_{table}", with_version=True)
+        newest = replaced.groupBy("doc_id").agg(F.max("version").alias("newest"))
+        rows = lookup_join(self._store.read(table, with_version=True), newest, ["doc_id"], "left")
+        return rows.where(F.col("newest").isNull() | (F.col("version") >= F.col("newest"))).drop("version", "newest")
+
+    def _replace_documents(self, table: str, documents: Lookup, rows: DataFrame) -> None:
+        if self._store.is_due_for_rewrite(table):
+            self._store.replace(table, documents.join(self._current(table), "left_anti").unionByName(rows))
+            self._store.replace(f"replaced_{table}", documents.table.limit(0))
+        else:
+            self._store.append(table, rows)
+            self._store.append(f"replaced_{table}", documents.table)
 
     def _counts_of(self, stories: Lookup) -> DataFrame:
         return corpus_counts(stories.join(self.assignments(), "left_semi"), stories.join(self.postings(), "left_semi"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +32,11 @@ def write_tuple_text(rows: DataFrame, path: str) -> None:
     rows.select(line).write.mode("overwrite").text(os.fspath(path))
 
 
-def write_table(rows: DataFrame, path: str, by_day: bool = False) -> DataFrame:
-    """Write a Parquet table, with one folder per ``day`` if asked, and return a scan of it."""
+def write_table(rows: DataFrame, path: str, by_day: bool = False, order_by: Sequence[str] = ()) -> DataFrame:
+    """Write a Parquet table, with one folder per ``day`` and ordered files if asked, and return a scan of it."""
     path = os.fspath(path)
     # Rebalancing gives few files per day, and still spreads a large day over many tasks.
-    writer = rows.hint("rebalance", "day").write.partitionBy("day") if by_day else rows.write
+    dealt, folders = (rows.hint("rebalance", "day"), ["day"]) if by_day else (rows, [])
+    writer = (dealt.sortWithinPartitions(*folders, *order_by) if order_by else dealt).write.partitionBy(*folders)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -3,6 +3,9 @@
 A transaction writes its rows to new folders, ``<table>/version=<n>``, and then publishes one small JSON file that
 lists the folders in use. A job that stops earlier has changed nothing that a reader sees, and its next attempt
 reuses the same folders. A store has one writer at a time.
+
+Small changes to a large table are appended and combined with the older rows when the table is read. After
+``MAX_CHANGE_SETS`` of them the table is rewritten once, so a change costs its size plus a small share of the table's.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from trackterm.sources.sinks import write_table
 
 # What Spark calls the folder of the rows whose partition column is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MAX_CHANGE_SETS = 32
 
 
 def _day_of(folder: str) -> str:
@@ -28,6 +32,11 @@ def _day_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [name for name in rows.columns if name not in (*keys, "version")]
+    return rows.groupBy(*keys).agg(*(F.max_by(value, "version").alias(value) for value in values))
+
+
 class TableStore:
     """The tables under ``path``. Those named in ``by_day`` have a ``day`` column and are rewritten day by day."""
 
@@ -37,6 +46,7 @@ class TableStore:
         self._schemas = {name: StructType.fromDDL(schema) for name, schema in schemas.items()}
         self._by_day = frozenset(by_day)
         self._writing = False
+        self._own: dict[str, int] = {}
         self._load()
 
     def _load(self) -> None:
@@ -64,6 +74,24 @@ class TableStore:
             raise
         finally:
             self._writing = False
+        self._own |= dict.fromkeys(self._own.keys() & self._in_use(), self.version)
+
+    def _in_use(self) -> set[str]:
+        return {f"{name}/{folder}" for name, folders in self._folders.items() for folder in folders}
+
+    def expire(self, kept_versions: int) -> None:
+        """Remove the folders that this handle wrote and that none of the last ``kept_versions`` versions uses."""
+        for folder, last_used in list(self._own.items()):
+            if last_used <= self.version - max(kept_versions, 1):
+                filesystem.remove(self.spark, f"{self.path}/{folder}")
+                del self._own[folder]
+
+    def superseded(self) -> list[str]:
+        """The ``version=`` folders that no longer hold any current rows, including those that earlier runs wrote."""
+        used = {"/".join(folder.split("/")[:2]) for folder in self._in_use()}
+        listed = {name: filesystem.list_names(self.spark, f"{self.path}/{name}") for name in self._schemas}
+        found = (f"{name}/{version}" for name, versions in listed.items() for version in versions)
+        return [f"{self.path}/{folder}" for folder in found if folder not in used]
 
     def read(self, name: str, with_version: bool = False) -> DataFrame:
         """The rows of a table; ``with_version`` adds the version that wrote each. A transaction sees its own writes."""
@@ -75,14 +103,28 @@ class TableStore:
 
     def read_days_of(self, name: str, changes: DataFrame) -> DataFrame:
         """The rows of a by-day table on the days that occur in ``changes``; other days are not even listed."""
-        if not self._folders[name]:
+        if self.is_empty(name):
             return self.read(name)
         label = F.coalesce(F.col("day").cast("string"), F.lit(_NULL_PARTITION))
         days = {f"day={day}" for (day,) in changes.select(label).distinct().collect()}
         return self._scan(name, [folder for folder in self._folders[name] if _day_of(folder) in days])
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        self._folders[name] += self._write(name, rows)
+    def append(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
+        """Add rows. Ordering each file lets later reads skip most of it by the statistics of those columns."""
+        self._folders[name] += self._write(name, rows, order_by)
+
+    def is_empty(self, name: str) -> bool:
+        return not self._folders[name]
+
+    def is_due_for_rewrite(self, name: str) -> bool:
+        return len(self._folders[name]) >= MAX_CHANGE_SETS
+
+    def accumulate(self, name: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Append ``changes`` to a table whose readers ``combine`` its rows, and now and then store them combined."""
+        if self.is_due_for_rewrite(name):
+            self.merge(name, changes, combine)
+        else:
+            self.append(name, changes)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace the table, or in a by-day table the days that occur in ``rows``."""
@@ -96,10 +138,20 @@ class TableStore:
         self.replace(name, combine(stored.unionByName(changes, allowMissingColumns=True)))
 
     def upsert(self, name: str, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``changes``, one row per key, in place of stored rows with equal keys. Null keys are equal."""
-        is_change = F.col("is_change").isNotNull()
-        newest = [F.max_by(value, is_change).alias(value) for value in changes.columns if value not in keys]
-        self.merge(name, changes.withColumn("is_change", F.lit(True)), lambda rows: rows.groupBy(*keys).agg(*newest))
+        """Insert ``changes``, one row per key, in place of stored rows with equal keys. Null keys are equal.
+
+        A by-day table has those days rewritten. Any other has the changes appended, and is read by :meth:`read_newest`.
+        """
+        if name in self._by_day or self.is_due_for_rewrite(name):
+            stored = self.read_days_of(name, changes) if name in self._by_day else self.read_newest(name, keys)
+            both = stored.withColumn("version", F.lit(0)).unionByName(changes.withColumn("version", F.lit(1)))
+            self.replace(name, _newest(both, keys))
+        else:
+            self.append(name, changes)
+
+    def read_newest(self, name: str, keys: Sequence[str]) -> DataFrame:
+        """The current row of each key of a table that is changed by :meth:`upsert`."""
+        return _newest(self.read(name, with_version=True), keys).select(*self._schemas[name].names)
 
     def _latest_folders(self, name: str) -> list[str]:
         return [folder for folder in self._folders[name] if folder.partition("/")[0] == f"version={self.version}"]
@@ -114,14 +166,16 @@ class TableStore:
             rows = self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in versioned))
         return rows.select(*(versioned if with_version else schema).names)
 
-    def _write(self, name: str, rows: DataFrame) -> list[str]:
+    def _write(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> list[str]:
         if not self._writing:
             raise RuntimeError("tables can only be changed inside a transaction")
         if self._latest_folders(name):
             raise RuntimeError(f"table {name} was already written in this transaction")
-        folder = f"version={self.version}"
-        path = f"{self.path}/{name}/{folder}"
-        write_table(rows.select(*self._schemas[name].names), path, by_day=name in self._by_day)
-        if name not in self._by_day:
-            return [folder]
-        return [f"{folder}/{day}" for day in filesystem.list_names(self.spark, path) if day.startswith("day=")]
+        folders = [f"version={self.version}"]
+        path = f"{self.path}/{name}/{folders[0]}"
+        write_table(rows.select(*self._schemas[name].names), path, name in self._by_day, order_by)
+        if name in self._by_day:
+            entries = filesystem.list_names(self.spark, path)
+            folders = [f"{folders[0]}/{day}" for day in entries if day.startswith("day=")]
+        self._own |= {f"{name}/{folder}": self.version for folder in folders}
+        return folders

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trackterm.functions.nulls import known
 from trackterm.operators.corpus.association import documents_of, join_categories_terms
@@ -12,7 +13,7 @@ from trackterm.sources.corpus_files import explode_postings, parse_assignments
 from trackterm.sources.schemas import ASSIGNMENTS
 from trackterm.sources.store import TableStore
 from trackterm.streaming.live_table import LiveTable
-from trackterm.workspace import materialize
+from trackterm.workspace import materialize, materialize_and_measure
 
 
 def corpus_stream(assignment_lines: DataFrame, vector_lines: DataFrame) -> DataFrame:
@@ -28,20 +29,22 @@ def _unseen(arrived: DataFrame, stored: DataFrame, label: str) -> DataFrame:
 class LiveAssociation(LiveTable):
     """Set scores of categories and terms, from a :func:`corpus_stream`.
 
-    A batch appends the assignments and postings that are new, joins only those with the other side, and adds the
-    outcome to the stored counts. Rows that were seen before, in whichever batch, change nothing.
+    A batch appends the assignments and postings that are new, joins only those with the other side, and appends
+    the outcome as changes to the counts. Rows that were seen before, in whichever batch, change nothing.
     """
 
     schemas = {"assignments": ASSIGNMENTS, "postings": "doc_id string, term_id string", "counts": COUNTS_SCHEMA}
 
     def apply(self, store: TableStore, batch: DataFrame) -> None:
-        arrived = materialize(batch.distinct())
-        # While a batch's stories fit a broadcast, the stored postings are scanned once and never shuffled.
+        arrived, ids = materialize_and_measure(batch.distinct(), first=F.min("doc_id"), last=F.max("doc_id"))
+        # Files are ordered by story, so pages outside the batch's range of ids are skipped. While its stories fit a
+        # broadcast, the rest is sifted without a shuffle.
+        in_range = F.col("doc_id").between(F.lit(ids["first"]), F.lit(ids["last"]))
         stories = Lookup(documents_of(arrived), ["doc_id"])
-        old_assignments = stories.join(store.read("assignments"), "left_semi")
-        old_postings = materialize(stories.join(store.read("postings"), "left_semi"))
-        store.append("assignments", _unseen(arrived, old_assignments, "category"))
-        store.append("postings", _unseen(arrived, old_postings, "term_id"))
+        old_assignments = stories.join(store.read("assignments").where(in_range), "left_semi")
+        old_postings = materialize(stories.join(store.read("postings").where(in_range), "left_semi"))
+        store.append("assignments", _unseen(arrived, old_assignments, "category"), order_by=["doc_id"])
+        store.append("postings", _unseen(arrived, old_postings, "term_id"), order_by=["doc_id"])
 
         assignments, postings = store.read_latest("assignments"), store.read_latest("postings")
         changes = count_memberships(
@@ -50,7 +53,7 @@ class LiveAssociation(LiveTable):
             join_categories_terms(assignments, old_postings),
             join_categories_terms(old_assignments.unionByName(assignments), postings),
         )
-        store.merge("counts", changes, add_up)
+        store.accumulate("counts", changes, add_up)
 
     def result(self) -> DataFrame:
-        return scores_from_counts(self.open_store().read("counts"))
+        return scores_from_counts(add_up(self.open_store().read("counts")))

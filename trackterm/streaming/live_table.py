@@ -15,6 +15,8 @@ from trackterm.sources.store import TableStore
 from trackterm.workspace import scratch_scope
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+# A reader may lag this many batches behind before the files of its version are removed.
+KEPT_VERSIONS = 16
 
 
 @contextmanager
@@ -37,6 +39,8 @@ class LiveTable(ABC):
     schemas: Mapping[str, str]
     by_day: Collection[str] = ()
     stateful: bool = False
+    # Fixed at the first start, and each writes files in every batch. One holds millions of vessels or station days.
+    state_partitions: int = 8
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -72,8 +76,7 @@ class LiveTable(ABC):
         )
         if not self.stateful:
             return writer.start()
-        # State partitions are fixed at the first start and each writes files in every batch, so use one per core.
-        with _shuffle_partitions(self.spark, self.spark.sparkContext.defaultParallelism):
+        with _shuffle_partitions(self.spark, self.state_partitions):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -85,6 +88,7 @@ class LiveTable(ABC):
         if batch_id == store.version + 1:
             with scratch_scope(self.spark), store.transaction():
                 self.apply(store, batch)
+            store.expire(KEPT_VERSIONS)
         elif batch_id != store.version:
             raise RuntimeError(f"{self.path} is at version {store.version}, but its checkpoint at batch {batch_id}")
         elif self.stateful:

@@ -38,7 +38,7 @@ class LiveDailyCounts(LiveTable):
         store.upsert("counts", batch, ["day", "station"])
 
     def result(self) -> DataFrame:
-        return self.open_store().read("counts")
+        return self.open_store().read_newest("counts", ["day", "station"])
 
 
 class LiveVesselState(LiveTable):
@@ -69,7 +69,7 @@ class LiveVesselState(LiveTable):
         store.upsert("vessels", batch, ["mmsi"])
 
     def result(self) -> DataFrame:
-        return self.open_store().read("vessels")
+        return self.open_store().read_newest("vessels", ["mmsi"])
 
 
 class LiveDistinctReports(LiveTable):
