@@ -7,6 +7,8 @@ import math
 import random
 import statistics
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame
 from tests.comparison import assert_rows, rows_of
 from trackterm.functions.clock import HOUR, seconds_between
+from trackterm import workspace
 from trackterm.operators import cooccurrence, graphs, joins, quantiles, sequences
 
 FEW_EXAMPLES = settings(
@@ -133,6 +136,20 @@ def test_wide_sets_give_each_pair_once(spark):
     assert_rows(found, [(*pair, count) for pair, count in expected.items()])
 
 
+def test_items_pair_only_within_their_reach(spark):
+    items = list(range(3 * cooccurrence.TILE_WIDTH))
+    reach = [min(2 * item + 1, len(items)) for item in items]
+    found = cooccurrence.explode_pairs(frame(spark, [(items, reach)], "items array<int>, reach array<int>"))
+    assert_rows(found, [(a, b) for a, b in itertools.combinations(items, 2) if b <= 2 * a])
+
+
+def test_page_rank_keeps_only_its_nodes_and_its_last_pass(spark):
+    folder = Path(urlparse(workspace.fresh_folder(spark, "unused")).path).parent
+    before = set(folder.glob("stage-*"))
+    graphs.page_rank(frame(spark, [(1, 2, 1)], "source int, target int, weight int"), 0.85, 4).collect()
+    assert len(set(folder.glob("stage-*")) - before) == 2
+
+
 def test_components_of_long_shuffled_chains_and_a_hub(spark):
     nodes = list(range(900))
     random.Random(2).shuffle(nodes)

@@ -2,38 +2,50 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TILE_WIDTH = 64
+PAIRS_PER_TASK = 5_000_000
 
 
-def explode_pairs(sets: DataFrame, identity: str = "items") -> DataFrame:
+def explode_pairs(sets: DataFrame, identity: str = "items", expected_pairs: float = 0) -> DataFrame:
     """Replace the sorted array ``items`` by its pairs ``(item_a, item_b)``, keeping the other columns.
 
-    A wide set is first cut into square tiles that are dealt out over the cluster, so its pairs are never produced
-    by a single task. The deal depends only on the column ``identity``, which tells the sets apart, so a task that
-    is run again sends every tile to the same place. Aggregate the result straight away: the pairs then exist only
-    inside the tasks.
+    If there is an array ``reach``, which must not fall, each item pairs only with the later items up to that place,
+    counted from 1. A wide set is first cut into square tiles that are dealt out over the cluster, so its pairs are
+    never produced by a single task. The deal depends only on the column ``identity``, which tells the sets apart, so a
+    task that is run again sends every tile to the same place. Aggregate the result straight away: the pairs then exist
+    only inside the tasks.
     """
-    carried = [name for name in sets.columns if name != "items"]
-    last_offset = F.size("items") - 1
+    carried = [name for name in sets.columns if name not in ("items", "reach")]
+    if "reach" not in sets.columns:
+        sets = sets.withColumn("reach", F.array_repeat(F.size("items"), F.size("items")))
+    # Tiles are small for the work they stand for, so their partitions are not sized by bytes.
+    configured = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    top, left = F.col("_top"), F.col("_left")
     tiles = (
         sets.where(F.size("items") > 1)
         .withColumn("_set", F.xxhash64(identity))
-        .withColumn("_top", F.explode(F.sequence(F.lit(0), last_offset, F.lit(TILE_WIDTH))))
-        .withColumn("_left", F.explode(F.sequence(F.col("_top"), last_offset, F.lit(TILE_WIDTH))))
+        .withColumn("_top", F.explode(F.sequence(F.lit(0), F.size("items") - 1, F.lit(TILE_WIDTH))))
+        .withColumn("reach", F.slice("reach", top + 1, TILE_WIDTH))
+        .withColumn("_left", F.explode(F.sequence(top, F.element_at("reach", -1) - 1, F.lit(TILE_WIDTH))))
         .select(
             *carried,
+            "reach",
+            "_left",
             F.xxhash64("_set", "_top", "_left").alias("_tile"),
-            F.slice("items", F.col("_top") + 1, TILE_WIDTH).alias("_rows"),
-            F.when(F.col("_left") > F.col("_top"), F.slice("items", F.col("_left") + 1, TILE_WIDTH)).alias("_columns"),
+            F.slice("items", top + 1, TILE_WIDTH).alias("_rows"),
+            F.when(left > top, F.slice("items", left + 1, TILE_WIDTH)).alias("_columns"),
         )
-        # Tiles are small for the work they stand for, so their partitions are not sized by bytes.
-        .repartition(sets.sparkSession.sparkContext.defaultParallelism, "_tile")
+        .repartition(max(configured, math.ceil(expected_pairs / PAIRS_PER_TASK)), "_tile")
     )
     rows = tiles.select("*", F.posexplode("_rows").alias("_place", "item_a"))
-    partners = F.coalesce("_columns", F.slice("_rows", F.col("_place") + 2, TILE_WIDTH))
+    skipped = F.when(F.col("_columns").isNull(), F.col("_place") + 1).otherwise(0)
+    wanted = F.greatest(F.least(F.get("reach", "_place") - left, F.lit(TILE_WIDTH)) - skipped, F.lit(0))
+    partners = F.slice(F.coalesce("_columns", "_rows"), skipped + 1, wanted)
     return rows.select(*carried, "item_a", F.explode(partners).alias("item_b"))
 
 

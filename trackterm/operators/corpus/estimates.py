@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackterm.functions.scores import jaccard
-from trackterm.operators.corpus.association import PAIR, category_doc_counts, distinct_assignments, distinct_postings
-from trackterm.operators.joins import Lookup
+from trackterm.operators.corpus.association import (
+    PAIR,
+    category_doc_counts,
+    distinct_assignments,
+    distinct_postings,
+    documents_of,
+    term_doc_counts,
+)
+from trackterm.operators.joins import Lookup, lookup_join
 from trackterm.workspace import materialize
 
 # A sample of this size estimates a score with a standard error below 0.015.
@@ -27,7 +34,8 @@ def approx_category_term_jaccard(
 
     Category and term sizes are exact. Only the overlap is estimated, from about ``docs_per_category`` documents of
     each category, so smaller categories are scored exactly. Documents are drawn by a hash of their id, which makes
-    the result repeatable and lets categories share their samples.
+    the result repeatable and lets categories share their samples. Postings are shuffled only if their document is in
+    the sample or their term is a candidate.
     """
     assignments = distinct_assignments(doc_categories)
     categories = Lookup(category_doc_counts(assignments), ["category"])
@@ -35,10 +43,12 @@ def approx_category_term_jaccard(
     sample = materialize(categories.join(assignments).where(draw * F.col("category_docs") < docs_per_category))
     sample_sizes = sample.groupBy("category").agg(F.count("*").alias("sampled"))
 
-    postings = distinct_postings(doc_terms)
-    hits = postings.join(sample, "doc_id").groupBy(*PAIR, "category_docs").agg(F.count("*").alias("hits"))
-    term_sizes = postings.groupBy("term_id").agg(F.count("*").alias("term_docs"))
-    counts = hits.join(sample_sizes, "category").join(term_sizes, "term_id")
+    sampled_postings = distinct_postings(lookup_join(doc_terms, documents_of(sample), ["doc_id"], "left_semi"))
+    hits = sampled_postings.join(sample, "doc_id").groupBy(*PAIR, "category_docs").agg(F.count("*").alias("hits"))
+    # A score is at most the share of the category's documents that hold the term, so few terms need to be counted.
+    hits = materialize(hits.join(sample_sizes, "category").where(F.col("hits") / F.col("sampled") >= min_estimate))
+    postings = lookup_join(doc_terms, hits.select("term_id").distinct(), ["term_id"], "left_semi")
+    counts = hits.join(term_doc_counts(postings), "term_id")
 
     both = F.least(F.col("hits") / F.col("sampled") * F.col("category_docs"), F.col("term_docs"))
     estimate = F.least(jaccard(both, F.col("category_docs"), F.col("term_docs")), F.lit(1.0))

@@ -14,14 +14,14 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackterm.functions.scores import jaccard
 from trackterm.operators.cooccurrence import explode_pairs
 from trackterm.operators.corpus.association import distinct_postings
 from trackterm.operators.joins import Lookup, lookup_join
-from trackterm.workspace import materialize
+from trackterm.workspace import materialize, materialize_and_measure
 
 MIN_DOCS = 5
 MIN_JACCARD = Fraction(1, 5)
@@ -33,12 +33,13 @@ def term_pair_jaccard(doc_terms: DataFrame, min_docs: int = MIN_DOCS, min_jaccar
     """Every pair ``term_a < term_b`` with at least ``min_docs`` common documents and a score of ``min_jaccard``."""
     if min_docs < 1 or not 0 < min_jaccard <= 1:
         raise ValueError("min_docs and min_jaccard must be positive, and min_jaccard at most 1")
-    postings = _with_length_class(distinct_postings(doc_terms))
+    postings, all_pairs = _with_length_class(distinct_postings(doc_terms))
     terms = Lookup(_term_profiles(postings, min_docs, min_jaccard), ["term_id"])
     numbered = terms.join(postings)
     is_set_aside = F.col("length_class") >= F.col("cutoff")
 
-    candidates = materialize(_candidates(numbered.where(~is_set_aside), terms.table, min_docs, min_jaccard))
+    kept = numbered.where(~is_set_aside)
+    candidates = materialize(_candidates(kept, terms.table, min_docs, min_jaccard, all_pairs))
     # The term with the lower cutoff has set aside every common document that the candidate count missed.
     a_leads = F.col("cutoff_a") <= F.col("cutoff_b")
     probes = candidates.select(
@@ -65,9 +66,24 @@ def term_pair_jaccard(doc_terms: DataFrame, min_docs: int = MIN_DOCS, min_jaccar
     )
 
 
-def _with_length_class(postings: DataFrame) -> DataFrame:
+def _with_length_class(postings: DataFrame) -> tuple[DataFrame, float]:
+    """The postings with the length class of their document, and about how many pairs all documents hold."""
     length_class = F.floor(F.log2(F.count("*")) * _LENGTH_CLASSES_PER_DOUBLING).cast("int")
-    return materialize(postings.join(postings.groupBy("doc_id").agg(length_class.alias("length_class")), "doc_id"))
+    classified = postings.join(postings.groupBy("doc_id").agg(length_class.alias("length_class")), "doc_id")
+    pairs = F.sum(F.pow(2, F.col("length_class") / _LENGTH_CLASSES_PER_DOUBLING) / 2)
+    table, measured = materialize_and_measure(classified, pairs=pairs)
+    return table, measured["pairs"] or 0.0
+
+
+def _reach(frequencies: Column, min_jaccard: Fraction) -> Column:
+    """For each of the sorted frequencies, how many are at most ``1 / min_jaccard`` times as large.
+
+    The limits are sorted in among the frequencies, marked by an odd number, which takes no comparison of all pairs.
+    """
+    limits = F.transform(frequencies, lambda docs: docs * min_jaccard.denominator * 2 + 1)
+    merged = F.sort_array(F.concat(F.transform(frequencies, lambda docs: docs * min_jaccard.numerator * 2), limits))
+    places = F.array_compact(F.transform(merged, lambda value, place: F.when(value % 2 == 1, place)))
+    return F.transform(places, lambda place, limits_before: place - limits_before)
 
 
 def _term_profiles(postings: DataFrame, min_docs: int, min_jaccard: Fraction) -> DataFrame:
@@ -94,15 +110,16 @@ def _term_profiles(postings: DataFrame, min_docs: int, min_jaccard: Fraction) ->
     return profiles.withColumn("number", F.monotonically_increasing_id())
 
 
-def _candidates(kept: DataFrame, profiles: DataFrame, min_docs: int, min_jaccard: Fraction) -> DataFrame:
+def _candidates(kept: DataFrame, profiles: DataFrame, min_docs: int, min_jaccard: Fraction, pairs: float) -> DataFrame:
     """The pairs that would qualify if they shared all the documents set aside; ``seen`` counts the other ones."""
     numerator, denominator = min_jaccard.numerator, min_jaccard.denominator
     items = F.sort_array(F.collect_list(F.struct("docs", "number", "aside")))
-    pairs = explode_pairs(kept.groupBy("doc_id").agg(items.alias("items")), identity="doc_id")
+    sets = kept.groupBy("doc_id").agg(items.alias("items"))
+    sets = sets.withColumn("reach", _reach(F.col("items.docs"), min_jaccard))
     a, b = F.col("item_a"), F.col("item_b")
     required = F.greatest(F.ceil((a["docs"] + b["docs"]) * numerator / (numerator + denominator)), F.lit(min_docs))
     counted = (
-        pairs.where(a["docs"] * denominator >= b["docs"] * numerator)
+        explode_pairs(sets, identity="doc_id", expected_pairs=pairs)
         .groupBy(a["number"].alias("a"), b["number"].alias("b"))
         .agg(F.count("*").alias("seen"), F.max(required - F.greatest(a["aside"], b["aside"])).alias("needed"))
         .where(F.col("seen") >= F.col("needed"))
