@@ -17,9 +17,10 @@ from trackterm.models.anomalies import abnormal_trips
 from trackterm.models.categories import CategoryClassifier, evaluate_predictions
 from trackterm.models.clusters import story_clusters
 from trackterm.models.forecast import PositionForecaster
-from trackterm.models.routes import route_patterns
+from trackterm.models.routes import passage_routes, route_patterns
 from trackterm.models.status import STATUS_CODES, StatusClassifier
 from trackterm.models.topics import describe_topics, story_topics
+from trackterm.models.vectors import sparse_vectors, unit_vectors
 from trackterm.operators.vessels.tracks import vessel_trips
 from trackterm.plans import inputs, learning
 
@@ -147,6 +148,37 @@ def test_each_kind_of_abnormal_trip_outscores_normal_traffic_for_its_own_reason(
         assert max(["place_bits", "course_bits", "speed_bits", "jump_bits"], key=trips[mmsi].__getitem__) == reason
 
 
+def test_a_long_abnormal_trip_outscores_stray_single_fixes(spark):
+    lane = [(24.0, 37.05), (25.0, 37.05)]
+    reports = [row for mmsi in range(1, 21) for row in sail(mmsi, lane, start=60 * mmsi, speed=14.0)]
+    strays = [report(at(), 200 + n, 24.05 + n / 5, 37.05, speed=30.0, course=0.0) for n in range(4)]
+    trips = abnormal_trips(reports_frame(spark, reports + strays + sail(101, lane[::-1], speed=14.0)))
+    assert trips.orderBy(F.desc("score")).first().mmsi == 101
+
+
+def test_every_passage_is_told_its_route(spark):
+    lanes = [[(24.0, 37.0), (25.0, 37.0)], [(25.0, 37.0), (24.0, 37.0)]]
+    reports = reports_frame(spark, [row for mmsi in range(6) for row in sail(mmsi, lanes[mmsi % 2])])
+    vessels = passage_routes(reports).groupBy("route").agg(F.sort_array(F.collect_list("mmsi")))
+    assert sorted(members for _, members in rows_of(vessels)) == [[0, 2, 4], [1, 3, 5]]
+
+
+def test_every_term_has_its_own_dimension_and_extreme_weights_keep_their_ratio(spark):
+    postings = [("1", str(term), 1e300) for term in range(40_000)] + [("2", "0", 3e-200), ("2", "1", 4e-200)]
+    vectors, dimensions = sparse_vectors(unit_vectors(postings_frame(spark, postings)))
+    first, second = sorted(rows_of(vectors))
+    assert first[1] == list(range(dimensions)) == list(range(40_000))
+    assert sorted(second[2]) == pytest.approx([0.6, 0.8])
+
+
+def test_a_third_of_identical_stories_take_one_cluster_and_leave_the_others_alone(spark):
+    copies = [(f"copy {n}", term) for n in range(150) for term in ("p", "q")]
+    clustered = rows_of(story_clusters(postings_frame(spark, themed_postings(300) + copies), k=4))
+    members = Counter(cluster for _, cluster, _ in clustered)
+    (of_copies,) = {cluster for doc_id, cluster, _ in clustered if doc_id.startswith("copy")}
+    assert len(members) == 4 and members[of_copies] == 150
+
+
 def test_every_trip_gets_a_finite_score(spark):
     reports = reports_frame(spark, awkward_tables()["ais_reports"])
     scored = rows_of(abnormal_trips(reports))

@@ -17,7 +17,7 @@ from trackterm.operators.joins import lookup_join
 from trackterm.operators.sequences import collapse_runs
 from trackterm.operators.vessels.places import CELL, SEA_CELLS_PER_DEGREE, cell_columns
 from trackterm.operators.vessels.tracks import COORDINATES, TRIP_GAP, is_jump, pause, position_fixes, run_span
-from trackterm.workspace import materialize
+from trackterm.workspace import materialize, materialize_and_measure
 
 SECTORS = 8
 # Upper ends, in knots, of the bands for lying still, working, slow and normal passage; above them ships are fast.
@@ -25,6 +25,8 @@ SPEED_BANDS = (STEERAGE_SPEED, 6.0, 12.0, 20.0)
 # Waters that no other vessel visits cost log2 of this, and the cost fades as about this many others do.
 FAMILIAR_VESSELS = 16
 JUMP_BITS = 8.0
+# Every trip is scored as if it had this many more fixes of average surprise, so a few odd fixes cannot top the list.
+PRIOR_FIXES = 10
 
 _PARTS = ["place_bits", "course_bits", "speed_bits"]
 
@@ -67,7 +69,7 @@ def _surprise_table(fixes: DataFrame) -> DataFrame:
 
 
 def abnormal_trips(reports: DataFrame) -> DataFrame:
-    """Every trip with its ``score``, the mean surprise per fix, and the parts that add up to it.
+    """Every trip with its ``score``, the mean surprise per fix drawn towards that of all trips, and its parts.
 
     The parts say why a trip stands out: ``place_bits`` for lonely waters, ``course_bits`` for going against the
     traffic, ``speed_bits`` for an unusual pace, and ``jump_bits`` for positions that no ship could have reached.
@@ -86,5 +88,8 @@ def abnormal_trips(reports: DataFrame) -> DataFrame:
         totals={name: F.col(name) for name in _PARTS},
         step_totals={"jump_bits": jump_bits},
     )
-    means = {name: F.col(name) / F.col("rows") for name in [*_PARTS, "jump_bits"]}
+    sums = {name: F.sum(name) for name in [*_PARTS, "jump_bits"]}
+    trips, overall = materialize_and_measure(trips, rows=F.sum("rows"), **sums)
+    priors = {name: PRIOR_FIXES * (overall[name] or 0.0) / (overall["rows"] or 1) for name in sums}
+    means = {name: (F.col(name) + prior) / (F.col("rows") + PRIOR_FIXES) for name, prior in priors.items()}
     return trips.select(*run_span(), sum(means.values()).alias("score"), *(mean.alias(n) for n, mean in means.items()))

@@ -1,6 +1,6 @@
 """A classifier that gives a story any number of categories, from the terms that it holds.
 
-Each category gets a profile: the terms that are most significantly tied to it, each weighted by how much its presence
+Each category gets a profile: all the terms that are significantly tied to it, each weighted by how much its presence
 raises the chance of the category. A story's score is the sum of the weights of its terms, over the root of its length.
 The threshold of each category is the one with the best F1 on the training stories. Training is counting, so it takes
 a fixed number of passes however many categories there are.
@@ -23,10 +23,10 @@ from trackterm.operators.corpus.association import (
 )
 from trackterm.operators.corpus.keywords import shared_overlaps
 from trackterm.operators.joins import Lookup
-from trackterm.operators.ranking import top_per_group
 from trackterm.workspace import materialize
 
-PROFILE_TERMS = 100
+# The chi-square that chance exceeds once in a thousand pairs of a category and a term.
+MIN_CHI_SQUARE = 10.83
 MIN_TERM_DOCS = 2
 # Imagined stories without the category, which keep a rare term from getting full weight.
 SMOOTHING_DOCS = 2
@@ -55,9 +55,8 @@ class CategoryClassifier:
         both, category, term, total = map(F.col, ("both_docs", "category_docs", "term_docs", "documents"))
         weight = (both - term * (category / total)) / (term + SMOOTHING_DOCS)
         useful = shared_overlaps(labels, postings).where((both >= MIN_TERM_DOCS) & (weight > 0))
-        order = [chi_square(both, category, term, total).desc(), "term_id"]
-        strongest = top_per_group(useful, ["category"], order, PROFILE_TERMS)
-        profiles = Lookup(strongest.select(*PAIR, weight.alias("weight")), ["term_id"])
+        significant = useful.where(chi_square(both, category, term, total) >= MIN_CHI_SQUARE)
+        profiles = Lookup(significant.select(*PAIR, weight.alias("weight")), ["term_id"])
 
         hits = labels.withColumn("hit", F.lit(True))
         outcomes = _story_scores(profiles, postings).join(hits, ["doc_id", "category"], "left")

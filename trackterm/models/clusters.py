@@ -6,28 +6,34 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackterm.models.vectors import mllib_vectors, scaled_to_unit_length, unit_vectors
+from trackterm.models.vectors import mllib_vectors, scaled_to_unit_length, sparse_vectors, unit_vectors
 from trackterm.operators.joins import lookup_join
 from trackterm.workspace import materialize, materialize_and_measure, spread_out
 
 CLUSTERS = 20
 ITERATIONS = 10
-DIMENSIONS = 2**15
+STARTS = 2
 
 
 def story_clusters(doc_terms: DataFrame, k: int = CLUSTERS, iterations: int = ITERATIONS, seed: int = 0) -> DataFrame:
     """``(doc_id, cluster, similarity)`` from spherical k-means, for each story with a positive weight.
 
-    ``similarity`` is the cosine between a story and the mean of its cluster. It is computed on the real terms, so
-    hashing them for k-means affects at most which cluster a story joins.
+    ``similarity`` is the cosine between a story and the mean of its cluster. Equal stories are fitted as one point of
+    greater weight, so they cannot take several starting centres, and the best of ``STARTS`` runs is kept.
     """
     postings, measured = materialize_and_measure(unit_vectors(doc_terms), postings=F.count("*"))
     if measured["postings"] == 0:
         return postings.select("doc_id", F.lit(0).alias("cluster"), F.col("weight").alias("similarity"))
 
-    vectors = spread_out(mllib_vectors(postings, DIMENSIONS), "doc_id")
-    model = KMeans(k=k, maxIter=iterations, distanceMeasure="cosine", predictionCol="cluster", seed=seed).fit(vectors)
-    members = postings.join(materialize(model.transform(vectors).select("doc_id", "cluster")), "doc_id")
+    vectors, dimensions = sparse_vectors(postings)
+    vectors = materialize(vectors)
+    distinct = vectors.groupBy("indices", "values").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    points = spread_out(mllib_vectors(distinct, dimensions), "doc_id")
+    k_means = KMeans(k=k, maxIter=iterations, distanceMeasure="cosine", weightCol="copies", predictionCol="cluster")
+    runs = (k_means.setSeed(seed + start).fit(points) for start in range(STARTS))
+    model = min(runs, key=lambda run: run.summary.trainingCost)
+    assigned = model.transform(mllib_vectors(vectors, dimensions)).select("doc_id", "cluster")
+    members = postings.join(materialize(assigned), "doc_id")
 
     sums = members.groupBy("cluster", "term_id").agg(F.sum("weight").alias("weight"))
     centres = scaled_to_unit_length(sums, "cluster").withColumnRenamed("weight", "centre")

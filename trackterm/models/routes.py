@@ -90,6 +90,12 @@ def assign_routes(passages: DataFrame) -> DataFrame:
     return lookup_join(passages, routes, ["shape"])
 
 
+def passage_routes(reports: DataFrame) -> DataFrame:
+    """Every passage with its times, its length and the ``route`` that it took, named as in :func:`route_patterns`."""
+    passages = assign_routes(materialize(find_passages(speed_fixes(reports))))
+    return passages.select("mmsi", "start_time", "end_time", "fixes", "distance_km", "route")
+
+
 def route_patterns(reports: DataFrame, min_passages: int = MIN_ROUTE_PASSAGES) -> DataFrame:
     """One row per route that was sailed at least ``min_passages`` times, with its traffic and a representative track.
 

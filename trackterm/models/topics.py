@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackterm.models.factorization import fit_topics, largest_topics
-from trackterm.models.vectors import hashed_vectors, unit_vectors
+from trackterm.models.vectors import sparse_vectors, unit_vectors
 from trackterm.operators.corpus.association import set_overlaps
 from trackterm.operators.corpus.keywords import preferred_stems
 from trackterm.operators.ranking import top_per_group
@@ -14,7 +14,6 @@ from trackterm.workspace import materialize, spread_out
 
 TOPICS = 20
 ITERATIONS = 10
-DIMENSIONS = 2**14
 SHOWN_STEMS = 10
 SHOWN_CATEGORIES = 3
 
@@ -24,8 +23,9 @@ def story_topics(doc_terms: DataFrame, k: int = TOPICS, iterations: int = ITERAT
 
     The topics are a non-negative factorization of all the stories' term vectors.
     """
-    vectors = spread_out(materialize(hashed_vectors(unit_vectors(doc_terms), DIMENSIONS)), "doc_id")
-    return materialize(largest_topics(vectors, fit_topics(vectors, DIMENSIONS, k, iterations, seed)))
+    vectors, dimensions = sparse_vectors(materialize(unit_vectors(doc_terms)))
+    vectors = spread_out(materialize(vectors), "doc_id")
+    return materialize(largest_topics(vectors, fit_topics(vectors, dimensions, k, iterations, seed)))
 
 
 def describe_topics(topics: DataFrame, doc_categories: DataFrame, doc_terms: DataFrame, stems: DataFrame) -> DataFrame:

@@ -5,16 +5,15 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from trackterm.workspace import materialize
+from trackterm.operators.joins import lookup_join
+from trackterm.workspace import materialize, materialize_and_measure
 
-# The squares of weights in this range neither vanish nor overflow.
-_SMALLEST_WEIGHT, _LARGEST_WEIGHT = 1e-140, 1e140
 _SPARSE = 0
-_VECTORS = StructType().add("doc_id", StringType()).add("features", VectorUDT())
+_VOCABULARY_PARTS = 256
 
 
 def scaled_to_unit_length(weights: DataFrame, key: str) -> DataFrame:
@@ -25,27 +24,40 @@ def scaled_to_unit_length(weights: DataFrame, key: str) -> DataFrame:
 
 def unit_vectors(doc_terms: DataFrame) -> DataFrame:
     """``(doc_id, term_id, weight)`` with each term's largest positive weight, scaled so that a story has length 1."""
-    positive = doc_terms.where((F.col("weight") > 0) & (F.col("weight") < math.inf))
-    largest = F.least(F.greatest(F.max("weight"), F.lit(_SMALLEST_WEIGHT)), F.lit(_LARGEST_WEIGHT))
-    return scaled_to_unit_length(positive.groupBy("doc_id", "term_id").agg(largest.alias("weight")), "doc_id")
+    weight, story = F.col("weight"), Window.partitionBy("doc_id")
+    positive = doc_terms.where((weight > 0) & (weight < math.inf))
+    largest = positive.groupBy("doc_id", "term_id").agg(F.max(weight).alias("weight"))
+    # Relative to the story's largest weight, the squares can neither overflow nor all vanish.
+    relative = largest.withColumn("weight", weight / F.max(weight).over(story))
+    return relative.withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(story)))
 
 
-def hashed_vectors(postings: DataFrame, dimensions: int) -> DataFrame:
-    """``(doc_id, indices, values)``: one sparse vector per story, with every term hashed into one of ``dimensions``.
+def term_index(postings: DataFrame) -> tuple[DataFrame, int]:
+    """``(term_id, index)`` with consecutive numbers from 0, and the number of terms. No task sees them all."""
+    part = F.pmod(F.xxhash64("term_id"), F.lit(_VOCABULARY_PARTS))
+    terms = postings.select("term_id").distinct().withColumn("part", part)
+    terms = terms.withColumn("place", F.row_number().over(Window.partitionBy("part").orderBy("term_id")) - 1)
+    terms, measured = materialize_and_measure(terms, terms=F.count("*"))
+    before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
+    numbered = terms.join(F.broadcast(terms.groupBy("part").count().withColumn("before", before)), "part")
+    index = (F.col("before") + F.col("place")).cast("int").alias("index")
+    return numbered.select("term_id", index), measured["terms"]
 
-    Hashing bounds both a story's vector and any model over it, however large the vocabulary grows.
-    """
-    index = F.pmod(F.xxhash64("term_id"), F.lit(dimensions)).cast("int").alias("index")
-    entries = postings.groupBy("doc_id", index).agg(F.sum("weight").alias("value"))
-    ordered = entries.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("entries"))
-    return ordered.select("doc_id", F.col("entries.index").alias("indices"), F.col("entries.value").alias("values"))
+
+def sparse_vectors(postings: DataFrame) -> tuple[DataFrame, int]:
+    """``(doc_id, indices, values)``, one vector per story with a dimension for every term, and how many there are."""
+    index, dimensions = term_index(postings)
+    entries = F.sort_array(F.collect_list(F.struct("index", "weight")))
+    vectors = lookup_join(postings, index, ["term_id"]).groupBy("doc_id")
+    return vectors.agg(entries["index"].alias("indices"), entries["weight"].alias("values")), max(dimensions, 1)
 
 
-def mllib_vectors(postings: DataFrame, dimensions: int) -> DataFrame:
-    """:func:`hashed_vectors` as a table ``(doc_id, features)`` for MLlib.
+def mllib_vectors(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """A table with ``indices`` and ``values`` turned into the column ``features`` for MLlib.
 
     They are written in the layout in which MLlib stores vectors and read back as such, which needs no Python worker.
     """
     kind, size = F.lit(_SPARSE).cast("tinyint").alias("type"), F.lit(dimensions).alias("size")
-    features = F.struct(kind, size, "indices", "values").alias("features")
-    return materialize(hashed_vectors(postings, dimensions).select("doc_id", features), read_as=_VECTORS)
+    others = vectors.drop("indices", "values")
+    rows = vectors.select(*others.columns, F.struct(kind, size, "indices", "values").alias("features"))
+    return materialize(rows, read_as=StructType(others.schema.fields.copy()).add("features", VectorUDT()))

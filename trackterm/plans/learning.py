@@ -39,6 +39,11 @@ def route_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.route_patterns(reports(spark, data_dir))
 
 
+def passage_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage under way, with the route that it took."""
+    return routes.passage_routes(reports(spark, data_dir))
+
+
 def abnormal_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip, scored by how far it departs from the normal traffic of its waters."""
     return anomalies.abnormal_trips(reports(spark, data_dir))
