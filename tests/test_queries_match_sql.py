@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests.awkward_data import awkward_tables
@@ -120,6 +122,7 @@ QUERIES_WITH_SQL = [
     (streams.stream_station_contacts, streams.STATION_CONTACTS_SQL),
     (streams.stream_category_term_jaccard, streams.DELIVERY_SET_SCORES_SQL),
 ]
+ACROSS_MODULES = QUERIES_WITH_SQL[::6]
 # Estimates and models, which are held to their error bounds and to brute-force versions in the other test modules.
 QUERIES_WITHOUT_SQL = sorted(set(available_queries()) - {query.__name__ for query, _ in QUERIES_WITH_SQL})
 
@@ -139,16 +142,38 @@ def empty(tmp_path_factory):
     return write_data_dir(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch, data_set):
+    """The plans of all the stages that a query writes on its way, on typical data."""
+    plans, frame = [], type(spark.range(0))
+    writer = frame.write.fget
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return writer(rows)
+
+    if data_set == "typical":
+        monkeypatch.setattr(frame, "write", property(recording))
+    return plans
+
+
 @pytest.mark.parametrize("data_set", ["typical", "awkward", "empty"])
 @pytest.mark.parametrize(("query", "sql"), QUERIES_WITH_SQL, ids=[query.__name__ for query, _ in QUERIES_WITH_SQL])
-def test_query_matches_its_sql(spark, request, query, sql, data_set):
+def test_query_matches_its_sql(spark, request, written_plans, query, sql, data_set):
     data_dir = request.getfixturevalue(data_set)
     result = query(spark, data_dir)
     assert_matches_sql(result, sql, data_dir)
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    for slow_step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert slow_step not in plan
+    for plan in [*written_plans, result._jdf.queryExecution().executedPlan().toString()]:
+        for slow_step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
+            assert slow_step not in plan
+
+
+@pytest.mark.parametrize(("query", "sql"), ACROSS_MODULES, ids=[query.__name__ for query, _ in ACROSS_MODULES])
+def test_query_matches_its_sql_with_nulls_and_repeats_sprinkled_in(spark, data_root, query, sql):
+    if not Path(data_root, "odd").exists():
+        pytest.skip("the data folder has no odd data set")
+    assert_matches_sql(query(spark, f"{data_root}/odd"), sql, f"{data_root}/odd")
 
 
 @pytest.mark.parametrize("name", QUERIES_WITHOUT_SQL)
