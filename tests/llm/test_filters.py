@@ -56,8 +56,14 @@ def test_unknown_abuse_is_learned_as_a_stem(spark):
     assert_rows(toxicity.drop_toxic(docs, lexicon).select("doc_id"), [(n,) for n in range(600) if n % 8])
 
 
+def test_a_seed_term_that_is_harmless_in_the_corpus_stops_counting(spark):
+    docs = docs_of(spark, [(n, prose(30, n) + [" you moron", " bastard file", "", ""][n % 4]) for n in range(200)])
+    lexicon = toxicity.learn_lexicon(docs, labels_of(spark, [(n, int(n % 4 == 0)) for n in range(200)], "toxic"))
+    assert lexicon.weights.get("bastard*", 0) < 3 and toxicity.drop_toxic(docs, lexicon).count() == 150
+
+
 def test_the_training_sample_is_bounded_and_free_of_contradictions(spark):
-    docs = docs_of(spark, [(1, "a"), (1, "a"), (2, "a"), (3, None), (4, "b"), (5, "c"), (6, "c"), (7, "d"), (None, "e")])
+    docs = docs_of(spark, [(1, "a"), *enumerate(["a", "a", None, "b", "c", "c", "d"], start=1), (None, "e")])
     labels = [(1, 1), (2, 1), (3, 0), (4, 0), (4, 1), (5, 0), (6, 1), (7, None), (None, 1), (99, 1)]
     assert_rows(labelled_sample(docs, labels_of(spark, labels, "y"), "y", 100), [("a", 1), ("", 0)])
     assert labelled_sample(docs, labels_of(spark, labels, "y"), "y", 1).count() == 1
@@ -108,7 +114,7 @@ def test_accuracy_on_the_held_out_labels(spark, data_root, query, label):
 
 def test_every_notice_is_found_at_every_position_and_named_rightly():
     scanner, rng = licenses.Scanner(NOTICES, 0.8, 1e-4), random.Random(0)
-    cases = [(name, " ".join(words(n, n)) + " é\n", notice) for name, notice in NOTICES for n in rng.sample(range(300), 12)]
+    cases = [(name, f"{prose(n, n)} é\n", notice) for name, notice in NOTICES for n in rng.sample(range(300), 12)]
     texts = pa.array([f"{before}{notice.upper()} {prose(30, 1)}" for _, before, notice in cases])
     for (name, before, notice), matches in zip(cases, scanner.scan(texts)):
         span = {"start": len(before), "end": len(before) + len(notice.rstrip("."))}

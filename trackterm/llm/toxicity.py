@@ -26,7 +26,7 @@ from trackterm.workspace import materialize, scratch_scope
 # Terms that are abusive on their own, and terms that also have harmless uses. A final * allows any ending.
 STRONG_TERMS = (
     "asshole*", "bastard*", "bitch*", "cretin*", "dickhead*", "dumbass*", "fuck*", "go to hell", "idiot*", "imbecile*",
-    "kill yourself", "moron*", "motherfuck*", "piece of shit", "scumbag*", "slut*", "whore*",
+    "kill yourself", "moron*", "motherfuck*", "piece of shit", "scumbag*", "slut*", "whore",
 )
 MILD_TERMS = (
     "clown", "disgusting", "dumb", "freak", "garbage", "hate you", "jerk", "loser*", "pathetic", "scum", "shit*",
@@ -50,10 +50,11 @@ TRAINING_ROWS = 20_000
 CANDIDATE_TERMS = 3_000
 STEM_LENGTHS = range(3, 9)
 _LONGEST_TERM = 40
-_WEIGHT_STEPS = (1.0, 2.0, 4.0, 8.0)
+_WEIGHT_STEPS = (1.0, 2.0, 4.0, 8.0, -1.0, -2.0)
 _MAX_STEPS = 400
-# The gain in log-likelihood that a step must bring; one stray document cannot earn it.
-_MIN_GAIN = 8.0
+# The gain in log-likelihood that a step must bring. One stray document cannot earn it for a new term; the more toxic
+# documents hold a term, the less is asked, down to what adjusting a known term must gain.
+_ENTRY_GAIN, _ADJUSTING_GAIN, _VOUCHING_DOCUMENTS = 10.0, 0.5, 10
 
 _UNUSUAL = re.compile(rf"[{''.join(HOMOGLYPHS)}]|[^\w\x00-\x7f]")
 _STAND_INS = re.compile(r"[0-9@$!]+")
@@ -65,7 +66,7 @@ def _fold_character(match: re.Match) -> str:
 
 
 def _fold_stand_ins(match: re.Match) -> str:
-    """Digits count as letters next to a letter, signs only before one: ``l0ser`` and ``$cum``, not ``455`` or ``hi!``."""
+    """Digits next to a letter are letters, signs only before one: ``l0ser`` and ``$cum``, not ``455`` or ``hi!``."""
     text, (first, last) = match.string, match.span()
     if text[last : last + 1].isalpha():
         return match[0].translate(SUBSTITUTIONS)
@@ -149,22 +150,28 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _boost(matches: pa.Table, weights: np.ndarray) -> float:
-    """Keep raising the one weight that most improves the log-likelihood, in place, and return the bias."""
+    """Keep moving the one weight that most improves the log-likelihood, in place, and return the bias.
+
+    Weights may also fall, down to zero, so a seed term that is harmless in this corpus stops counting.
+    """
     toxic = matches["label"].to_numpy()
     document = np.repeat(np.arange(len(toxic)), [len(terms) for terms in matches["terms"].to_numpy()])
     term, value = (matches[name].combine_chunks().flatten().to_numpy() for name in ("terms", "values"))
-    sign = 1.0 - 2.0 * toxic[document]
+    sign, steps = 1.0 - 2.0 * toxic[document], np.array(_WEIGHT_STEPS)
+    entry_gain = _ENTRY_GAIN / (1 + np.bincount(term, toxic[document], len(weights)) / _VOUCHING_DOCUMENTS)
     for _ in range(_MAX_STEPS):
         evidence = np.bincount(document, weights[term] * value, len(toxic))
         bias = _best_bias(evidence, toxic)
         log_odds = evidence[document] + bias
         loss = np.logaddexp(0, sign * log_odds)
-        saved = [loss - np.logaddexp(0, sign * (log_odds + step * value)) for step in _WEIGHT_STEPS]
-        gains = np.array([np.bincount(term, amounts, len(weights)) for amounts in saved]).round(6)
-        best, step = np.unravel_index(gains.T.argmax(), gains.T.shape)
-        if gains[step, best] < _MIN_GAIN:
+        saved = (loss - np.logaddexp(0, sign * (log_odds + step * value)) for step in steps)
+        gains = np.column_stack([np.bincount(term, amounts, len(weights)) for amounts in saved]).round(6)
+        needed = np.maximum(np.where(weights > 0, 0, entry_gain), _ADJUSTING_GAIN)
+        gains[(gains < needed[:, None]) | (weights[:, None] + steps < 0)] = 0
+        if not gains.any():
             break
-        weights[best] += _WEIGHT_STEPS[step]
+        best, step = np.unravel_index(gains.argmax(), gains.shape)
+        weights[best] += steps[step]
     return bias
 
 
