@@ -42,7 +42,7 @@ def prose(count: int, seed: int) -> str:
 def table(spark: SparkSession, rows: list[tuple], **columns: pa.DataType) -> DataFrame:
     """The rows, with a further column for every name in ``CLASHING``."""
     values = list(zip(*rows)) or [[]] * len(columns)
-    frame = spark.createDataFrame(pa.table([pa.array(v, kind) for v, kind in zip(values, columns.values())], [*columns]))
+    frame = spark.createDataFrame(pa.table(list(map(pa.array, values, columns.values())), list(columns)))
     return frame.withColumns({name: F.lit("extra") for name in CLASHING})
 
 

@@ -73,7 +73,7 @@ def test_odd_rows_and_the_exact_threshold(spark, without_broadcasts):
 def test_a_large_family_of_near_copies_is_verified_once_per_member(spark, monkeypatch):
     base, verified, verify = words(120, 5), [], JaccardJoin._verify
     rows = [(n, " ".join([*base[: n % 120], f"edit{n}", *base[n % 120 + 1 :]])) for n in range(1500)]
-    monkeypatch.setattr(JaccardJoin, "_verify", lambda join, pairs: verified.append(pairs.count()) or verify(join, pairs))
+    monkeypatch.setattr(JaccardJoin, "_verify", lambda own, pairs: verified.append(pairs.count()) or verify(own, pairs))
     assert {row.component_id for row in JaccardJoin(docs_of(spark, rows)).groups().collect()} == {0}
     assert sum(verified) < 2 * len(rows)
 

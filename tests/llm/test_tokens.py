@@ -24,6 +24,7 @@ from trackterm.llm.token_files import Layout, read_shards, read_token_files, rea
 from trackterm.llm.tokenization import DEFAULT_TOKENIZER, Encoder
 
 FRAGMENTS = [*"ab Z9 .,'\n\t-é×ßж漢  \u0085\x1ć", "'s", "'ll", "  ", "\n\n", "<|endoftext|>", "<|"]
+STORED_AS = {"dictionary": "RLE_DICTIONARY", "delta": "DELTA_BINARY_PACKED"}
 TEXTS = st.lists(st.none() | st.text(max_size=8) | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
 
 
@@ -108,7 +109,7 @@ def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
     assert (row.n_tokens, len(row.ids), row.borders) == (4, 16, [0])
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(("encoding", "stored_as"), STORED_AS.items())
 def test_token_files_round_trip_with_the_layout_asked_for(spark, tmp_path, encoding, stored_as):
     rows = odd_documents() + [(500 - n, prose(200, n % 20)) for n in range(400)]
     layout = Layout(encoding, row_group_bytes=50_000, page_rows=16)
@@ -159,4 +160,5 @@ def test_the_queries_give_checksums_of_the_real_ids(spark, data_root):
 
     pieces = queries.packed_pieces(spark, folder).collect()
     assert all(p.ids_crc32 == checksum([*ids[p.doc_id][:-1], 1][p.start : p.start + p.length]) for p in pieces)
-    assert 0.98 * 2048 * len({p.sequence_id for p in pieces}) < sum(p.length for p in pieces) == sum(map(len, ids.values()))
+    room = 2048 * len({p.sequence_id for p in pieces})
+    assert 0.98 * room < sum(p.length for p in pieces) == sum(map(len, ids.values()))

@@ -58,6 +58,12 @@ def test_the_neighbour_query_has_a_high_recall(spark, data_root):
     assert len(found) == len(expected) and len(found & expected) >= 0.99 * len(expected)
 
 
+def test_recall_is_measured_against_scoring_everything(spark):
+    vectors = vectors_of(spark, list(enumerate(gaussian(3000, 256))))
+    index, asked = CodeIndex(vectors), vectors.where("vec_id < 40")
+    assert index.recall(asked, 10, confidence=0.0) < 0.95 < index.recall(asked, 10)
+
+
 def test_pruning_drops_a_candidate_that_lies_behind_a_nearer_one():
     angles = np.radians([0, 10, 20, -40])
     points = np.column_stack([np.cos(angles), np.sin(angles)])
@@ -102,4 +108,5 @@ def test_a_failed_audit_widens_the_search(spark):
 
 def test_tables_without_usable_vectors_have_no_links(spark):
     assert near_duplicate_vectors(vectors_of(spark, [])).count() == 0
-    assert_rows(near_duplicate_vectors(vectors_of(spark, [(1, None), (2, [0.0])])), [(n, 0, n, True, 1.0) for n in (1, 2)])
+    found = near_duplicate_vectors(vectors_of(spark, [(1, None), (2, [0.0])]))
+    assert_rows(found, [(n, 0, n, True, 1.0) for n in (1, 2)])

@@ -30,6 +30,9 @@ BLOCK_QUERIES = 8_192
 BLOCK_VECTORS = 16_384
 _QUERIES_AT_ONCE = 128
 _PAIRS_AT_ONCE = 16_384
+# A bound this wide excludes nothing, which turns the search into brute force.
+_CERTAIN = 1e30
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,8 @@ class Quantizer:
 def _exact(queries: np.ndarray, vectors: np.ndarray, query: np.ndarray, vector: np.ndarray) -> np.ndarray:
     """Summed row by row, so that equal vectors tie exactly wherever they lie."""
     parts = (slice(first, first + _PAIRS_AT_ONCE) for first in range(0, len(query), _PAIRS_AT_ONCE))
-    return np.concatenate([np.empty(0), *((queries[query[part]] * vectors[vector[part]]).sum(axis=1) for part in parts)])
+    sums = ((queries[query[part]] * vectors[vector[part]]).sum(axis=1) for part in parts)
+    return np.concatenate([np.empty(0), *sums])
 
 
 def _search_block(asked: pa.Table, indexed: pa.Table, quantizer: Quantizer, k: int, confidence: float) -> pa.Table:
@@ -85,7 +89,7 @@ def _search_block(asked: pa.Table, indexed: pa.Table, quantizer: Quantizer, k: i
         scores = _exact(queries, vectors, query, vector)
         order = np.lexsort((vec_ids[vector], -scores, query))
         best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-        found.append(pa.table({"query_id": query_ids[query[best]], "vec_id": vec_ids[vector[best]], "score": scores[best]}))
+        found.append(pa.table([query_ids[query[best]], vec_ids[vector[best]], scores[best]], schema=_FOUND))
     return pa.concat_tables(found)
 
 
@@ -144,7 +148,7 @@ class CodeIndex:
 
         def search_tile(asked: pa.Table, indexed: pa.Table) -> pa.Table:
             if not len(asked) or not len(indexed):
-                return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
+                return _FOUND.empty_table()
             return _search_block(asked, indexed, quantizer, k, confidence)
 
         tiles = tiled(queries, "query_block", query_blocks, "index_block", index_blocks).cogroup(
@@ -153,3 +157,9 @@ class CodeIndex:
         found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
         best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
         return best.select("query_id", "rank", "vec_id", "score")
+
+    def recall(self, queries: DataFrame, k: int, confidence: float = CONFIDENCE) -> float:
+        """The share of the true neighbours of ``queries`` that a search finds; 1 if there are none."""
+        found = self.search(queries, k, confidence).select("query_id", "vec_id", F.lit(1).alias("found"))
+        true = self.search(queries, k, _CERTAIN).join(found, ["query_id", "vec_id"], "left")
+        return true.agg(F.coalesce(F.try_divide(F.count("found"), F.count("*")), F.lit(1.0))).first()[0]

@@ -22,8 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackterm.llm import proximity_graph
-from trackterm.llm.proximity_graph import BATCH, NONE
+from trackterm.llm.proximity_graph import BATCH, NONE, build, from_edges, medoid, range_search
 from trackterm.llm.texts import list_array, offsets_of
 from trackterm.llm.vectors import checked_vectors, directions, matrix, random_isometry, sample_vectors
 from trackterm.operators.graphs import connected_components
@@ -39,6 +38,8 @@ MAX_ATTEMPTS = 3
 RANGE_MARGIN = 0.05
 _MAX_CENTROIDS = 4_096
 _KMEANS_PASSES = 8
+_ADJACENCY = "vec_id long, neighbours array<long>"
+_LINKS = "vec_id long, links long, anchor long"
 
 
 @dataclass(frozen=True)
@@ -97,7 +98,7 @@ class Clusters:
 def _build_shard(shard: pa.Table, dimensions: int, settings: GraphSettings) -> pa.Table:
     shard = shard.sort_by("vec_id")
     ids, points = shard["vec_id"].to_numpy(), directions(matrix(shard["embedding"], dimensions)).astype(np.float32)
-    graph = proximity_graph.build(points, settings.degree, settings.beam, settings.alpha, settings.seed)
+    graph = build(points, settings.degree, settings.beam, settings.alpha, settings.seed)
     used = graph != NONE
     return pa.table({"vec_id": ids, "neighbours": list_array(ids[graph[used]], offsets_of(used.sum(axis=1)))})
 
@@ -115,15 +116,16 @@ def _search_parts(tile: pa.Table, exact: np.ndarray, radius: float, settings: Gr
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     for asking, searched in {(low, high), (high, low)}:
         members, inside = np.flatnonzero(parts == searched), parts[targets] == searched
-        if len(members):
-            local = np.searchsorted(members, targets[inside])
-            edges = proximity_graph.from_edges(sources[inside], local, len(ids), settings.degree * settings.overlap)
-            graph, start, queries = edges[members], proximity_graph.medoid(points[members]), np.flatnonzero(parts == asking)
-            for batch in (queries[first : first + BATCH] for first in range(0, len(queries), BATCH)):
-                entries = np.column_stack([np.full(len(batch), start), edges[batch]])
-                hits = proximity_graph.range_search(points[members], graph, points[batch], entries, settings.beam, radius)
-                row, column = np.nonzero(hits)
-                found[batch[row], members[column]] = found[members[column], batch[row]] = True
+        if not len(members):
+            continue
+        local = np.searchsorted(members, targets[inside])
+        edges = from_edges(sources[inside], local, len(ids), settings.degree * settings.overlap)
+        start, queries = medoid(points[members]), np.flatnonzero(parts == asking)
+        for batch in (queries[first : first + BATCH] for first in range(0, len(queries), BATCH)):
+            entries = np.column_stack([np.full(len(batch), start), edges[batch]])
+            hits = range_search(points[members], edges[members], points[batch], entries, settings.beam, radius)
+            row, column = np.nonzero(hits)
+            found[batch[row], members[column]] = found[members[column], batch[row]] = True
     return found
 
 
@@ -151,7 +153,9 @@ def _link_tile(tile: pa.Table, dimensions: int, threshold: float, settings: Grap
     return pa.table({"vec_id": ids, "links": links, "anchor": ids[anchors]}).filter(links > 0)
 
 
-def _find_links(nodes: DataFrame, size: int, sample: np.ndarray, threshold: float, settings: GraphSettings) -> DataFrame:
+def _find_links(
+    nodes: DataFrame, size: int, sample: np.ndarray, threshold: float, settings: GraphSettings
+) -> DataFrame:
     """``(vec_id, links, anchor)`` per node and tile: its links there, and the least node that they lead to."""
     dimensions = sample.shape[1]
     wanted = size * settings.overlap / settings.shard_rows if size > settings.shard_rows else 1
@@ -162,7 +166,7 @@ def _find_links(nodes: DataFrame, size: int, sample: np.ndarray, threshold: floa
         clusters = model.nearest(directions(matrix(embeddings, dimensions)), settings.overlap)
         return list_array(clusters.ravel(), np.arange(len(clusters) + 1) * clusters.shape[1])
 
-    assigned = materialize(nodes.select("vec_id", "embedding", "copies", nearest_clusters("embedding").alias("clusters")))
+    assigned = materialize(nodes.withColumn("clusters", nearest_clusters("embedding")))
     parts = F.ceil(F.count("*") / (2 * settings.shard_rows)).cast("int").alias("parts")
     sizes = Lookup(assigned.select(F.explode("clusters").alias("cluster")).groupBy("cluster").agg(parts), ["cluster"])
 
@@ -173,15 +177,14 @@ def _find_links(nodes: DataFrame, size: int, sample: np.ndarray, threshold: floa
     # Graph work costs far more per byte than adaptive execution assumes, so the number of tasks is fixed here.
     tasks = math.ceil(size * settings.overlap / settings.shard_rows / 2)
     shards = in_shards(assigned).repartition(tasks, "cluster", "part").groupBy("cluster", "part")
-    lists = shards.applyInArrow(lambda shard: _build_shard(shard, dimensions, settings), "vec_id long, neighbours array<long>")
+    lists = shards.applyInArrow(lambda shard: _build_shard(shard, dimensions, settings), _ADJACENCY)
     united = F.array_sort(F.array_distinct(F.flatten(F.collect_list("neighbours")))).alias("neighbours")
     graph = assigned.join(materialize(lists.groupBy("vec_id").agg(united)), "vec_id")
 
     rows = in_shards(graph).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     rows = rows.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     tiles = rows.repartition(tasks, "cluster", "low", "high").groupBy("cluster", "low", "high")
-    schema = "vec_id long, links long, anchor long"
-    return materialize(tiles.applyInArrow(lambda tile: _link_tile(tile, dimensions, threshold, settings), schema))
+    return materialize(tiles.applyInArrow(lambda tile: _link_tile(tile, dimensions, threshold, settings), _LINKS))
 
 
 def _audit(nodes: DataFrame, found: DataFrame, probes: pa.Table, dimensions: int, threshold: float) -> float:
@@ -217,21 +220,24 @@ def near_duplicate_vectors(
     ``CLUSTER_SAMPLE_ROWS`` nodes and recall is audited on ``AUDIT_ROWS``, but every node is indexed and searched. If
     recall stays below ``min_recall`` after ``MAX_ATTEMPTS``, the last result is returned with a warning.
 
-    Vectors that take no part (see :func:`checked_vectors`) link with nothing and are kept. An empty table gives no rows.
+    Vectors that take no part (see :func:`checked_vectors`) link with nothing and are kept. An empty table gives
+    no rows.
     """
     rows, dimensions = checked_vectors(vectors)
     fingerprint = F.struct(F.xxhash64("embedding").alias("first"), F.xxhash64(F.lit(1), "embedding").alias("second"))
     rows = materialize(rows.withColumn("fingerprint", F.when(F.col("embedding").isNotNull(), fingerprint)))
-    nodes = rows.dropna().groupBy("fingerprint")
-    nodes = nodes.agg(F.min("vec_id").alias("vec_id"), F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
+    nodes = rows.dropna().groupBy("fingerprint").agg(
+        F.min("vec_id").alias("vec_id"), F.first("embedding").alias("embedding"), F.count("*").alias("copies")
+    )
     nodes, measured = materialize_and_measure(nodes, size=F.count("*"))
 
-    found, recall = nodes.sparkSession.createDataFrame([], "vec_id long, links long, anchor long"), 1.0
+    found, recall = nodes.sparkSession.createDataFrame([], _LINKS), 1.0
     if measured["size"]:
         points = nodes.select("vec_id", "embedding", "copies")
         sample = sample_vectors(points, CLUSTER_SAMPLE_ROWS)
+        sampled = directions(matrix(sample["embedding"], dimensions))
         for _ in range(MAX_ATTEMPTS):
-            found = _find_links(points, measured["size"], directions(matrix(sample["embedding"], dimensions)), threshold, settings)
+            found = _find_links(points, measured["size"], sampled, threshold, settings)
             recall = _audit(points, found, sample[:AUDIT_ROWS], dimensions, threshold)
             if recall >= min_recall:
                 break

@@ -171,7 +171,8 @@ class JaccardJoin:
 
         records = records.where(F.col("size") - F.size("suffix") < self._prefix_length(F.col("size")))
         typicality = (F.col("popularity") / F.col("size")).alias("typicality")
-        return materialize(records.select("set_key", "size", "suffix", count_parts("suffix").alias("parts"), typicality))
+        parts = count_parts("suffix").alias("parts")
+        return materialize(records.select("set_key", "size", "suffix", parts, typicality))
 
     def _prefixes(self, records: DataFrame, *carried: str) -> DataFrame:
         """A row per shared shingle of each prefix. ``rest`` counts the set's shingles from that one on."""
@@ -194,7 +195,8 @@ class JaccardJoin:
             return rows
 
         # The suffix filter: within each part, two suffixes share no more shingles than the smaller one has there.
-        at_most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda a, b: F.least(a, b)), F.lit(0), lambda a, b: a + b)
+        smaller = F.zip_with("parts_a", "parts_b", lambda a, b: F.least(a, b))
+        at_most = F.aggregate(smaller, F.lit(0), lambda total, part: total + part)
         likely = attach(pairs, "size", "parts").where(self._suffices(at_most)).drop("parts_a", "parts_b")
         overlap = F.size(F.array_intersect("suffix_a", "suffix_b"))
         measured = attach(likely, "suffix").withColumn("overlap", overlap).where(self._suffices(F.col("overlap")))
@@ -270,7 +272,9 @@ def _unordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least(*keys).alias(keys[0]), F.greatest(*keys).alias(keys[1]))
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """The document with the smallest id of each group, with all its columns.
 
     Texts without words all stay. Rows that share an id, null included, count as one document, and one of them stays.

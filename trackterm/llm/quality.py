@@ -172,7 +172,7 @@ def quality(text: Column | str, model: QualityModel) -> Column:
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``(doc_id, score)`` for every row, in one pass without a shuffle.
 
-    A null text scores as the empty one, whose shares are all zero. Repeated rows and null ids are scored like any other.
+    A null text scores as the empty one, whose shares are all zero. Repeated rows and null ids get a score too.
     """
     return docs.select("doc_id", quality("text", model).alias("score"))
 

@@ -107,4 +107,5 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back from them."""
     path = fresh_folder(spark, "tokens")
     write_token_files(documents(spark, data_dir), path)
-    return read_token_files(spark, path).mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    stored = read_token_files(spark, path)
+    return stored.mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")

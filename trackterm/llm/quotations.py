@@ -121,7 +121,8 @@ def conversations(linked: DataFrame) -> DataFrame:
     """
     linked = materialize(linked)
     jumps = linked.select("message_id", F.col("parent_id").alias("ancestor")).dropna()
-    last = linked.select("message_id").join(jumps.select(F.col("ancestor").alias("message_id")), "message_id", "left_anti")
+    answered = jumps.select(F.col("ancestor").alias("message_id")).distinct()
+    last = linked.select("message_id").join(answered, "message_id", "left_anti")
     paths = materialize(last.select(F.col("message_id").alias("conversation_id"), "message_id", F.lit(0).alias("back")))
     distance, left = 1, True
     while left:
