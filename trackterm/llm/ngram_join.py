@@ -28,7 +28,7 @@ from xxhash import xxh3_64_intdigest
 from trackterm.llm.texts import distinct_per_run, list_array, sliced, split_words
 from trackterm.operators.graphs import connected_components, resolve_roots
 from trackterm.operators.joins import Lookup, lookup_join
-from trackterm.workspace import materialize, materialize_and_measure
+from trackterm.workspace import materialize, materialize_and_measure, release
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -172,7 +172,9 @@ class JaccardJoin:
         records = records.where(F.col("size") - F.size("suffix") < self._prefix_length(F.col("size")))
         typicality = (F.col("popularity") / F.col("size")).alias("typicality")
         parts = count_parts("suffix").alias("parts")
-        return materialize(records.select("set_key", "size", "suffix", parts, typicality))
+        records = materialize(records.select("set_key", "size", "suffix", parts, typicality))
+        release(sets, frequencies)
+        return records
 
     def _prefixes(self, records: DataFrame, *carried: str) -> DataFrame:
         """A row per shared shingle of each prefix. ``rest`` counts the set's shingles from that one on."""
