@@ -12,13 +12,14 @@ from trackterm.operators.corpus.association import (
     distinct_assignments,
     distinct_postings,
     documents_of,
-    term_doc_counts,
 )
 from trackterm.operators.joins import Lookup, lookup_join
 from trackterm.workspace import materialize
 
 # A sample of this size estimates a score with a standard error below 0.015.
 DOCS_PER_CATEGORY = 2500
+# The size of a common term is estimated from at least this many times as many documents, to about one per cent.
+TERM_SAMPLE_FACTOR = 4
 # Halfway between the 0.15 that should be found and the 0.05 that should not.
 MIN_ESTIMATE = 0.1
 _HASH_RANGE = 2**40
@@ -32,10 +33,10 @@ def approx_category_term_jaccard(
 ) -> DataFrame:
     """``(category, term_id, estimate)`` for the pairs whose estimated set score reaches ``min_estimate``.
 
-    Category and term sizes are exact. Only the overlap is estimated, from about ``docs_per_category`` documents of
-    each category, so smaller categories are scored exactly. Documents are drawn by a hash of their id, which makes
-    the result repeatable and lets categories share their samples. Postings are shuffled only if their document is in
-    the sample or their term is a candidate.
+    Category sizes are exact. The overlap is estimated from about ``docs_per_category`` documents of each category, and
+    the size of a common term from a larger sample, so small categories and rare terms are scored exactly. Documents are
+    drawn by a hash of their id, which makes the result repeatable and lets all samples share documents. Postings
+    outside the samples are never shuffled.
     """
     assignments = distinct_assignments(doc_categories)
     categories = Lookup(category_doc_counts(assignments), ["category"])
@@ -47,9 +48,13 @@ def approx_category_term_jaccard(
     hits = sampled_postings.join(sample, "doc_id").groupBy(*PAIR, "category_docs").agg(F.count("*").alias("hits"))
     # A score is at most the share of the category's documents that hold the term, so few terms need to be counted.
     hits = materialize(hits.join(sample_sizes, "category").where(F.col("hits") / F.col("sampled") >= min_estimate))
-    postings = lookup_join(doc_terms, hits.select("term_id").distinct(), ["term_id"], "left_semi")
-    counts = hits.join(term_doc_counts(postings), "term_id")
-
-    both = F.least(F.col("hits") / F.col("sampled") * F.col("category_docs"), F.col("term_docs"))
+    overlap = F.col("hits") / F.col("sampled") * F.col("category_docs")
+    # A term is in at least as many documents as it shares with any one category, which tells how thinly to sample it.
+    rate = F.least(TERM_SAMPLE_FACTOR * docs_per_category / F.max(overlap), F.lit(1.0)).alias("rate")
+    postings = lookup_join(doc_terms, hits.groupBy("term_id").agg(rate), ["term_id"]).where(draw < F.col("rate"))
+    term_docs = (F.count_distinct("doc_id") / F.max("rate")).alias("term_docs")
+    counts = hits.join(postings.groupBy("term_id").agg(term_docs), "term_id")
+
+    both = F.least(overlap, F.col("term_docs"))
     estimate = F.least(jaccard(both, F.col("category_docs"), F.col("term_docs")), F.lit(1.0))
     return counts.select(*PAIR, estimate.alias("estimate")).where(F.col("estimate") >= min_estimate)
