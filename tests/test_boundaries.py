@@ -8,6 +8,7 @@ import pytest
 
 from tests.builders import at, report, reports_frame
 from tests.comparison import assert_rows
+from trackterm.jobs.clean_tracks import clean_tracks
 from trackterm.operators.vessels import places, stations, tracks
 
 SECOND = 1 / 60
@@ -98,3 +99,18 @@ def test_a_flow_runs_from_the_last_rest_in_one_cell_to_the_first_in_the_next(run
         return [report(at(minute), mmsi, lon, 37.05, speed) for minute, lon, speed in fixes]
 
     assert_rows(run(places.origin_destination_flows, voyage(1, 2) + voyage(2, 5)), [(240, 370, 250, 370, 2, 2, 3.5)])
+
+
+def test_every_report_is_counted_in_a_clean_fix_or_quarantined(spark, tmp_path):
+    first, last = report(at(-1), speed=102.3, heading=511), report(at(1), lon=24.001)
+    rejected = {
+        "spike": report(at(), lon=26.0),
+        "other_position": report(at(1), lon=25.0),
+        "no_position": report(at(2), lon=0.0, lat=0.0),
+        "unidentified": report(None),
+    }
+    reports = reports_frame(spark, [first, last, last, *rejected.values()])
+    fixes = clean_tracks(reports, f"{tmp_path}/fixes", f"{tmp_path}/quarantine")
+    expected = [(1, at(-1), 24.0, 37.0, None, 90.0, None, 0, 1), (1, at(1), 24.001, 37.0, 10.0, 90.0, 90, 0, 2)]
+    assert_rows(fixes, expected)
+    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine"), [(*row, reason) for reason, row in rejected.items()])

@@ -121,6 +121,7 @@ QUERIES_WITH_SQL = [
     (streams.stream_heading_gap_windows, streams.HEADING_GAP_WINDOWS_SQL),
     (streams.stream_station_contacts, streams.STATION_CONTACTS_SQL),
     (streams.stream_category_term_jaccard, streams.DELIVERY_SET_SCORES_SQL),
+    (tracks.clean_track_job, tracks.CLEAN_FIXES_SQL),
 ]
 ACROSS_MODULES = QUERIES_WITH_SQL[::6]
 # Estimates and models, which are held to their error bounds and to brute-force versions in the other test modules.

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackterm.jobs.clean_tracks import clean_tracks
 from trackterm.operators.vessels import encounters, places, simplification, tracks
 from trackterm.plans.inputs import ON_EARTH_SQL, VALID_SPEED_SQL, distance_sql, reports
+from trackterm.workspace import fresh_folder
 
 
 def _fixes_sql(condition: str, order: str) -> str:
@@ -222,3 +224,32 @@ SELECT cell[1] AS cell_x, cell[2] AS cell_y, score FROM ranks WHERE pass = 20"""
 def sea_cell_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patches of sea, scored by their importance in the flow of traffic."""
     return places.sea_cell_rank(reports(spark, data_dir))
+
+
+def clean_track_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of clean fixes; the reports that it leaves out are quarantined beside it."""
+    folder = fresh_folder(spark, "clean-tracks")
+    return clean_tracks(reports(spark, data_dir), f"{folder}/fixes", f"{folder}/quarantine")
+
+
+def _clash_sql(a: str, b: str) -> str:
+    km = distance_sql(f"{a}.lon", f"{a}.lat", f"{b}.lon", f"{b}.lat")
+    return f"({km} > 1 AND {km} / (epoch({b}.t - {a}.t) / 3600) / 1.852 > 60)"
+
+
+CLEAN_FIXES_SQL = f"""WITH fixes AS (
+    SELECT mmsi, report_time, longitude, latitude,
+           min(speedoverground) FILTER ({VALID_SPEED_SQL}) AS speedoverground,
+           min(courseoverground) FILTER (courseoverground >= 0 AND courseoverground < 360) AS courseoverground,
+           min(heading) FILTER (heading BETWEEN 0 AND 359) AS heading, min(status) AS status, count(*) AS receptions
+    FROM ais_reports
+    WHERE mmsi IS NOT NULL AND report_time IS NOT NULL AND {ON_EARTH_SQL} AND (longitude <> 0 OR latitude <> 0)
+    GROUP BY mmsi, report_time, longitude, latitude
+    QUALIFY row_number() OVER (PARTITION BY mmsi, report_time ORDER BY longitude, latitude) = 1),
+triples AS (
+    SELECT *, lag(b) OVER track AS a, lead(b) OVER track AS c
+    FROM (SELECT *, {{'t': report_time, 'lon': longitude, 'lat': latitude}} AS b FROM fixes)
+    WINDOW track AS (PARTITION BY mmsi ORDER BY report_time))
+SELECT * EXCLUDE (a, b, c) FROM triples
+WHERE a IS NULL OR c IS NULL OR
+      NOT ({_clash_sql("a", "b")} AND {_clash_sql("b", "c")} AND NOT {_clash_sql("a", "c")})"""
