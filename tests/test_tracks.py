@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.awkward_data import awkward_tables
 from tests.builders import at, haversine_km, report, reports_frame
 from tests.comparison import assert_rows, rows_of
-from trackterm.operators.vessels import encounters, simplification
+from trackterm.operators.vessels import encounters, shared_ids, simplification
 from trackterm.operators.vessels.tracks import COORDINATES
 from trackterm.plans import inputs
 
@@ -127,3 +127,34 @@ def test_the_size_of_a_block_does_not_change_what_is_kept(spark):
     whole = rows_of(simplification.simplified_tracks(reports))
     assert_faithful_and_small(whole, rows_of(reports))
     assert_rows(simplification.simplified_tracks(reports, fixes_per_block=200), whole)
+
+
+def continues(earlier: tuple, later: tuple) -> bool:
+    seconds, km = (later[1] - earlier[1]).total_seconds(), haversine_km(*earlier[2:], *later[2:])
+    return 0 < seconds <= 1800 and (km <= 1 or km / (seconds / 3600) / 1.852 <= 60)
+
+
+@pytest.mark.parametrize("size", ["awkward", "sf0.1"])
+def test_ships_that_share_an_id_get_plausible_unbroken_and_smooth_tracks(spark, data_root, size):
+    is_real = size != "awkward"
+    awkward = reports_frame(spark, awkward_tables()["ais_reports"])
+    reports = inputs.reports(spark, f"{data_root}/{size}") if is_real else awkward
+    usable = reports.where("longitude between -180 and 180 and latitude between -90 and 90")
+    fixes = usable.dropna(subset=["mmsi", "report_time"]).groupBy("mmsi", "report_time", *COORDINATES)
+    motion = {row[:4]: row[4:] for row in rows_of(fixes.min("speedoverground", "courseoverground"))}
+    found = sorted(rows_of(shared_ids.shared_id_tracks(reports)))
+    assert [row[:4] for row in found] == sorted(motion)
+
+    vessels = defaultdict(lambda: defaultdict(list))
+    for row in found:
+        vessels[row[0]][row[4]].append(row[:4])
+    for own in vessels.values():
+        assert all(continues(*step) for track in own.values() for step in itertools.pairwise(track))
+        assert not any(continues(a[-1], b[0]) for a, b in itertools.permutations(own.values(), 2))
+
+    if is_real:
+        busiest = max(vessels.values(), key=lambda own: sum(map(len, own.values())))
+        steps = [(motion[a], motion[b]) for track in busiest.values() for a, b in itertools.pairwise(track)]
+        steps = [ends for ends in steps if all(None not in e and 3 <= e[0] <= 102.2 and e[1] < 360 for e in ends)]
+        smooth = sum(abs(a[0] - b[0]) <= 2 and abs((a[1] - b[1] + 180) % 360 - 180) <= 20 for a, b in steps)
+        assert len(steps) >= 1000 and smooth >= 0.9 * len(steps), (smooth, len(steps))

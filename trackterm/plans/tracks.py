@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackterm.jobs.clean_tracks import clean_tracks
-from trackterm.operators.vessels import encounters, places, simplification, tracks
+from trackterm.operators.vessels import encounters, places, shared_ids, simplification, tracks
 from trackterm.plans.inputs import ON_EARTH_SQL, VALID_SPEED_SQL, distance_sql, reports
 from trackterm.workspace import fresh_folder
 
@@ -226,6 +226,11 @@ def sea_cell_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.sea_cell_rank(reports(spark, data_dir))
 
 
+def shared_id_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fix with a track number that tells apart the ships that send under one id."""
+    return shared_ids.shared_id_tracks(reports(spark, data_dir))
+
+
 def clean_track_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of clean fixes; the reports that it leaves out are quarantined beside it."""
     folder = fresh_folder(spark, "clean-tracks")
