@@ -31,6 +31,11 @@ def has_heading() -> Column:
     return F.col("heading").between(0, 359)
 
 
+def direction_of_travel() -> Column:
+    """The course, or without one the heading as the best guess of it; null if both are missing."""
+    return F.when(has_course(), F.col("courseoverground")).when(has_heading(), F.col("heading"))
+
+
 def is_steering() -> Column:
     """The vessel reports heading and course, and moves fast enough for the course to mean something."""
     return has_heading() & has_course() & has_speed(STEERAGE_SPEED)

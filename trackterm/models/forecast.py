@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trackterm.functions.clock import HOUR, MINUTE
 from trackterm.functions.geo import KM_PER_DEGREE, KMH_PER_KNOT, wrapped_degrees
 from trackterm.functions.nulls import known
-from trackterm.functions.reports import UNDER_WAY_SPEED, has_course, has_heading
+from trackterm.functions.reports import UNDER_WAY_SPEED, direction_of_travel
 from trackterm.operators.joins import Lookup
 from trackterm.operators.vessels.places import CELL, SEA_CELLS_PER_DEGREE, cell_columns
 from trackterm.operators.vessels.tracks import TRIP_GAP, is_jump, speed_fixes, steps_between
@@ -31,9 +31,7 @@ _PLACE = [*CELL, "sector"]
 
 def _steps(reports: DataFrame) -> DataFrame:
     """The fixes that follow a moving one within a trip, with what was known before them."""
-    # Without a course the heading is the best guess of the direction.
-    direction = F.when(has_course(), F.col("courseoverground")).when(has_heading(), F.col("heading"))
-    fixes = speed_fixes(reports.withColumn("direction", direction), "direction")
+    fixes = speed_fixes(reports.withColumn("direction", direction_of_travel()), "direction")
     steps = steps_between(fixes, "speedoverground", "direction", max_gap=TRIP_GAP)
     before = F.col("previous")
     return steps.where(before["speedoverground"] >= UNDER_WAY_SPEED).select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackterm.models import anomalies, clusters, routes, topics
+from trackterm.models.arrivals import ArrivalForecaster
 from trackterm.models.categories import CategoryClassifier, evaluate_predictions
 from trackterm.models.forecast import PositionForecaster
 from trackterm.models.status import StatusClassifier
@@ -34,6 +35,12 @@ def position_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return PositionForecaster.fit(training).predict(held_out)
 
 
+def arrival_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each held-out vessel under way is expected to come to rest, and in how many minutes."""
+    training, held_out = split_vessels(reports(spark, data_dir))
+    return ArrivalForecaster.fit(training).predict(held_out)
+
+
 def route_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual sea routes, each with its traffic and a representative track."""
     return routes.route_patterns(reports(spark, data_dir))
