@@ -6,11 +6,13 @@ from datetime import date
 
 import pytest
 
-from tests.builders import frame, part_lines, write_lines
-from tests.comparison import assert_rows
+from tests.awkward_data import awkward_tables
+from tests.builders import frame, part_lines, reports_frame, write_lines
+from tests.comparison import assert_rows, rows_of
 from trackterm.jobs.vessel_report import run_vessel_report
 from trackterm.operators.ranking import preview
 from trackterm.operators.vessels import headings, shared_days, traffic
+from trackterm.operators.vessels.summary import TrafficSummary
 from trackterm.sources.position_logs import LOG_HEADER, read_positions
 
 # Made-up reports. The last three have no date, and one heading is not an integer.
@@ -92,6 +94,21 @@ def test_day_of_text_is_the_date_as_written(spark):
     assert_rows(traffic.with_day(times, "time").select("day"), [(FIRST,), (None,), (None,), (None,)])
 
 
+def test_the_summary_answers_as_the_operators_do_on_the_reports(spark):
+    positions = traffic.with_day(reports_frame(spark, awkward_tables()["ais_reports"]))
+    summary = TrafficSummary.of(positions)
+    assert summary.totals.count() < positions.count()
+    for from_totals, from_reports in (
+        (summary.station_daily_counts(), traffic.station_daily_counts(positions)),
+        (summary.top_vessels(100), traffic.top_vessels(positions, 100)),
+        (summary.top_statuses(100), traffic.top_statuses(positions, 100)),
+        (summary.avg_speed_at_all_stations(), shared_days.avg_speed_at_all_stations(positions)),
+        (summary.station_heading_gap(), headings.station_heading_gap(positions)),
+    ):
+        assert from_totals.dtypes == from_reports.dtypes
+        assert_rows(from_totals, rows_of(from_reports))
+
+
 def test_report_writes_five_folders_and_a_rerun_replaces_them(spark, log_file, tmp_path):
     run_vessel_report(spark, log_file, str(tmp_path))
     assert part_lines(tmp_path / "question1")[-2:] == ["2024-03-02,10003,3", "2024-03-02,8006,2"]

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackterm.operators.joins import union_all
-from trackterm.operators.vessels.headings import station_heading_gap
-from trackterm.operators.vessels.shared_days import DEFAULT_STATIONS, avg_speed_at_all_stations
-from trackterm.operators.vessels.traffic import station_daily_counts, top_statuses, top_vessels
+from trackterm.operators.vessels.shared_days import DEFAULT_STATIONS
+from trackterm.operators.vessels.summary import TrafficSummary
 from trackterm.sources.position_logs import read_positions
 from trackterm.sources.sinks import write_csv
 from trackterm.sources.text_files import Paths
-from trackterm.workspace import materialize, scratch_scope
+from trackterm.workspace import scratch_scope
 
 
 def run_vessel_report(
@@ -28,16 +27,16 @@ def run_vessel_report(
     4. The mean gap between heading and course per station.
     5. The three most frequent statuses.
 
-    The logs are parsed once, and each question then scans only its own columns.
+    The logs are parsed and totalled in one pass, and the questions are put to the totals.
     """
     with scratch_scope(spark):
-        positions = materialize(read_positions(spark, logs).drop("longitude", "latitude"))
+        summary = TrafficSummary.of(read_positions(spark, logs))
         answers = {
-            1: station_daily_counts(positions),
-            2: top_vessels(positions),
-            3: avg_speed_at_all_stations(positions, stations),
-            4: station_heading_gap(positions),
-            5: top_statuses(positions),
+            1: summary.station_daily_counts(),
+            2: summary.top_vessels(),
+            3: summary.avg_speed_at_all_stations(stations),
+            4: summary.station_heading_gap(),
+            5: summary.top_statuses(),
         }
         return {number: write_csv(answer, f"{output}/question{number}") for number, answer in answers.items()}
 

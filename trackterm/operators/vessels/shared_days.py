@@ -29,7 +29,8 @@ def _heard_by_all(stations: Collection[int]) -> Column:
     return reduce(and_, (F.bool_or(F.col("station") == station) for station in station_list(stations)))
 
 
-def _speed_totals() -> list[Column]:
+def speed_totals() -> list[Column]:
+    """The aggregates ``speed_sum`` and ``speeds``, from which a mean can be taken after any further grouping."""
     return [F.sum("speedoverground").alias("speed_sum"), F.count("speedoverground").alias("speeds")]
 
 
@@ -62,11 +63,13 @@ def avg_speed_at_all_stations(positions: DataFrame, stations: Collection[int] =
     Reports from other stations count too, as does the "not available" speed 102.3. Speeds are summed per vessel-day
     in the same pass that finds the stations, so the reports are read once and never joined.
     """
-    vessel_days = (
-        positions.where(known(*VESSEL_DAY))
-        .groupBy(*VESSEL_DAY)
-        .agg(_heard_by_all(stations).alias("at_all"), *_speed_totals())
-    )
+    return avg_speed_of_totals(positions, speed_totals(), stations)
+
+
+def avg_speed_of_totals(rows: DataFrame, totals: list[Column], stations: Collection[int]) -> DataFrame:
+    """:func:`avg_speed_at_all_stations` for any rows from which ``totals`` gives the :func:`speed_totals`."""
+    groups = rows.where(known(*VESSEL_DAY)).groupBy(*VESSEL_DAY)
+    vessel_days = groups.agg(_heard_by_all(stations).alias("at_all"), *totals)
     return vessel_days.where("at_all").agg(F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("avg_sog"))
 
 
@@ -75,7 +78,7 @@ def station_pair_avg_speed(positions: DataFrame) -> DataFrame:
     vessel_days = (
         positions.where(known(*VESSEL_DAY))
         .groupBy(*VESSEL_DAY)
-        .agg(F.sort_array(F.collect_set("station")).alias("items"), F.count("*").alias("reports"), *_speed_totals())
+        .agg(F.sort_array(F.collect_set("station")).alias("items"), F.count("*").alias("reports"), *speed_totals())
         .select("items", F.lit(1).alias("vessel_days"), "reports", "speed_sum", "speeds")
     )
     return sum_over_pairs(vessel_days).select(

@@ -21,6 +21,11 @@ def with_day(rows: DataFrame, time_col: str = "report_time") -> DataFrame:
     return rows.withColumn("day", leading_date(time) if is_text else time.cast("date"))
 
 
+def leaders(counts: DataFrame, key: str, count: str, k: int) -> DataFrame:
+    """The ``k`` rows with the highest ``count``; a tie goes to the smaller key, and a null key loses it."""
+    return counts.orderBy(F.desc(count), F.asc_nulls_last(key)).limit(k)
+
+
 def station_daily_counts(positions: DataFrame) -> DataFrame:
     """``(day, station, count)``: the reports that each station received each day. Nulls form groups."""
     return positions.groupBy("day", "station").count()
@@ -33,7 +38,7 @@ def vessel_position_counts(positions: DataFrame) -> DataFrame:
 
 def top_vessels(positions: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` most tracked vessels; a tie goes to the smaller id."""
-    return vessel_position_counts(positions).orderBy(F.desc("positions_count"), F.asc_nulls_last("mmsi")).limit(k)
+    return leaders(vessel_position_counts(positions), "mmsi", "positions_count", k)
 
 
 def status_counts(positions: DataFrame) -> DataFrame:
@@ -43,7 +48,7 @@ def status_counts(positions: DataFrame) -> DataFrame:
 
 def top_statuses(positions: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most frequent statuses; a tie goes to the smaller code."""
-    return status_counts(positions).orderBy(F.desc("status_count"), F.asc_nulls_last("status")).limit(k)
+    return leaders(status_counts(positions), "status", "status_count", k)
 
 
 def vessel_activity_summary(reports: DataFrame) -> DataFrame:
@@ -67,9 +72,9 @@ def station_daily_top_vessels(positions: DataFrame, k: int = 3) -> DataFrame:
     keys = ["day", "station"]
     counts = positions.where(known(*keys, "mmsi")).groupBy(*keys, "mmsi").agg(F.count("*").alias("positions_count"))
     totals = counts.groupBy(*keys).agg(F.sum("positions_count").alias("total"))
-    leaders = top_per_group(counts, keys, [F.desc("positions_count"), "mmsi"], k)
+    ranked = top_per_group(counts, keys, [F.desc("positions_count"), "mmsi"], k)
     share = F.col("positions_count") / F.col("total")
-    return leaders.join(totals, keys).select(*keys, "rank", "mmsi", "positions_count", share.alias("share"))
+    return ranked.join(totals, keys).select(*keys, "rank", "mmsi", "positions_count", share.alias("share"))
 
 
 def station_status_mix(reports: DataFrame) -> DataFrame:
