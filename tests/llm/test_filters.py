@@ -7,6 +7,8 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of
@@ -26,6 +28,7 @@ def labels_of(spark, rows, name):
     [
         ("You 1D10T!!! what a l0$er", {"idiot*": 1, "loser*": 1}),
         ("ѕсum, ＭＯＲＯＮ and mo​ron", {"scum": 1, "moron*": 2}),
+        ("ΜΟRΟΝ, UGLΥ and ԝortһӏess", {"moron*": 1, "ugly": 1, "worthless": 1}),
         ("shut\n   up", {"shut up": 1}),
         ("an oxymoron in Scunthorpe, closer to 455 than 1055", {}),
         ("put it in the trash-can, you trash", {"trash": 1}),
@@ -36,6 +39,17 @@ def test_terms_are_found_through_disguises_but_not_inside_words_or_exceptions(te
     assert Matcher(Lexicon().weights, Lexicon().exceptions).count(fold(text)) == terms
 
 
+def test_a_greek_word_folds_alike_in_either_case():
+    assert fold("ΜΗΝΥΜΑ and Μηνυμα") == fold("μηνυμα and μηνυμα")
+
+
+@given(st.text() | st.text("aé1!$ \n\u200b—Ν字"))
+def test_a_folded_text_is_words_between_single_spaces(text):
+    folded = fold(text)
+    assert folded == " ".join(["", *filter(None, folded.split(" ")), ""])
+    assert all(character.isalnum() for character in folded if not character.isascii())
+
+
 def test_toxicity_of_odd_rows_and_its_damping_by_length(spark):
     insult = " you stupid idiot"
     rows = odd_documents() + [(7, insult), (8, prose(5000, 1) + insult), (9, prose(5000, 1) + insult * 30)]

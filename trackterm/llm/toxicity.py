@@ -39,7 +39,9 @@ EXCEPTION_PHRASES = (
     "take out the trash", "trash bag*", "trash bin*", "trash can*", "ugly duckling",
 )
 # Cyrillic and Greek letters that pass for Latin ones, and the digits and signs that are typed in place of letters.
-HOMOGLYPHS = dict(zip("авекмнорстухіјѕԁαβεικνορτυχı", "abekmhopctyxijsdabeikvoptuxi"))
+HOMOGLYPHS = dict(zip("авекмнорстухіјѕԁһӏԛԝαβεικνορτυχıɡ", "abekmhopctyxijsdhlqwabeikvoptuxig", strict=True))
+# Greek capitals that pass for a Latin letter which their small forms do not resemble.
+CAPITAL_HOMOGLYPHS = str.maketrans("ΖΗΜΝΥ", "ZHMNY")
 SUBSTITUTIONS = str.maketrans("0134578@$!", "oieastbasi")
 
 STRONG_WEIGHT, MILD_WEIGHT, DEFAULT_BIAS = 6.0, 3.0, -4.0
@@ -57,6 +59,7 @@ _MAX_STEPS = 400
 _ENTRY_GAIN, _ADJUSTING_GAIN, _VOUCHING_DOCUMENTS = 10.0, 0.5, 10
 
 _UNUSUAL = re.compile(rf"[{''.join(HOMOGLYPHS)}]|[^\w\x00-\x7f]")
+_WORD, _LATIN_LETTER = re.compile(r"\w+"), re.compile(r"[A-Za-z]")
 _STAND_INS = re.compile(r"[0-9@$!]+")
 
 
@@ -65,6 +68,16 @@ def _fold_character(match: re.Match) -> str:
     return HOMOGLYPHS.get(character, "" if unicodedata.category(character) in ("Cf", "Mn") else " ")
 
 
+def _fold_capitals(word: re.Match) -> str:
+    """Only in words that also have a Latin letter, so that a Greek word folds alike in either case."""
+    return word[0].translate(CAPITAL_HOMOGLYPHS) if _LATIN_LETTER.search(word[0]) else word[0]
+
+
+def _lower_case(text: str) -> str:
+    has_capitals = any(chr(code) in text for code in CAPITAL_HOMOGLYPHS)
+    return (_WORD.sub(_fold_capitals, text) if has_capitals else text).lower()
+
+
 def _fold_stand_ins(match: re.Match) -> str:
     """Digits next to a letter are letters, signs only before one: ``l0ser`` and ``$cum``, not ``455`` or ``hi!``."""
     text, (first, last) = match.string, match.span()
@@ -79,7 +92,7 @@ def fold(text: str | None) -> str:
     """The lower-case words of a text in plain letters, with one space between, before and after them."""
     text = text or ""
     if not text.isascii():
-        text = _UNUSUAL.sub(_fold_character, unicodedata.normalize("NFKC", text).lower())
+        text = _UNUSUAL.sub(_fold_character, _lower_case(unicodedata.normalize("NFKC", text)))
     words = _STAND_INS.sub(_fold_stand_ins, text).encode().translate(SPLIT_ON_PUNCTUATION).split()
     return b" ".join([b"", *words, b""]).decode()
 
