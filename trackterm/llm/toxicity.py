@@ -58,14 +58,25 @@ _MAX_STEPS = 400
 # documents hold a term, the less is asked, down to what adjusting a known term must gain.
 _ENTRY_GAIN, _ADJUSTING_GAIN, _VOUCHING_DOCUMENTS = 10.0, 0.5, 10
 
-_UNUSUAL = re.compile(rf"[{''.join(HOMOGLYPHS)}]|[^\w\x00-\x7f]")
 _WORD, _LATIN_LETTER = re.compile(r"\w+"), re.compile(r"[A-Za-z]")
-_STAND_INS = re.compile(r"[0-9@$!]+")
+# Both patterns spell out their first character, which lets the regex engine skip ahead to it; a plain + does not.
+_UNUSUAL = re.compile(r"[^\x00-\x7fß-öø-ÿ][^\x00-\x7fß-öø-ÿ]*")
+_STAND_INS = re.compile(r"[0-9@$!][0-9@$!]*")
 
 
-def _fold_character(match: re.Match) -> str:
-    character = match[0]
-    return HOMOGLYPHS.get(character, "" if unicodedata.category(character) in ("Cf", "Mn") else " ")
+class _PlainCharacters(dict):
+    """A translation table that is filled as characters turn up: invisible ones vanish, and signs become spaces."""
+
+    def __missing__(self, code: int) -> str:
+        character = chr(code)
+        if character.isalnum():
+            self[code] = HOMOGLYPHS.get(character, character)
+        else:
+            self[code] = "" if unicodedata.category(character) in ("Cf", "Mn") else " "
+        return self[code]
+
+
+_PLAIN = _PlainCharacters()
 
 
 def _fold_capitals(word: re.Match) -> str:
@@ -92,9 +103,11 @@ def fold(text: str | None) -> str:
     """The lower-case words of a text in plain letters, with one space between, before and after them."""
     text = text or ""
     if not text.isascii():
-        text = _UNUSUAL.sub(_fold_character, _lower_case(unicodedata.normalize("NFKC", text)))
-    words = _STAND_INS.sub(_fold_stand_ins, text).encode().translate(SPLIT_ON_PUNCTUATION).split()
-    return b" ".join([b"", *words, b""]).decode()
+        text = _UNUSUAL.sub(lambda run: run[0].translate(_PLAIN), _lower_case(unicodedata.normalize("NFKC", text)))
+    words = f" {_STAND_INS.sub(_fold_stand_ins, text)} ".encode().translate(SPLIT_ON_PUNCTUATION)
+    while b"  " in words:
+        words = words.replace(b"  ", b" ")
+    return words.decode()
 
 
 def _pattern(term: str) -> str:
