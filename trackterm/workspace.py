@@ -6,7 +6,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -95,15 +95,25 @@ def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Dat
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """On leaving the block, remove the tables that :func:`materialize` created within it, and nothing else.
 
-    For work that writes its results elsewhere: no DataFrame over those tables may be used afterwards.
+    No DataFrame over those tables may be used afterwards. The block gets a function that materializes a result so
+    that it stays, as if it had been written outside the block.
     """
     written: list[str] = []
+    outer = _tables_in_scope.get()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        inner = _tables_in_scope.set(outer)
+        try:
+            return materialize(rows)
+        finally:
+            _tables_in_scope.reset(inner)
+
     token = _tables_in_scope.set(written)
     try:
-        yield
+        yield keep
     finally:
         _tables_in_scope.reset(token)
         for path in written:
