@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import string
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,20 @@ def vectors_of(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return table(spark, rows, vec_id=pa.int64(), embedding=pa.list_(pa.float32()))
 
 
+def gaussian(rows: int, dimensions: int, seed: int = 0) -> np.ndarray:
+    return np.random.default_rng(seed).standard_normal((rows, dimensions)).astype(np.float32)
+
+
+def exact_neighbours(points: np.ndarray, query_ids: Iterable[int], k: int) -> list[tuple]:
+    """``(query_id, rank, vec_id, score)`` by scoring every other row, in integers or else in double precision."""
+    points, found = points if points.dtype.kind == "i" else points.astype(float), []
+    for query in query_ids:
+        scores = (points * points[query]).sum(axis=1)
+        best = [int(row) for row in np.argsort(-scores, kind="stable")[: k + 1] if row != query][:k]
+        found += [(query, rank, row, scores[row].item()) for rank, row in enumerate(best, 1)]
+    return found
+
+
 def odd_documents() -> list[tuple]:
     """Null and blank texts, a null id, a repeated row, a tie in length, unusual characters and a very long text."""
     return [

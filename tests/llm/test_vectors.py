@@ -6,26 +6,13 @@ import numpy as np
 import pytest
 
 from tests.comparison import assert_rows, rows_of
-from tests.llm.samples import components, unusable_vectors, vectors_of
+from tests.llm.samples import components, exact_neighbours, gaussian, unusable_vectors, vectors_of
 from trackterm.llm import proximity_graph, queries
 from trackterm.llm.binary_codes import CONFIDENCE, CodeIndex, Quantizer
 from trackterm.llm.embedding_dedup import GraphSettings, near_duplicate_vectors
 from trackterm.llm.vectors import directions, random_isometry
 
 
-def gaussian(rows: int, dimensions: int, seed: int = 0) -> np.ndarray:
-    return np.random.default_rng(seed).standard_normal((rows, dimensions)).astype(np.float32)
-
-
-def exact_neighbours(points: np.ndarray, query_ids, k: int) -> list[tuple]:
-    found = []
-    for query in query_ids:
-        scores = (points.astype(float) * points[query].astype(float)).sum(axis=1)
-        best = [int(row) for row in np.argsort(-scores, kind="stable") if row != query][:k]
-        found += [(query, rank, row, float(scores[row])) for rank, row in enumerate(best, 1)]
-    return found
-
-
 def test_estimates_are_unbiased_and_keep_their_error_bound():
     points, asked = gaussian(2000, 48) + 0.5, directions(gaussian(20, 48, 1).astype(float))
     quantizer = Quantizer(points.mean(axis=0), random_isometry(48, 256, 0))

@@ -7,23 +7,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackterm.llm import quality, toxicity
+from trackterm.llm.approximation_files import ApproximationFile
 from trackterm.llm.binary_codes import CodeIndex
 from trackterm.llm.embedding_dedup import near_duplicate_vectors
 from trackterm.llm.labels import is_held_out
 from trackterm.llm.licenses import scan_licenses
+from trackterm.llm.manifest import Manifest, leaves_of
 from trackterm.llm.mixing import mix
 from trackterm.llm.ngram_join import JaccardJoin
 from trackterm.llm.packing import pack_documents
 from trackterm.llm.token_files import read_token_files, write_token_files
+from trackterm.llm.vectors import is_finite
+from trackterm.llm.whitening import fit_whitening
 from trackterm.sources.tables import table_path
-from trackterm.workspace import fresh_folder
+from trackterm.workspace import fresh_folder, materialize, scratch_scope
 
 NEIGHBOURS = 20
 QUERY_EVERY = 20
+SEARCH_STEPS = 64
+WHITENING_STEPS, WHITENING_OFFSET = 1024, 100_000
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +84,63 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return CodeIndex(vectors).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
 
 
+def _fixed_point(vectors: DataFrame, steps: int, offset: int = 0) -> DataFrame:
+    """Each component as a whole number of ``1 / steps``, or as null if it is not finite or no long can hold it."""
+
+    def whole(component: Column) -> Column:
+        scaled = component.cast("double") * steps
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + offset)
+
+    return vectors.select("vec_id", F.transform("embedding", whole).alias("embedding"))
+
+
+def exact_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly the nearest neighbours of every twentieth vector, by inner products in fixed-point arithmetic."""
+    vectors = _fixed_point(embeddings(spark, data_dir), SEARCH_STEPS)
+    return ApproximationFile(vectors).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def _scaled_deviation(vectors: DataFrame, rows: int) -> Column:
+    """A vector's squared distance from the mean times ``rows`` squared, exactly; null if that overflows a long."""
+    sums = vectors.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col")).toArrow().sort_by("pos")
+    totals = F.lit(sums[1].to_pylist()).cast("array<long>")
+    away = F.zip_with("embedding", totals, lambda own, total: F.try_subtract(F.try_multiply(own, F.lit(rows)), total))
+    return F.aggregate(away, F.lit(0).cast("long"), lambda total, part: F.try_add(total, F.try_multiply(part, part)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whitened coordinates of every fixed-point vector, one row each, with figures that describe the fit."""
+    with scratch_scope(spark) as keep:
+        vectors = _fixed_point(embeddings(spark, data_dir), WHITENING_STEPS, WHITENING_OFFSET)
+        vectors = materialize(vectors.where(is_finite()))
+        model = fit_whitening(vectors)
+        rows = model.apply(vectors)
+        rows = keep(rows.select("vec_id", _scaled_deviation(rows, model.rows).alias("deviation"), "whitened"))
+        identity_error = model.identity_error(vectors)
+    explained = F.lit((model.variances / model.total_variance).tolist()).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "value")).select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(explained, "axis").alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+    )
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's digest and its proof, with the digests of its source and of the whole corpus."""
+    return Manifest(leaves_of(documents(spark, data_dir))).proofs()
+
+
+def verified_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Which documents of ``copy`` are as the manifest of ``docs`` lists them, with a digest of each proof."""
+    checked = Manifest(leaves_of(docs)).verify(leaves_of(copy))
+    proof = F.sha2(F.array_join(F.flatten("proof.siblings"), ""), 256).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents drawn for a mix of half the tokens that is more even by source, language and topic."""
     source, lang, topic = (F.col("categories")[number] for number in range(3))

@@ -2,30 +2,82 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackterm.llm.texts import binary_array, list_array
+
+
+def is_finite(vector: Column | str = "embedding") -> Column:
+    """The vector is not null and has no null, infinite or NaN component."""
+    finite = F.forall(vector, lambda value: F.coalesce(F.abs(value.cast("double")) < float("inf"), F.lit(False)))
+    return F.coalesce(finite, F.lit(False))
+
+
+def commonest_length(vectors: DataFrame) -> int:
+    """The number of dimensions that most non-empty vectors have; the smaller one in a tie, and 1 if there are none."""
+    length = F.nullif(F.array_size("embedding"), F.lit(0))
+    return vectors.agg(F.mode(length, deterministic=True)).first()[0] or 1
 
-def checked_vectors(vectors: DataFrame) -> tuple[DataFrame, int]:
+
+def checked_vectors(
+    vectors: DataFrame, dimensions: int | None = None, allow_zero: bool = False
+) -> tuple[DataFrame, int]:
     """``(vec_id, embedding)`` once per id, with null for a vector that takes no part, and the number of dimensions.
 
-    A vector takes no part if it is null or zero, holds a null or non-finite component, or differs in length from the
-    majority. Of rows that share an id the greatest usable vector counts. Rows without an id are left out.
+    A vector takes no part if it is null, holds a null or non-finite component, is zero unless that is allowed, or has
+    another length than ``dimensions``, which by default is that of the majority. Of rows that share an id the greatest
+    usable vector counts. Rows without an id are left out.
     """
-    finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
-    usable = F.when(finite & F.exists("embedding", lambda value: value != 0), F.col("embedding"))
+    is_usable = is_finite() if allow_zero else is_finite() & F.exists("embedding", lambda value: value != 0)
+    usable = F.when(is_usable, F.col("embedding"))
     rows = vectors.select(F.col("vec_id").cast("long"), usable.alias("embedding")).where(F.col("vec_id").isNotNull())
-    dimensions = rows.agg(F.mode(F.array_size("embedding"), deterministic=True)).first()[0] or 1
+    dimensions = dimensions or commonest_length(rows)
     fitting = F.when(F.array_size("embedding") == dimensions, F.col("embedding"))
     return rows.groupBy("vec_id").agg(F.max(fitting).alias("embedding")), dimensions
 
 
+def _one_chunk(column: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+
+
 def matrix(column: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.float64) -> np.ndarray:
     """A column of lists of equal length as the rows of a matrix."""
-    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return lists.flatten().to_numpy().astype(dtype).reshape(-1, width)
+    return _one_chunk(column).flatten().to_numpy().astype(dtype).reshape(-1, width)
+
+
+def entries(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of every element in a column of lists."""
+    lists = _one_chunk(column)
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+
+
+def list_rows(rows: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of lists."""
+    return list_array(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
+
+
+def pack_rows(rows: np.ndarray) -> pa.Array:
+    """The raw bytes of each row of a matrix, which Spark moves far more cheaply than a list of numbers."""
+    bounds = np.arange(len(rows) + 1) * rows.shape[1] * rows.itemsize
+    return binary_array(rows.ravel().view(np.uint8), bounds).cast(pa.binary())
+
+
+def unpack_rows(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The matrix behind a column from :func:`pack_rows` that has at least one row."""
+    rows = _one_chunk(column).cast(pa.large_binary())
+    _, offsets, data = rows.buffers()
+    first, last = np.frombuffer(offsets, np.int64)[[rows.offset, rows.offset + len(rows)]]
+    return np.frombuffer(data, np.uint8)[first:last].view(dtype).reshape(len(rows), -1)
+
+
+def chunks(rows: int, size: int) -> Iterator[slice]:
+    """Consecutive slices of at most ``size`` that cover ``rows``."""
+    return (slice(first, min(first + size, rows)) for first in range(0, rows, size))
 
 
 def norms(rows: np.ndarray) -> np.ndarray:
