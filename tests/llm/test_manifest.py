@@ -33,8 +33,10 @@ def plain_tree(nodes: list[str]) -> tuple[str, list[list[dict]]]:
 
 
 def plain_manifest(rows: list[tuple]) -> list[tuple]:
-    ordered = sorted(rows, key=lambda r: (r[1] is not None, (r[1] or "").encode(), r[0] is not None, r[0], plain_leaf(r)))
-    sources = [list(members) for _, members in groupby(ordered, lambda row: row[1])]
+    def place(row: tuple) -> tuple:
+        return row[1] is not None, (row[1] or "").encode(), row[0] is not None, row[0], plain_leaf(row)
+
+    sources = [list(members) for _, members in groupby(sorted(rows, key=place), lambda row: row[1])]
     trees = [plain_tree(list(map(plain_leaf, members))) for members in sources]
     root, upper = plain_tree([subroot for subroot, _ in trees])
     return [

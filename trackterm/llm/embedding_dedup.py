@@ -1,210 +1,280 @@
 """Near-duplicate vectors from a proximity graph that is built and searched on overlapping cluster shards.
 
-1. Equal vectors collapse into one node, and every node joins its few nearest clusters.
+1. Equal vectors collapse into one node, and every node gets a home in each of a few independent clusterings.
 2. Each shard gets a robustly pruned graph. A node's adjacency lists from all its shards are then united.
-3. Every node searches the united graph of its shards from their medoids, expanding through everything in range, and
-   each find is verified in double precision. Only the first shard that two nodes share counts their link, and it
+3. Every node searches, from the medoid, its homes and each cluster whose borders lie within a margin of it. The margin
+   is set so that nearly all pairs at the threshold meet somewhere. Searches expand through everything in range, and
+   each find is verified in double precision. Only the first meeting of two nodes counts their link, and a shard
    returns counts and a spanning forest, so a large family of near copies never becomes a table of pairs.
-4. An audit compares the links of some nodes with brute force. If too few were found, all is repeated more widely.
+4. An audit compares the links of some nodes with brute force. As links may be too rare for a sample to hold any, it
+   also plants *decoys*: weightless nodes at exactly the threshold from real ones. While it cannot vouch for the wanted
+   recall, the same graph is searched more widely, and in the end exhaustively.
 
-A cluster that outgrows a task is split by a hash into parts, and every part searches the graph of every other.
+A cluster that outgrows a shard is split by a hash into parts, and its visitors search all of them.
 """
 
 from __future__ import annotations
 
 import math
-import warnings
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackterm.llm.proximity_graph import BATCH, NONE, build, from_edges, medoid, range_search
+from trackterm.llm.clusters import MAX_CENTROIDS, ProductClusters
+from trackterm.llm.proximity_graph import BATCH, NONE, Graph, Pairs, build, from_medoid, range_search
+from trackterm.llm.shelves import visit_shelves
 from trackterm.llm.texts import list_array, offsets_of
-from trackterm.llm.vectors import checked_vectors, directions, matrix, random_isometry, sample_vectors
+from trackterm.llm.vectors import (
+    checked_vectors,
+    chunks,
+    directions,
+    entries,
+    list_rows,
+    matrix,
+    pair_products,
+    sample_vectors,
+)
 from trackterm.operators.graphs import connected_components
 from trackterm.operators.joins import Lookup
-from trackterm.workspace import materialize, materialize_and_measure
+from trackterm.workspace import materialize, materialize_and_measure, release, scratch_scope, spread_out
 
 THRESHOLD = 0.9
 MIN_RECALL = 0.95
 CLUSTER_SAMPLE_ROWS = 32_768
-AUDIT_ROWS = 2_048
-MAX_ATTEMPTS = 3
+AUDIT_ROWS = 1_024
+DECOYS = 1_024
+# The audit's lower bound on the recall holds with a probability of 99%.
+AUDIT_DEVIATIONS = 2.33
 # The search also passes through nodes that miss the threshold by this much.
 RANGE_MARGIN = 0.05
-_MAX_CENTROIDS = 4_096
-_KMEANS_PASSES = 8
+# The share of the tolerated misses that may come from pairs that never meet.
+_ROUTING_SHARE = 0.2
+_VISITS_PER_SHARD_ROW = 32
 _ADJACENCY = "vec_id long, neighbours array<long>"
-_LINKS = "vec_id long, links long, anchor long"
+_LINKS = pa.schema({"vec_id": pa.int64(), "links": pa.int64(), "anchor": pa.int64()})
 
 
 @dataclass(frozen=True)
 class GraphSettings:
-    shard_rows: int = 2_048
-    overlap: int = 3
-    degree: int = 16
-    beam: int = 24
+    """``overlap`` is the number of clusterings. Without a ``margin``, one is fitted to the wanted recall."""
+
+    shard_rows: int = 512
+    overlap: int = 2
+    degree: int = 12
+    beam: int = 8
     alpha: float = 1.2
+    margin: float | None = None
     seed: int = 0
 
 
-def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` nearest centroids of each point and how near they are; larger is nearer."""
-    found, nearness = [], []
-    for part in np.array_split(points, len(points) // 1024 + 1):
-        scores = part @ centroids.T - 0.5 * np.square(centroids).sum(axis=1)
-        found.append(np.argpartition(-scores, count - 1, axis=1)[:, :count])
-        nearness.append(np.take_along_axis(scores, found[-1], axis=1))
-    return np.concatenate(found), np.concatenate(nearness)
+class Audit(NamedTuple):
+    """The share of their links that sampled nodes found, if they have any, and a lower bound from the decoys."""
 
+    audited_recall: float | None = None
+    recall_bound: float | None = None
 
-@dataclass(frozen=True)
-class Clusters:
-    """A cluster is a pair of centroids, one per half of a rotated vector, so a small model names millions of them."""
-
-    rotation: np.ndarray
-    centroids: list[np.ndarray]
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, clusters: float, seed: int) -> Clusters:
-        rotation = random_isometry(sample.shape[1], 2 * math.ceil(sample.shape[1] / 2), seed)
-        count = max(1, min(round(math.sqrt(clusters)), len(sample), _MAX_CENTROIDS))
-        centroids = []
-        for half in np.hsplit(sample @ rotation, 2):
-            centroids.append(half[:count].copy())
-            for _ in range(_KMEANS_PASSES):
-                nearest = _nearest(half, centroids[-1], 1)[0].ravel()
-                sums, sizes = np.zeros_like(centroids[-1]), np.bincount(nearest, minlength=count)
-                np.add.at(sums, nearest, half)
-                centroids[-1][sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
-        return cls(rotation, centroids)
-
-    def nearest(self, points: np.ndarray, overlap: int) -> np.ndarray:
-        count = len(self.centroids[0])
-        (first, first_nearness), (second, second_nearness) = (
-            _nearest(half, centroids, min(overlap, count))
-            for half, centroids in zip(np.hsplit(points @ self.rotation, 2), self.centroids)
-        )
-        shape = len(points), first.shape[1] ** 2
-        clusters = (first[:, :, None] * count + second[:, None, :]).reshape(shape)
-        nearness = (first_nearness[:, :, None] + second_nearness[:, None, :]).reshape(shape)
-        return np.take_along_axis(clusters, np.argsort(-nearness, axis=1)[:, :overlap], axis=1).astype(np.int32)
+
+def at_cosine(points: np.ndarray, cosine: float, seed: int) -> np.ndarray:
+    """Each unit vector turned in a random direction, up to just short of ``cosine``."""
+    cosine = min(cosine + 1e-6, 1.0)
+    noise = np.random.default_rng([seed, len(points)]).standard_normal(points.shape)
+    aside = directions(noise - points * (noise * points).sum(axis=1, keepdims=True))
+    return cosine * points + math.sqrt(1 - cosine**2) * aside
+
+
+def lower_bound(share: float, trials: int) -> float:
+    """Wilson's lower confidence limit for a share."""
+    spread = AUDIT_DEVIATIONS**2 / trials
+    return (share + spread / 2 - math.sqrt(spread * share * (1 - share) + spread**2 / 4)) / (1 + spread)
 
 
 def _build_shard(shard: pa.Table, dimensions: int, settings: GraphSettings) -> pa.Table:
     shard = shard.sort_by("vec_id")
     ids, points = shard["vec_id"].to_numpy(), directions(matrix(shard["embedding"], dimensions)).astype(np.float32)
-    graph = build(points, settings.degree, settings.beam, settings.alpha, settings.seed)
-    used = graph != NONE
-    return pa.table({"vec_id": ids, "neighbours": list_array(ids[graph[used]], offsets_of(used.sum(axis=1)))})
-
-
-def _search_parts(tile: pa.Table, exact: np.ndarray, radius: float, settings: GraphSettings) -> np.ndarray:
-    """Which nodes of a tile, sorted by id, found each other: within its one part, or across its two."""
-    ids, parts, points = tile["vec_id"].to_numpy(), tile["part"].to_numpy(), exact.astype(np.float32)
-    lists = tile["neighbours"].combine_chunks()
-    sources, named = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
-    targets = np.searchsorted(ids, named).clip(max=len(ids) - 1)
-    sources, targets = sources[ids[targets] == named], targets[ids[targets] == named]
-    sources, targets = np.concatenate([sources, targets]), np.concatenate([targets, sources])
-
-    found = np.zeros((len(ids), len(ids)), bool)
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    for asking, searched in {(low, high), (high, low)}:
-        members, inside = np.flatnonzero(parts == searched), parts[targets] == searched
-        if not len(members):
-            continue
-        local = np.searchsorted(members, targets[inside])
-        edges = from_edges(sources[inside], local, len(ids), settings.degree * settings.overlap)
-        start, queries = medoid(points[members]), np.flatnonzero(parts == asking)
-        for batch in (queries[first : first + BATCH] for first in range(0, len(queries), BATCH)):
-            entries = np.column_stack([np.full(len(batch), start), edges[batch]])
-            hits = range_search(points[members], edges[members], points[batch], entries, settings.beam, radius)
-            row, column = np.nonzero(hits)
-            found[batch[row], members[column]] = found[members[column], batch[row]] = True
-    return found
-
-
-def _link_tile(tile: pa.Table, dimensions: int, threshold: float, settings: GraphSettings) -> pa.Table:
-    tile = tile.sort_by("vec_id")
-    ids, copies = tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
-    exact = directions(matrix(tile["embedding"], dimensions))
-    linked = _search_parts(tile, exact, threshold - RANGE_MARGIN, settings)
-    np.fill_diagonal(linked, False)
-
-    clusters, here = matrix(tile["clusters"], len(tile["clusters"][0]), np.int32), tile["cluster"][0].as_py()
-    links = np.zeros(len(ids), np.int64)
-    for node in np.flatnonzero(linked.any(axis=1)):
-        partners = np.flatnonzero(linked[node])
-        counted_earlier = np.isin(clusters[partners], clusters[node][clusters[node] < here]).any(axis=1)
-        linked[node, partners] = ~counted_earlier & ((exact[partners] * exact[node]).sum(axis=1) >= threshold)
-        links[node] = copies[linked[node]].sum()
-
-    anchors = np.full(len(ids), NONE)
-    for node in np.flatnonzero(links):
-        frontier = np.array([node] if anchors[node] == NONE else [], int)
-        while len(frontier):
-            anchors[frontier] = node
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (anchors == NONE))
-    return pa.table({"vec_id": ids, "links": links, "anchor": ids[anchors]}).filter(links > 0)
-
-
-def _find_links(
-    nodes: DataFrame, size: int, sample: np.ndarray, threshold: float, settings: GraphSettings
-) -> DataFrame:
-    """``(vec_id, links, anchor)`` per node and tile: its links there, and the least node that they lead to."""
-    dimensions = sample.shape[1]
-    wanted = size * settings.overlap / settings.shard_rows if size > settings.shard_rows else 1
-    model = Clusters.fit(sample, wanted, settings.seed)
-
-    @F.arrow_udf("array<int>")
-    def nearest_clusters(embeddings: pa.Array) -> pa.Array:
-        clusters = model.nearest(directions(matrix(embeddings, dimensions)), settings.overlap)
-        return list_array(clusters.ravel(), np.arange(len(clusters) + 1) * clusters.shape[1])
-
-    assigned = materialize(nodes.withColumn("clusters", nearest_clusters("embedding")))
-    parts = F.ceil(F.count("*") / (2 * settings.shard_rows)).cast("int").alias("parts")
-    sizes = Lookup(assigned.select(F.explode("clusters").alias("cluster")).groupBy("cluster").agg(parts), ["cluster"])
-
-    def in_shards(rows: DataFrame) -> DataFrame:
-        rows = sizes.join(rows.withColumn("cluster", F.explode("clusters")))
-        return rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
-
-    # Graph work costs far more per byte than adaptive execution assumes, so the number of tasks is fixed here.
-    tasks = math.ceil(size * settings.overlap / settings.shard_rows / 2)
-    shards = in_shards(assigned).repartition(tasks, "cluster", "part").groupBy("cluster", "part")
-    lists = shards.applyInArrow(lambda shard: _build_shard(shard, dimensions, settings), _ADJACENCY)
-    united = F.array_sort(F.array_distinct(F.flatten(F.collect_list("neighbours")))).alias("neighbours")
-    graph = assigned.join(materialize(lists.groupBy("vec_id").agg(united)), "vec_id")
-
-    rows = in_shards(graph).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    rows = rows.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-    tiles = rows.repartition(tasks, "cluster", "low", "high").groupBy("cluster", "low", "high")
-    return materialize(tiles.applyInArrow(lambda tile: _link_tile(tile, dimensions, threshold, settings), _LINKS))
-
-
-def _audit(nodes: DataFrame, found: DataFrame, probes: pa.Table, dimensions: int, threshold: float) -> float:
-    """The mean share of their true links that the probes found, over those that have any."""
-    probe_ids = probes["vec_id"].to_numpy()
-    shared = nodes.sparkSession.sparkContext.broadcast(directions(matrix(probes["embedding"], dimensions)))
+    lists = build(points, settings.degree, settings.beam, settings.alpha, settings.seed)
+    used = lists != NONE
+    return pa.table({"vec_id": ids, "neighbours": list_array(ids[lists[used]], offsets_of(used.sum(axis=1)))})
+
+
+class _Nodes:
+    """The members of a shard, or a batch of its visitors."""
+
+    def __init__(self, rows: pa.Table, dimensions: int):
+        self.ids, self.copies = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
+        self.exact = directions(matrix(rows["embedding"], dimensions))
+        self.points = self.exact.astype(np.float32)
+        self.homes = matrix(rows["homes"], len(rows["homes"][0]), np.int64)
+        node, cluster = entries(rows["probes"])
+        self._probes, self._neighbours = np.sort(node << 32 | cluster), entries(rows["neighbours"])
+
+    def neighbours_among(self, ids: np.ndarray) -> Pairs:
+        """The edges that lead to one of the sorted ``ids``."""
+        sources, named = self._neighbours
+        targets = np.searchsorted(ids, named).clip(max=len(ids) - 1)
+        return sources[ids[targets] == named], targets[ids[targets] == named]
+
+    def visit_before(self, cluster: int, nodes: np.ndarray, homes: np.ndarray) -> np.ndarray:
+        """Whether each of the nodes probes one of its row of ``homes`` that comes before ``cluster``."""
+        wanted = nodes[:, None] << 32 | homes
+        is_probed = self._probes.take(np.searchsorted(self._probes, wanted), mode="clip") == wanted
+        return (is_probed & (homes < cluster)).any(axis=1)
+
+
+def _link_shard(dimensions: int, threshold: float, beam: int | None, shard: pa.Table, visitors: pa.Table) -> pa.Table:
+    """Each node's links that count here, and a member that they lead to. Without a beam every member is a candidate."""
+    members, cluster = _Nodes(shard.sort_by("vec_id"), dimensions), shard["cluster"][0].as_py()
+    graph = Graph.undirected(*members.neighbours_among(members.ids), len(shard))
+    received, anchors, results = np.zeros(len(shard), np.int64), np.arange(len(shard)), []
+    for batch in chunks(len(visitors), BATCH):
+        guests = _Nodes(visitors[batch], dimensions)
+        if beam is None:
+            guest, member = np.nonzero(guests.points @ members.points.T >= threshold - RANGE_MARGIN)
+        else:
+            starts = from_medoid(members.points, len(guests.ids), guests.neighbours_among(members.ids))
+            guest, member = range_search(members.points, graph, guests.points, starts, beam, threshold - RANGE_MARGIN)
+
+        # Two nodes that are both at home here find each other, and the smaller id counts.
+        is_first = ~(guests.homes == cluster).any(axis=1)[guest] | (guests.ids[guest] < members.ids[member])
+        guest, member = guest[is_first], member[is_first]
+        has_met = guests.visit_before(cluster, guest, members.homes[member])
+        has_met |= members.visit_before(cluster, member, guests.homes[guest])
+        guest, member = guest[~has_met], member[~has_met]
+        is_link = pair_products(guests.exact, members.exact, guest, member) >= threshold
+        guest, member = guest[is_link], member[is_link]
+
+        links, leads = np.zeros(len(guests.ids), np.int64), guests.ids.copy()
+        np.add.at(links, guest, members.copies[member])
+        np.add.at(received, member, guests.copies[guest])
+        is_real = (guests.copies[guest] > 0) & (members.copies[member] > 0)
+        linked, firsts = np.unique(guest[is_real], return_index=True)
+        for visitor, partners in zip(linked, np.split(member[is_real], firsts[1:])):
+            trees, leads[visitor] = anchors[partners], members.ids[partners[0]]
+            if trees.min() != trees.max():
+                anchors[np.isin(anchors, trees)] = trees.min()
+        results.append((guests.ids, links, leads))
+    ids, links, leads = map(np.concatenate, zip(*results, (members.ids, received, members.ids[anchors])))
+    return pa.table([ids, links, leads], schema=_LINKS).filter(links > 0)
+
+
+class _ShardedGraph:
+    """The united graph over ``(vec_id, embedding, copies)``, which can be searched any number of times."""
+
+    def __init__(self, nodes: DataFrame, size: int, sample: np.ndarray, settings: GraphSettings):
+        self._sample, self._settings, dimensions = sample, settings, sample.shape[1]
+        seeds = range(settings.seed, settings.seed + settings.overlap)
+        self._clusterings = [ProductClusters.fit(sample, size / settings.shard_rows, seed) for seed in seeds]
+
+        housed = materialize(self._routed(nodes, 0.0).drop("probes"))
+        parts = F.ceil(F.count("*") / (2 * settings.shard_rows)).alias("parts")
+        clusters = housed.select(F.explode("homes").alias("cluster")).groupBy("cluster")
+        self._parts = Lookup(clusters.agg(parts), ["cluster"])
+
+        # Graph work costs far more per byte than adaptive execution assumes, so the number of tasks is fixed here.
+        cores = nodes.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, size * settings.overlap // (_VISITS_PER_SHARD_ROW * settings.shard_rows))
+        shards = self._members(housed).repartition(tasks, "shelf").groupBy("shelf")
+        lists = shards.applyInArrow(lambda shard: _build_shard(shard, dimensions, settings), _ADJACENCY)
+        united = F.array_sort(F.array_distinct(F.flatten(F.collect_list("neighbours")))).alias("neighbours")
+        self._nodes = materialize(housed.drop("homes").join(lists.groupBy("vec_id").agg(united), "vec_id"))
+        release(housed)
+
+    def _routed(self, nodes: DataFrame, margin: float) -> DataFrame:
+        clusterings, dimensions = self._clusterings, self._sample.shape[1]
+
+        @F.arrow_udf("struct<homes: array<long>, probes: array<long>>")
+        def route(embeddings: pa.Array) -> pa.Array:
+            points, routes = directions(matrix(embeddings, dimensions)), []
+            for number, clustering in enumerate(clusterings):
+                homes, rows, probes = clustering.route(points, margin)
+                routes.append((homes + number * MAX_CENTROIDS**2, rows, probes + number * MAX_CENTROIDS**2))
+            homes, rows, probes = map(np.concatenate, zip(*routes))
+            probes = list_array(probes[np.argsort(rows, kind="stable")], offsets_of(np.bincount(rows)))
+            homes = list_rows(homes.reshape(-1, len(points)).T)
+            return pa.StructArray.from_arrays([homes, probes], ["homes", "probes"])
+
+        return nodes.withColumn("route", route("embedding")).select(*nodes.columns, "route.*")
+
+    def _members(self, nodes: DataFrame) -> DataFrame:
+        rows = self._parts.join(nodes.withColumn("cluster", F.explode("homes")))
+        return rows.withColumn("shelf", F.shiftleft("cluster", 32) + F.pmod(F.xxhash64("vec_id"), F.col("parts")))
+
+    def margin_for(self, threshold: float, share: float) -> float:
+        """The margin at which that share of the pairs at the threshold meet, going by turned copies of the sample."""
+        points = np.resize(self._sample, (2 * DECOYS, self._sample.shape[1]))
+        partners = at_cosine(points, threshold, self._settings.seed)
+        needed = np.min([clustering.margin_to_meet(points, partners) for clustering in self._clusterings], axis=0)
+        return float(np.quantile(needed, share))
+
+    def links(self, threshold: float, margin: float, beam: int | None) -> DataFrame:
+        """``(vec_id, links, anchor)`` per node and search: the copies that it links there, and a node they lead to."""
+        with scratch_scope(self._nodes.sparkSession) as keep:
+            nodes = materialize(self._routed(spread_out(self._nodes, "vec_id"), margin))
+            visits = self._parts.join(nodes.withColumn("cluster", F.explode("probes")))
+            first = F.shiftleft("cluster", 32)
+            visits = visits.withColumn("shelf", F.explode(F.sequence(first, first + F.col("parts") - 1)))
+            visits = visits.withColumn("query_id", F.col("vec_id"))
+            search = partial(_link_shard, self._sample.shape[1], threshold, beam)
+            lane = _VISITS_PER_SHARD_ROW * self._settings.shard_rows
+            return keep(visit_shelves(self._members(nodes), visits, search, _LINKS, lane))
+
+
+def _true_links(nodes: DataFrame, probe_ids: np.ndarray, probes: np.ndarray, threshold: float) -> DataFrame:
+    """``(vec_id, true_links)`` by brute force, for those of the few probes that have any."""
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = np.zeros(len(probe_ids), np.int64)
-        for batch in batches:
-            for part in (batch[first : first + 1024] for first in range(0, len(batch), 1024)):
-                probe, row = np.nonzero(shared.value @ directions(matrix(part["embedding"], dimensions)).T >= threshold)
-                other = probe_ids[probe] != part["vec_id"].to_numpy()[row]
-                np.add.at(links, probe[other], part["copies"].to_numpy()[row[other]])
-        yield pa.record_batch({"vec_id": probe_ids, "true_links": links}).filter(links > 0)
-
-    counts = nodes.mapInArrow(count_links, "vec_id long, true_links long").unionByName(found, allowMissingColumns=True)
-    share = F.coalesce(F.sum("links"), F.lit(0)) / F.sum("true_links")
-    recall = counts.groupBy("vec_id").agg(share.alias("share")).agg(F.avg("share")).first()[0]
-    return 1.0 if recall is None else recall
+        for part in (batch[rows] for batch in batches for rows in chunks(len(batch), BATCH)):
+            probe, row = np.nonzero(probes @ directions(matrix(part["embedding"], probes.shape[1])).T >= threshold)
+            other = probe_ids[probe] != part["vec_id"].to_numpy()[row]
+            np.add.at(links, probe[other], part["copies"].to_numpy()[row[other]])
+        yield pa.record_batch({"vec_id": probe_ids, "links": links}).filter(links > 0)
+
+    counts = nodes.mapInArrow(count_links, "vec_id long, links long").groupBy("vec_id")
+    return materialize(counts.agg(F.sum("links").alias("true_links")))
+
+
+def _audit(truth: DataFrame, decoys: DataFrame, found: DataFrame) -> Audit:
+    links = found.join(truth, "vec_id", "left_semi").groupBy("vec_id").agg(F.sum("links").alias("links"))
+    probes = truth.join(links, "vec_id", "left").join(decoys.select("vec_id", "copies"), "vec_id", "left")
+    share, is_real = F.coalesce("links", F.lit(0)) / F.col("true_links"), F.col("copies").isNull()
+    real, planted, trials = probes.agg(
+        F.avg(F.when(is_real, share)), F.avg(F.when(~is_real, share)), F.count_if(~is_real)
+    ).first()
+    return Audit(real, lower_bound(min(planted, 1.0), trials) if trials else 0.0)
+
+
+def _audited_links(
+    nodes: DataFrame, size: int, dimensions: int, threshold: float, settings: GraphSettings, min_recall: float
+) -> tuple[DataFrame, Audit]:
+    sampled = sample_vectors(nodes, CLUSTER_SAMPLE_ROWS)
+    sample = directions(matrix(sampled["embedding"], dimensions))
+    planted = directions(at_cosine(np.resize(sample, (DECOYS, dimensions)), threshold, settings.seed))
+    planted_ids = np.random.default_rng(settings.seed).integers(-(2**63), 2**63, DECOYS)
+    decoys = nodes.sparkSession.createDataFrame(pa.table({"vec_id": planted_ids, "embedding": list_rows(planted)}))
+    decoys = decoys.select("vec_id", F.col("embedding").cast("array<float>"), F.lit(0).alias("copies"))
+    decoys = materialize(decoys.join(nodes.select("vec_id"), "vec_id", "left_anti"))
+    probe_ids = np.concatenate([sampled["vec_id"].to_numpy()[:AUDIT_ROWS], planted_ids])
+    truth = _true_links(nodes, probe_ids, np.vstack([sample[:AUDIT_ROWS], planted]), threshold)
+
+    graph = _ShardedGraph(nodes.unionByName(decoys), size + DECOYS, sample, settings)
+    fitted = graph.margin_for(threshold, 1 - _ROUTING_SHARE * (1 - min_recall))
+    margin, beam = fitted if settings.margin is None else settings.margin, settings.beam
+    while beam < settings.shard_rows / 4 and lower_bound(1.0, DECOYS) >= min_recall:
+        found = graph.links(threshold, margin, beam)
+        audit = _audit(truth, decoys, found)
+        if all(figure is None or figure >= min_recall for figure in audit):
+            return found, audit
+        release(found)
+        margin, beam = max(1.5 * margin, fitted), 2 * beam
+    # A partner lies within this distance, and so do the borders of its home.
+    found = graph.links(threshold, math.sqrt(2 - 2 * threshold) + 1e-6, None)
+    return found, Audit(_audit(truth, decoys, found).audited_recall, 1.0)
 
 
 def near_duplicate_vectors(
@@ -213,52 +283,50 @@ def near_duplicate_vectors(
     settings: GraphSettings = GraphSettings(),
     min_recall: float = MIN_RECALL,
 ) -> DataFrame:
-    """One row per id: ``vec_id, n_links, component_id, kept, audited_recall``.
+    """One row per id: ``vec_id, n_links, component_id, kept, audited_recall, recall_bound``.
 
     ``n_links`` counts the other vectors found with a cosine of at least ``threshold``, and none is counted below it.
     ``component_id`` is the smallest id that links reach, and that vector is ``kept``. Clusters are fitted on at most
-    ``CLUSTER_SAMPLE_ROWS`` nodes and recall is audited on ``AUDIT_ROWS``, but every node is indexed and searched. If
-    recall stays below ``min_recall`` after ``MAX_ATTEMPTS``, the last result is returned with a warning.
+    ``CLUSTER_SAMPLE_ROWS`` nodes, but every node is indexed and searched.
 
-    Vectors that take no part (see :func:`checked_vectors`) link with nothing and are kept. An empty table gives
-    no rows.
+    ``audited_recall`` is the share of their links that ``AUDIT_ROWS`` sampled vectors found, and null if they have
+    none. ``recall_bound`` is a lower confidence limit for the hardest links, those at the threshold. Both reach
+    ``min_recall``; asking for 1 gives the exhaustive search at once.
+
+    Vectors that take no part (see :func:`checked_vectors`) link with nothing and are kept. Without any other, both
+    figures are null. An empty table gives no rows.
     """
-    rows, dimensions = checked_vectors(vectors)
-    fingerprint = F.struct(F.xxhash64("embedding").alias("first"), F.xxhash64(F.lit(1), "embedding").alias("second"))
-    rows = materialize(rows.withColumn("fingerprint", F.when(F.col("embedding").isNotNull(), fingerprint)))
-    nodes = rows.dropna().groupBy("fingerprint").agg(
-        F.min("vec_id").alias("vec_id"), F.first("embedding").alias("embedding"), F.count("*").alias("copies")
-    )
-    nodes, measured = materialize_and_measure(nodes, size=F.count("*"))
-
-    found, recall = nodes.sparkSession.createDataFrame([], _LINKS), 1.0
-    if measured["size"]:
-        points = nodes.select("vec_id", "embedding", "copies")
-        sample = sample_vectors(points, CLUSTER_SAMPLE_ROWS)
-        sampled = directions(matrix(sample["embedding"], dimensions))
-        for _ in range(MAX_ATTEMPTS):
-            found = _find_links(points, measured["size"], sampled, threshold, settings)
-            recall = _audit(points, found, sample[:AUDIT_ROWS], dimensions, threshold)
-            if recall >= min_recall:
-                break
-            settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
-        else:
-            warnings.warn(f"only {recall:.1%} of the audited links were found", stacklevel=2)
-
-    edges = found.select(F.col("vec_id").alias("a"), F.col("anchor").alias("b")).where("a != b")
-    linked = nodes.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
-    linked = linked.join(connected_components(edges).toDF("vec_id", "component"), "vec_id", "left")
-    linked = linked.select(
-        "fingerprint",
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "vec_id").alias("component_id"),
-    )
-    members = rows.select("vec_id", "fingerprint").join(materialize(linked), "fingerprint", "left")
-    component_id = F.coalesce("component_id", "vec_id")
-    return members.select(
-        "vec_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        component_id.alias("component_id"),
-        (component_id == F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
-    )
+    if not (0 < threshold <= 1 and 0 <= min_recall <= 1):
+        raise ValueError("threshold must lie in (0, 1] and min_recall in [0, 1]")
+    with scratch_scope(vectors.sparkSession) as keep:
+        rows, dimensions = checked_vectors(vectors)
+        hashes = F.xxhash64("embedding").alias("first"), F.xxhash64(F.lit(1), "embedding").alias("second")
+        rows = materialize(rows.withColumn("fingerprint", F.when(F.col("embedding").isNotNull(), F.struct(*hashes))))
+        nodes = rows.dropna().groupBy("fingerprint").agg(
+            F.min("vec_id").alias("vec_id"), F.first("embedding").alias("embedding"), F.count("*").alias("copies")
+        )
+        nodes, measured = materialize_and_measure(nodes, size=F.count("*"))
+
+        found, audit = nodes.sparkSession.createDataFrame(_LINKS.empty_table()), Audit()
+        if size := measured["size"]:
+            found, audit = _audited_links(nodes.drop("fingerprint"), size, dimensions, threshold, settings, min_recall)
+
+        edges = found.select(F.col("vec_id").alias("a"), F.col("anchor").alias("b")).where("a != b")
+        linked = nodes.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
+        linked = linked.join(connected_components(edges).toDF("vec_id", "component"), "vec_id", "left")
+        linked = linked.select(
+            "fingerprint",
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            F.coalesce("component", "vec_id").alias("component_id"),
+        )
+        members = rows.select("vec_id", "fingerprint").join(materialize(linked), "fingerprint", "left")
+        component_id = F.coalesce("component_id", "vec_id")
+        return keep(
+            members.select(
+                "vec_id",
+                F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                component_id.alias("component_id"),
+                (component_id == F.col("vec_id")).alias("kept"),
+                *(F.lit(figure).cast("double").alias(name) for name, figure in audit._asdict().items()),
+            )
+        )

@@ -1,71 +1,83 @@
 """A flat, robustly pruned proximity graph over the unit vectors of one shard (Subramanya et al., "DiskANN", 2019).
 
-A graph is a matrix with a row of neighbours per node, filled up with ``NONE``. Whole batches of searches advance
-together, so all work happens in array operations.
+Whole batches of searches advance together, so all work happens in array operations. Nodes that belong to searches are
+passed as two arrays, the rising number of each search and its node.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
+from trackterm.llm.vectors import chunks, pair_products, ranks_within
+
 NONE = -1
 BATCH = 256
 _EXPANDED_PER_STEP = 4
-_PAIRS_AT_ONCE = 32_768
 
+Pairs = tuple[np.ndarray, np.ndarray]
 
-def medoid(points: np.ndarray) -> int:
-    return int(np.argmax(points @ points.mean(axis=0)))
 
+class Graph(NamedTuple):
+    """The neighbours of node ``i`` are ``targets[offsets[i]:offsets[i + 1]]``, however many they are."""
 
-def pair_similarities(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    similarities = np.empty(len(rows), left.dtype)
-    for first in range(0, len(rows), _PAIRS_AT_ONCE):
-        part = slice(first, first + _PAIRS_AT_ONCE)
-        similarities[part] = np.einsum("ij,ij->i", left[rows[part]], right[columns[part]])
-    return similarities
+    offsets: np.ndarray
+    targets: np.ndarray
 
+    @classmethod
+    def undirected(cls, sources: np.ndarray, targets: np.ndarray, nodes: int) -> Graph:
+        edges = np.sort(np.concatenate([sources * nodes + targets, targets * nodes + sources]))
+        sources, targets = np.divmod(edges[np.diff(edges, prepend=NONE) > 0], nodes)
+        return cls(np.searchsorted(sources, np.arange(nodes + 1)), targets)
 
-def from_edges(sources: np.ndarray, targets: np.ndarray, nodes: int, max_degree: int) -> np.ndarray:
-    """The graph with these edges, of which each node keeps its first ``max_degree``."""
-    order = np.argsort(sources, kind="stable")
-    sources, targets = sources[order], targets[order]
-    slots = np.arange(len(sources)) - np.searchsorted(sources, sources)
-    kept = slots < max_degree
-    graph = np.full((nodes, slots[kept].max(initial=0) + 1), NONE, np.int32)
-    graph[sources[kept], slots[kept]] = targets[kept]
-    return graph
+    def neighbours(self, searches: np.ndarray, nodes: np.ndarray) -> Pairs:
+        counts = self.offsets[nodes + 1] - self.offsets[nodes]
+        places = np.arange(counts.sum()) + np.repeat(self.offsets[nodes + 1] - counts.cumsum(), counts)
+        return np.repeat(searches, counts), self.targets[places]
 
 
-def greedy_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int):
-    """For each query the ``beam`` nearest nodes met on the way from its row of ``entries``, and their similarities."""
+def medoid(points: np.ndarray) -> int:
+    return int(np.argmax(points @ points.mean(axis=0)))
+
+
+def from_medoid(points: np.ndarray, count: int, further: Pairs) -> Pairs:
+    """The entries of ``count`` searches: the medoid, and any ``further`` nodes."""
+    searches = np.concatenate([np.arange(count), further[0]])
+    order = np.argsort(searches, kind="stable")
+    return searches[order], np.concatenate([np.full(count, medoid(points)), further[1]])[order]
+
+
+def greedy_search(points: np.ndarray, graph: Graph, queries: np.ndarray, entries: Pairs, beam: int) -> Pairs:
+    """For each query a row of the ``beam`` nearest nodes met on the way from its entries, and their similarities."""
     rows = np.arange(len(queries))[:, None]
-    visit = np.zeros((len(queries), len(points)), np.int32)
-    nodes = np.full((len(queries), beam), NONE, np.int32)
+    visit = np.zeros(len(queries) * len(points), np.int32)
+    nodes = np.full((len(queries), beam), NONE)
     similarities = np.full(nodes.shape, -np.inf, points.dtype)
     is_open = np.zeros(nodes.shape, bool)
-    reached = entries
-    while True:
-        row, slot = np.nonzero((reached != NONE) & (visit[rows, reached] == 0))
-        node = reached[row, slot]
-        # A node that is reached twice in one step keeps one of its slots.
-        visit[row, node] = slot + 1
-        once = visit[row, node] == slot + 1
-        row, slot, node = row[once], slot[once], node[once]
-        measured = np.full(reached.shape, -np.inf, points.dtype)
-        measured[row, slot] = pair_similarities(queries, points, row, node)
-
-        merged = np.hstack([similarities, measured])
-        best = np.argsort(-merged, axis=1)[:, :beam]
-        similarities = merged[rows, best]
-        nodes = np.where(similarities > -np.inf, np.hstack([nodes, reached])[rows, best], NONE)
-        is_open = np.hstack([is_open, measured > -np.inf])[rows, best]
-        if not is_open.any():
-            return nodes, similarities
-        nearest_open = np.argsort(~is_open, axis=1, kind="stable")[:, :_EXPANDED_PER_STEP]
-        onward = np.where(is_open[rows, nearest_open][..., None], graph[nodes[rows, nearest_open]], NONE)
-        reached = onward.reshape(len(queries), -1)
-        is_open[rows, nearest_open] = False
+    search, node = entries
+    while len(search):
+        cells = search * len(points) + node
+        new = np.flatnonzero(visit[cells] == 0)
+        # A node that is reached twice in one step keeps one of its marks.
+        visit[cells[new]] = new + 1
+        new = new[visit[cells[new]] == new + 1]
+        search, node = search[new], node[new]
+        measured = pair_products(queries, points, search, node)
+        better = measured > similarities[search, -1]
+        search, slot = search[better], beam + ranks_within(search[better])
+
+        room = [(0, 0), (0, slot.max(initial=beam) + 1 - beam)]
+        nodes, is_open = np.pad(nodes, room, constant_values=NONE), np.pad(is_open, room)
+        similarities = np.pad(similarities, room, constant_values=-np.inf)
+        nodes[search, slot], similarities[search, slot], is_open[search, slot] = node[better], measured[better], True
+        best = np.argsort(-similarities, axis=1)[:, :beam]
+        nodes, similarities, is_open = nodes[rows, best], similarities[rows, best], is_open[rows, best]
+
+        search, slot = np.nonzero(is_open & (is_open.cumsum(axis=1) <= _EXPANDED_PER_STEP))
+        is_open[search, slot] = False
+        search, node = graph.neighbours(search, nodes[search, slot])
+    return nodes, similarities
 
 
 def robust_prune(points: np.ndarray, owners: np.ndarray, candidates: np.ndarray, degree: int, alpha: float):
@@ -78,7 +90,7 @@ def robust_prune(points: np.ndarray, owners: np.ndarray, candidates: np.ndarray,
     between = 1 - around @ around.transpose(0, 2, 1)
     distances = np.maximum(1 - np.einsum("ijk,ik->ij", around, points[owners]), 0)
     distances[(candidates == NONE) | (candidates == owners[:, None])] = np.inf
-    neighbours = np.full((len(owners), degree), NONE, np.int32)
+    neighbours = np.full((len(owners), degree), NONE)
     for slot in range(degree):
         nearest = distances.argmin(axis=1)
         chosen = candidates[rows, nearest]
@@ -88,46 +100,44 @@ def robust_prune(points: np.ndarray, owners: np.ndarray, candidates: np.ndarray,
 
 
 def build(points: np.ndarray, degree: int, beam: int, alpha: float, seed: int) -> np.ndarray:
-    """Start from a random graph, and twice rewire every node to what a search for it finds, with edges back."""
-    random = np.random.default_rng(seed)
-    graph = random.integers(len(points), size=(len(points), degree), dtype=np.int32)
-    start = medoid(points)
+    """A row of neighbours per node, filled up with ``NONE``.
+
+    Starting from a random graph, every node is twice rewired to what a search for it finds along edges in either
+    direction.
+    """
+    lists = np.random.default_rng(seed).integers(len(points), size=(len(points), degree))
     for _ in range(2):
-        order = random.permutation(len(points))
-        for batch in np.array_split(order, -(len(order) // -BATCH)):
-            entries = np.column_stack([np.full(len(batch), start), graph[batch]])
+        sources, slots = np.nonzero(lists != NONE)
+        graph = Graph.undirected(sources, lists[sources, slots], len(points))
+        for batch in chunks(len(points), BATCH):
+            owners = np.arange(batch.start, batch.stop)
+            entries = from_medoid(points, len(owners), (owners - batch.start, owners))
             found, _ = greedy_search(points, graph, points[batch], entries, beam)
-            graph[batch] = robust_prune(points, batch, np.hstack([found, graph[batch]]), degree, alpha)
-
-        sources, slots = np.nonzero(graph != NONE)
-        nearest_first = np.argsort(slots, kind="stable")
-        backward = from_edges(graph[sources, slots][nearest_first], sources[nearest_first], len(points), 2 * degree)
-        for batch in np.array_split(order, -(len(order) // -BATCH)):
-            graph[batch] = robust_prune(points, batch, np.hstack([graph[batch], backward[batch]]), degree, alpha)
-    return graph
+            lists[batch] = robust_prune(points, owners, np.hstack([found, lists[batch]]), degree, alpha)
+    return lists
 
 
 def range_search(
-    points: np.ndarray, graph: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int, radius: float
-) -> np.ndarray:
-    """A matrix that tells, for each query, which nodes were found with a similarity of at least ``radius``.
+    points: np.ndarray, graph: Graph, queries: np.ndarray, entries: Pairs, beam: int, radius: float
+) -> Pairs:
+    """The nodes that each query finds with a similarity of at least ``radius``.
 
     A greedy search leads into the range. From there the search expands through every node in range, so the number of
     results is not limited by the beam.
     """
     nodes, similarities = greedy_search(points, graph, queries, entries, beam)
-    row, slot = np.nonzero(similarities >= radius)
+    search, slot = np.nonzero(similarities >= radius)
     frontier = np.zeros((len(queries), len(points)), bool)
-    frontier[row, nodes[row, slot]] = True
+    frontier[search, nodes[search, slot]] = True
     found, seen = frontier.copy(), frontier.copy()
     while frontier.any():
-        # The extra last column takes the marks of ``NONE``.
-        reached = np.zeros((len(queries), len(points) + 1), bool)
-        for query in np.flatnonzero(frontier.any(axis=1)):
-            reached[query, graph[frontier[query]]] = True
-        row, node = np.nonzero(reached[:, :-1] & ~seen)
-        seen[row, node] = True
+        active, expanded = np.flatnonzero(frontier.any(axis=1)), np.flatnonzero(frontier.any(axis=0))
+        edges = np.zeros((len(expanded), len(points)), np.float32)
+        edges[graph.neighbours(np.arange(len(expanded)), expanded)] = 1
+        row, node = np.nonzero((frontier[active][:, expanded].astype(np.float32) @ edges > 0) & ~seen[active])
+        search = active[row]
+        seen[search, node] = True
         frontier[:] = False
-        frontier[row, node] = pair_similarities(queries, points, row, node) >= radius
+        frontier[search, node] = pair_products(queries, points, search, node) >= radius
         found |= frontier
-    return found
+    return np.nonzero(found)

@@ -34,11 +34,9 @@ def visit_shelves(
     would idle, and each lane gets its own copy of the shelf. A shelf that nobody visits is not shuffled at all.
     ``visits`` is computed twice, so it should be cheap.
     """
-    traffic, totals = materialize_and_measure(
-        visits.groupBy("shelf").count(), visits=F.sum("count"), lanes=F.sum(F.ceil(F.col("count") / lane_visits))
-    )
-    cores = visits.sparkSession.sparkContext.defaultParallelism
-    width = min(lane_visits, math.ceil((totals["visits"] or 1) / cores))
+    traffic, measured = materialize_and_measure(visits.groupBy("shelf").count(), visits=F.sum("count"))
+    total, cores = measured["visits"] or 1, visits.sparkSession.sparkContext.defaultParallelism
+    width = min(lane_visits, math.ceil(total / cores))
     lanes = Lookup(traffic.select("shelf", F.ceil(F.col("count") / width).alias("lanes")), ["shelf"])
     copies = lanes.join(shelves).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     dealt = lanes.join(visits).withColumn("lane", F.pmod(F.xxhash64("shelf", "query_id"), F.col("lanes")))
@@ -47,7 +45,7 @@ def visit_shelves(
         return search(shelf, visitors) if len(shelf) and len(visitors) else schema.empty_table()
 
     # A search costs far more per byte than adaptive execution assumes, so the number of tasks is fixed here.
-    tasks = max(cores, totals["lanes"] or 0)
+    tasks = math.ceil(total / width)
     # Both sides may stem from one table, and Spark tells their columns apart only once they are named anew.
     sides = (rows.toDF(*rows.columns).repartition(tasks, "shelf", "lane") for rows in (copies, dealt))
     left, right = (rows.groupBy("shelf", "lane") for rows in sides)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from trackterm.llm.texts import binary_array, list_array
 
+_CACHED_BYTES = 120 * 2**10
+
 
 def is_finite(vector: Column | str = "embedding") -> Column:
     """The vector is not null and has no null, infinite or NaN component."""
@@ -80,6 +82,20 @@ def chunks(rows: int, size: int) -> Iterator[slice]:
     return (slice(first, min(first + size, rows)) for first in range(0, rows, size))
 
 
+def pair_products(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The inner products of ``left[rows]`` and ``right[columns]``, in parts that stay in the processor's cache."""
+    products = np.empty(len(rows), left.dtype)
+    for part in chunks(len(rows), 1 + _CACHED_BYTES // (left.shape[1] * left.itemsize)):
+        products[part] = np.einsum("ij,ij->i", left.take(rows[part], 0), right.take(columns[part], 0))
+    return products
+
+
+def ranks_within(groups: np.ndarray) -> np.ndarray:
+    """The place of each element, from 0, within its run of equal values."""
+    places = np.arange(len(groups))
+    return places - np.maximum.accumulate(np.where(np.diff(groups, prepend=groups[:1]) != 0, places, 0))
+
+
 def norms(rows: np.ndarray) -> np.ndarray:
     """Euclidean lengths that neither overflow nor vanish for extreme components."""
     largest = np.abs(rows).max(axis=1, initial=np.finfo(np.float64).tiny)
