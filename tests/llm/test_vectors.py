@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from tests.comparison import assert_rows, rows_of
 from tests.llm.samples import components, exact_neighbours, gaussian, unusable_vectors, vectors_of
-from trackterm.llm import proximity_graph, queries
-from trackterm.llm.binary_codes import CONFIDENCE, CodeIndex, Quantizer
-from trackterm.llm.embedding_dedup import GraphSettings, near_duplicate_vectors
+from trackterm.llm import embedding_dedup, proximity_graph, queries
+from trackterm.llm.binary_codes import CodeIndex, cosine_bound, differing_bits, encode
+from trackterm.llm.clusters import ProductClusters
+from trackterm.llm.embedding_dedup import GraphSettings, at_cosine, near_duplicate_vectors
 from trackterm.llm.vectors import directions, random_isometry
+from trackterm.workspace import shared_folder
 
 
 def test_estimates_are_unbiased_and_keep_their_error_bound():
-    points, asked = gaussian(2000, 48) + 0.5, directions(gaussian(20, 48, 1).astype(float))
-    quantizer = Quantizer(points.mean(axis=0), random_isometry(48, 256, 0))
-    codes, distances, alignment = quantizer.encode(points.astype(float))
-    estimates, errors = quantizer.estimate(asked, quantizer.signs(codes), distances, alignment)
-    misses = (estimates - asked @ points.T) / errors
-    assert codes.shape == (2000, 32) and abs(misses.mean()) < 0.05 and (abs(misses) > CONFIDENCE).mean() < 0.005
+    points, asked, rotation = gaussian(2000, 48) + 0.5, gaussian(200, 48, 1), random_isometry(48, 256, 0)
+    (codes, alignment), (asked_codes, asked_alignment) = encode(points, rotation), encode(asked, rotation)
+    differing, both = differing_bits(asked_codes, codes), np.outer(asked_alignment, alignment)
+    assert (differing[0] == ((asked[0] @ rotation > 0) != (points @ rotation > 0)).sum(axis=1)).all()
+    low, estimates, high = (cosine_bound(differing, both, 256, deviations) for deviations in (-3, 0, 3))
+    cosines = directions(asked) @ directions(points).T
+    assert codes.nbytes == 2000 * 32 and abs(((estimates - cosines) / (high - low) * 6).mean()) < 0.05
+    assert ((cosines < low) | (cosines > high)).mean() < 0.005
 
 
 def test_neighbours_across_blocks_with_unequal_lengths_copies_and_unusable_rows(spark):
@@ -27,7 +33,7 @@ def test_neighbours_across_blocks_with_unequal_lengths_copies_and_unusable_rows(
     points[600:] = points[599]
     rows = [*enumerate(points), (0, points[0]), (None, points[1]), *unusable_vectors(1000, 24)]
     vectors = vectors_of(spark, rows)
-    found = CodeIndex(vectors).search(vectors.where("vec_id % 10 = 0 or vec_id > 999"), 7, 4.0, 40, 250)
+    found = CodeIndex(vectors, shelf_rows=250).search(vectors.where("vec_id % 10 = 0 or vec_id > 999"), 7, 4.0)
     assert_rows(found, exact_neighbours(points, range(0, 900, 10), 7))
 
 
@@ -48,7 +54,27 @@ def test_the_neighbour_query_has_a_high_recall(spark, data_root):
 def test_recall_is_measured_against_scoring_everything(spark):
     vectors = vectors_of(spark, list(enumerate(gaussian(3000, 256))))
     index, asked = CodeIndex(vectors), vectors.where("vec_id < 40")
-    assert index.recall(asked, 10, confidence=0.0) < 0.95 < index.recall(asked, 10)
+    assert index.audit(asked, 10, confidence=0.0).recall < 0.95 < index.audit(asked, 10).recall
+
+
+def test_a_larger_index_is_scanned_in_a_smaller_share_at_the_same_recall(spark):
+    shares = []
+    for size in (3_000, 30_000):
+        points = gaussian(size, 24)
+        vectors = vectors_of(spark, list(enumerate(points)))
+        index, asked = CodeIndex(vectors, shelf_rows=5_000), vectors.where("vec_id < 500")
+        shares.append(index.audit(asked, 5).scanned)
+    expected = {(query, row) for query, _, row, _ in exact_neighbours(points, range(500), 5)}
+    found = {(query, row) for query, _, row, _ in rows_of(index.search(asked, 5))}
+    assert len(found) == len(expected) and len(found & expected) >= 0.93 * len(expected)
+    assert shares[1] < 0.75 * shares[0] and shares[1] < 0.4
+
+
+def test_a_query_is_answered_although_most_others_have_another_length(spark):
+    points = gaussian(30, 4)
+    asked = vectors_of(spark, [(0, points[0]), (1, [1.0]), (2, [2.0])])
+    found = CodeIndex(vectors_of(spark, list(enumerate(points)))).search(asked, 3, list_recall=1)
+    assert_rows(found, exact_neighbours(points, [0], 3))
 
 
 def test_pruning_drops_a_candidate_that_lies_behind_a_nearer_one():
@@ -58,6 +84,21 @@ def test_pruning_drops_a_candidate_that_lies_behind_a_nearer_one():
     assert kept.tolist() == [[1, 3, -1]]
 
 
+def test_a_hub_keeps_all_its_edges():
+    graph = proximity_graph.Graph.undirected(np.r_[1:500, 0], np.r_[np.zeros(499, int), 1], 500)
+    assert graph.neighbours(np.array([0, 1]), np.array([0, 7]))[1].tolist() == [*range(1, 500), 0]
+
+
+def test_a_point_probes_the_home_of_every_point_within_the_margin():
+    points = directions(gaussian(400, 9).astype(float))
+    clusters = ProductClusters.fit(points, 100, 0)
+    homes, rows, probes = clusters.route(points, 0.6)
+    probed = set(zip(rows, probes))
+    near = np.argwhere(np.linalg.norm(points[:, None] - points, axis=2) <= 0.6)
+    assert {(row, homes[other]) for row, other in near} <= probed and len(probed) < 400 * 100
+    assert clusters.route(points, 0.0)[2].tolist() == homes.tolist()
+
+
 def planted_vectors() -> np.ndarray:
     """Unrelated vectors, pairs around the threshold, a family that outgrows a shard, copies, and a chain."""
     base = directions(gaussian(1200, 32))
@@ -79,21 +120,52 @@ def test_links_and_components_are_nearly_those_of_brute_force(spark, settings):
     linked = directions(points.astype(float)) @ directions(points.astype(float)).T >= 0.9
     true_links = linked.sum(axis=1) - 1
     smallest = components(list(range(len(points))), np.argwhere(np.triu(linked, 1)).tolist())
-    _, links, component, kept, recall = map(np.array, zip(*found[: len(points)]))
+    _, links, component, kept, recall, _ = map(np.array, zip(*found[: len(points)]))
     assert (links <= true_links).all() and links.sum() >= 0.98 * true_links.sum()
     assert recall[0] >= 0.95 and (links[:200][true_links[:200] > 0] > 0).mean() >= 0.95
     assert all(smallest[node] == smallest[name] <= name <= node for node, name in enumerate(component))
     assert (kept == (component == np.arange(len(points)))).all() and len(set(component[-8:])) == 1
 
 
-def test_a_failed_audit_widens_the_search(spark):
-    vectors = vectors_of(spark, list(enumerate(planted_vectors()[:1400])))
-    narrow = GraphSettings(shard_rows=50, overlap=1)
+def test_a_failed_audit_widens_the_search_on_the_same_graph(spark, monkeypatch):
+    vectors, searches = vectors_of(spark, list(enumerate(planted_vectors()[:1400]))), []
+    narrow, links = GraphSettings(shard_rows=100, overlap=1, margin=0.0), embedding_dedup._ShardedGraph.links
     assert near_duplicate_vectors(vectors, settings=narrow, min_recall=0).first().audited_recall < 0.9
-    assert near_duplicate_vectors(vectors, settings=narrow, min_recall=0.9).first().audited_recall >= 0.9
+    monkeypatch.setattr(embedding_dedup._ShardedGraph, "links", lambda *args: searches.append(args) or links(*args))
+    assert min(near_duplicate_vectors(vectors, settings=narrow, min_recall=0.9).first()[-2:]) >= 0.9
+    assert len(searches) > 1 and len({search[0] for search in searches}) == 1
+
+
+@pytest.mark.parametrize("size", [1_000, 30_000])
+def test_the_query_finds_rare_pairs_just_above_the_threshold(spark, tmp_path, size):
+    base = directions(gaussian(size, 64).astype(float))
+    points = np.vstack([base, at_cosine(base[:100], 0.902, 7), at_cosine(base[100:200], 0.898, 8)])
+    vectors_of(spark, list(enumerate(points))).write.parquet(f"{tmp_path}/embeddings.parquet")
+    tables = set(Path(shared_folder(spark)).rglob("stage-*"))
+    linked = rows_of(queries.near_duplicate_embeddings(spark, str(tmp_path)).where("n_links > 0"))
+    assert all(links == 1 and component == vec_id % size < 100 for vec_id, links, component, *_ in linked)
+    assert len(linked) >= 0.95 * 200 and linked[0][-1] >= 0.95
+    assert len(set(Path(shared_folder(spark)).rglob("stage-*")) - tables) == 1
+
+
+def test_the_exhaustive_search_equals_brute_force_and_links_at_exactly_the_threshold(spark):
+    # The first two have a cosine of exactly 9 / 10.
+    edge = np.pad([[1, 0, 0, 0], [9, 3, 3, 1], [8.999, -3, -3, -1]], [(0, 0), (28, 0)])
+    points = np.vstack([edge, planted_vectors()[::3]]).astype(np.float32)
+    linked = directions(points.astype(float)) @ directions(points.astype(float)).T >= 0.9
+    smallest = components(list(range(len(points))), np.argwhere(np.triu(linked, 1)).tolist())
+    found = near_duplicate_vectors(vectors_of(spark, list(enumerate(points))), min_recall=1)
+    expected = [(n, int(linked[n].sum()) - 1, name, name == n, 1.0, 1.0) for n, name in smallest.items()]
+    assert [row[1] for row in expected[:3]] == [1, 1, 0]
+    assert_rows(found, expected)
+
+
+def test_recall_that_no_link_can_show_is_null(spark):
+    found = near_duplicate_vectors(vectors_of(spark, list(enumerate(np.eye(3)))))
+    assert {(row[1], row[4], row[5] > 0.95) for row in rows_of(found)} == {(0, None, True)}
 
 
 def test_tables_without_usable_vectors_have_no_links(spark):
     assert near_duplicate_vectors(vectors_of(spark, [])).count() == 0
     found = near_duplicate_vectors(vectors_of(spark, [(1, None), (2, [0.0])]))
-    assert_rows(found, [(n, 0, n, True, 1.0) for n in (1, 2)])
+    assert_rows(found, [(n, 0, n, True, None, None) for n in (1, 2)])

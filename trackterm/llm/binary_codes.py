@@ -1,165 +1,327 @@
-"""Nearest neighbours by inner product, from randomly rotated one-bit codes with error bounds.
+"""Nearest neighbours by inner product, from randomly rotated one-bit codes with error bounds, in inverted lists.
 
-Each vector, less the corpus mean, is rotated at random and reduced to its signs. With its length and the cosine between
-it and its code, that gives an unbiased estimate of any inner product and a bound on the error (Gao and Long, "RaBitQ",
-SIGMOD 2024). Only vectors whose upper bound reaches the best found so far are scored on their originals.
+Each vector, less the centroid of its list, is rotated at random and reduced to its signs. The number of bits in which
+it differs from a query, corrected by its length and by how well both agree with their codes, estimates their inner
+product within a known error (after Gao and Long, "RaBitQ", SIGMOD 2024). Queries travel to the lists, in two rounds:
+
+1. In its nearest lists a query scores the vectors with the best estimates. The k-th best score is its *bar*.
+2. It visits every list whose upper bound reaches the bar, and scores there the vectors whose own upper bounds do.
+
+The bound of a list is the score of its centroid plus ``reach`` times its radius. A reach of 1 is certain, and the one
+that the wanted recall takes is found from the true neighbours of a few queries.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackterm.llm.texts import binary_array
-from trackterm.llm.vectors import checked_vectors, directions, matrix, norms, random_isometry, sample_vectors
+from trackterm.llm.clusters import MAX_CENTROIDS, k_means, nearest_centroid
+from trackterm.llm.shelves import rows_per_shelf, visit_shelves
+from trackterm.llm.texts import list_array, offsets_of
+from trackterm.llm.vectors import (
+    checked_vectors,
+    chunks,
+    directions,
+    entries,
+    matrix,
+    norms,
+    pack_rows,
+    pair_products,
+    random_isometry,
+    ranks_within,
+    sample_vectors,
+    unpack_rows,
+)
 from trackterm.operators.ranking import top_per_group
-from trackterm.workspace import materialize_and_measure
+from trackterm.workspace import materialize, materialize_and_measure, scratch_scope
 
 # Short vectors are rotated into this many dimensions, as the error falls with the square root of the bits.
 MIN_BITS = 256
 # The width of the error bound in standard deviations.
-CONFIDENCE = 3.0
-MEAN_SAMPLE_ROWS = 10_000
-# One task compares at most about this many queries with about this many indexed vectors.
-BLOCK_QUERIES = 8_192
-BLOCK_VECTORS = 16_384
-_QUERIES_AT_ONCE = 128
-_PAIRS_AT_ONCE = 16_384
-# A bound this wide excludes nothing, which turns the search into brute force.
-_CERTAIN = 1e30
+CONFIDENCE = 2.25
+# The share of the true neighbours whose lists are visited.
+LIST_RECALL = 0.96
+SAMPLE_ROWS_PER_LIST = 16
+AUDIT_QUERIES = 200
+# The nearest lists of a query hold at least this many vectors per result.
+NEAR_ROWS_PER_RESULT = 200
+_PAIRS_AT_ONCE = 2**18
+_WORDS_AT_ONCE = 15_000
+_ROWS_AT_ONCE = 1_024
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
+Scored = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def encode(vectors: np.ndarray, rotation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rotated signs of each vector as 64-bit words, and the cosine between the vector and those signs."""
+    rotated = directions(vectors).astype(np.float32) @ rotation
+    alignment = np.abs(rotated).sum(axis=1, dtype=float) / math.sqrt(rotated.shape[1])
+    return np.packbits(rotated > 0, axis=1).view(np.uint64), np.where(alignment > 0, alignment, 1.0)
+
+
+def differing_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The Hamming distance of every code on the left to every code on the right."""
+    counts, words = np.zeros((len(left), len(right)), np.uint16), right.T.copy()
+    with np.errstate():
+        # With its usual buffer, NumPy copies short rows before it works on them.
+        np.setbufsize(16)
+        for part in chunks(len(left), 1 + _WORDS_AT_ONCE // len(right)):
+            for own, other in zip(left[part].T, words):
+                counts[part] += np.bitwise_count(own[:, None] ^ other).astype(np.uint16)
+    return counts
+
+
+def cosine_bound(differing: np.ndarray, alignment: np.ndarray, bits: int, deviations: float) -> np.ndarray:
+    """The estimated cosine, raised by some standard errors. ``alignment`` is the product of those of both codes."""
+    agreement = 1 - differing * (2 / bits) + deviations * np.sqrt(np.maximum(1 - alignment**2, 0) / (bits - 1))
+    return np.sin(np.clip(agreement / alignment, -np.pi / 2, np.pi / 2))
+
+
+def _top(parts: Iterable[Scored], k: int) -> Scored:
+    """The ``k`` highest of each query among ``(query, vector, score)``; ties go to the smaller vector."""
+    query, vector, score = map(np.concatenate, zip(*parts))
+    order = np.lexsort((vector, -score, query))
+    best = order[ranks_within(query[order]) < k]
+    return query[best], vector[best], score[best]
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+
 
 @dataclass(frozen=True)
-class Quantizer:
-    center: np.ndarray
+class _Lists:
+    """The lists lie end to end between ``bounds``, and are cut into shelves, so a crowded list spans many."""
+
+    centroids: np.ndarray
     rotation: np.ndarray
+    radii: np.ndarray
+    bounds: np.ndarray
+    shelf_rows: int
+
+    def reach_needed(self, queries: np.ndarray, bars: np.ndarray, k: int) -> np.ndarray:
+        """Per query and list, the least reach at which the list is visited."""
+        expected, sizes = directions(queries) @ self.centroids.T, np.diff(self.bounds)
+        gaps = (bars / norms(queries))[:, None] - expected
+        needed = np.divide(gaps, self.radii, out=np.where(gaps > 0, np.inf, 0), where=self.radii > 0)
+        order = np.argsort(-expected, axis=1)
+        query, place = np.nonzero(sizes[order].cumsum(axis=1) - sizes[order] < NEAR_ROWS_PER_RESULT * k)
+        needed[query, order[query, place]] = 0
+        return np.where(sizes > 0, needed, np.inf)
+
+    def route(self, k: int, reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each query once per shelf that it needs, with the ``lists`` to scan there and their number of ``codes``."""
+        for asked in (batch[rows] for batch in batches for rows in chunks(len(batch), _ROWS_AT_ONCE // 8)):
+            queries = matrix(asked["embedding"], self.centroids.shape[1])
+            query, chosen = np.nonzero(self.reach_needed(queries, asked["bar"].to_numpy(), k) <= reach)
+            first, last = self.bounds[chosen] // self.shelf_rows, (self.bounds[chosen + 1] - 1) // self.shelf_rows
+            pair = np.repeat(np.arange(len(chosen)), last - first + 1)
+            query, chosen, shelf = query[pair], chosen[pair], first[pair] + ranks_within(pair)
+            ends = np.clip(self.bounds[[chosen, chosen + 1]], shelf * self.shelf_rows, (shelf + 1) * self.shelf_rows)
+            starts = np.flatnonzero(np.diff(query, prepend=-1) | np.diff(shelf, prepend=-1))
+            lists = list_array(chosen.astype(np.int16), np.append(starts, len(chosen)))
+            added = [shelf[starts], lists, np.add.reduceat(ends[1] - ends[0], starts)]
+            columns = [*asked.take(query[starts]).columns, *added]
+            yield pa.record_batch(columns, [*asked.column_names, "shelf", "lists", "codes"])
+
+
+class _Visit:
+    """One shelf and the queries that have come to it."""
+
+    def __init__(self, lists: _Lists, shelf: pa.Table, visitors: pa.Table):
+        self.centroids, self.bits = lists.centroids, lists.rotation.shape[1]
+        shelf = shelf.sort_by([("list", "ascending"), ("vec_id", "ascending")])
+        self.list_of, self.ids = shelf["list"].to_numpy(), shelf["vec_id"].to_numpy()
+        self.codes = unpack_rows(shelf["code"], np.uint64)
+        self.distance, self.alignment = shelf["distance"].to_numpy(), shelf["alignment"].to_numpy()
+        self.vectors, self.queries = (matrix(rows["embedding"], len(lists.rotation)) for rows in (shelf, visitors))
+        self.query_ids, self.bars = visitors["query_id"].to_numpy(), visitors["bar"].to_numpy()
+        self.query_codes, self.query_alignment = encode(self.queries, lists.rotation)
+        self.lengths, self.wanted = norms(self.queries), entries(visitors["lists"])
+
+    def _scan(self) -> Iterator[tuple[np.ndarray, slice, np.ndarray, np.ndarray]]:
+        """Per block: some queries, the rows of a list that they want, its centroid's scores, and the differing bits."""
+        visitor, wanted = self.wanted
+        order = np.argsort(wanted, kind="stable")
+        numbers, firsts = np.unique(wanted[order], return_index=True)
+        for number, asking in zip(numbers, np.split(visitor[order], firsts[1:])):
+            first, last = np.searchsorted(self.list_of, [number, number + 1])
+            expected = self.queries @ self.centroids[number]
+            for part in chunks(len(asking), 1 + _PAIRS_AT_ONCE // (last - first)) if first < last else ():
+                differing = differing_bits(self.query_codes[asking[part]], self.codes[first:last])
+                yield asking[part], slice(first, last), expected, differing
 
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Packed signs, distances from the centre, and the cosine between each residual and its code."""
-        residuals = vectors - self.center
-        rotated = directions(residuals) @ self.rotation
-        alignment = np.abs(rotated).sum(axis=1) / math.sqrt(rotated.shape[1])
-        return np.packbits(rotated > 0, axis=1), norms(residuals), np.where(alignment > 0, alignment, 1.0)
-
-    def signs(self, codes: np.ndarray) -> np.ndarray:
-        """The codes as unit vectors."""
-        return (np.unpackbits(codes, axis=1) * np.float32(2) - 1) / np.float32(math.sqrt(self.rotation.shape[1]))
-
-    def estimate(self, queries: np.ndarray, signs: np.ndarray, distances: np.ndarray, alignment: np.ndarray):
-        """Estimated inner products of unit queries with every vector, and each vector's standard error."""
-        agreement = (queries @ self.rotation).astype(np.float32) @ signs.T
-        error = distances * np.sqrt(np.maximum(alignment**-2 - 1, 0) / (signs.shape[1] - 1))
-        return agreement * (distances / alignment) + (queries @ self.center)[:, None], error
-
-
-def _exact(queries: np.ndarray, vectors: np.ndarray, query: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    """Summed row by row, so that equal vectors tie exactly wherever they lie."""
-    parts = (slice(first, first + _PAIRS_AT_ONCE) for first in range(0, len(query), _PAIRS_AT_ONCE))
-    sums = ((queries[query[part]] * vectors[vector[part]]).sum(axis=1) for part in parts)
-    return np.concatenate([np.empty(0), *sums])
-
-
-def _search_block(asked: pa.Table, indexed: pa.Table, quantizer: Quantizer, k: int, confidence: float) -> pa.Table:
-    dimensions = len(quantizer.center)
-    vectors, vec_ids = matrix(indexed["embedding"], dimensions), indexed["vec_id"].to_numpy()
-    codes = np.frombuffer(b"".join(indexed["code"].to_numpy()), np.uint8).reshape(len(vec_ids), -1)
-    signs, scalars = quantizer.signs(codes), [indexed[name].to_numpy() for name in ("distance", "alignment")]
-    found = []
-    for batch in asked.to_batches(_QUERIES_AT_ONCE):
-        queries, query_ids = matrix(batch["embedding"], dimensions), batch["vec_id"].to_numpy()
-        estimates, errors = quantizer.estimate(directions(queries), signs, *scalars)
-        own = query_ids[:, None] == vec_ids
-        estimates[own] = -np.inf
-
-        # The k-th best exact score among the most promising vectors is a floor for the k-th best of all.
-        bar = np.full(len(queries), -np.inf)
-        if len(vec_ids) > 2 * k:
-            promising = np.argpartition(estimates, -2 * k, axis=1)[:, -2 * k :]
-            scores = _exact(queries, vectors, np.repeat(np.arange(len(queries)), 2 * k), promising.ravel())
-            bar = np.sort(scores.reshape(promising.shape), axis=1)[:, -k] / norms(queries)
-        reaches = estimates + confidence * errors >= (bar - 1e-6 * np.abs(bar))[:, None]
-        query, vector = np.nonzero(reaches & ~own)
-
-        scores = _exact(queries, vectors, query, vector)
-        order = np.lexsort((vec_ids[vector], -scores, query))
-        best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-        found.append(pa.table([query_ids[query[best]], vec_ids[vector[best]], scores[best]], schema=_FOUND))
-    return pa.concat_tables(found)
+    def _offset(self, query: np.ndarray, row: np.ndarray, differing: np.ndarray, deviations: float) -> np.ndarray:
+        """What a vector is estimated to add to the score of its centroid."""
+        cosine = cosine_bound(differing, self.query_alignment[query] * self.alignment[row], self.bits, deviations)
+        return self.lengths[query] * self.distance[row] * cosine
+
+    def _exact(self, query: np.ndarray, row: np.ndarray, k: int) -> Scored:
+        scores = pair_products(self.queries, self.vectors, query, row)
+        counts = (self.query_ids[query] != self.ids[row]) & (scores >= self.bars[query])
+        return _top([(self.query_ids[query[counts]], self.ids[row[counts]], scores[counts])], k)
+
+    def most_promising(self, k: int) -> Iterator[Scored]:
+        estimated = []
+        for asking, rows, expected, differing in self._scan():
+            closest = np.argsort(differing, axis=1, kind="stable")[:, : k + 1]
+            query, row = np.repeat(asking, closest.shape[1]), rows.start + closest.ravel()
+            offset = self._offset(query, row, np.take_along_axis(differing, closest, axis=1).ravel(), 0)
+            estimated.append((query, row, expected[query] + offset))
+        if estimated:
+            yield self._exact(*_top(estimated, 2 * k)[:2], k)
+
+    def within_bounds(self, k: int, confidence: float) -> Iterator[Scored]:
+        bars = self.bars - 1e-9 * np.abs(self.bars)
+        # At its most hopeful alignment, every count of bits allows this cosine. That sifts the codes in whole numbers.
+        extremes = [[pick(self.query_alignment) * pick(self.alignment)] for pick in (np.min, np.max)]
+        allowed = cosine_bound(np.arange(self.bits + 1), np.array(extremes), self.bits, confidence).max(axis=0)
+        for asking, rows, expected, differing in self._scan():
+            gaps = (bars[asking] - expected[asking]) / self.lengths[asking]
+            limits = np.searchsorted(-allowed.clip(0) * self.distance[rows].max(), -gaps, side="right")
+            cells = np.flatnonzero(differing < limits.astype(np.uint16)[:, None])
+            place = cells // differing.shape[1]
+            query, row = asking[place], rows.start + cells - place * differing.shape[1]
+            reaches = expected[query] + self._offset(query, row, differing.take(cells), confidence) >= bars[query]
+            yield self._exact(query[reaches], row[reaches], k)
+
+
+def _search_shelf(lists: _Lists, k: int, confidence: float | None, shelf: pa.Table, visitors: pa.Table) -> pa.Table:
+    visit = _Visit(lists, shelf, visitors)
+    found = list(visit.most_promising(k) if confidence is None else visit.within_bounds(k, confidence))
+    return pa.table(list(_top(found, k)), schema=_FOUND) if found else _FOUND.empty_table()
+
+
+class Audit(NamedTuple):
+    """The share of the true neighbours that a search finds, and that of the codes it reads; None without any."""
+
+    recall: float | None
+    scanned: float | None
 
 
 class CodeIndex:
-    """The codes of all usable vectors, as the table ``(vec_id, embedding, code, distance, alignment)``.
+    """All usable vectors as the table ``(shelf, list, vec_id, embedding, code, distance, alignment)``.
 
-    Only the mean is fitted, on at most ``MEAN_SAMPLE_ROWS`` vectors. See :func:`checked_vectors` for null, zero,
-    non-finite and repeated rows.
+    There are as many lists as a list has vectors, up to ``MAX_CENTROIDS``, and their centroids are fitted on
+    ``SAMPLE_ROWS_PER_LIST`` vectors each. See :func:`checked_vectors` for null, zero, non-finite and repeated rows.
     """
 
-    def __init__(self, vectors: DataFrame, seed: int = 0):
-        rows, dimensions = checked_vectors(vectors)
-        rows = rows.where(F.col("embedding").isNotNull())
-        sample = matrix(sample_vectors(rows, MEAN_SAMPLE_ROWS)["embedding"], dimensions)
-        bits = max(MIN_BITS, 64 * math.ceil(dimensions / 64))
-        center = (sample / max(len(sample), 1)).sum(axis=0)
-        self.quantizer = quantizer = Quantizer(center, random_isometry(dimensions, bits, seed))
+    def __init__(self, vectors: DataFrame, seed: int = 0, shelf_rows: int | None = None):
+        with scratch_scope(vectors.sparkSession) as keep:
+            rows, dimensions = checked_vectors(vectors)
+            rows, measured = materialize_and_measure(rows.dropna(), rows=F.count("*"))
+            self.size: int = measured["rows"]
+            count = min(math.isqrt(self.size), MAX_CENTROIDS)
+            sample = matrix(sample_vectors(rows, count * SAMPLE_ROWS_PER_LIST)["embedding"], dimensions)
+            centroids = k_means(sample, count, seed) if count else np.zeros((1, dimensions))
+            bits = max(MIN_BITS, 64 * math.ceil(dimensions / 64))
+            rotation = random_isometry(dimensions, bits, seed).astype(np.float32)
 
-        @F.arrow_udf("struct<code: binary, distance: double, alignment: double>")
-        def encode(embeddings: pa.Array) -> pa.Array:
-            codes, distances, alignment = quantizer.encode(matrix(embeddings, dimensions))
-            packed = binary_array(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1]).cast(pa.binary())
-            return pa.StructArray.from_arrays([packed, distances, alignment], ["code", "distance", "alignment"])
+            @F.arrow_udf("struct<list: int, code: binary, distance: double, alignment: double>")
+            def quantize(embeddings: pa.Array) -> pa.Array:
+                exact = matrix(embeddings, dimensions)
+                nearest = nearest_centroid(exact, centroids)
+                residuals = exact - centroids[nearest]
+                codes, alignment = encode(residuals, rotation)
+                columns = [nearest, pack_rows(codes), norms(residuals), alignment]
+                return pa.StructArray.from_arrays(columns, ["list", "code", "distance", "alignment"])
 
-        coded = rows.withColumn("coded", encode("embedding")).select("vec_id", "embedding", "coded.*")
-        self.table, measured = materialize_and_measure(coded, rows=F.count("*"))
-        self.size: int = measured["rows"]
+            coded = keep(rows.withColumn("coded", quantize("embedding")).select("vec_id", "embedding", "coded.*"))
+
+        sizes, radii = np.zeros(len(centroids), np.int64), np.zeros(len(centroids))
+        for number, size, radius in coded.groupBy("list").agg(F.count("*"), F.max("distance")).collect():
+            sizes[number], radii[number] = size, radius
+        self._lists = _Lists(centroids, rotation, radii, offsets_of(sizes), shelf_rows or rows_per_shelf(dimensions))
+        bounds = F.from_json(F.lit(str(self._lists.bounds.tolist())), "array<long>")
+        first, last = F.get(bounds, F.col("list")), F.get(bounds, F.col("list") + 1)
+        place = first + F.pmod(F.xxhash64("vec_id"), last - first)
+        self.table = coded.withColumn("shelf", F.floor(place / self._lists.shelf_rows))
 
     def search(
-        self,
-        queries: DataFrame,
-        k: int,
-        confidence: float = CONFIDENCE,
-        block_queries: int = BLOCK_QUERIES,
-        block_vectors: int = BLOCK_VECTORS,
+        self, queries: DataFrame, k: int, confidence: float = CONFIDENCE, list_recall: float = LIST_RECALL
     ) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the ``k`` vectors of largest inner product found for each query.
 
         Scores are exact, in double precision, and ties go to the smaller id. A query never finds its own id, finds all
-        vectors if there are fewer than ``k``, and finds nothing if it is not usable itself. Blocks of queries meet
-        blocks of the index, both by a hash of the id, so copies of one vector do not crowd a task.
+        vectors if there are fewer than ``k``, and finds nothing if it is not usable itself or has another length than
+        the indexed vectors. Without queries or without vectors there are no rows.
         """
-        if k < 1:
-            raise ValueError("k must be positive")
-        quantizer = self.quantizer
-        queries, _ = checked_vectors(queries)
-        queries = queries.where(F.array_size("embedding") == len(quantizer.center))
-        queries, measured = materialize_and_measure(queries, rows=F.count("*"))
-        query_blocks = max(1, math.ceil(measured["rows"] / block_queries))
-        index_blocks = max(1, math.ceil(self.size / block_vectors))
-
-        def tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-            rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int"))
-            rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-            return rows.groupBy("query_block", "index_block")
-
-        def search_tile(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-            if not len(asked) or not len(indexed):
-                return _FOUND.empty_table()
-            return _search_block(asked, indexed, quantizer, k, confidence)
-
-        tiles = tiled(queries, "query_block", query_blocks, "index_block", index_blocks).cogroup(
-            tiled(self.table, "index_block", index_blocks, "query_block", query_blocks)
-        )
-        found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
-        best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-        return best.select("query_id", "rank", "vec_id", "score")
-
-    def recall(self, queries: DataFrame, k: int, confidence: float = CONFIDENCE) -> float:
-        """The share of the true neighbours of ``queries`` that a search finds; 1 if there are none."""
-        found = self.search(queries, k, confidence).select("query_id", "vec_id", F.lit(1).alias("found"))
-        true = self.search(queries, k, _CERTAIN).join(found, ["query_id", "vec_id"], "left")
-        return true.agg(F.coalesce(F.try_divide(F.count("found"), F.count("*")), F.lit(1.0))).first()[0]
+        with scratch_scope(queries.sparkSession) as keep:
+            return keep(self._search(self._usable(queries), k, confidence, list_recall)[0])
+
+    def audit(
+        self, queries: DataFrame, k: int, confidence: float = CONFIDENCE, list_recall: float = LIST_RECALL
+    ) -> Audit:
+        """Run a search, and hold it against brute force on a fresh sample of ``AUDIT_QUERIES`` of its queries."""
+        with scratch_scope(queries.sparkSession):
+            asked = self._usable(queries)
+            found, visits = self._search(asked, k, confidence, list_recall)
+            probes = asked.orderBy(F.desc(F.xxhash64("query_id"))).limit(AUDIT_QUERIES).toArrow()
+            true = self._brute_force(probes, k).select("query_id", "vec_id").join(found, ["query_id", "vec_id"], "left")
+            recall = true.agg(F.try_divide(F.count("rank"), F.count("*"))).first()[0]
+            return Audit(recall, visits.agg(F.try_divide(F.sum("codes"), F.lit(asked.count() * self.size))).first()[0])
+
+    def _usable(self, queries: DataFrame) -> DataFrame:
+        rows, _ = checked_vectors(queries, self._lists.centroids.shape[1])
+        return materialize(rows.dropna().toDF("query_id", "embedding"))
+
+    def _search(self, asked: DataFrame, k: int, confidence: float, list_recall: float) -> tuple[DataFrame, DataFrame]:
+        """The result, and the visits of the second round."""
+        if k < 1 or not 0 <= list_recall <= 1:
+            raise ValueError("k must be positive, and list_recall must lie in [0, 1]")
+        lists = self._lists
+
+        def routed(queries: DataFrame, reach: float) -> DataFrame:
+            schema = f"{queries.schema.toDDL()}, shelf long, lists array<short>, codes long"
+            return queries.mapInArrow(lambda batches: lists.route(k, reach, batches), schema)
+
+        def answered(visits: DataFrame, deviations: float | None) -> DataFrame:
+            search = partial(_search_shelf, lists, k, deviations)
+            return visit_shelves(self.table, visits, search, _FOUND, lists.shelf_rows)
+
+        nearest = routed(asked.withColumn("bar", F.lit(math.inf)), 0.0).withColumn("bar", F.lit(-math.inf))
+        first = materialize(_best(answered(nearest, None), k))
+        bars = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("bar"))
+        barred = materialize(asked.join(bars, "query_id", "left").fillna(-math.inf, ["bar"]))
+        visits = routed(barred, self._reach(barred, k, list_recall))
+        found = answered(visits, confidence).unionByName(first.drop("rank")).groupBy("query_id", "vec_id")
+        best = _best(found.agg(F.max("score").alias("score")), k)
+        return best.select("query_id", "rank", "vec_id", "score"), visits
+
+    def _reach(self, barred: DataFrame, k: int, list_recall: float) -> float:
+        """The least reach at which sampled queries visit the lists of that share of their true neighbours."""
+        if list_recall == 1:
+            return 1.0
+        probes = barred.orderBy(F.xxhash64("query_id")).limit(AUDIT_QUERIES).toArrow().sort_by("query_id")
+        true = self._brute_force(probes, k).toArrow()
+        queries = matrix(probes["embedding"], self._lists.centroids.shape[1])
+        needed = self._lists.reach_needed(queries, probes["bar"].to_numpy(), k).clip(0, 1)
+        needed = needed[np.searchsorted(probes["query_id"], true["query_id"]), true["list"].to_numpy()]
+        return float(np.quantile(needed, list_recall, method="higher")) if len(needed) else 1.0
+
+    def _brute_force(self, probes: pa.Table, k: int) -> DataFrame:
+        """The true neighbours of a few queries, with their lists."""
+        query_ids, queries = probes["query_id"].to_numpy(), matrix(probes["embedding"], self._lists.centroids.shape[1])
+
+        def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                batch = batch.sort_by("vec_id")
+                scores, kth = queries @ matrix(batch["embedding"], queries.shape[1]).T, -min(k + 1, len(batch))
+                query, row = np.nonzero(scores >= np.partition(scores, kth, axis=1)[:, [kth]])
+                query, row, score = _top([(query, row, scores[query, row])], k + 1)
+                rows = batch.select(["vec_id", "list"]).take(row)
+                yield pa.record_batch([query_ids[query], score, *rows.columns], ["query_id", "score", "vec_id", "list"])
+
+        vectors = self.table.select("vec_id", "list", "embedding")
+        scored = vectors.mapInArrow(score_all, "query_id long, score double, vec_id long, list int")
+        return _best(scored.where(F.col("query_id") != F.col("vec_id")), k)
