@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import textwrap
+from collections import defaultdict
+from functools import reduce
 
 import pyarrow as pa
 
@@ -46,19 +48,56 @@ def test_replies_find_their_parents(spark):
     assert_rows(linked.select("message_id", "parent_id"), parents.items())
 
     turns = conversations(linked)
-    paths = {3: [1, 3], 5: [1, 2, 4, 5], 6: [1, 2, 6], 7: [7], 8: [8]}
-    expected = [(name, turn, message) for name, path in paths.items() for turn, message in enumerate(path)]
-    assert_rows(turns.select("conversation_id", "turn", "message_id"), expected)
-    chat = f"<|im_start|>user\n{question}<|im_end|>\n<|im_start|>assistant\nYes.<|im_end|>\n"
-    assert rows_of(transcripts(turns).where("conversation_id = 3")) == [(3, 0, chat)]
+    places = {1: (1, 0), 2: (1, 1), 3: (1, 1), 4: (1, 2), 5: (1, 3), 6: (1, 2), 7: (7, 0), 8: (8, 0)}
+    assert_rows(turns.select("message_id", "conversation_id", "turn"), [(n, *place) for n, place in places.items()])
+    branches = {row[1]: row for row in rows_of(transcripts(turns))}
+    assert branches.keys() == {1, 3, 6, 7, 8} and branches[3] == (1, 3, 0, 1, "<|im_start|>assistant\nYes.<|im_end|>\n")
+    main = zip(["user", "assistant", "user", "user"], [question, answer, "Yes.", "Good."])
+    assert branches[1][4] == "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in main)
 
 
-def test_a_long_thread_comes_back_in_order_and_without_quotes(spark):
-    said = [prose(12, turn) for turn in range(37)]
-    rows = [(900 - n, n, "user", (quoted(said[n - 1]) if n else "") + text) for n, text in enumerate(said)]
-    turns = conversations(link_replies(messages_of(spark, rows)))
-    assert_rows(turns.select("conversation_id", "turn", "text"), [(864, *turn) for turn in enumerate(said)])
-    assert transcripts(turns, turns_per_part=10).count() == 4
+def thread(first_id: int, said: list[str], levels: int) -> list[tuple]:
+    """Messages that each quote the ``levels`` before them."""
+    recent = (said[max(turn - levels, 0) : turn + 1] for turn in range(len(said)))
+    texts = (reduce(lambda earlier, text: quoted(earlier) + text, turns) for turns in recent)
+    return [(first_id + turn, turn, "user", text) for turn, text in enumerate(texts)]
+
+
+def test_dialogues_that_share_turns_are_never_spliced_and_wordless_turns_keep_their_thread(spark):
+    rows = [
+        *thread(10, ["How do I bake bread?", "Shall I explain?", "Yes please.", "Bake it at 220 degrees."], 3),
+        *thread(20, ["How do I fix my bike?", "Shall I explain?", "Yes please.", "Take the wheel off."], 3),
+        # With two levels the last replies of these fit both dialogues.
+        *thread(30, ["Which tea?", "Do you want a list?", "Gladly.", "Green or black."], 2),
+        *thread(40, ["Which train?", "Do you want a list?", "Gladly.", "The slow one."], 2),
+        *thread(50, ["Lunch at noon?", "👍", "", "See you."], 2),
+        *thread(60, ["🙂", "What is so funny?"], 1),
+        # Its parent is lost, and the only message with those words said them about something else.
+        (70, 9, "user", quoted(quoted("Which film?") + "The slow one.") + "Too long."),
+    ]
+    without_parent = {10, 20, 30, 40, 50, 60, 33, 43, 70}
+    expected = [(n, None if n in without_parent else n - 1, n in (33, 43)) for n, *_ in rows]
+    assert_rows(link_replies(messages_of(spark, rows)).select("message_id", "parent_id", "is_ambiguous"), expected)
+
+
+def test_a_long_thread_with_side_replies_comes_back_in_order_with_each_message_once(spark):
+    said = [prose(12, turn) for turn in range(1000)]
+    asides = [(turn, turn + 1, "user", quoted(text) + "Aside.") for turn, text in enumerate(said)]
+    turns = conversations(link_replies(messages_of(spark, thread(5000, said, 1) + asides)))
+    expected = [(5000, *turn) for turn in enumerate(said)] + [(5000, turn + 1, "Aside.") for turn in range(1000)]
+    assert_rows(turns.select("conversation_id", "turn", "text"), expected)
+    assert transcripts(turns, turns_per_part=300).where("branch_id = 5000").count() == 4
+
+
+def test_a_whole_table_of_conversations_comes_back_from_its_quotations(spark, data_root):
+    dialogues = defaultdict(list)
+    stored = spark.read.parquet(f"{data_root}/sf0.01/conversations.parquet").select("conv_id", "turn", "text")
+    for name, _, text in sorted(rows_of(stored)):
+        dialogues[name].append(text.strip())
+    numbered = {1000 * number: said for number, said in enumerate(dialogues.values())}
+    mail = messages_of(spark, [row for first_id, said in numbered.items() for row in thread(first_id, said, 4)])
+    expected = [(first_id, *turn) for first_id, said in numbered.items() for turn in enumerate(said)]
+    assert_rows(conversations(link_replies(mail)).select("conversation_id", "turn", "text"), expected)
 
 
 def test_odd_messages(spark):
@@ -73,5 +112,5 @@ def test_odd_messages(spark):
         (5, 1, "assistant", quoted(long)),
     ]
     expected = [(1, None, "user", "", 2), (3, None, "user", long, 2), (5, 3, "assistant", "", 1)]
-    assert_rows(link_replies(messages_of(spark, rows)), expected)
+    assert_rows(link_replies(messages_of(spark, rows)), [(*row, False) for row in expected])
     assert conversations(link_replies(messages_of(spark, []))).count() == 0

@@ -1,35 +1,44 @@
 """Turning mail and forum messages into chat conversations, by finding the message that each one quotes.
 
-Archives often lose their reply headers, but a reply still carries its parent as ``>`` lines. Quoted passages are
-normalised, hashed and joined to the messages that first wrote them. Each reply goes to the message that explains most
-of its nearest quote level, and every path from a first message to a last reply becomes one conversation.
+Archives often lose their reply headers, but a reply still carries its parent as ``>`` lines, and the parent's own quotes
+one level deeper. All those levels are normalised and hashed as one *chain*, which is joined to the messages that begin
+with it. Where a quote was trimmed or its source is lost, its sentences vote instead. A reply that fits several messages
+is marked and not linked, because a guess would splice two dialogues into one that never took place.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
-from trackterm.workspace import materialize, materialize_and_measure
+from trackterm.llm.texts import text_slices
+from trackterm.operators.graphs import resolve_roots
+from trackterm.operators.joins import lookup_join
+from trackterm.operators.ranking import top_per_group
+from trackterm.workspace import materialize, materialize_and_measure, release, scratch_scope
 
-# The share of a quote level's characters that a message must have written first to count as its origin.
+# The share of a quote level's characters that earlier messages must have written for it to have an origin.
 MIN_EXPLAINED = 0.5
 DEFAULT_ROLE = "user"
 
+# The sentences of a level weigh 1 together, and its chain outweighs them.
+_CHAIN_WEIGHT = 2.0
+# Neighbouring messages quote the same texts, so the last few are not normalised again.
+_REMEMBERED_LEVELS = 64
 _QUOTE_MARKS = re.compile(r"(?: {0,3}>)+ ?")
 _ATTRIBUTION = re.compile(r".{0,200}\b(?:wrote|writes|schrieb|a écrit|escribió)\b.{0,80}:\s*")
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n\s*\n")
+_SENTENCE_END = re.compile(r"[.!?]\s+|\n\s*\n")
 _WORD = re.compile(r"\w+")
-_PASSAGE = pa.struct({"level": pa.int32(), "key": pa.int64(), "weight": pa.float64()})
-_PARSED = "struct<text: string, passages: array<struct<level: int, key: long, weight: double>>>"
+_PASSAGES = pa.list_(pa.struct({"level": pa.int32(), "key": pa.int64(), "weight": pa.float32()}))
+_PARSED = "struct<text: string, passages: array<struct<level: int, key: long, weight: float>>>"
 
 
 def quote_levels(text: str | None) -> dict[int, str]:
@@ -56,95 +65,155 @@ def _normalised(text: str) -> str:
     return " ".join(_WORD.findall(unicodedata.normalize("NFKC", text).casefold()))
 
 
-def _passages(levels: dict[int, str]) -> Iterator[dict]:
-    """Keys for each level: its sentences, whose weights add up to 1, all of it, and all of it with the level below.
+def _key(data: bytes) -> int:
+    return xxh3_64_intdigest(data) - 2**63
 
-    Sentences survive trimming and rewrapping. The whole text outweighs them, and the level below decides between
-    messages that say the same in answer to different things.
+
+def _hash_level(text: str) -> tuple[bytes, dict[int, float]]:
+    """A digest of the words of one level, or of its raw text if it has none, and the share of each sentence in it."""
+    sentences, shares = [*filter(None, map(_normalised, _SENTENCE_END.split(text)))], Counter()
+    total = sum(map(len, sentences))
+    for sentence in sentences:
+        shares[_key(sentence.encode())] += len(sentence) / total
+    return xxh3_64_digest(" ".join(sentences or text.split()).encode()), shares
+
+
+def _passages(levels: dict[int, str], hash_level: Callable) -> Iterator[tuple[int, int, float]]:
+    """``(level, key, weight)``. Level 0 lists what others may quote, and each deeper level what is quoted there.
+
+    A reply may leave out the deepest quotes, so a message offers its chain down to every depth.
+    """
+    texts = [levels.get(depth, "") for depth in sorted({0, *levels})]
+    while texts and not texts[-1]:
+        texts.pop()
+    hashed = list(map(hash_level, texts))
+    digests = [digest for digest, _ in hashed]
+    for level, (_, shares) in enumerate(hashed):
+        yield 0, _key(b"".join(digests[: level + 1])), _CHAIN_WEIGHT
+        if level:
+            yield level, _key(b"".join(digests[level:])), _CHAIN_WEIGHT
+        yield from ((level, key, share) for key, share in shares.items())
+
+
+def _parse(texts: pa.Array) -> pa.Array:
+    hash_level, parts = lru_cache(_REMEMBERED_LEVELS)(_hash_level), []
+    for rows in text_slices(texts):
+        found = list(map(quote_levels, texts[rows].to_pylist()))
+        own = pa.array([levels.get(0, "") for levels in found], pa.string())
+        passages = pa.array([list(_passages(levels, hash_level)) for levels in found], _PASSAGES)
+        parts.append(pa.StructArray.from_arrays([own, passages], ["text", "passages"]))
+    return pa.concat_arrays(parts)
+
+
+def _distinct_messages(messages: DataFrame) -> DataFrame:
+    """``(message_id, sent, last_sent, copies, role, text, passages)``. Quotes become hashes before any shuffle."""
+    role, text = F.coalesce("role", F.lit(DEFAULT_ROLE)), F.coalesce("text", F.lit(""))
+    rows = messages.where(F.col("message_id").isNotNull()).select(
+        F.struct("sent_at", "message_id").alias("sent"),
+        F.unhex(F.md5(F.concat(F.md5(role), text))).alias("digest"),
+        F.struct(role.alias("role"), F.arrow_udf(_parse, _PARSED)(text).alias("parsed")).alias("body"),
+    )
+    rows = materialize(rows)
+    earliest = rows.groupBy("sent.message_id").agg(F.min(F.struct("sent", "digest")).alias("row")).select("row.*")
+    distinct = earliest.unionByName(rows.drop("sent"), allowMissingColumns=True).groupBy("digest").agg(
+        F.min("sent").alias("sent"),
+        F.max("sent").alias("last_sent"),
+        F.count("sent").alias("copies"),
+        F.first("body", ignorenulls=True).alias("body"),
+    )
+    columns = "sent.message_id", "sent", "last_sent", "copies", "body.role", "body.parsed.*"
+    distinct = materialize(distinct.where(F.col("copies") > 0).select(*columns))
+    release(rows)
+    return distinct
+
+
+def _trace(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """``(message_id, level, parent_id)`` for the nearest quote level that earlier messages explain.
+
+    Only passages with a single earlier author vote, so the parent is null if all have several. Every passage is cut to
+    its first two authors before the join, however many there are.
     """
-    sentences = {depth: [*filter(None, map(_normalised, _SENTENCE_END.split(text)))] for depth, text in levels.items()}
-    for depth, found in sentences.items():
-        if found:
-            whole, total = " ".join(found), sum(map(len, found))
-            weights = {f"whole {whole}": 2.0, f"answer {whole}\n{' '.join(sentences.get(depth + 1, ()))}": 4.0}
-            for sentence in found:
-                weights[f"part {sentence}"] = weights.get(f"part {sentence}", 0.0) + len(sentence) / total
-            for passage, weight in weights.items():
-                yield {"level": depth, "key": xxh3_64_intdigest(passage.encode()) - 2**63, "weight": weight}
+    firsts = top_per_group(written.select("key", "sent"), ["key"], ["sent"], 2).groupBy("key")
+    authors = firsts.agg(F.min("sent").alias("origin"), F.when(F.count("*") > 1, F.max("sent")).alias("rival"))
+    found = quoted.join(materialize(authors), "key").where(F.col("origin") < F.col("sent"))
+    author = F.when(F.col("rival") < F.col("last_sent"), None).otherwise(F.col("origin")).alias("author")
+    votes = found.groupBy("message_id", "level", author).agg(F.round(F.sum("weight"), 5).alias("weight"))
+    best = F.max(F.when(F.col("author").isNotNull(), F.struct("weight", "author"))).alias("best")
+    levels = votes.groupBy("message_id", "level").agg(best, F.sum("weight").alias("explained"))
+    nearest = levels.where(F.col("explained") >= MIN_EXPLAINED).groupBy("message_id")
+    nearest = nearest.agg(F.min("level").alias("level"), F.min_by("best", "level").alias("best"))
+    parent = F.col("best.author.message_id").alias("parent_id")
+    return materialize(nearest.select("message_id", "level", parent))
+
+
+def _in_context(traced: DataFrame, messages: DataFrame) -> DataFrame:
+    """Without the links whose parent said the quoted words in answer to something else."""
+
+    def keys_at(level: Column) -> Column:
+        return F.filter("passages", lambda passage: passage["level"] == level)["key"]
+
+    shown = traced.join(messages, "message_id").select(*traced.columns, keys_at(F.col("level") + 1).alias("shown"))
+    answered = messages.select(F.col("message_id").alias("parent_id"), keys_at(F.lit(1)).alias("answered"))
+    differs = (F.array_size("shown") > 0) & (F.array_size("answered") > 0) & ~F.arrays_overlap("shown", "answered")
+    return shown.join(answered, "parent_id", "left").where(F.coalesce(~differs, F.lit(True))).select(*traced.columns)
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
-    """``(message_id, parent_id, role, text, copies)`` for ``(message_id, sent_at, role, text)``, without the quotes.
+    """``(message_id, parent_id, role, text, copies, is_ambiguous)`` for ``(message_id, sent_at, role, text)``.
 
-    A parent is always earlier by ``(sent_at, message_id)``, with null times first, and ties go to the later candidate.
-    If the quoted message is missing, the next deeper level links the reply to its nearest ancestor. A passage that many
-    messages contain is reduced to its first author before the join, so it never multiplies rows.
+    The text is the author's own, without quotes. A parent is always earlier by ``(sent_at, message_id)``, with null
+    times first. If the quoted message is missing, the next deeper level links the reply to its nearest ancestor. If
+    several earlier messages fit all that is quoted, the reply is ambiguous and has no parent.
 
     Messages with the same role and text, quotes included, are ``copies`` of the earliest. Of rows that share an id the
-    earliest counts, and rows without one are left out. A null text is empty and a null role is ``DEFAULT_ROLE``.
+    earliest counts, and rows without one are left out. A null role is ``DEFAULT_ROLE`` and a null text is empty. A
+    wordless or empty message keeps its thread together, but a quote of nothing at all links nothing. A very long text
+    is held whole by one task, and an empty table gives no rows.
     """
+    with scratch_scope(messages.sparkSession) as keep:
+        messages = _distinct_messages(messages)
+        passages = messages.select("message_id", "sent", "last_sent", F.inline("passages"))
+        level, is_chain = F.col("level"), F.col("weight") == _CHAIN_WEIGHT
+        parents = _trace(passages.where(is_chain & (level == 1)), passages.where(is_chain & (level == 0)))
 
-    @F.arrow_udf(_PARSED)
-    def parse(texts: pa.Array) -> pa.Array:
-        own, passages = [], []
-        for levels in (quote_levels(text.as_py()) for text in texts):
-            own.append(levels.get(0, ""))
-            passages.append(pa.array(_passages(levels), _PASSAGE))
-        bounds = pa.array([0, *map(len, passages)], pa.int32())
-        lists = pa.ListArray.from_arrays(pc.cumulative_sum(bounds), pa.concat_arrays(passages))
-        return pa.StructArray.from_arrays([pa.array(own, pa.string()), lists], ["text", "passages"])
-
-    role, text = F.coalesce("role", F.lit(DEFAULT_ROLE)).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    identified = messages.where(F.col("message_id").isNotNull()).groupBy("message_id")
-    rows = identified.agg(F.min(F.struct("sent_at", role, text)).alias("row")).select("message_id", "row.*")
-    distinct = rows.groupBy("role", "text").agg(
-        F.min(F.struct("sent_at", "message_id")).alias("sent"), F.count("*").alias("copies")
-    )
-    parsed = materialize(distinct.withColumn("parsed", parse("text")).select("sent", "role", "copies", "parsed.*"))
+        replies = passages.where(is_chain & (level == 1)).select("message_id")
+        untraced, measured = materialize_and_measure(replies.join(parents, "message_id", "left_anti"), n=F.count("*"))
+        if measured["n"]:
+            quoted = materialize(lookup_join(passages.where(level > 0), untraced, ["message_id"]))
+            written = lookup_join(passages.where(level == 0), quoted.select("key").distinct(), ["key"])
+            parents = parents.unionByName(_in_context(_trace(quoted, written), messages))
 
-    passages = parsed.select("sent", F.inline("passages"))
-    origins = materialize(passages.where(F.col("level") == 0).groupBy("key").agg(F.min("sent").alias("origin")))
-    quoted = passages.where(F.col("level") > 0).join(origins, "key").where(F.col("origin") < F.col("sent"))
-    votes = quoted.groupBy("sent", "level", "origin").agg(F.round(F.sum("weight"), 9).alias("explained"))
-    best = F.max(F.struct((-F.col("level")).alias("nearness"), "explained", "origin"))["origin"]["message_id"]
-    parents = votes.where(F.col("explained") >= MIN_EXPLAINED).groupBy(F.col("sent.message_id").alias("message_id"))
-    own = parsed.select("sent.message_id", "role", "text", "copies")
-    linked = own.join(parents.agg(best.alias("parent_id")), "message_id", "left")
-    return linked.select("message_id", "parent_id", "role", "text", "copies")
+        is_ambiguous = (level.isNotNull() & F.col("parent_id").isNull()).alias("is_ambiguous")
+        linked = messages.join(parents, "message_id", "left")
+        return keep(linked.select("message_id", "parent_id", "role", "text", "copies", is_ambiguous))
 
 
 def conversations(linked: DataFrame) -> DataFrame:
-    """The rows of :func:`link_replies` with a ``conversation_id`` and a ``turn`` from 0.
+    """Each row of :func:`link_replies` once, with the id of its first message as ``conversation_id``, and its ``turn``.
 
-    Each message that has no reply ends one conversation, which bears its id and holds all its ancestors, so a message
-    before a fork appears in every branch. The paths double in length with each pass, and no task holds a whole one.
+    A conversation is a tree, and the turn is the depth in it, from 0. No task holds a whole one.
     """
-    linked = materialize(linked)
-    jumps = linked.select("message_id", F.col("parent_id").alias("ancestor")).dropna()
-    answered = jumps.select(F.col("ancestor").alias("message_id")).distinct()
-    last = linked.select("message_id").join(answered, "message_id", "left_anti")
-    paths = materialize(last.select(F.col("message_id").alias("conversation_id"), "message_id", F.lit(0).alias("back")))
-    distance, left = 1, True
-    while left:
-        further = paths.join(jumps, "message_id").select(
-            "conversation_id", F.col("ancestor").alias("message_id"), (F.col("back") + distance).alias("back")
-        )
-        doubled = jumps.toDF("message_id", "middle").join(jumps.toDF("middle", "ancestor"), "middle").drop("middle")
-        is_jump = F.col("ancestor").isNotNull()
-        both = further.unionByName(doubled, allowMissingColumns=True)
-        both, measured = materialize_and_measure(both, jumps=F.count_if(is_jump))
-        paths = paths.unionByName(both.where(~is_jump).drop("ancestor"))
-        jumps = both.where(is_jump).select("message_id", "ancestor")
-        distance, left = 2 * distance, measured["jumps"]
-
-    lengths = materialize(paths.groupBy("conversation_id").agg(F.max("back").alias("last_turn")))
-    turns = paths.join(lengths, "conversation_id").withColumn("turn", F.col("last_turn") - F.col("back"))
-    return turns.join(linked, "message_id").select("conversation_id", "turn", *linked.columns)
+    places = resolve_roots(linked.select(F.col("message_id").alias("node"), F.col("parent_id").alias("parent")))
+    turns = linked.join(places.toDF("message_id", "conversation_id", "turn"), "message_id")
+    return turns.select("conversation_id", "turn", *linked.columns)
 
 
 def transcripts(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
-    """``(conversation_id, part, transcript)`` in ChatML. A longer conversation continues in further parts."""
+    """``(conversation_id, branch_id, part, follows, transcript)`` in ChatML, with every message exactly once.
+
+    A branch goes on with one reply, preferably one that was answered itself, and then the one of the least id. Each
+    other reply starts a branch under its own id. A long branch continues in further parts, and ``follows`` is the
+    message that the first one of a part answers.
+    """
+    replies = turns.select("message_id", "parent_id").dropna()
+    answered = replies.select(F.col("parent_id").alias("message_id"), F.lit(0).alias("order")).distinct()
+    ranked = replies.join(answered, "message_id", "left").fillna(1, ["order"]).groupBy("parent_id")
+    heirs = ranked.agg(F.min(F.struct("order", "message_id"))["message_id"].alias("message_id"))
+    forest = turns.select("message_id").join(heirs, "message_id", "left").toDF("node", "parent")
+    placed = turns.join(resolve_roots(forest).toDF("message_id", "branch_id", "place"), "message_id")
+
     rendered = F.concat(F.lit("<|im_start|>"), "role", F.lit("\n"), "text", F.lit("<|im_end|>\n"))
     ordered = F.sort_array(F.collect_list(F.struct("turn", rendered.alias("rendered"))))
-    parts = turns.groupBy("conversation_id", F.floor(F.col("turn") / turns_per_part).alias("part"))
-    return parts.agg(F.array_join(ordered["rendered"], "").alias("transcript"))
+    parts = placed.groupBy("conversation_id", "branch_id", F.floor(F.col("place") / turns_per_part).alias("part"))
+    follows = F.min_by("parent_id", "turn").alias("follows")
+    return parts.agg(follows, F.array_join(ordered["rendered"], "").alias("transcript"))
