@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,9 @@ def labels_of(spark, rows, name):
         ("You 1D10T!!! what a l0$er", {"idiot*": 1, "loser*": 1}),
         ("ѕсum, ＭＯＲＯＮ and mo​ron", {"scum": 1, "moron*": 2}),
         ("ΜΟRΟΝ, UGLΥ and ԝortһӏess", {"moron*": 1, "ugly": 1, "worthless": 1}),
+        ("1oser, ug1y worth1ess ídiot", {"loser*": 1, "ugly": 1, "worthless": 1, "idiot*": 1}),
+        ("ki11 yourself, 1mbeci1e, but not ioser or ldiot", {"kill yourself": 1, "imbecile*": 1}),
+        ("you trash cannot read", {"trash": 1}),
         ("shut\n   up", {"shut up": 1}),
         ("an oxymoron in Scunthorpe, closer to 455 than 1055", {}),
         ("put it in the trash-can, you trash", {"trash": 1}),
@@ -39,6 +44,17 @@ def test_terms_are_found_through_disguises_but_not_inside_words_or_exceptions(te
     assert Matcher(Lexicon().weights, Lexicon().exceptions).count(fold(text)) == terms
 
 
+@given(st.lists(st.sampled_from("trash can cans take out the shut up idiot idiots proof loser ioser 1oser".split())))
+def test_the_automaton_counts_what_a_search_for_each_term_counts(said):
+    def spans(term: str) -> list[tuple]:
+        pattern = re.sub("[il]", r"[\g<0>1]", term).replace("*", r"\w*")
+        return [found.span(1) for found in re.finditer(rf"(?=\b({pattern})\b)", " ".join(said))]
+
+    excused = {place for phrase in Lexicon().exceptions for span in spans(phrase) for place in range(*span)}
+    expected = Counter(term for term in Lexicon().weights for start, _ in spans(term) if start not in excused)
+    assert Matcher(Lexicon().weights, Lexicon().exceptions).count(fold(" ".join(said))) == expected
+
+
 def test_a_greek_word_folds_alike_in_either_case():
     assert fold("ΜΗΝΥΜΑ and Μηνυμα") == fold("μηνυμα and μηνυμα")
 
@@ -70,6 +86,14 @@ def test_unknown_abuse_is_learned_as_a_stem(spark):
     assert_rows(toxicity.drop_toxic(docs, lexicon).select("doc_id"), [(n,) for n in range(600) if n % 8])
 
 
+def test_a_thousand_planted_terms_are_all_learned(spark):
+    planted = [word for word in words(4000, 0) if len(word) > 6][:1000]
+    rows = [(n, f"so it is said {planted[n // 2 % 1000] * (n % 2)} {n}") for n in range(16_000)]
+    lexicon = toxicity.learn_lexicon(docs_of(spark, rows), labels_of(spark, [(n, n % 2) for n, _ in rows], "toxic"))
+    unseen = docs_of(spark, [(-1, "so it is said"), *enumerate(planted)])
+    assert_rows(toxicity.drop_toxic(unseen, lexicon).select("doc_id"), [(-1,)])
+
+
 def test_a_seed_term_that_is_harmless_in_the_corpus_stops_counting(spark):
     docs = docs_of(spark, [(n, prose(30, n) + [" you moron", " bastard file", "", ""][n % 4]) for n in range(200)])
     lexicon = toxicity.learn_lexicon(docs, labels_of(spark, [(n, int(n % 4 == 0)) for n in range(200)], "toxic"))
@@ -110,6 +134,11 @@ def test_the_discriminant_is_the_ratio_of_two_gaussian_densities():
     assert np.allclose(quality.fit_discriminant(points, labels, 0, 0).score(points), good / (good + poor))
 
 
+def test_junk_labels_alone_do_not_empty_a_corpus():
+    points = np.arange(6.0).reshape(2, 3)
+    assert (quality.fit_discriminant(points, np.zeros(2), 0, 0).score(points) >= quality.THRESHOLD).all()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "only one kind of label")]])
 def test_without_examples_of_both_kinds_nothing_harmless_is_dropped(spark, rows):
     docs, ids = docs_of(spark, rows), [row[:1] for row in rows]
@@ -135,6 +164,32 @@ def test_every_notice_is_found_at_every_position_and_named_rightly():
         assert matches == [{"license": name, "containment": 1.0, **span}]
 
 
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("It is licensed under the GNU General Public License, version 1.", ["GPL-1.0"]),
+        ("It is licensed under the GNU General Public License, version 7.", []),
+        ("Licensed under the Apache License, Version 2.1", []),
+        ("# SPDX-License-Identifier: MIT", ["MIT"]),
+    ],
+)
+def test_tags_are_found_and_no_other_version_is_named(text, names):
+    assert [match["license"] for match in licenses.Scanner(NOTICES, 0.8, 1e-4).scan(pa.array([text]))[0]] == names
+
+
+def test_a_damaged_notice_is_found_exactly_when_enough_of_its_shingles_remain():
+    rng, notice, texts, expected = random.Random(1), words(60, 1), [], []
+    template = set(zip(notice, notice[1:], notice[2:]))
+    for n in range(200):
+        said = words(n, n + 2) + [word if rng.random() > 0.07 else "other" for word in notice] + words(20, 0)
+        containment = len(template & set(zip(said, said[1:], said[2:]))) / len(template)
+        texts.append(" ".join(said))
+        expected.append([containment] * (containment >= 0.8))
+    found = licenses.Scanner([("Own", " ".join(notice))], 0.8, 1e-4).scan(pa.array(texts))
+    assert [[match["containment"] for match in matches] for matches in found] == expected
+    assert 50 < expected.count([]) < 150
+
+
 def test_the_bands_keep_the_promised_miss_probability():
     bands = licenses.bands_needed(0.2, 1e-4)
     assert (1 - 0.2**licenses.BAND_ROWS) ** bands <= 1e-4 < (1 - 0.2**licenses.BAND_ROWS) ** (bands - 1)

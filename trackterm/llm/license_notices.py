@@ -6,6 +6,7 @@ _GNU_HEADER = (
     "version."
 )
 _GNU_LICENSES = {
+    "GPL-1.0": ("General Public License", "1"),
     "GPL-2.0": ("General Public License", "2"),
     "GPL-3.0": ("General Public License", "3"),
     "LGPL-2.1": ("Lesser General Public License", "2.1"),
@@ -29,7 +30,7 @@ _BSD_TERMS = (
 )
 
 # Pairs of a licence and one wording of its notice.
-NOTICES: tuple[tuple[str, str], ...] = (
+_WORDINGS = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     (
@@ -66,3 +67,5 @@ NOTICES: tuple[tuple[str, str], ...] = (
     *((f"CC-{code}-4.0", f"Licensed under CC {code} 4.0") for code in _CREATIVE_COMMONS),
     *((f"CC-{code}-4.0", f"Creative Commons {name} 4.0 International") for code, name in _CREATIVE_COMMONS.items()),
 )
+_TAGS = tuple((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_WORDINGS))
+NOTICES: tuple[tuple[str, str], ...] = _WORDINGS + _TAGS

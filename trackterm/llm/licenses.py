@@ -3,12 +3,13 @@
 Templates are grouped by length, and each group slides its own window over the text, in steps so short that any notice
 lies wholly inside one window. Such a window has a known least Jaccard index with its template, from which the number
 of bands follows that makes a missed collision as unlikely as asked. Every retrieved template is then verified by the
-exact share of its shingles that the window contains.
+exact share of its shingles that the window contains, among which must be those that give the version.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -27,6 +28,7 @@ BAND_ROWS = 2
 # Inserted words, such as names and years, may make a notice this much longer than its template.
 STRETCH = 1.25
 _FILTER_BITS = 22
+_VERSIONED = re.compile(r".*-\d+\.\d+")
 
 _MATCH = pa.struct({"license": pa.string(), "containment": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 _MATCHES = "array<struct<license: string, containment: double, start: long, end: long>>"
@@ -45,6 +47,7 @@ def _filter_slots(shingles: np.ndarray) -> np.ndarray:
 class Template:
     license: str
     shingles: np.ndarray
+    required: np.ndarray
 
 
 class BandIndex:
@@ -58,7 +61,10 @@ class BandIndex:
         shared = min_containment * smallest
         self.bands = bands_needed(shared / (self.width + smallest - shared), miss_probability)
         self.multipliers = np.random.default_rng(span).integers(2**64, size=self.bands * BAND_ROWS, dtype=np.uint64) | 1
-        self.keys = np.array([self.band_keys(template.shingles) for template in templates])
+        self.by_key: dict[int, list[int]] = {}
+        for number, template in enumerate(templates):
+            for key in self.band_keys(template.shingles).tolist():
+                self.by_key.setdefault(key, []).append(number)
         self.slots = np.concatenate([_filter_slots(template.shingles) for template in templates])
 
     def band_keys(self, shingles: np.ndarray) -> np.ndarray:
@@ -70,20 +76,24 @@ class BandIndex:
         return np.unique(starts[(starts >= 0) & (starts + self.width > places[:, None])])
 
     def retrieve(self, window: np.ndarray) -> list[Template]:
-        return [self.templates[number] for number in np.flatnonzero((self.keys == self.band_keys(window)).any(axis=1))]
+        collided = self.by_key.keys() & self.band_keys(window).tolist()
+        return [self.templates[number] for number in {number for key in collided for number in self.by_key[key]}]
 
 
 class Scanner:
     def __init__(self, notices: Sequence[tuple[str, str]], min_containment: float, miss_probability: float):
         self.min_containment = min_containment
-        words = split_words(pa.array([text for _, text in notices], pa.string()), SPLIT_ON_PUNCTUATION)
+        texts = pa.array([text for _, text in notices], pa.string())
+        words = split_words(texts, SPLIT_ON_PUNCTUATION)
+        is_number = np.isin(utf8_bytes(texts)[0][words.starts], list(b"0123456789"))
         if np.diff(words.bounds).min(initial=SHINGLE_WORDS) < SHINGLE_WORDS:
             raise ValueError(f"a notice needs at least {SHINGLE_WORDS} words")
         shingles, bounds = words.shingles(SHINGLE_WORDS)
         by_span: dict[int, list[Template]] = {}
-        for (name, _), first, last in zip(notices, bounds, bounds[1:]):
-            span = 2 ** math.ceil(math.log2(STRETCH * (last - first)))
-            by_span.setdefault(span, []).append(Template(name, np.unique(shingles[first:last])))
+        for (name, _), first, last, end in zip(notices, bounds, bounds[1:], words.bounds[1:]):
+            own, span = shingles[first:last], 2 ** math.ceil(math.log2(STRETCH * (last - first)))
+            gives_version = is_number[end - len(own) : end] & bool(_VERSIONED.match(name))
+            by_span.setdefault(span, []).append(Template(name, np.unique(own), own[gives_version]))
         self.indexes = [BandIndex(group, span, min_containment, miss_probability) for span, group in by_span.items()]
 
     def scan(self, texts: pa.Array) -> list[list[dict]]:
@@ -118,7 +128,7 @@ class Scanner:
                 for template in index.retrieve(window):
                     shared, at, _ = np.intersect1d(window, template.shingles, return_indices=True)
                     containment = len(shared) / len(template.shingles)
-                    if containment >= self.min_containment:
+                    if containment >= self.min_containment and np.isin(template.required, shared).all():
                         first, last = start + int(at.min()), start + int(at.max())
                         misfit = len(template.shingles) - 2 * len(shared)
                         verified.add((misfit, last - first, first, template.license, containment))
@@ -141,10 +151,11 @@ def scan_licenses(
     """``(doc_id, licenses, matches)`` for every row, in one pass over whole texts without a shuffle.
 
     A match has its ``license``, its ``containment`` and the characters ``start`` to ``end - 1`` that it spans, from 0.
-    Case, punctuation and line breaks do not matter. A containment below 1 means that the wording differs, perhaps in
+    Case, punctuation and line breaks do not matter. A containment below 1 means that the wording differs, but never in
     the version. Equally good matches go to the shorter, then the earlier, then the alphabetically first one.
 
-    A null or empty text has no matches. Repeated rows and null ids are scanned like any other.
+    A null or empty text has no matches. Repeated rows and null ids are scanned like any other. A very long text is held
+    whole by one task, and an empty table gives no rows.
     """
     if not (0 < min_containment <= 1 and 0 < miss_probability < 1):
         raise ValueError("min_containment must lie in (0, 1] and miss_probability in (0, 1)")

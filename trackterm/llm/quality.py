@@ -117,13 +117,13 @@ class QualityModel:
 def fit_discriminant(points: np.ndarray, labels: np.ndarray, pooling: float, sphering: float) -> QualityModel:
     """Friedman's regularised discriminant, with the sphere taken in units of each statistic's overall spread.
 
-    Unless each class has two examples, the model gives everything the smoothed share of good examples.
+    Unless each class has two examples, the model gives everything a score of one half, which drops nothing.
     """
     size = points.shape[1]
     classes = [points[labels == label] for label in (0, 1)]
     priors = [(len(members) + 1) / (len(points) + 2) for members in classes]
     if min(map(len, classes)) < 2:
-        return QualityModel(*(Gaussian.of(np.zeros(size), np.eye(size), prior) for prior in priors))
+        return QualityModel(*[Gaussian.of(np.zeros(size), np.eye(size), 0.5)] * 2)
     covariances = [np.cov(members, rowvar=False) for members in classes]
     pooled = np.average(covariances, axis=0, weights=priors)
     sphere = np.diag(points.var(axis=0) + 1e-4)
@@ -172,7 +172,8 @@ def quality(text: Column | str, model: QualityModel) -> Column:
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``(doc_id, score)`` for every row, in one pass without a shuffle.
 
-    A null text scores as the empty one, whose shares are all zero. Repeated rows and null ids get a score too.
+    A null text scores as the empty one, whose shares are all zero. Repeated rows and null ids get a score too. A very
+    long text is held whole by one task, and an empty table gives no rows.
     """
     return docs.select("doc_id", quality("text", model).alias("score"))
 

@@ -7,6 +7,7 @@ stems, in any language, from labelled documents.
 
 from __future__ import annotations
 
+import heapq
 import re
 import unicodedata
 from collections import Counter
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from trackterm.llm.labels import labelled_sample
 from trackterm.llm.texts import SPLIT_ON_PUNCTUATION
+from trackterm.llm.vectors import entries
 from trackterm.workspace import materialize, scratch_scope
 
 # Terms that are abusive on their own, and terms that also have harmless uses. A final * allows any ending.
@@ -32,35 +34,37 @@ MILD_TERMS = (
     "clown", "disgusting", "dumb", "freak", "garbage", "hate you", "jerk", "loser*", "pathetic", "scum", "shit*",
     "shut up", "stupid*", "trash", "ugly", "worthless",
 )
-# Harmless phrases that contain one of those terms.
+# Harmless phrases that contain one of those terms, as whole words.
 EXCEPTION_PHRASES = (
-    "bastard sword*", "circus clown", "clown fish", "dumb terminal*", "freak accident*", "garbage collect*",
-    "garbage truck*", "idiot proof", "jerk chicken", "knee jerk", "pathetic fallacy", "pond scum", "soap scum",
-    "take out the trash", "trash bag*", "trash bin*", "trash can*", "ugly duckling",
+    "bastard sword", "bastard swords", "circus clown", "clown fish", "dumb terminal", "dumb terminals",
+    "freak accident", "freak accidents", "garbage collected", "garbage collection", "garbage collector",
+    "garbage collectors", "garbage truck", "garbage trucks", "idiot proof", "jerk chicken", "knee jerk",
+    "pathetic fallacy", "pond scum", "soap scum", "take out the trash", "trash bag", "trash bags", "trash bin",
+    "trash bins", "trash can", "trash cans", "ugly duckling",
 )
 # Cyrillic and Greek letters that pass for Latin ones, and the digits and signs that are typed in place of letters.
 HOMOGLYPHS = dict(zip("авекмнорстухіјѕԁһӏԛԝαβεικνορτυχıɡ", "abekmhopctyxijsdhlqwabeikvoptuxig", strict=True))
 # Greek capitals that pass for a Latin letter which their small forms do not resemble.
 CAPITAL_HOMOGLYPHS = str.maketrans("ΖΗΜΝΥ", "ZHMNY")
-SUBSTITUTIONS = str.maketrans("0134578@$!", "oieastbasi")
+SUBSTITUTIONS = str.maketrans("034578@$!", "oeastbasi")
+# The digit 1 may stand for either of these, so it stays as it is until a term is matched.
+READINGS_OF_ONE = "il"
 
 STRONG_WEIGHT, MILD_WEIGHT, DEFAULT_BIAS = 6.0, 3.0, -4.0
 # Up to about this many words every match counts in full; beyond, with the square root of the length.
 PLAIN_LENGTH = 200
 THRESHOLD = 0.5
 TRAINING_ROWS = 20_000
-CANDIDATE_TERMS = 3_000
 STEM_LENGTHS = range(3, 9)
-_LONGEST_TERM = 40
 _WEIGHT_STEPS = (1.0, 2.0, 4.0, 8.0, -1.0, -2.0)
-_MAX_STEPS = 400
 # The gain in log-likelihood that a step must bring. One stray document cannot earn it for a new term; the more toxic
 # documents hold a term, the less is asked, down to what adjusting a known term must gain.
 _ENTRY_GAIN, _ADJUSTING_GAIN, _VOUCHING_DOCUMENTS = 10.0, 0.5, 10
 
 _WORD, _LATIN_LETTER = re.compile(r"\w+"), re.compile(r"[A-Za-z]")
-# Both patterns spell out their first character, which lets the regex engine skip ahead to it; a plain + does not.
+# These patterns spell out their first character, which lets the regex engine skip ahead to it; a plain + does not.
 _UNUSUAL = re.compile(r"[^\x00-\x7fß-öø-ÿ][^\x00-\x7fß-öø-ÿ]*")
+_ACCENT = re.compile(r"[\u0300-\u036f]")
 _STAND_INS = re.compile(r"[0-9@$!][0-9@$!]*")
 
 
@@ -100,10 +104,11 @@ def _fold_stand_ins(match: re.Match) -> str:
 
 
 def fold(text: str | None) -> str:
-    """The lower-case words of a text in plain letters, with one space between, before and after them."""
+    """The lower-case words of a text in plain, unaccented letters, with one space between and around them."""
     text = text or ""
     if not text.isascii():
-        text = _UNUSUAL.sub(lambda run: run[0].translate(_PLAIN), _lower_case(unicodedata.normalize("NFKC", text)))
+        text = _lower_case(_ACCENT.sub("", unicodedata.normalize("NFKD", text)))
+        text = text if text.isascii() else _UNUSUAL.sub(lambda run: run[0].translate(_PLAIN), text)
     words = f" {_STAND_INS.sub(_fold_stand_ins, text)} ".encode().translate(SPLIT_ON_PUNCTUATION)
     while b"  " in words:
         words = words.replace(b"  ", b" ")
@@ -114,22 +119,39 @@ def _pattern(term: str) -> str:
     return fold(term).rstrip() if term.endswith("*") else fold(term)
 
 
+def _outline(folded: str) -> str:
+    for letter in READINGS_OF_ONE:
+        folded = folded.replace(letter, "1")
+    return folded
+
+
+def _reads_as(written: str, pattern: str) -> bool:
+    return written == pattern or (written.islower() and all(own in ("1", due) for own, due in zip(written, pattern)))
+
+
 class Matcher:
-    """Finds all terms in one pass over a folded text, however many there are."""
+    """Finds all terms in one pass over a folded text, however many there are.
+
+    The automaton does not tell 1 from the letters that it stands for, so each of its few finds is then read exactly.
+    """
 
     def __init__(self, terms: Iterable[str], exceptions: Iterable[str]):
         self.automaton = ahocorasick.Automaton()
-        for term in terms:
-            self.automaton.add_word(_pattern(term), (term, len(_pattern(term))))
-        for phrase in exceptions:
-            self.automaton.add_word(_pattern(phrase), (None, len(_pattern(phrase))))
+        meanings = {_pattern(term): term for term in terms} | dict.fromkeys(map(_pattern, exceptions))
+        for pattern, term in meanings.items():
+            self.automaton.add_word(_outline(pattern), (*self.automaton.get(_outline(pattern), ()), (pattern, term)))
         self.automaton.make_automaton()
 
     def count(self, folded: str) -> Counter[str]:
         """How often each term occurs outside the exception phrases."""
-        found = list(self.automaton.iter(folded)) if len(self.automaton) else []
-        excused = {place for end, (term, size) in found if term is None for place in range(end - size + 1, end)}
-        return Counter(term for end, (term, size) in found if term and end - size + 1 not in excused)
+        found = [
+            (end + 1 - len(pattern), end, term)
+            for end, meanings in (self.automaton.iter(_outline(folded)) if len(self.automaton) else ())
+            for pattern, term in meanings
+            if _reads_as(folded[end + 1 - len(pattern) : end + 1], pattern)
+        ]
+        excused = {place for start, end, term in found if term is None for place in range(start, end)}
+        return Counter(term for start, _, term in found if term and start not in excused)
 
 
 def _damping(folded: str) -> float:
@@ -148,18 +170,16 @@ class Lexicon:
 
 
 def _candidate_terms(sample: DataFrame) -> list[str]:
-    """The words and stems that lean most clearly towards the toxic documents, longer ones first."""
+    """All words and stems that several toxic documents use, and at least as often as the others; longer ones first."""
     words = sample.select(F.explode(F.array_distinct(F.split(F.trim("folded"), " "))).alias("word"), "label")
     counts = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("uses"))
     length = F.length("word")
     stems = [F.when(length >= size, F.concat(F.substring("word", 1, size), F.lit("*"))) for size in STEM_LENGTHS]
-    forms = F.array_compact(F.array(F.when(length.between(2, _LONGEST_TERM), F.col("word")), *stems))
+    forms = F.array_compact(F.array(F.when(length >= 2, F.col("word")), *stems))
     terms = counts.select(F.explode(forms).alias("term"), "toxic", "uses").groupBy("term")
     terms = terms.agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
-    precision = F.col("toxic") / F.col("uses")
-    leaning = terms.where((F.col("toxic") >= 3) & (precision >= 0.5))
-    best = leaning.orderBy(F.desc(F.col("toxic") * precision**4), "term").limit(CANDIDATE_TERMS)
-    return sorted(best.toArrow()["term"].to_pylist(), key=lambda term: (-len(term.rstrip("*")), term))
+    leaning = terms.where((F.col("toxic") >= 3) & (2 * F.col("toxic") >= F.col("uses")))
+    return sorted(leaning.toArrow()["term"].to_pylist(), key=lambda term: (-len(term.rstrip("*")), term))
 
 
 def _best_bias(evidence: np.ndarray, toxic: np.ndarray) -> float:
@@ -176,29 +196,44 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _boost(matches: pa.Table, weights: np.ndarray) -> float:
-    """Keep moving the one weight that most improves the log-likelihood, in place, and return the bias.
+    """Move the one weight that most improves the log-likelihood, in place, until no move pays; return the bias.
 
-    Weights may also fall, down to zero, so a seed term that is harmless in this corpus stops counting.
+    Weights may also fall, down to zero, so a seed term that is harmless in this corpus stops counting. A move changes
+    the gains of few other terms, so only the leading one is reckoned again, until the gains have halved.
     """
-    toxic = matches["label"].to_numpy()
-    document = np.repeat(np.arange(len(toxic)), [len(terms) for terms in matches["terms"].to_numpy()])
-    term, value = (matches[name].combine_chunks().flatten().to_numpy() for name in ("terms", "values"))
+    toxic, (document, term) = matches["label"].to_numpy(), entries(matches["terms"])
+    by_term = np.argsort(term, kind="stable")
+    document, term, value = document[by_term], term[by_term], entries(matches["values"])[1][by_term]
+    bounds = np.searchsorted(term, np.arange(len(weights) + 1))
     sign, steps = 1.0 - 2.0 * toxic[document], np.array(_WEIGHT_STEPS)
     entry_gain = _ENTRY_GAIN / (1 + np.bincount(term, toxic[document], len(weights)) / _VOUCHING_DOCUMENTS)
-    for _ in range(_MAX_STEPS):
-        evidence = np.bincount(document, weights[term] * value, len(toxic))
+    evidence = np.bincount(document, weights[term] * value, len(toxic)).astype(float)
+
+    def gains_of(first: int, last: int) -> np.ndarray:
+        own = slice(bounds[first], bounds[last])
+        log_odds = evidence[document[own]] + bias
+        loss = np.logaddexp(0, sign[own] * log_odds)
+        saved = (loss - np.logaddexp(0, sign[own] * (log_odds + step * value[own])) for step in steps)
+        gains = np.column_stack([np.bincount(term[own] - first, amounts, last - first) for amounts in saved]).round(6)
+        needed = np.maximum(np.where(weights[first:last] > 0, 0, entry_gain[first:last]), _ADJUSTING_GAIN)
+        return np.where((gains < needed[:, None]) | (weights[first:last, None] + steps < 0), 0, gains)
+
+    while True:
         bias = _best_bias(evidence, toxic)
-        log_odds = evidence[document] + bias
-        loss = np.logaddexp(0, sign * log_odds)
-        saved = (loss - np.logaddexp(0, sign * (log_odds + step * value)) for step in steps)
-        gains = np.column_stack([np.bincount(term, amounts, len(weights)) for amounts in saved]).round(6)
-        needed = np.maximum(np.where(weights > 0, 0, entry_gain), _ADJUSTING_GAIN)
-        gains[(gains < needed[:, None]) | (weights[:, None] + steps < 0)] = 0
-        if not gains.any():
-            break
-        best, step = np.unravel_index(gains.argmax(), gains.shape)
-        weights[best] += steps[step]
-    return bias
+        best = gains_of(0, len(weights)).max(axis=1)
+        if not best.any():
+            return bias
+        least = best.max() / 2
+        queue = sorted((-best[place], place) for place in np.flatnonzero(best >= least))
+        while queue:
+            promised, place = heapq.heappop(queue)
+            (gains,) = gains_of(place, place + 1)
+            if gains.max() >= -promised:
+                own, step = slice(bounds[place], bounds[place + 1]), steps[gains.argmax()]
+                weights[place] += step
+                evidence[document[own]] += step * value[own]
+            if gains.max() >= least:
+                heapq.heappush(queue, (-gains.max(), place))
 
 
 def learn_lexicon(
@@ -257,7 +292,8 @@ def toxicity(text: Column | str, lexicon: Lexicon = Lexicon()) -> Column:
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     """``(doc_id, score, terms)`` for every row, in one pass without a shuffle.
 
-    A null or empty text has no terms and the lowest score. Repeated rows and null ids are scored like any other.
+    A null or empty text has no terms and the lowest score. Repeated rows and null ids are scored like any other. A
+    very long text is held whole by one task, and an empty table gives no rows.
     """
     return docs.select("doc_id", toxicity("text", lexicon).alias("found")).select("doc_id", "found.*")
 
