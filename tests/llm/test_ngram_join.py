@@ -7,6 +7,7 @@ import re
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.comparison import assert_rows, rows_of
@@ -78,6 +79,30 @@ def test_a_large_family_of_near_copies_is_verified_once_per_member(spark, monkey
     assert sum(verified) < 2 * len(rows)
 
 
+def stock_documents(count: int) -> list[tuple]:
+    """Each is six of forty paragraphs, in any order."""
+    rng, paragraphs = random.Random(count), [" ".join(words(50, seed)) for seed in range(40)]
+    return [(doc_id, "\n".join(rng.sample(paragraphs, 6))) for doc_id in range(count)]
+
+
+def test_stock_paragraphs_make_few_candidates_and_lose_no_link(spark, monkeypatch):
+    rows, verified, verify = stock_documents(3000), [], JaccardJoin._verify
+    for doc_id, text in rows[:90]:
+        paragraphs = text.split("\n")
+        rows.append((len(rows), "\n".join([paragraphs[::-1], paragraphs[1:], paragraphs[2:]][doc_id % 3])))
+    columns = {}
+    cells = [(row, columns.setdefault(shingle, len(columns))) for row, text in rows for shingle in shingle_set(text)]
+    holds = np.zeros((len(rows), len(columns)), np.float32)
+    holds[tuple(np.array(cells).T)] = 1
+    both, sizes = holds @ holds.T, holds.sum(axis=1)
+    links = np.argwhere(np.triu(4 * both >= 3 * (sizes[:, None] + sizes - both), 1)).tolist()
+
+    monkeypatch.setattr(JaccardJoin, "_verify", lambda own, pairs: verified.append(pairs.count()) or verify(own, pairs))
+    found = JaccardJoin(docs_of(spark, rows)).groups().drop("n_shingles")
+    assert_rows(found, components(list(range(len(rows))), links).items())
+    assert len(links) >= 60 and sum(verified) < 15 * len(rows), sum(verified)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(docs_of(spark, [])).count() == 0
 

@@ -1,13 +1,17 @@
 """Exact Jaccard join of documents on their sets of word shingles, by rare-first prefix filtering.
 
 With the shingles of every set ordered from rare to common, two sets can only be similar enough if their short prefixes
-meet. The join has four steps:
+meet. The join has five steps:
 
 1. Equal sets collapse into one, and sets with too many shingles that no other set has are put aside. In a typical
    corpus that is nine in ten, and it is found with packed hashes, without ever making a row per shingle.
-2. The other sets are ordered rare-first and joined on their prefixes, under the length and positional filters.
-3. Each distinct pair passes the suffix filter and is then verified on its whole sets, once.
-4. For groups, every set first tries the most typical set it meets. Pairs within a group found that way are never
+2. Shingles that exactly the same sets hold, such as those of a shared passage, are represented by the least of them,
+   with their number as its weight. The sets are ordered rare-first, and each prefix shingle is a *signature*.
+3. Where too many sets share a signature, it is extended by each shingle that could be the next one in common, for as
+   long as that promises to save work. So one stock passage makes no candidates. Sets are joined on their signatures,
+   under the length and positional filters.
+4. Each distinct pair passes the suffix filter and is then verified on its whole sets, once.
+5. For groups, every set first tries the most typical set it meets. Pairs within a group found that way are never
    formed, so a large family of near copies costs about as much as its members.
 
 Shingles and sets are identified by 64-bit hashes; results are exact up to collisions of those.
@@ -21,20 +25,23 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from trackterm.llm.texts import distinct_per_run, list_array, sliced, split_words
+from trackterm.llm.texts import distinct_per_run, list_array, offsets_of, sliced, split_words
+from trackterm.llm.vectors import entries, list_rows
 from trackterm.operators.graphs import connected_components, resolve_roots
-from trackterm.operators.joins import Lookup, lookup_join
-from trackterm.workspace import materialize, materialize_and_measure, release
+from trackterm.operators.joins import Lookup, lookup_join, union_all
+from trackterm.workspace import materialize, materialize_and_measure, release, scratch_scope
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
-BUCKET_SHINGLES = 2_000_000
+BUCKET_SHINGLES = 1_000_000
 SUFFIX_PARTS = 32
-_MIN_BUCKETS = 32
+SETS_PER_LANE = 1_024
+_MAX_STRAIN, _STRAIN_PER_STEP = 6.0, 1.3
 _SHARED = 0
 _PACKED = "bucket int, keys array<long>, values array<long>"
 
@@ -78,7 +85,7 @@ def _private_counts(docs: DataFrame, shingle_words: int, threshold: float, total
     """
     share = min(1.0, max(2 * (1 - threshold), 0.1))
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
-    buckets = max(_MIN_BUCKETS, math.ceil(total_shingles * share / BUCKET_SHINGLES))
+    buckets = 1 + int(total_shingles * share / BUCKET_SHINGLES)
 
     def claim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -98,16 +105,35 @@ def _private_counts(docs: DataFrame, shingle_words: int, threshold: float, total
         owners, places = np.unique(owners, return_inverse=True)
         return pa.table({"set_key": owners, "private": np.bincount(places, counts).astype(np.int64)})
 
-    settled = docs.select("text").mapInArrow(claim, _PACKED).groupBy("bucket").applyInArrow(settle, _PACKED)
+    claims = docs.select("text").mapInArrow(claim, _PACKED).repartitionById(buckets, "bucket")
+    settled = claims.groupBy("bucket").applyInArrow(settle, _PACKED).repartitionById(buckets, "bucket")
     return settled.groupBy("bucket").applyInArrow(add_up, "set_key long, private long")
 
 
+def _tally(suffixes: pa.Array, weights: pa.Array) -> pa.Array:
+    """For each suffix its weight from every position on, and its weight in each range of hashes."""
+    (record, shingle), (_, weight) = entries(suffixes), entries(weights)
+    bounds, passed = offsets_of(suffixes.value_lengths().to_numpy()), offsets_of(weight)
+    rests = list_array(passed[bounds[record + 1]] - passed[:-1], bounds)
+    parts = np.bincount(record * SUFFIX_PARTS + shingle % SUFFIX_PARTS, weight, len(suffixes) * SUFFIX_PARTS)
+    parts = list_rows(parts.astype(np.int32).reshape(-1, SUFFIX_PARTS))
+    return pa.StructArray.from_arrays([rests, parts], ["rests", "parts"])
+
+
+def _shared_weight(suffixes: pa.Array, weights: pa.Array, others: pa.Array) -> pa.Array:
+    """The overlap of each pair. Adding the number of the pair to the hashes keeps the pairs of a batch apart."""
+    (pair, shingle), (other_pair, other) = entries(suffixes), entries(others)
+    is_shared = pc.is_in(shingle + pair, pa.array(other + other_pair)).to_numpy(zero_copy_only=False)
+    return pa.array(np.bincount(pair, entries(weights)[1] * is_shared, len(suffixes)).astype(np.int64))
+
+
 class JaccardJoin:
     """The similarity join of one table of documents. Building it runs the steps that all its results share.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A text of fewer than ``shingle_words``
     words has one shingle, and a null or blank text has none and links with nothing. Two documents link when their
-    Jaccard index is at least ``threshold``. Every row is a document, also if it is repeated or its id is null.
+    Jaccard index is at least ``threshold``. Every row is a document, also if it is repeated or its id is null. A very
+    long text is held whole by one task, and an empty table gives no rows.
     """
 
     def __init__(self, docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS):
@@ -148,44 +174,66 @@ class JaccardJoin:
         return overlap.cast("long") * self._threshold.denominator >= union * self._threshold.numerator
 
     def _rare_first(self, sets: DataFrame) -> DataFrame:
-        """``(set_key, size, suffix, parts, typicality)`` for the sets that may have a partner.
+        """``(set_key, size, suffix, weights, rests, parts, typicality)`` for the sets that may have a partner.
 
         Shingles of one set only come first in the order and match nothing, so just the ``suffix`` after them is kept.
-        ``parts`` counts it by ranges of hashes.
         """
         size = F.size("shingles").cast("long").alias("size")
         postings = sets.select("set_key", size, F.explode("shingles").alias("shingle"))
-        frequencies = materialize(postings.groupBy("shingle").count().where(F.col("count") > 1))
-        records = postings.join(frequencies, "shingle").groupBy("set_key", "size")
+        held = postings.groupBy("shingle").agg(F.count("*").alias("count"), F.bit_xor("set_key").alias("holders"))
+        passages = held.where(F.col("count") > 1).groupBy("count", "holders")
+        passages = passages.agg(F.min("shingle").alias("shingle"), F.count("*").cast("int").alias("weight"))
+        passages = materialize(passages.drop("holders"))
+        records = postings.join(passages, "shingle").groupBy("set_key", "size")
         records = records.agg(
-            F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("suffix"),
-            F.sum(F.round(F.log2("count") * 64).cast("long")).alias("popularity"),
+            F.sort_array(F.collect_list(F.struct("count", "shingle", "weight"))).alias("ordered"),
+            F.sum("weight").alias("shared"),
+            F.sum(F.col("weight") * F.round(F.log2("count") * 64).cast("long")).alias("popularity"),
         )
-
-        @F.arrow_udf("array<int>")
-        def count_parts(suffixes: pa.Array) -> pa.Array:
-            cells = np.repeat(np.arange(len(suffixes)) * SUFFIX_PARTS, suffixes.value_lengths().to_numpy())
-            cells += suffixes.flatten().to_numpy() % SUFFIX_PARTS
-            counts = np.bincount(cells, minlength=len(suffixes) * SUFFIX_PARTS).astype(np.int32)
-            return list_array(counts, np.arange(len(suffixes) + 1) * SUFFIX_PARTS)
-
-        records = records.where(F.col("size") - F.size("suffix") < self._prefix_length(F.col("size")))
-        typicality = (F.col("popularity") / F.col("size")).alias("typicality")
-        parts = count_parts("suffix").alias("parts")
-        records = materialize(records.select("set_key", "size", "suffix", parts, typicality))
-        release(sets, frequencies)
+        records = records.where(F.col("size") - F.col("shared") < self._prefix_length(F.col("size"))).select(
+            "set_key",
+            "size",
+            F.col("ordered.shingle").alias("suffix"),
+            F.col("ordered.weight").alias("weights"),
+            (F.col("popularity") / F.col("size")).alias("typicality"),
+        )
+        tally = F.arrow_udf(_tally, "struct<rests: array<long>, parts: array<int>>")("suffix", "weights")
+        records = materialize(records.withColumn("tally", tally).select(*records.columns, "tally.*"))
+        release(sets, passages)
         return records
 
+    def _extended(self, rows: DataFrame, *carried: str) -> DataFrame:
+        """Extend each ``signature`` of a record by every shingle that could be the next one that a partner shares.
+
+        ``matched`` is the weight of a signature, and ``rest`` the greatest overlap with a partner whose first shared
+        shingles it lists. A signature that suffices alone is also extended by a weightless end mark.
+        """
+
+        def step(shingle: Column, position: Column) -> Column:
+            weight, rest = (F.coalesce(F.get(name, position), F.lit(0)) for name in ("weights", "rests"))
+            return F.struct(
+                F.xxhash64("signature", shingle).alias("signature"),
+                position.alias("position"),
+                (F.size("suffix") - position).alias("later"),
+                (F.col("matched") + weight).alias("matched"),
+                (F.col("matched") + rest).alias("rest"),
+                F.when(F.col("position") < position - 1, F.get("suffix", position - 1)).alias("skipped"),
+            )
+
+        def is_possible(after: Column) -> Column:
+            follows = (after["position"] > F.col("position")) | (after["later"] == 0)
+            return follows & (F.col("size") - after["rest"] < self._prefix_length(F.col("size")))
+
+        steps = F.filter(F.transform(F.array_append("suffix", F.lit(0).cast("long")), step), is_possible)
+        return rows.select("set_key", "size", *carried, F.inline(steps))
+
     def _prefixes(self, records: DataFrame, *carried: str) -> DataFrame:
-        """A row per shared shingle of each prefix. ``rest`` counts the set's shingles from that one on."""
-        shared = F.size("suffix")
-        length = self._prefix_length(F.col("size")) - (F.col("size") - shared)
-        prefix = F.posexplode(F.slice("suffix", 1, length.cast("int"))).alias("position", "shingle")
-        rows = records.select("set_key", "size", shared.alias("shared"), *carried, prefix)
-        return rows.select("shingle", "set_key", "size", (F.col("shared") - F.col("position")).alias("rest"), *carried)
+        """A signature for each shared shingle of each prefix."""
+        empty = {"signature": F.lit(0), "position": F.lit(-1), "matched": F.lit(0)}
+        return self._extended(records.withColumns(empty), *carried)
 
     def _may_link(self) -> Column:
-        """The length filter, and the positional filter as it holds for the first shingle that two sets share."""
+        """The length filter, and the positional filter as it holds for the first shingles that two sets share."""
         return self._suffices(F.least("size_a", "size_b")) & self._suffices(F.least("rest_a", "rest_b"))
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
@@ -200,25 +248,61 @@ class JaccardJoin:
         smaller = F.zip_with("parts_a", "parts_b", lambda a, b: F.least(a, b))
         at_most = F.aggregate(smaller, F.lit(0), lambda total, part: total + part)
         likely = attach(pairs, "size", "parts").where(self._suffices(at_most)).drop("parts_a", "parts_b")
-        overlap = F.size(F.array_intersect("suffix_a", "suffix_b"))
-        measured = attach(likely, "suffix").withColumn("overlap", overlap).where(self._suffices(F.col("overlap")))
+        # Spark would compute a deterministic function twice, for the filter and for the result.
+        overlap = F.arrow_udf(_shared_weight, "long").asNondeterministic()("suffix_a", "weights_a", "suffix_b")
+        measured = attach(likely, "suffix", "weights").withColumn("overlap", overlap)
+        measured = measured.where(self._suffices(F.col("overlap")))
         jaccard = F.col("overlap") / (F.col("size_a") + F.col("size_b") - F.col("overlap"))
         return measured.select("set_key_a", "set_key_b", jaccard.alias("jaccard"))
 
+    def _contested(self, rows: DataFrame, buckets: DataFrame) -> tuple[DataFrame, bool]:
+        """The rows of the buckets that could link with the smallest set there, and whether a bucket is crowded."""
+        joined = rows.join(buckets.select("signature", "largest", "sets", "size_b", "pairs", "is_crowded"), "signature")
+        viable = joined.withColumn("size_a", F.col("size")).where(self._suffices(F.col("rest")))
+        table, measured = materialize_and_measure(viable.drop("size_a", "size_b"), crowded=F.count_if("is_crowded"))
+        release(buckets)
+        return table, measured["crowded"] > 0
+
+    def _signatures(self, groups: DataFrame) -> DataFrame:
+        """The rows under which sets of different groups meet. Whether a signature is extended changes no link.
+
+        The first extensions often add shingles that the signature implies, and split nothing yet. So they may multiply
+        the pairs for a while, and ``strain`` is by how much they have done so.
+        """
+        prefixes = self._prefixes(self._records.join(groups, "set_key"), "group")
+        buckets = _buckets(prefixes, self._threshold)
+        (rows, is_crowded), settled = self._contested(prefixes.withColumn("strain", F.lit(1.0)), buckets), []
+        records, carried = self._records.drop("size"), ["parent", "strain_per_pair"]
+        while is_crowded:
+            crowded = rows.where("is_crowded").withColumn("parent", F.col("signature"))
+            trial = crowded.withColumn("strain_per_pair", _STRAIN_PER_STEP * F.col("strain") / F.col("pairs"))
+            trial = self._extended(trial.join(records, "set_key"), "group", *carried)
+            buckets = _buckets(trial, self._threshold, *carried)
+            strain = F.greatest(F.sum(F.col("pairs") * F.col("strain_per_pair")), F.lit(1.0))
+            strains = materialize(buckets.groupBy("parent").agg(strain.alias("strain")))
+
+            judged, is_futile = crowded.drop("strain").join(strains, "parent"), F.col("strain") > _MAX_STRAIN
+            settled += [rows.where(~F.col("is_crowded")), judged.where(is_futile)]
+            longer = self._extended(judged.where(~is_futile).join(records, "set_key"), "group", "strain")
+            rows, is_crowded = self._contested(longer, buckets)
+        return union_all(rows, *settled)
+
     def _pairs_across(self, groups: DataFrame) -> DataFrame:
         """The distinct candidate pairs of sets that lie in different groups of ``(set_key, group)``.
 
-        Under each shingle only the sets outside its largest group look for partners.
+        Under each signature only the sets outside its largest group look for partners, in all the lanes into which
+        its sets are dealt. Two sets that have just skipped the same shingle meet under an earlier signature instead.
         """
-        prefixes = self._prefixes(self._records.join(groups, "set_key"), "group")
-        largest = prefixes.groupBy("shingle").agg(
-            F.mode("group", deterministic=True).alias("largest"), (F.min("group") != F.max("group")).alias("mixed")
-        )
-        contested = materialize(prefixes.join(materialize(largest.where("mixed").drop("mixed")), "shingle"))
-        seekers = _side(contested.where(F.col("group") != F.col("largest")), "a")
-        once = (F.col("group_b") == F.col("largest_b")) | (F.col("group_a") < F.col("group_b"))
-        met = seekers.join(_side(contested, "b"), (F.col("shingle_a") == F.col("shingle_b")) & once & self._may_link())
-        return _unordered(met).distinct()
+        with scratch_scope(groups.sparkSession) as keep:
+            needed = "signature", "set_key", "size", "rest", "skipped", "group", "largest", "sets"
+            rows, lanes = materialize(self._signatures(groups).select(*needed)), F.ceil(F.col("sets") / SETS_PER_LANE)
+            seekers = rows.where(F.col("group") != F.col("largest"))
+            seekers = _side(seekers.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))), "a")
+            others = _side(rows.withColumn("lane", F.pmod("set_key", lanes)), "b")
+            meet = (F.col("signature_a") == F.col("signature_b")) & (F.col("lane_a") == F.col("lane_b"))
+            once = (F.col("group_b") == F.col("largest_b")) | (F.col("group_a") < F.col("group_b"))
+            is_first = F.coalesce(F.col("skipped_a") != F.col("skipped_b"), F.lit(True))
+            return keep(_unordered(seekers.join(others, meet & once & is_first & self._may_link())).distinct())
 
     def pairs(self) -> DataFrame:
         """``(doc_id_a, doc_id_b, jaccard)`` for every link between different sets, each named by its smallest id."""
@@ -233,9 +317,9 @@ class JaccardJoin:
         """For each set at most one candidate: the most typical set that leads one of its prefix shingles."""
         prefixes = self._prefixes(self._records, "typicality")
         leader = F.max(F.struct("typicality", "set_key", "size", "rest")).alias("leader")
-        leaders = prefixes.groupBy("shingle").agg(leader, F.count("*").alias("sets")).where(F.col("sets") > 1)
-        leaders = materialize(leaders.select("shingle", "leader.*"))
-        others = (F.col("shingle_a") == F.col("shingle_b")) & (F.col("set_key_a") != F.col("set_key_b"))
+        leaders = prefixes.groupBy("signature").agg(leader, F.count("*").alias("sets")).where(F.col("sets") > 1)
+        leaders = materialize(leaders.select("signature", "leader.*"))
+        others = (F.col("signature_a") == F.col("signature_b")) & (F.col("set_key_a") != F.col("set_key_b"))
         met = _side(prefixes, "a").join(_side(leaders, "b"), others & self._may_link())
         best = F.max(F.struct("typicality_b", "set_key_b"))["set_key_b"]
         return materialize(met.groupBy("set_key_a").agg(best.alias("set_key_b")))
@@ -265,6 +349,26 @@ class JaccardJoin:
         return members.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _buckets(rows: DataFrame, threshold: Fraction, *carried: str) -> DataFrame:
+    """The signatures that several groups share, with the least size there as ``size_b`` and a bound on the ``pairs``.
+
+    A bucket is crowded if its sets have more partners than they are likely to have extensions.
+    """
+    groups = rows.groupBy("signature", *carried, "group").agg(
+        F.count("*").alias("members"), F.min("size").alias("size"), F.sum("later").alias("later")
+    )
+    sets, most = F.sum("members"), F.max("members")
+    pairs, choices = (sets - most) * ((sets + most - 1) / 2), F.sum("later") * float(1 - threshold)
+    buckets = groups.groupBy("signature", *carried).agg(
+        F.max(F.struct("members", "group"))["group"].alias("largest"),
+        sets.alias("sets"),
+        F.min("size").alias("size_b"),
+        pairs.alias("pairs"),
+        ((2 * pairs > sets + choices) & (choices > 0)).alias("is_crowded"),
+    )
+    return materialize(buckets.where(F.col("pairs") > 0))
+
+
 def _side(rows: DataFrame, side: str) -> DataFrame:
     return rows.toDF(*(f"{name}_{side}" for name in rows.columns))
 
