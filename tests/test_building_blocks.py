@@ -186,3 +186,26 @@ def test_page_rank_spreads_dead_ends_evenly(spark, iterations):
     found = graphs.page_rank(frame(spark, edges, "source int, target int, weight int"), 0.85, iterations)
     assert_rows(found, scores.items())
     assert math.isclose(sum(scores.values()), 1)
+
+
+def test_matching_in_passes_takes_the_edges_that_cheapest_first_takes(spark):
+    rng = random.Random(3)
+    pairs = rng.sample(list(itertools.product(range(30), repeat=2)), 120)
+    expected = {}
+    for a, b in pairs:
+        if a not in expected and b not in expected.values():
+            expected[a] = b
+    edges = frame(spark, [(a, b, cost) for cost, (a, b) in enumerate(pairs, -60)], "a bigint, b bigint, cost int")
+    assert_rows(graphs.greedy_matching(edges), expected.items())
+
+
+def test_a_scratch_scope_keeps_only_its_result_and_leaves_that_to_the_scope_around_it(spark):
+    def exists(table) -> bool:
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    with workspace.scratch_scope(spark):
+        with workspace.scratch_scope(spark) as keep:
+            working = workspace.materialize(spark.range(3))
+            result = keep(working.where("id > 0"))
+        assert not exists(working) and result.count() == 2
+    assert not exists(result)

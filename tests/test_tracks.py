@@ -16,6 +16,7 @@ from tests.comparison import assert_rows, rows_of
 from trackterm.operators.vessels import encounters, shared_ids, simplification
 from trackterm.operators.vessels.tracks import COORDINATES
 from trackterm.plans import inputs
+from trackterm.workspace import materialize
 
 
 def trips_of(reports: list[tuple]) -> list[list[tuple]]:
@@ -158,3 +159,38 @@ def test_ships_that_share_an_id_get_plausible_unbroken_and_smooth_tracks(spark,
         steps = [ends for ends in steps if all(None not in e and 3 <= e[0] <= 102.2 and e[1] < 360 for e in ends)]
         smooth = sum(abs(a[0] - b[0]) <= 2 and abs((a[1] - b[1] + 180) % 360 - 180) <= 20 for a, b in steps)
         assert len(steps) >= 1000 and smooth >= 0.9 * len(steps), (smooth, len(steps))
+
+
+def fleet(ships: int) -> dict[tuple, int]:
+    """The ship behind each report. All use one id and sail straight, across midnight and at a fixed density."""
+    rng, side, reports = random.Random(ships), math.sqrt(ships) / 25, {}
+    for ship in range(ships):
+        lon, lat, speed, course = rng.uniform(0, side), rng.uniform(0, side), rng.uniform(5, 25), rng.uniform(0, 360)
+        for minutes in range(rng.randrange(-30, -24), 30, 6):
+            degrees, bearing = speed / 60 * minutes / 60, math.radians(course)
+            place = lon + degrees * math.sin(bearing), lat + degrees * math.cos(bearing)
+            reports[report(at(minutes), 1, *place, speed, course)] = ship
+    return reports
+
+
+def test_each_ship_of_a_crowded_id_gets_one_track_at_a_cost_in_proportion(spark, monkeypatch):
+    tried, candidates = defaultdict(int), shared_ids._candidates
+
+    def counted(*args):
+        pairs = materialize(candidates(*args))
+        tried[ships] += pairs.count()
+        return pairs
+
+    monkeypatch.setattr(shared_ids, "_candidates", counted)
+    for ships in (500, 2000):
+        reports = fleet(ships)
+        owners = {(row[0], row[3], row[4]): ship for row, ship in reports.items()}
+        found = rows_of(shared_ids.shared_id_tracks(reports_frame(spark, reports)))
+        assert len({row[4] for row in found}) <= len({(row[4], owners[row[1:4]]) for row in found}) <= 1.02 * ships
+    assert tried[2000] < 5 * tried[500]
+
+
+def test_more_simultaneous_fixes_than_a_start_tries_are_all_continued(spark):
+    reports = [report(at(10 * leg), 1, 24 + ship / 1e5 + leg / 10, speed=None) for ship in range(40) for leg in (0, 1)]
+    tracks = shared_ids.shared_id_tracks(reports_frame(spark, reports)).groupBy("track").count()
+    assert [size for _, size in rows_of(tracks)] == [2] * 40

@@ -33,6 +33,14 @@ def cartesian_km(longitude: Column, latitude: Column) -> tuple[Column, Column, C
     return ring * F.cos(lon), ring * F.sin(lon), F.sin(lat) * EARTH_RADIUS_KM
 
 
+def cartesian_velocity(longitude: Column, latitude: Column, speed: Column, course: Column) -> tuple[Column, ...]:
+    """The rates at which :func:`cartesian_km` changes, in the unit of ``speed``."""
+    lon, lat = F.radians(longitude), F.radians(latitude)
+    east, north = speed * F.sin(F.radians(course)), speed * F.cos(F.radians(course))
+    inward = north * F.sin(lat)
+    return -east * F.sin(lon) - inward * F.cos(lon), east * F.cos(lon) - inward * F.sin(lon), north * F.cos(lat)
+
+
 def grid_index(degrees: Column, cells_per_degree: int) -> Column:
     """Index of the grid cell along one axis; negative coordinates round down."""
     return F.floor(degrees * cells_per_degree).cast("int")

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackterm.operators.joins import union_all
 from trackterm.workspace import materialize, materialize_and_measure, release
 
 _JUMPS_PER_PASS = 3
+_LOT_BITS = 48
 
 
 def resolve_roots(parents: DataFrame) -> DataFrame:
@@ -80,6 +82,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def greedy_matching(edges: DataFrame) -> DataFrame:
+    """``(a, b)``: the maximal matching that taking the bipartite edges ``(a, b, cost)`` cheapest first would give.
+
+    Each pass takes every edge that is the cheapest at both its ends. Costs are small whole numbers, and a hash orders
+    equal ones, so a long chain of similar edges falls apart in a few passes.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64("a", "b"), 64 - _LOT_BITS)
+    edges, taken = edges.select("a", "b", (F.col("cost").cast("long") * 2**_LOT_BITS + lot).alias("order")), []
+    rest = edges
+    while True:
+        before = edges
+        edges, measured = materialize_and_measure(rest, edges=F.count("*"))
+        release(before)
+        if measured["edges"] == 0:
+            return union_all(edges.select("a", "b"), *taken)
+        left, right = (edges.groupBy(own).agg(F.min_by(other, "order").alias(other)) for own, other in ("ab", "ba"))
+        taken.append(materialize(left.join(right, ["a", "b"])))
+        rest = edges.join(taken[-1].select("a"), "a", "left_anti").join(taken[-1].select("b"), "b", "left_anti")
+
+
 def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     """``(node, score)`` after a fixed number of iterations over the edges ``(source, target, weight)``.
 

@@ -1,108 +1,161 @@
 """Telling apart the ships that send under one id, such as a factory default.
 
-Fixes are taken in order of time, and each extends the open track whose dead reckoning it fits best, among those that
-a ship could have continued. That is done for one id and day at a time. A second pass by the same rule joins the tracks
-that end just before midnight to those that start just after it.
+A track is a chain of steps, and each fix has at most one step in and one step out, so the steps are a matching.
+
+1. Within a few hours and a patch of sea, consecutive fixes of an id that fit each other's dead reckoning are joined
+   into *pieces*. That settles nearly all fixes of an id that only one ship uses.
+2. The loose ends are moved along their courses to common moments and dealt into a grid in space and time, where the
+   ends of one ship fall together however crowded the sea is. Each start tries the latest few ends of its box, and the
+   best-fitting steps are taken by rounds of greedy matching.
+3. What is left tries worse fits, and at last every end that it could possibly continue, which makes the matching
+   maximal.
 """
 
 from __future__ import annotations
 
-import sys
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackterm.functions.clock import DAY, HOUR, epoch_seconds
-from trackterm.functions.geo import EARTH_RADIUS_KM, KMH_PER_KNOT
+from trackterm.functions.clock import HOUR, epoch_seconds, time_slot
+from trackterm.functions.geo import KMH_PER_KNOT, cartesian_km, cartesian_velocity, distance_km
 from trackterm.functions.nulls import known
 from trackterm.functions.reports import has_course, has_position, has_speed
-from trackterm.operators.graphs import resolve_roots
-from trackterm.operators.vessels.tracks import COORDINATES, JUMP_KM, JUMP_KNOTS, TRIP_GAP
-from trackterm.workspace import materialize
+from trackterm.operators.graphs import greedy_matching, resolve_roots
+from trackterm.operators.joins import union_all
+from trackterm.operators.vessels.tracks import COORDINATES, JUMP_KNOTS, STOP_SPEED, TRIP_GAP, is_jump, pause
+from trackterm.workspace import materialize, scratch_scope
 
-# What a change of one knot and of one degree of course weigh, in kilometres off the expected position.
+# A misfit is in kilometres off the expected position, and a change of velocity by one knot weighs this much.
 KM_PER_KNOT_CHANGED = 0.5
-KM_PER_DEGREE_TURNED = 0.05
+# Below NOISE_KM all fits are equally good. A wait weighs a little, so that a ship's own fixes are not skipped.
+NOISE_KM = 0.25
+KM_PER_HOUR_WAITED = 12.0
+GOOD_FIT_KM = 1.5
+FAIR_FIT_KM = 8.0
+PIECE_SECONDS = 4 * HOUR
+PIECE_KM = 200.0
+LATEST_ENDS = 8
 
 _FIX = ["mmsi", "report_time", *COORDINATES]
-_MOTION = ["t", *COORDINATES, "speedoverground", "courseoverground"]
-
-# The group functions travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _predecessors(fixes: pa.Table, may_lead: np.ndarray, may_follow: np.ndarray) -> np.ndarray:
-    """For each of the fixes in order of time, the row of the one that it continues, or -1."""
-    time, lon, lat, speed, course = (fixes[name].to_numpy() for name in _MOTION)
-    lon, lat, bearing = np.radians(lon), np.radians(lat), np.radians(course)
-    east, north = (np.nan_to_num(speed * KMH_PER_KNOT * part(bearing)) for part in (np.sin, np.cos))
-    earliest, latest = np.searchsorted(time, time - TRIP_GAP), np.searchsorted(time, time)
-    is_open, before = may_lead.copy(), np.full(len(time), -1)
-    for fix in np.flatnonzero(may_follow & (earliest < latest)):
-        ends = earliest[fix] + np.flatnonzero(is_open[earliest[fix] : latest[fix]])
-        across, along, hours = lon[fix] - lon[ends], lat[fix] - lat[ends], (time[fix] - time[ends]) / HOUR
-        half_chord = np.sqrt(np.sin(along / 2) ** 2 + np.cos(lat[fix]) * np.cos(lat[ends]) * np.sin(across / 2) ** 2)
-        km = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(half_chord, 1))
-        is_reachable = (km <= JUMP_KM) | (km / hours / KMH_PER_KNOT <= JUMP_KNOTS)
-        if is_reachable.any():
-            off_east = np.sin(across) * np.cos(lat[fix]) * EARTH_RADIUS_KM - east[ends] * hours
-            misfit = (
-                np.hypot(off_east, along * EARTH_RADIUS_KM - north[ends] * hours)
-                + KM_PER_KNOT_CHANGED * np.nan_to_num(np.abs(speed[fix] - speed[ends]))
-                + KM_PER_DEGREE_TURNED * np.nan_to_num(np.abs((course[fix] - course[ends] + 180) % 360 - 180))
-            )
-            before[fix] = ends[is_reachable][misfit[is_reachable].argmin()]
-            is_open[before[fix]] = False
-    return before
-
-
-def _in_order(fixes: pa.Table) -> pa.Table:
-    return fixes.sort_by([(name, "ascending") for name in ("t", *COORDINATES)])
-
-
-def _link_day(fixes: pa.Table) -> pa.Table:
-    fixes, everyone = _in_order(fixes), np.ones(len(fixes), bool)
-    before, piece = _predecessors(fixes, everyone, everyone), fixes["piece"].to_numpy().copy()
-    for fix in np.flatnonzero(before >= 0):
-        piece[fix] = piece[before[fix]]
-    marks = {"piece": piece, "is_first": before < 0, "is_last": ~np.isin(np.arange(len(before)), before)}
-    return pa.table({name: fixes[name] for name in fixes.column_names} | marks)
-
-
-def _link_midnight(ends: pa.Table) -> pa.Table:
-    ends = _in_order(ends)
-    is_after, piece = ends["is_after"].to_numpy(), ends["piece"].to_numpy()
-    before = _predecessors(ends, ~is_after, is_after)
-    return pa.table({"node": piece[before >= 0], "parent": piece[before[before >= 0]]})
+_AXES = "xyz"
+_KNOT = KMH_PER_KNOT / HOUR
+_LONGEST_STEP_KM = JUMP_KNOTS * _KNOT * TRIP_GAP
+_MICROS = 10**6
+_COST_CLASSES_PER_DOUBLING = 8
+
+
+class _Grid(NamedTuple):
+    reach_km: float
+    box_km: float
+    follows_course: bool
+
+
+_FINE, _COARSE = _Grid(0.5, 2.0, True), _Grid(4.0, 16.0, True)
+_WHOLE_RANGE = _Grid(_LONGEST_STEP_KM, 2 * _LONGEST_STEP_KM, False)
+# The grids, the number of ends that a start tries in each, and the worst misfit that is accepted.
+_PASSES = [
+    ([_FINE, _COARSE], LATEST_ENDS, FAIR_FIT_KM),
+    ([_COARSE, _WHOLE_RANGE], LATEST_ENDS, math.inf),
+    ([_WHOLE_RANGE], None, math.inf),
+]
+
+
+def _fixes(reports: DataFrame) -> DataFrame:
+    """``(mmsi, fix)``. The velocity is in kilometres per second, and null if it is unknown."""
+    fixes = reports.where(known("mmsi", "report_time") & has_position()).groupBy(*_FIX)
+    fixes = fixes.agg(*(F.min(name).alias(name) for name in ("speedoverground", "courseoverground")))
+    speed, place = F.when(has_speed(), F.col("speedoverground")), [F.col(name) for name in COORDINATES]
+    moving = cartesian_velocity(*place, speed * _KNOT, F.when(has_course(), F.col("courseoverground")))
+    still = F.when(speed < STOP_SPEED, 0.0)
+    velocity = (F.coalesce(part, still).alias(f"v{axis}") for axis, part in zip(_AXES, moving))
+    position = (part.alias(axis) for axis, part in zip(_AXES, cartesian_km(*place)))
+    return fixes.select("mmsi", F.struct("report_time", *COORDINATES, *position, *velocity).alias("fix"))
+
+
+def _misfit(before: Column, after: Column) -> Column:
+    """How badly one fix fits another that it continues; null if it cannot continue it."""
+    seconds, off, changed = pause(before, after), F.lit(0.0), F.lit(0.0)
+    for axis in _AXES:
+        first, second = before[f"v{axis}"], after[f"v{axis}"]
+        off += (after[axis] - before[axis] - seconds * F.coalesce((first + second) / 2, first, second, F.lit(0.0))) ** 2
+        changed += F.coalesce(second - first, F.lit(0.0)) ** 2
+    continues = F.when((seconds > 0) & (seconds <= TRIP_GAP), ~is_jump(distance_km(before, after), seconds))
+    return F.when(continues, F.sqrt(off) + F.sqrt(changed) * (KM_PER_KNOT_CHANGED / _KNOT))
+
+
+def _pieces(fixes: DataFrame) -> DataFrame:
+    """Every fix with its ``piece``. The first and the last fix of a piece are also its ``start`` and its ``end``."""
+    fix, time = F.col("fix"), F.col("fix.report_time")
+    patch = F.xxhash64(time_slot(time, PIECE_SECONDS), *(F.floor(fix[axis] / PIECE_KM) for axis in _AXES))
+    in_order = Window.partitionBy("mmsi", "patch").orderBy(*_FIX[1:])
+    rows = fixes.select("*", patch.alias("patch"), *(fix[name].alias(name) for name in _FIX[1:]))
+    rows = rows.withColumn("before", F.lag(fix).over(in_order))
+    rows = rows.withColumn("opens", F.coalesce(_misfit(F.col("before"), fix) > GOOD_FIT_KM, F.lit(True)))
+    name = F.last(F.when(F.col("opens"), F.xxhash64(*_FIX)), ignorenulls=True).over(in_order)
+    start, end = F.when(F.col("opens"), fix), F.when(F.lead("opens", default=True).over(in_order), fix)
+    return rows.select(*_FIX, name.alias("piece"), start.alias("start"), end.alias("end"))
+
+
+def _boxes(loose: DataFrame, grid: _Grid, is_end: bool) -> DataFrame:
+    """A start lies in one box. An end lies in all that its reach touches, in its own slot of time and the next."""
+    rows, reach = loose.toDF("mmsi", "piece", "fix"), grid.reach_km * is_end
+    rows = rows.withColumn("t", epoch_seconds(F.col("fix.report_time")))
+    slot = F.floor(F.col("t") / TRIP_GAP)
+    rows = rows.withColumn("slot", F.explode(F.sequence(slot, slot + int(is_end))))
+    ahead = ((F.col("slot") + 0.5) * TRIP_GAP - F.col("t")) * int(grid.follows_course)
+    for axis in _AXES:
+        at = F.col("fix")[axis] + F.coalesce(F.col("fix")[f"v{axis}"], F.lit(0.0)) * ahead
+        touched = F.sequence(F.floor((at - reach) / grid.box_km), F.floor((at + reach) / grid.box_km))
+        rows = rows.withColumn(axis, F.explode(touched))
+    box, micros = F.xxhash64("mmsi", F.lit(grid.box_km), "slot", *_AXES), F.floor(F.col("t") * _MICROS + 0.5)
+    return rows.select(box.alias("box"), micros.alias("micros"), "piece", F.lit(is_end).alias("is_end"))
+
+
+def _candidates(ends: DataFrame, starts: DataFrame, grids: Sequence[_Grid], latest: int | None) -> DataFrame:
+    """``(a, b)``: for the start of piece ``b``, the ``latest`` earlier ends in each of its boxes, or all recent ones.
+
+    The ends of a box are numbered in order of time and fetched by their numbers, so no other pair is ever formed.
+    """
+    rows = union_all(*(_boxes(loose, grid, loose is ends) for loose in (ends, starts) for grid in grids))
+    box, count = Window.partitionBy("box"), F.count_if("is_end")
+    expired, earlier = (
+        count.over(box.orderBy("micros").rangeBetween(Window.unboundedPreceding, -wait - 1))
+        for wait in (TRIP_GAP * _MICROS, 0)
+    )
+    rows = rows.select("*", count.over(box.orderBy("micros", "piece")).alias("number"))
+    rows = rows.withColumns({"expired": expired, "last": earlier})
+    first = (F.col("expired") if latest is None else F.greatest("expired", F.col("last") - latest)) + 1
+    asking = rows.where(~F.col("is_end") & (first <= F.col("last")))
+    wanted = asking.select("box", F.explode(F.sequence(first, "last")).alias("number"), F.col("piece").alias("b"))
+    offered = rows.where("is_end").select("box", "number", F.col("piece").alias("a"))
+    return offered.join(wanted, ["box", "number"]).select("a", "b").distinct()
 
 
 def shared_id_tracks(reports: DataFrame) -> DataFrame:
     """Every distinct fix with its ``track``, a number that is the same for the fixes of one ship's unbroken run.
 
-    A fix can continue an earlier one within 30 minutes unless the step is a jump, and it starts a track only if it can
-    continue none. One task holds one id's fixes of one day.
+    A fix can continue an earlier one within 30 minutes unless the step is a jump, and no track starts with a fix that
+    could continue the last one of another.
     """
-    fixes = reports.where(known("mmsi", "report_time") & has_position()).groupBy(*_FIX)
-    fixes = fixes.agg(*(F.min(name).alias(name) for name in ("speedoverground", "courseoverground"))).withColumns(
-        {
-            "speedoverground": F.when(has_speed(), F.col("speedoverground")),
-            "courseoverground": F.when(has_course(), F.col("courseoverground")),
-            "t": epoch_seconds(F.col("report_time")),
-            "day": F.floor(epoch_seconds(F.col("report_time")) / DAY),
-            "piece": F.xxhash64(*_FIX),
-        }
-    )
-    marked = fixes.withColumns({"is_first": F.lit(True), "is_last": F.lit(True)}).schema.toNullable()
-    pieces = materialize(fixes.groupBy("mmsi", "day").applyInArrow(_link_day, marked))
-
-    clock = F.col("t") - F.col("day") * DAY
-    starts = pieces.where(F.col("is_first") & (clock <= TRIP_GAP)).withColumn("is_after", F.lit(True))
-    stops = pieces.where(F.col("is_last") & (clock >= DAY - TRIP_GAP))
-    ends = starts.unionByName(stops.withColumns({"is_after": F.lit(False), "day": F.col("day") + 1}))
-    joins = ends.groupBy("mmsi", "day").applyInArrow(_link_midnight, "node long, parent long")
-    forest = pieces.where("is_first").select(F.col("piece").alias("node")).join(joins, "node", "left")
-    tracks = resolve_roots(forest).select(F.col("node").alias("piece"), F.col("root").alias("track"))
-    return pieces.join(tracks, "piece").select(*_FIX, "track")
+    with scratch_scope(reports.sparkSession) as keep:
+        pieces = materialize(_pieces(_fixes(reports)))
+        ends = pieces.where(known("end")).select("mmsi", F.col("piece").alias("a"), "end")
+        starts = all_starts = pieces.where(known("start")).select("mmsi", F.col("piece").alias("b"), "start")
+        taken = []
+        for grids, latest, worst in _PASSES:
+            steps = _candidates(ends, starts, grids, latest).join(ends, "a").join(starts, "b")
+            steps = steps.withColumn("misfit", _misfit(F.col("end"), F.col("start"))).where(F.col("misfit") <= worst)
+            waited = pause(F.col("end"), F.col("start")) * (KM_PER_HOUR_WAITED / HOUR)
+            cost = F.log2(F.greatest(F.col("misfit") - NOISE_KM, F.lit(0.0)) + waited) * _COST_CLASSES_PER_DOUBLING
+            taken.append(greedy_matching(steps.select("a", "b", F.floor(cost).alias("cost"))))
+            if latest is not None:
+                ends = materialize(ends.join(taken[-1], "a", "left_anti").select(*ends.columns))
+                starts = materialize(starts.join(taken[-1], "b", "left_anti").select(*starts.columns))
+
+        forest = all_starts.join(union_all(*taken), "b", "left").select("b", "a").toDF("node", "parent")
+        tracks = resolve_roots(forest).select(F.col("node").alias("piece"), F.col("root").alias("track"))
+        return keep(pieces.join(tracks, "piece").select(*_FIX, "track"))
