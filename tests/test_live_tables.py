@@ -18,6 +18,7 @@ from trackterm.sources import schemas
 from trackterm.sources.text_files import stream_lines
 from trackterm.streaming import vessels
 from trackterm.streaming.corpus import LiveAssociation, corpus_stream
+from trackterm.streaming.silences import LiveSilenceAlerts
 
 LIVE_TABLES = {
     vessels.LiveDailyCounts: traffic.STATION_DAILY_COUNTS_SQL,
@@ -26,6 +27,7 @@ LIVE_TABLES = {
     vessels.LiveSharedDaySpeed: streams.SHARED_DAY_SPEEDS_SQL,
     vessels.LiveHeadingGap: streams.HEADING_GAP_WINDOWS_SQL,
     vessels.LiveStationContacts: streams.STATION_CONTACTS_SQL,
+    LiveSilenceAlerts: streams.SILENCE_ALERTS_SQL,
 }
 
 
@@ -78,6 +80,34 @@ def test_a_vessel_day_is_announced_once_the_second_station_hears_it(spark, inbox
     assert_rows(result, [(1, at().date(), at(50), 3, 6.0)])
 
 
+def test_alerts_are_raised_by_the_clock_and_closed_split_or_withdrawn_by_late_reports(spark, inbox, tmp_path):
+    silences = LiveSilenceAlerts(spark, str(tmp_path / "live"), state_partitions=2)
+
+    def stored_after(*heard: tuple[int, float]):
+        silences.catch_up(inbox.deliver([report(at(minutes), mmsi) for mmsi, minutes in heard]))
+        return silences.alerts()
+
+    assert_rows(stored_after((1, 0), (2, 120)), [])
+    assert_rows(stored_after((2, 120 + 1e-7)), [(1, at(0), None, "open")])
+    closed = (1, at(0), at(600), "closed")
+    assert_rows(stored_after((1, 600)), [closed, (2, at(120 + 1e-7), None, "open")])
+    split = [(1, at(0), at(300), "closed"), (1, at(360), at(600), "closed")]
+    moved = [(2, at(120 + 1e-7), None, "withdrawn"), (2, at(200), None, "open"), (3, at(days=-30_000), None, "open")]
+    assert_rows(stored_after((1, 300), (1, 360), (2, 200), (3, -30_000 * 1440)), split + moved)
+    lengths = [(1, 18_000), (1, 14_400), (2, 24_000), (3, 30_000 * 86_400 + 36_000)]
+    assert_rows(silences.result().select("mmsi", "seconds"), lengths)
+
+
+def test_an_alert_whose_timer_has_not_fired_yet_is_already_in_the_result(spark, inbox, tmp_path):
+    silences = LiveSilenceAlerts(spark, str(tmp_path / "live"), seconds=60, state_partitions=1)
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    try:
+        assert_rows(silences.catch_up(inbox.deliver([report(at(0), 1), report(at(2), 2)])), [(1, at(0), None, 120)])
+    finally:
+        spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
+    assert silences.alerts().count() == 0
+
+
 def test_a_running_stream_keeps_its_table_current_and_readable(spark, inbox, tmp_path):
     vessel_state = vessels.LiveVesselState(spark, str(tmp_path / "live"))
     running = vessel_state.start(inbox.deliver([report(at(10), lon=25.0)]), every="200 milliseconds")

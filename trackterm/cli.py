@@ -24,6 +24,7 @@ from trackterm.sources.text_files import read_line_table, stream_lines, union_sh
 from trackterm.streaming import vessels as live
 from trackterm.streaming.corpus import LiveAssociation, corpus_stream
 from trackterm.streaming.live_table import LiveTable
+from trackterm.streaming.silences import LiveSilenceAlerts
 from trackterm.workspace import scratch_scope
 
 SHOWN_ROWS = 20
@@ -34,6 +35,7 @@ LIVE_TABLES: dict[str, type[LiveTable]] = {
     "shared-day-speed": live.LiveSharedDaySpeed,
     "heading-gap": live.LiveHeadingGap,
     "station-contacts": live.LiveStationContacts,
+    "silence-alerts": LiveSilenceAlerts,
 }
 
 

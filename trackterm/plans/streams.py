@@ -9,6 +9,7 @@ from trackterm.streaming import vessels
 from trackterm.streaming.corpus import LiveAssociation, corpus_stream
 from trackterm.streaming.live_table import LiveTable
 from trackterm.streaming.replay import replay_logs, replay_table
+from trackterm.streaming.silences import LiveSilenceAlerts
 from trackterm.workspace import fresh_folder
 
 
@@ -86,6 +87,21 @@ def stream_station_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_reports(spark, data_dir, vessels.LiveStationContacts)
 
 
+SILENCE_ALERTS_SQL = """WITH heard AS (
+    SELECT DISTINCT mmsi, report_time FROM ais_reports WHERE mmsi IS NOT NULL AND report_time IS NOT NULL),
+silences AS (
+    SELECT mmsi, report_time AS silent_from,
+           lead(report_time) OVER (PARTITION BY mmsi ORDER BY report_time) AS resumed_at,
+           epoch_us(coalesce(resumed_at, (SELECT max(report_time) FROM heard))) - epoch_us(report_time) AS micros
+    FROM heard)
+SELECT mmsi, silent_from, resumed_at, micros // 1000000 AS seconds FROM silences WHERE micros > 7200000000"""
+
+
+def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for every silence of over two hours, raised when it is due and closed when the vessel is heard again."""
+    return _replay_reports(spark, data_dir, LiveSilenceAlerts)
+
+
 DELIVERY_SET_SCORES_SQL = f"""WITH {DELIVERY_SQL}, {overlaps_sql("delivered_topics", "delivered_terms", distinct=True)}
 SELECT category, term_id, jaccard FROM scored"""
 

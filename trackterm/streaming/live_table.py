@@ -17,6 +17,8 @@ from trackterm.workspace import scratch_scope
 _PARTITIONS = "spark.sql.shuffle.partitions"
 # A reader may lag this many batches behind before the files of its version are removed.
 KEPT_VERSIONS = 16
+# Fixed at the first start, and each writes files in every batch. One holds millions of vessels or station days.
+STATE_PARTITIONS = 8
 
 
 @contextmanager
@@ -39,11 +41,10 @@ class LiveTable(ABC):
     schemas: Mapping[str, str]
     by_day: Collection[str] = ()
     stateful: bool = False
-    # Fixed at the first start, and each writes files in every batch. One holds millions of vessels or station days.
-    state_partitions: int = 8
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, state_partitions: int = STATE_PARTITIONS):
         self.spark = spark
+        self.state_partitions = state_partitions
         self.path = str(path).rstrip("/")
         self._checkpoint = f"{self.path}/_progress"
 
