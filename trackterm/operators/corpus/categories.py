@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -12,10 +13,14 @@ from trackterm.functions.scores import jaccard
 from trackterm.operators.cooccurrence import distinct_sets, item_overlaps, item_sizes
 from trackterm.operators.corpus.association import distinct_assignments
 from trackterm.operators.graphs import resolve_roots
+from trackterm.operators.itemsets import association_rules, frequent_itemsets
 from trackterm.operators.joins import lookup_join
-from trackterm.workspace import materialize
+from trackterm.workspace import materialize, scratch_scope
 
 COVER_SHARE = Fraction(9, 10)
+RULE_DOCS = 5
+RULE_SUPPORT = Fraction(1, 1000)
+RULE_CATEGORIES = 3
 
 
 def _label_sets(doc_categories: DataFrame) -> DataFrame:
@@ -56,3 +61,24 @@ def missing_parent_labels(doc_categories: DataFrame, hierarchy: DataFrame) -> Da
     implied = lookup_join(assignments, hierarchy.where(known("parent")).select("category", "parent"), ["category"])
     missing = implied.join(assignments.toDF("doc_id", "parent"), ["doc_id", "parent"], "left_anti")
     return missing.select("doc_id", "category", "parent")
+
+
+def category_rules(
+    doc_categories: DataFrame,
+    min_docs: int = RULE_DOCS,
+    min_support: Fraction = RULE_SUPPORT,
+    min_categories: int = RULE_CATEGORIES,
+) -> DataFrame:
+    """How surely the rest of a frequent set of categories implies each of its members.
+
+    A set is frequent if ``min_docs`` documents, and the share ``min_support`` of all, carry it. Rare categories are
+    dropped before the labels of a document are gathered, so any number of one-off codes does no harm.
+    """
+    with scratch_scope(doc_categories.sparkSession) as keep:
+        assignments = materialize(distinct_assignments(doc_categories.where(known("doc_id", "category"))))
+        docs = assignments.select("doc_id").distinct().count()
+        needed = max(min_docs, math.ceil(docs * min_support))
+        common = assignments.groupBy("category").count().where(F.col("count") >= needed).select("category")
+        label_sets = _label_sets(lookup_join(assignments, common, ["category"]))
+        rules = association_rules(frequent_itemsets(label_sets, needed), docs, min_categories)
+        return keep(rules.withColumnRenamed("count", "docs"))

@@ -180,6 +180,28 @@ def missing_parent_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.missing_parent_labels(assignments(spark, data_dir), category_hierarchy(spark, data_dir))
 
 
+CATEGORY_RULES_SQL = """WITH RECURSIVE labels AS MATERIALIZED (SELECT DISTINCT doc_id, category FROM story_topics),
+total AS (SELECT count(DISTINCT doc_id) AS n FROM labels),
+carried(doc_id, categories) AS (
+    SELECT DISTINCT doc_id, []::VARCHAR[] FROM labels
+    UNION ALL
+    SELECT doc_id, list_append(categories, category) FROM carried JOIN labels USING (doc_id), total
+    WHERE len(categories) = 0 OR category > categories[-1]
+    QUALIFY count(*) OVER (PARTITION BY categories, category) >= greatest(5, n / 1000)),
+frequent AS MATERIALIZED (SELECT categories, count(*) AS docs FROM carried GROUP BY ALL),
+rules AS (
+    SELECT list_filter(categories, lambda category: category <> consequent) AS antecedent, consequent, docs
+    FROM (SELECT *, unnest(categories) AS consequent FROM frequent WHERE len(categories) >= 3))
+SELECT rules.*, rules.docs / n AS support, rules.docs / rest.docs AS confidence, confidence / (alone.docs / n) AS lift
+FROM rules JOIN frequent rest ON rest.categories = antecedent JOIN frequent alone ON alone.categories = [consequent],
+     total"""
+
+
+def category_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of three or more categories that stories often carry, and how surely the rest implies each member."""
+    return categories.category_rules(assignments(spark, data_dir))
+
+
 TERM_PAIR_JACCARD_SQL = """WITH postings AS (SELECT DISTINCT doc_id, term_id FROM story_terms),
 sized AS (SELECT *, count(*) OVER (PARTITION BY term_id) AS docs FROM postings QUALIFY docs >= 5)
 SELECT a.term_id AS term_a, b.term_id AS term_b, count(*) AS both_docs,
