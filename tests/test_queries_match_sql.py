@@ -122,6 +122,9 @@ QUERIES_WITH_SQL = [
     (streams.stream_station_contacts, streams.STATION_CONTACTS_SQL),
     (streams.stream_category_term_jaccard, streams.DELIVERY_SET_SCORES_SQL),
     (tracks.clean_track_job, tracks.CLEAN_FIXES_SQL),
+    (tracks.vessel_convoys, tracks.VESSEL_CONVOYS_SQL),
+    (corpus.category_rules, corpus.CATEGORY_RULES_SQL),
+    (streams.stream_silence_alerts, streams.SILENCE_ALERTS_SQL),
 ]
 ACROSS_MODULES = QUERIES_WITH_SQL[::6]
 # Estimates and models, which are held to their error bounds and to brute-force versions in the other test modules.

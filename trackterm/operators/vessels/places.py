@@ -1,4 +1,4 @@
-"""Traffic on a grid of sea cells: density, anchorages, port calls, silences, passages and importance."""
+"""Traffic on a grid of sea cells: density, anchorages, port calls, silences, passages, shortest ways and importance."""
 
 from __future__ import annotations
 
@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackterm.functions.clock import HOUR, seconds_between, time_slot
-from trackterm.functions.geo import grid_index
+from trackterm.functions.geo import great_circle_km, grid_index
 from trackterm.functions.nulls import known
 from trackterm.functions.reports import UNDER_WAY_SPEED, has_position, has_speed
 from trackterm.operators.graphs import connected_components, page_rank
 from trackterm.operators.joins import lookup_join
+from trackterm.operators.paths import shortest_paths
 from trackterm.operators.quantiles import exact_median
 from trackterm.operators.sequences import collapse_runs
 from trackterm.operators.vessels.tracks import MIN_STOP, TRIP_GAP, position_fixes, run_span, speed_fixes, steps_between
-from trackterm.workspace import materialize
+from trackterm.workspace import materialize, scratch_scope
 
 SEA_CELLS_PER_DEGREE = 10
 HARBOUR_CELLS_PER_DEGREE = 100
@@ -23,6 +24,10 @@ BUSY_CELL_VESSELS = 3
 DARK_SECONDS = 2 * HOUR
 DAMPING = 0.85
 RANK_ITERATIONS = 20
+LINK_VESSELS = 2
+LINK_KM = 20.0
+# Shortest ways are worked out within squares of this many sea cells a side.
+REGION_CELLS = 128
 
 CELL = ["cell_x", "cell_y"]
 # Half of a cell's eight neighbours; the other half reach the cell from their side.
@@ -54,6 +59,7 @@ def _cell_changes(fixes: DataFrame, max_gap: int | None = None) -> DataFrame:
     steps = steps_between(fixes, max_gap=max_gap).select(
         "mmsi",
         "seconds",
+        "km",
         *cell_columns(SEA_CELLS_PER_DEGREE, "from", source="previous"),
         *cell_columns(SEA_CELLS_PER_DEGREE, "to"),
     )
@@ -184,3 +190,37 @@ def sea_cell_rank(reports: DataFrame, damping: float = DAMPING, iterations: int
         _cell_id(F.col("to_x"), F.col("to_y")).alias("target"),
     ).agg(F.count("*").alias("weight"))
     return page_rank(edges, damping, iterations).select(*_cell_of(F.col("node")), "score")
+
+
+def sea_links(fixes: DataFrame, min_vessels: int = LINK_VESSELS) -> DataFrame:
+    """``(source, target, length)`` for the moves between sea cells that ``min_vessels`` made in one short step.
+
+    The length is the distance between the centres of the cells, in kilometres.
+    """
+    ends = [F.col(name) for name in ("from_x", "from_y", "to_x", "to_y")]
+    moves = _cell_changes(fixes, TRIP_GAP).where(F.col("km") <= LINK_KM).groupBy(*ends)
+    travelled = moves.agg(F.count_distinct("mmsi").alias("vessels")).where(F.col("vessels") >= min_vessels)
+    length = great_circle_km(*((index + 0.5) / SEA_CELLS_PER_DEGREE for index in ends))
+    return travelled.select(_cell_id(*ends[:2]), _cell_id(*ends[2:]), length).toDF("source", "target", "length")
+
+
+def shortest_sea_passages(
+    reports: DataFrame, port_vessels: int = BUSY_CELL_VESSELS, region_cells: int = REGION_CELLS
+) -> DataFrame:
+    """For each ordered pair of ports that :func:`sea_links` connect, the least distance and the cells of such a way.
+
+    A port is a sea cell in which ``port_vessels`` lay still. Links have a direction, so the way back may differ.
+    """
+
+    def region(node: Column) -> Column:
+        return _cell_id(*(F.floor(index / region_cells) for index in _cell_of(node)))
+
+    with scratch_scope(reports.sparkSession) as keep:
+        # The slowest report of a time is its fix, so filtering by speed first selects the same fixes.
+        resting = speed_fixes(reports.where(F.col("speedoverground") < RESTING_SPEED))
+        cells = resting.groupBy(_cell_id(*cell_columns(SEA_CELLS_PER_DEGREE)).alias("node"))
+        ports = cells.agg(F.count_distinct("mmsi").alias("vessels")).where(F.col("vessels") >= port_vessels)
+        ways = shortest_paths(sea_links(speed_fixes(reports)), ports, region)
+        path = F.transform("path", lambda node: F.struct(*_cell_of(node))).cast("array<struct<x: int, y: int>>")
+        passages = ways.select(*_cell_of(F.col("origin")), *_cell_of(F.col("destination")), "distance", path)
+        return keep(passages.toDF("from_x", "from_y", "to_x", "to_y", "distance_km", "path"))

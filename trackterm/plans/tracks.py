@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackterm.jobs.clean_tracks import clean_tracks
-from trackterm.operators.vessels import encounters, places, shared_ids, simplification, tracks
+from trackterm.operators.vessels import convoys, encounters, places, shared_ids, simplification, tracks
 from trackterm.plans.inputs import ON_EARTH_SQL, VALID_SPEED_SQL, distance_sql, reports
 from trackterm.workspace import fresh_folder
 
@@ -33,7 +33,7 @@ def _runs_sql(continues: str) -> str:
 _POSITION_FIXES_SQL = _fixes_sql(ON_EARTH_SQL, "longitude, latitude")
 _SPEED_FIXES_SQL = _fixes_sql(f"{ON_EARTH_SQL} AND {VALID_SPEED_SQL}", "speedoverground, longitude, latitude")
 _CELL_CHANGES_SQL = """changes AS (
-    SELECT mmsi, seconds, floor(lon0 * 10)::INTEGER AS from_x, floor(lat0 * 10)::INTEGER AS from_y,
+    SELECT mmsi, seconds, km, floor(lon0 * 10)::INTEGER AS from_x, floor(lat0 * 10)::INTEGER AS from_y,
            floor(longitude * 10)::INTEGER AS to_x, floor(latitude * 10)::INTEGER AS to_y
     FROM steps WHERE from_x <> to_x OR from_y <> to_y)"""
 
@@ -125,6 +125,39 @@ def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return encounters.close_encounters(reports(spark, data_dir))
 
 
+VESSEL_CONVOYS_SQL = f"""WITH RECURSIVE {_SPEED_FIXES_SQL}, {_steps_sql()},
+ticks AS (
+    SELECT *, unnest(generate_series(ceil(epoch(time0) / 600)::BIGINT, floor(epoch(report_time) / 600)::BIGINT)) AS tick
+    FROM steps WHERE seconds <= 1800 AND speed0 >= 3 AND speedoverground >= 3),
+positions AS MATERIALIZED (
+    SELECT mmsi, tick, arg_max(lon0 + (longitude - lon0) * part, time0) AS lon,
+           arg_max(lat0 + (latitude - lat0) * part, time0) AS lat
+    FROM (SELECT *, (tick * 600 - epoch(time0)) / seconds AS part FROM ticks) GROUP BY ALL),
+links AS MATERIALIZED (
+    SELECT tick, a.mmsi, b.mmsi AS other FROM positions a JOIN positions b USING (tick)
+    WHERE a.mmsi <> b.mmsi AND {distance_sql("a.lon", "a.lat", "b.lon", "b.lat")} <= 0.5),
+together(tick, mmsi, other) AS (
+    FROM links
+    UNION SELECT t.tick, t.mmsi, l.other FROM together t JOIN links l ON l.tick = t.tick AND l.mmsi = t.other),
+spells AS MATERIALIZED (
+    SELECT mmsi, other, min(tick) AS since, max(tick) AS until
+    FROM (SELECT *, tick - row_number() OVER (PARTITION BY mmsi, other ORDER BY tick) AS run FROM together)
+    WHERE mmsi <> other GROUP BY mmsi, other, run HAVING count(*) >= 7),
+spans AS (
+    SELECT DISTINCT mmsi, greatest(a.since, b.since) AS since, least(a.until, b.until) AS until
+    FROM spells a JOIN spells b USING (mmsi))
+SELECT DISTINCT list_sort(list_append(list(other), mmsi)) AS vessels,
+       make_timestamp(spans.since * 600000000) AS start_time, make_timestamp(spans.until * 600000000) AS end_time
+FROM spans JOIN spells USING (mmsi)
+WHERE spans.until - spans.since >= 6 AND spells.since <= spans.since AND spells.until >= spans.until
+GROUP BY mmsi, spans.since, spans.until"""
+
+
+def vessel_convoys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of vessels that sail together for an hour or more."""
+    return convoys.vessel_convoys(reports(spark, data_dir))
+
+
 TRAFFIC_DENSITY_GRID_SQL = f"""
 SELECT floor(longitude * 10)::INTEGER AS cell_x, floor(latitude * 10)::INTEGER AS cell_y, count(*) AS reports,
        count(DISTINCT mmsi) AS vessels, count(DISTINCT station) AS stations,
@@ -226,6 +259,20 @@ def sea_cell_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.sea_cell_rank(reports(spark, data_dir))
 
 
+_CENTRES = [f"(({index} + 0.5::DOUBLE) / 10)" for index in ("from_x", "from_y", "to_x", "to_y")]
+SEA_LINKS_SQL = f"""WITH {_SPEED_FIXES_SQL}, {_steps_sql()}, {_CELL_CHANGES_SQL}
+SELECT from_x, from_y, to_x, to_y, {distance_sql(*_CENTRES)} AS length FROM changes WHERE seconds <= 1800 AND km <= 20
+GROUP BY from_x, from_y, to_x, to_y HAVING count(DISTINCT mmsi) >= 2"""
+PORT_CELLS_SQL = f"""WITH {_SPEED_FIXES_SQL}
+SELECT floor(longitude * 10)::INTEGER AS x, floor(latitude * 10)::INTEGER AS y FROM fixes WHERE speedoverground < 0.5
+GROUP BY ALL HAVING count(DISTINCT mmsi) >= 3"""
+
+
+def shortest_sea_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest sailing distances and ways between ports, through waters that vessels really travel."""
+    return places.shortest_sea_passages(reports(spark, data_dir))
+
+
 def shared_id_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fix with a track number that tells apart the ships that send under one id."""
     return shared_ids.shared_id_tracks(reports(spark, data_dir))
