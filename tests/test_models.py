@@ -20,7 +20,7 @@ from trackterm.models.forecast import PositionForecaster
 from trackterm.models.routes import passage_routes, route_patterns
 from trackterm.models.status import STATUS_CODES, StatusClassifier
 from trackterm.models.topics import describe_topics, story_topics
-from trackterm.models.vectors import sparse_vectors, unit_vectors
+from trackterm.models.vectors import MODEL_BYTES, model_vectors, sparse_vectors, unit_vectors
 from trackterm.operators.vessels.tracks import vessel_trips
 from trackterm.plans import inputs, learning
 
@@ -171,6 +171,15 @@ def test_every_term_has_its_own_dimension_and_extreme_weights_keep_their_ratio(s
     assert sorted(second[2]) == pytest.approx([0.6, 0.8])
 
 
+def test_one_off_terms_count_in_the_length_of_a_story_but_not_in_the_size_of_a_model(spark):
+    rows = [("1", "shared", 3.0), ("1", "own", 4.0), ("2", "shared", 1.0), *(("3", str(n), 1.0) for n in range(99))]
+    postings = unit_vectors(postings_frame(spark, rows))
+    vectors, dimensions = model_vectors(postings, 20)
+    assert dimensions == 1 and sorted(rows_of(vectors)) == [("1", [0], [0.6]), ("2", [0], [1.0])]
+    with pytest.raises(ValueError, match="min_stories"):
+        model_vectors(postings, MODEL_BYTES)
+
+
 def test_a_third_of_identical_stories_take_one_cluster_and_leave_the_others_alone(spark):
     copies = [(f"copy {n}", term) for n in range(150) for term in ("p", "q")]
     clustered = rows_of(story_clusters(postings_frame(spark, themed_postings(300) + copies), k=4))

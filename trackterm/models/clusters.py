@@ -6,7 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackterm.models.vectors import mllib_vectors, scaled_to_unit_length, sparse_vectors, unit_vectors
+from trackterm.models.vectors import MODEL_STORIES, mllib_vectors, model_vectors, scaled_to_unit_length, unit_vectors
 from trackterm.operators.joins import lookup_join
 from trackterm.workspace import materialize, materialize_and_measure, spread_out
 
@@ -15,25 +15,37 @@ ITERATIONS = 10
 STARTS = 2
 
 
-def story_clusters(doc_terms: DataFrame, k: int = CLUSTERS, iterations: int = ITERATIONS, seed: int = 0) -> DataFrame:
+def _assign(vectors: DataFrame, dimensions: int, k: int, iterations: int, seed: int) -> DataFrame:
+    length = F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, value: total + value * value))
+    vectors, measured = materialize_and_measure(vectors.where(length > 0), stories=F.count("*"))
+    if measured["stories"] == 0:
+        return vectors.select("doc_id", F.lit(0).alias("cluster"))
+    # MLlib scales every point to length 1, so its weight restores the length that it has without its one-off terms.
+    weight = (F.count("*") * length).alias("weight")
+    distinct = vectors.groupBy("indices", "values").agg(F.min("doc_id").alias("doc_id"), weight)
+    points = spread_out(mllib_vectors(distinct, dimensions), "doc_id")
+    k_means = KMeans(k=k, maxIter=iterations, distanceMeasure="cosine", weightCol="weight", predictionCol="cluster")
+    runs = (k_means.setSeed(seed + start).fit(points) for start in range(STARTS))
+    model = min(runs, key=lambda run: run.summary.trainingCost)
+    return materialize(model.transform(mllib_vectors(vectors, dimensions)).select("doc_id", "cluster"))
+
+
+def story_clusters(
+    doc_terms: DataFrame,
+    k: int = CLUSTERS,
+    iterations: int = ITERATIONS,
+    seed: int = 0,
+    min_stories: int = MODEL_STORIES,
+) -> DataFrame:
     """``(doc_id, cluster, similarity)`` from spherical k-means, for each story with a positive weight.
 
     ``similarity`` is the cosine between a story and the mean of its cluster. Equal stories are fitted as one point of
-    greater weight, so they cannot take several starting centres, and the best of ``STARTS`` runs is kept.
+    greater weight, so they cannot take several starting centres, and the best of ``STARTS`` runs is kept. Only terms of
+    ``min_stories`` stories decide the clusters, and a story without any joins cluster 0.
     """
-    postings, measured = materialize_and_measure(unit_vectors(doc_terms), postings=F.count("*"))
-    if measured["postings"] == 0:
-        return postings.select("doc_id", F.lit(0).alias("cluster"), F.col("weight").alias("similarity"))
-
-    vectors, dimensions = sparse_vectors(postings)
-    vectors = materialize(vectors)
-    distinct = vectors.groupBy("indices", "values").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    points = spread_out(mllib_vectors(distinct, dimensions), "doc_id")
-    k_means = KMeans(k=k, maxIter=iterations, distanceMeasure="cosine", weightCol="copies", predictionCol="cluster")
-    runs = (k_means.setSeed(seed + start).fit(points) for start in range(STARTS))
-    model = min(runs, key=lambda run: run.summary.trainingCost)
-    assigned = model.transform(mllib_vectors(vectors, dimensions)).select("doc_id", "cluster")
-    members = postings.join(materialize(assigned), "doc_id")
+    postings = materialize(unit_vectors(doc_terms))
+    assigned = _assign(*model_vectors(postings, k, min_stories), k, iterations, seed)
+    members = postings.join(assigned, "doc_id", "left").fillna(0, ["cluster"])
 
     sums = members.groupBy("cluster", "term_id").agg(F.sum("weight").alias("weight"))
     centres = scaled_to_unit_length(sums, "cluster").withColumnRenamed("weight", "centre")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackterm.models.factorization import fit_topics, largest_topics
-from trackterm.models.vectors import sparse_vectors, unit_vectors
+from trackterm.models.vectors import MODEL_STORIES, model_vectors, unit_vectors
 from trackterm.operators.corpus.association import set_overlaps
 from trackterm.operators.corpus.keywords import preferred_stems
 from trackterm.operators.ranking import top_per_group
@@ -18,12 +18,15 @@ SHOWN_STEMS = 10
 SHOWN_CATEGORIES = 3
 
 
-def story_topics(doc_terms: DataFrame, k: int = TOPICS, iterations: int = ITERATIONS, seed: int = 0) -> DataFrame:
-    """``(doc_id, topic, share)``: the largest topic of each story with a positive weight, and how much of it that is.
+def story_topics(
+    doc_terms: DataFrame, k: int = TOPICS, iterations: int = ITERATIONS, seed: int = 0, min_stories: int = MODEL_STORIES
+) -> DataFrame:
+    """``(doc_id, topic, share)``: the largest topic of each story, and how much of it that is.
 
-    The topics are a non-negative factorization of all the stories' term vectors.
+    The topics are a non-negative factorization of all the stories' term vectors, over the terms that have a
+    positive weight in ``min_stories`` stories. A story without any such term has no topic and no row.
     """
-    vectors, dimensions = sparse_vectors(materialize(unit_vectors(doc_terms)))
+    vectors, dimensions = model_vectors(materialize(unit_vectors(doc_terms)), k, min_stories)
     vectors = spread_out(materialize(vectors), "doc_id")
     return materialize(largest_topics(vectors, fit_topics(vectors, dimensions, k, iterations, seed)))
 

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from trackterm.operators.joins import lookup_join
 from trackterm.workspace import materialize, materialize_and_measure
 
+# The most that a model with a dense column of doubles per topic or cluster may take, as every executor gets a copy.
+MODEL_BYTES = 256 * 2**20
+MODEL_STORIES = 2
 _SPARSE = 0
 _VOCABULARY_PARTS = 256
 
@@ -52,6 +55,19 @@ def sparse_vectors(postings: DataFrame) -> tuple[DataFrame, int]:
     return vectors.agg(entries["index"].alias("indices"), entries["weight"].alias("values")), max(dimensions, 1)
 
 
+def model_vectors(postings: DataFrame, columns: int, min_stories: int = MODEL_STORIES) -> tuple[DataFrame, int]:
+    """:func:`sparse_vectors` over the terms of at least ``min_stories`` stories, for a model of that many ``columns``.
+
+    A term of a single story relates it to no other, so one-off terms count in the length of their stories but never
+    enlarge a model. Stories without any other term are left out. A model beyond ``MODEL_BYTES`` is refused.
+    """
+    shared = postings.groupBy("term_id").count().where(F.col("count") >= min_stories).select("term_id")
+    vectors, dimensions = sparse_vectors(lookup_join(postings, shared, ["term_id"]))
+    if 8 * dimensions * columns > MODEL_BYTES:
+        raise ValueError(f"a model of {dimensions} terms by {columns} columns is too large to share; raise min_stories")
+    return vectors, dimensions
+
+
 def mllib_vectors(vectors: DataFrame, dimensions: int) -> DataFrame:
     """A table with ``indices`` and ``values`` turned into the column ``features`` for MLlib.
 
