@@ -121,17 +121,36 @@ def test_quality_separates_held_out_junk_and_scores_odd_rows(spark):
     assert dict(scores)[1] == dict(scores)[2]
 
 
-def test_the_discriminant_is_the_ratio_of_two_gaussian_densities():
+@given(st.lists(st.text("aaB7#., \né"), max_size=4))
+def test_statistics_are_those_of_counting_text_by_text(texts):
+    for text, found in zip(texts, quality.text_statistics(pa.array(texts, pa.string()))):
+        said = text.encode().lower().split()
+        trigrams, size, count = list(zip(said, said[1:], said[2:])), len(text.encode()) + 60, len(said) + 10
+        by_byte = [sum(map(text.count, members)) / size for members in ("B", "7", "#", ".,", "\n")]
+        by_word = [
+            sum(word.endswith(b"#") for word in said),
+            sum(len(word) <= 3 for word in said),
+            sum(first == second for first, second in zip(said, said[1:])),
+            len(said) - len(set(said)),
+            len(trigrams) - len(set(trigrams)),
+        ]
+        assert np.allclose(found, [*np.log([count, size / count]), *np.sqrt([*by_byte, *np.divide(by_word, count)])])
+
+
+@pytest.mark.parametrize(("pooling", "sphering"), [(0, 0), (0.1, 0.2)])
+def test_the_discriminant_is_the_ratio_of_two_gaussian_densities(pooling, sphering):
     rng = np.random.default_rng(0)
     points, labels = np.vstack([rng.normal(0, 3, (300, 3)), rng.normal(0, 1, (100, 3))]), np.repeat([0, 1], [300, 100])
 
     def density(members):
-        covariance, away = np.cov(members.T), points - members.mean(axis=0)
+        pooled = (301 * np.cov(points[:300].T) + 101 * np.cov(points[300:].T)) / 402
+        covariance, away = (1 - pooling) * np.cov(members.T) + pooling * pooled, points - members.mean(axis=0)
+        covariance = (1 - sphering) * covariance + sphering * np.diag(points.var(axis=0) + 1e-4)
         distance = (away * np.linalg.solve(covariance, away.T).T).sum(axis=1)
         return (len(members) + 1) * np.exp(-distance / 2) / np.sqrt(np.linalg.det(covariance))
 
     poor, good = density(points[:300]), density(points[300:])
-    assert np.allclose(quality.fit_discriminant(points, labels, 0, 0).score(points), good / (good + poor))
+    assert np.allclose(quality.fit_discriminant(points, labels, pooling, sphering).score(points), good / (good + poor))
 
 
 def test_junk_labels_alone_do_not_empty_a_corpus():

@@ -68,6 +68,21 @@ def test_every_token_is_placed_once_in_the_fewest_sequences(lengths, capacity):
     assert len(filled) == -(sum(lengths) // -capacity)
 
 
+@given(st.lists(st.integers(1, 40), max_size=25), st.integers(1, 16))
+def test_placement_is_that_of_comparing_all_sequences_for_every_piece(lengths, capacity):
+    waiting, expected = [(length, document, 0) for document, length in enumerate(lengths)], []
+    used, costs = ([0] * -(sum(lengths) // -capacity) for _ in range(2))
+    while waiting:
+        length, document, start = piece = max(waiting, key=lambda piece: (piece[0], -piece[1]))
+        waiting.remove(piece)
+        best = min(range(len(used)), key=lambda n: (max(used[n] + length, capacity), costs[n], n))
+        taken = min(length, capacity - used[best])
+        expected.append((document, start, taken, best, used[best]))
+        used[best], costs[best] = used[best] + taken, costs[best] + attention_cost(taken, 8)
+        waiting += [(length - taken, document, start + taken)] * (taken < length)
+    assert balance(lengths, capacity, 8) == expected
+
+
 def test_a_piece_goes_to_the_cheapest_sequence_and_not_to_the_emptiest():
     # After 6 | 4 + 3, the second sequence holds more tokens but costs less.
     assert [sequence for *_, sequence, _ in balance([6, 4, 3, 2], 10, 0.1)] == [0, 1, 1, 1]

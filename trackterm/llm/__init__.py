@@ -1,4 +1,4 @@
-"""Preparing training data for language models: filtering, deduplication, search, mixing, packing and token files.
+"""Preparing training data for language models: filters, deduplication, search, mixing, token files and manifests.
 
 Document operators read the columns ``doc_id`` and ``text``, vector operators ``vec_id`` and ``embedding``. Other
 columns never influence a result, whatever their names.
