@@ -41,7 +41,8 @@ THRESHOLD = 0.75
 BUCKET_SHINGLES = 1_000_000
 SUFFIX_PARTS = 32
 SETS_PER_LANE = 1_024
-_MAX_STRAIN, _STRAIN_PER_STEP = 6.0, 1.3
+# These only decide whether a signature is extended or its sets are paired.
+_MAX_CHOICES, _MIN_UNLIKENESS, _MAX_STRAIN, _STRAIN_PER_STEP = 16, 1.25, 6.0, 1.3
 _SHARED = 0
 _PACKED = "bucket int, keys array<long>, values array<long>"
 
@@ -174,9 +175,10 @@ class JaccardJoin:
         return overlap.cast("long") * self._threshold.denominator >= union * self._threshold.numerator
 
     def _rare_first(self, sets: DataFrame) -> DataFrame:
-        """``(set_key, size, suffix, weights, rests, parts, typicality)`` for the sets that may have a partner.
+        """``(set_key, size, suffix, weights, rests, parts, typicality, sketch)`` for the sets that may have a partner.
 
         Shingles of one set only come first in the order and match nothing, so just the ``suffix`` after them is kept.
+        The ``sketch`` is a random projection, whose variance over sets is about the share of one that another lacks.
         """
         size = F.size("shingles").cast("long").alias("size")
         postings = sets.select("set_key", size, F.explode("shingles").alias("shingle"))
@@ -189,6 +191,7 @@ class JaccardJoin:
             F.sort_array(F.collect_list(F.struct("count", "shingle", "weight"))).alias("ordered"),
             F.sum("weight").alias("shared"),
             F.sum(F.col("weight") * F.round(F.log2("count") * 64).cast("long")).alias("popularity"),
+            F.sum(F.signum(F.hash("shingle")) * F.sqrt(F.col("weight") / F.col("size"))).alias("sketch"),
         )
         records = records.where(F.col("size") - F.col("shared") < self._prefix_length(F.col("size"))).select(
             "set_key",
@@ -196,6 +199,7 @@ class JaccardJoin:
             F.col("ordered.shingle").alias("suffix"),
             F.col("ordered.weight").alias("weights"),
             (F.col("popularity") / F.col("size")).alias("typicality"),
+            "sketch",
         )
         tally = F.arrow_udf(_tally, "struct<rests: array<long>, parts: array<int>>")("suffix", "weights")
         records = materialize(records.withColumn("tally", tally).select(*records.columns, "tally.*"))
@@ -225,7 +229,7 @@ class JaccardJoin:
             return follows & (F.col("size") - after["rest"] < self._prefix_length(F.col("size")))
 
         steps = F.filter(F.transform(F.array_append("suffix", F.lit(0).cast("long")), step), is_possible)
-        return rows.select("set_key", "size", *carried, F.inline(steps))
+        return rows.select("set_key", "size", "sketch", *carried, F.inline(steps))
 
     def _prefixes(self, records: DataFrame, *carried: str) -> DataFrame:
         """A signature for each shared shingle of each prefix."""
@@ -272,7 +276,7 @@ class JaccardJoin:
         prefixes = self._prefixes(self._records.join(groups, "set_key"), "group")
         buckets = _buckets(prefixes, self._threshold)
         (rows, is_crowded), settled = self._contested(prefixes.withColumn("strain", F.lit(1.0)), buckets), []
-        records, carried = self._records.drop("size"), ["parent", "strain_per_pair"]
+        records, carried = self._records.drop("size", "sketch"), ["parent", "strain_per_pair"]
         while is_crowded:
             crowded = rows.where("is_crowded").withColumn("parent", F.col("signature"))
             trial = crowded.withColumn("strain_per_pair", _STRAIN_PER_STEP * F.col("strain") / F.col("pairs"))
@@ -352,19 +356,24 @@ class JaccardJoin:
 def _buckets(rows: DataFrame, threshold: Fraction, *carried: str) -> DataFrame:
     """The signatures that several groups share, with the least size there as ``size_b`` and a bound on the ``pairs``.
 
-    A bucket is crowded if its sets have more partners than they are likely to have extensions.
+    A bucket is crowded if its sets have more partners than they are likely to have extensions, and differ too much to
+    link. Near copies would stay together under every extension.
     """
     groups = rows.groupBy("signature", *carried, "group").agg(
-        F.count("*").alias("members"), F.min("size").alias("size"), F.sum("later").alias("later")
+        F.count("*").alias("members"),
+        F.min("size").alias("size"),
+        F.sum("later").alias("later"),
+        F.avg("sketch").alias("sketch"),
     )
-    sets, most = F.sum("members"), F.max("members")
-    pairs, choices = (sets - most) * ((sets + most - 1) / 2), F.sum("later") * float(1 - threshold)
+    sets, most, slack = F.sum("members"), F.max("members"), float(1 - threshold)
+    pairs, choices = (sets - most) * ((sets + most - 1) / 2), F.sum("later") * slack / sets
+    is_cheap = (choices > 0) & (choices <= _MAX_CHOICES) & (2 * pairs / sets > 1 + choices)
     buckets = groups.groupBy("signature", *carried).agg(
         F.max(F.struct("members", "group"))["group"].alias("largest"),
         sets.alias("sets"),
         F.min("size").alias("size_b"),
         pairs.alias("pairs"),
-        ((2 * pairs > sets + choices) & (choices > 0)).alias("is_crowded"),
+        (is_cheap & (F.var_samp("sketch") > _MIN_UNLIKENESS * slack)).alias("is_crowded"),
     )
     return materialize(buckets.where(F.col("pairs") > 0))
 
