@@ -44,7 +44,7 @@ SETS_PER_LANE = 1_024
 # These only decide whether a signature is extended or its sets are paired.
 _MAX_CHOICES, _MIN_UNLIKENESS, _MAX_STRAIN, _STRAIN_PER_STEP = 16, 1.25, 6.0, 1.3
 _SHARED = 0
-_PACKED = "bucket int, keys array<long>, values array<long>"
+_PACKED = "bucket int, is_claim boolean, owners array<long>, numbers array<int>"
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,35 +54,41 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.n
     return shingles.view(np.int64), bounds, np.array(keys, np.uint64).view(np.int64)
 
 
-def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct shingle one of its positions, and the only set that has it or else ``_SHARED``."""
+def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of the shingles, where each distinct one starts in it, and the only set that has it or ``_SHARED``."""
     order = np.argsort(shingles)
     shingles, owners = shingles[order], owners[order]
     firsts = np.flatnonzero(np.concatenate(([True], shingles[1:] != shingles[:-1]))[: len(shingles)])
     lowest, highest = np.minimum.reduceat(owners, firsts), np.maximum.reduceat(owners, firsts)
-    return order[firsts], np.where(lowest == highest, lowest, _SHARED)
+    return order, firsts, np.where(lowest == highest, lowest, _SHARED)
 
 
-def _pack(keys: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket of keys. The order is kept, so that runs of equal values compress in the shuffle."""
+def _pack(keys: np.ndarray, buckets: int, is_claim: bool, owners: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket of keys. The order is kept, so that runs of equal owners compress in the shuffle."""
     bucket = (keys % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     used, firsts = np.unique(bucket[order], return_index=True)
-    bounds = np.append(firsts, len(keys))
-    columns = used.astype(np.int32), list_array(keys[order], bounds), list_array(values[order], bounds)
-    return pa.record_batch(dict(zip(("bucket", "keys", "values"), columns)))
+    lists = (list_array(values[order], np.append(firsts, len(keys))) for values in (owners, numbers.astype(np.int32)))
+    columns = [used.astype(np.int32), np.full(len(used), is_claim), *lists]
+    return pa.record_batch(columns, ["bucket", "is_claim", "owners", "numbers"])
+
+
+def _count_claims(owners: np.ndarray, sign: int, buckets: int) -> pa.RecordBatch:
+    owners, counts = np.unique(owners[owners != _SHARED], return_counts=True)
+    return _pack(owners, buckets, False, owners, sign * counts)
 
 
 def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(rows[name].combine_chunks().flatten().to_numpy() for name in ("keys", "values"))
+    return tuple(rows[name].combine_chunks().flatten().to_numpy() for name in ("owners", "numbers"))
 
 
 def _private_counts(docs: DataFrame, shingle_words: int, threshold: float, total_shingles: int) -> DataFrame:
     """``(set_key, private)``: a lower bound on the shingles of a set that no other set has.
 
     Proving that a set has no partner takes only the share ``1 - threshold`` of its shingles, so only a range of hashes
-    twice that wide is counted. A set that this leaves unproven just goes on to the join. Each task sends a shingle
-    once per slice of texts, however common it is.
+    twice that wide is counted. A set that this leaves unproven just goes on to the join. Each task claims a shingle
+    once per slice of texts, however common it is, and by 32 bits only, as a collision just makes a claim fail. Most
+    claims hold, so only the failed ones are reported back.
     """
     share = min(1.0, max(2 * (1 - threshold), 0.1))
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
@@ -93,18 +99,25 @@ def _private_counts(docs: DataFrame, shingle_words: int, threshold: float, total
             shingles, bounds, keys = _shingle_sets(batch["text"], shingle_words)
             counted = shingles.view(np.uint64) <= highest
             shingles = shingles[counted]
-            places, owners = _sole_owners(shingles, np.repeat(keys, np.diff(bounds))[counted])
-            by_document = np.argsort(places)
-            yield _pack(shingles[places[by_document]], owners[by_document], buckets)
-
-    def settle(claims: pa.Table) -> pa.Table:
-        _, owners = _sole_owners(*_unpack(claims))
-        return pa.table(_pack(*np.unique(owners[owners != _SHARED], return_counts=True), buckets))
+            order, firsts, owners = _sole_owners(shingles, np.repeat(keys, np.diff(bounds))[counted])
+            by_document = np.argsort(order[firsts])
+            claimed = shingles[order[firsts[by_document]]]
+            yield _pack(claimed, buckets, True, owners[by_document], claimed >> 24)
+            yield _count_claims(owners, 1, buckets)
+
+    def settle(rows: pa.Table) -> pa.Table:
+        owners, shingles = _unpack(rows.filter(rows["is_claim"]))
+        order, firsts, sole = _sole_owners(shingles, owners)
+        failed = order[np.repeat(sole == _SHARED, np.diff(firsts, append=len(order)))]
+        refused = pa.table(_count_claims(owners[failed], -1, buckets)).cast(rows.schema)
+        return pa.concat_tables([rows.filter(pc.invert(rows["is_claim"])), refused])
 
     def add_up(parts: pa.Table) -> pa.Table:
         owners, counts = _unpack(parts)
         owners, places = np.unique(owners, return_inverse=True)
-        return pa.table({"set_key": owners, "private": np.bincount(places, counts).astype(np.int64)})
+        # The copies of a set make the same claims in each slice that holds one.
+        private = np.bincount(places, counts) // np.bincount(places, counts > 0)
+        return pa.table({"set_key": owners, "private": private.astype(np.int64)})
 
     claims = docs.select("text").mapInArrow(claim, _PACKED).repartitionById(buckets, "bucket")
     settled = claims.groupBy("bucket").applyInArrow(settle, _PACKED).repartitionById(buckets, "bucket")
