@@ -3,34 +3,23 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trackterm import filesystem
+from trackterm.session import setting
 from trackterm.sources.store import TableStore
 from trackterm.workspace import scratch_scope
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 # A reader may lag this many batches behind before the files of its version are removed.
 KEPT_VERSIONS = 16
 # Fixed at the first start, and each writes files in every batch. One holds millions of vessels or station days.
 STATE_PARTITIONS = 8
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    before = spark.conf.get(_PARTITIONS)
-    spark.conf.set(_PARTITIONS, partitions)
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS, before)
-
-
 class LiveTable(ABC):
     """A result under ``path`` that a stream updates exactly once per input row, across stops and restarts.
 
@@ -77,7 +66,7 @@ class LiveTable(ABC):
         )
         if not self.stateful:
             return writer.start()
-        with _shuffle_partitions(self.spark, self.state_partitions):
+        with setting(self.spark, "spark.sql.shuffle.partitions", self.state_partitions):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
