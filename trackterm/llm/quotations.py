@@ -1,9 +1,9 @@
 """Turning mail and forum messages into chat conversations, by finding the message that each one quotes.
 
-Archives often lose their reply headers, but a reply still carries its parent as ``>`` lines, and the parent's own quotes
-one level deeper. All those levels are normalised and hashed as one *chain*, which is joined to the messages that begin
-with it. Where a quote was trimmed or its source is lost, its sentences vote instead. A reply that fits several messages
-is marked and not linked, because a guess would splice two dialogues into one that never took place.
+Archives often lose their reply headers, but a reply still carries its parent as ``>`` lines, and the parent's own
+quotes one level deeper. All those levels are normalised and hashed as one *chain*, which is joined to the messages that
+begin with it. Where a quote was trimmed or its source is lost, its sentences vote instead. A reply that fits several
+messages is marked and not linked, because a guess would splice two dialogues into one that never took place.
 """
 
 from __future__ import annotations
