@@ -7,8 +7,9 @@ product within a known error (after Gao and Long, "RaBitQ", SIGMOD 2024). Querie
 1. In its nearest lists a query scores the vectors with the best estimates. The k-th best score is its *bar*.
 2. It visits every list whose upper bound reaches the bar, and scores there the vectors whose own upper bounds do.
 
-The bound of a list is the score of its centroid plus ``reach`` times its radius. A reach of 1 is certain, and the one
-that the wanted recall takes is found from the true neighbours of a few queries.
+The bound of a list is the score of its centroid plus ``reach`` times its radius. A reach of 1 is certain. The reach
+that the wanted recall takes, and likewise the width of the error bounds, are found from the true neighbours of a few
+queries.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trackterm.llm.clusters import MAX_CENTROIDS, k_means, nearest_centroid
 from trackterm.llm.shelves import rows_per_shelf, visit_shelves
@@ -46,17 +48,16 @@ from trackterm.workspace import materialize, materialize_and_measure, scratch_sc
 
 # Short vectors are rotated into this many dimensions, as the error falls with the square root of the bits.
 MIN_BITS = 256
-# The width of the error bound in standard deviations.
-CONFIDENCE = 2.25
-# The share of the true neighbours whose lists are visited.
-LIST_RECALL = 0.96
+# The shares of the true neighbours whose lists are visited, and whose error bounds reach the bar.
+LIST_RECALL, CODE_RECALL = 0.95, 0.994
 SAMPLE_ROWS_PER_LIST = 16
 AUDIT_QUERIES = 200
 # The nearest lists of a query hold at least this many vectors per result.
 NEAR_ROWS_PER_RESULT = 200
-_PAIRS_AT_ONCE = 2**18
-_WORDS_AT_ONCE = 15_000
-_ROWS_AT_ONCE = 1_024
+_WIDTHS = np.linspace(0, 6, 121)
+_PAIRS_AT_ONCE = 2**20
+_WORDS_AT_ONCE = 2**15
+_QUERIES_AT_ONCE = 128
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 Scored = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -65,7 +66,7 @@ Scored = tuple[np.ndarray, np.ndarray, np.ndarray]
 def encode(vectors: np.ndarray, rotation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rotated signs of each vector as 64-bit words, and the cosine between the vector and those signs."""
     rotated = directions(vectors).astype(np.float32) @ rotation
-    alignment = np.abs(rotated).sum(axis=1, dtype=float) / math.sqrt(rotated.shape[1])
+    alignment = np.abs(rotated).sum(axis=1) / math.sqrt(rotated.shape[1])
     return np.packbits(rotated > 0, axis=1).view(np.uint64), np.where(alignment > 0, alignment, 1.0)
 
 
@@ -76,15 +77,22 @@ def differing_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         # With its usual buffer, NumPy copies short rows before it works on them.
         np.setbufsize(16)
         for part in chunks(len(left), 1 + _WORDS_AT_ONCE // len(right)):
-            for own, other in zip(left[part].T, words):
-                counts[part] += np.bitwise_count(own[:, None] ^ other).astype(np.uint16)
+            by_word = [np.bitwise_count(own[:, None] ^ other) for own, other in zip(left[part].T, words)]
+            # The counts of three words still fit into a byte.
+            for three in chunks(len(by_word), 3):
+                counts[part] += reduce(np.add, by_word[three]).astype(np.uint16)
     return counts
 
 
 def cosine_bound(differing: np.ndarray, alignment: np.ndarray, bits: int, deviations: float) -> np.ndarray:
     """The estimated cosine, raised by some standard errors. ``alignment`` is the product of those of both codes."""
-    agreement = 1 - differing * (2 / bits) + deviations * np.sqrt(np.maximum(1 - alignment**2, 0) / (bits - 1))
-    return np.sin(np.clip(agreement / alignment, -np.pi / 2, np.pi / 2))
+    agreement, error = 1 - differing * np.float32(2 / bits), np.sqrt(np.maximum(1 - alignment**2, 0) / (bits - 1))
+    return np.sin(np.clip((agreement + deviations * error) / alignment, -np.pi / 2, np.pi / 2))
+
+
+def _lowered(bars: np.ndarray) -> np.ndarray:
+    """So that rounding cannot keep a vector that ties with a bar below it."""
+    return bars * (1 - 1e-9 * np.sign(bars))
 
 
 def _top(parts: Iterable[Scored], k: int) -> Scored:
@@ -112,7 +120,7 @@ class _Lists:
     def reach_needed(self, queries: np.ndarray, bars: np.ndarray, k: int) -> np.ndarray:
         """Per query and list, the least reach at which the list is visited."""
         expected, sizes = directions(queries) @ self.centroids.T, np.diff(self.bounds)
-        gaps = (bars / norms(queries))[:, None] - expected
+        gaps = (_lowered(bars) / norms(queries))[:, None] - expected
         needed = np.divide(gaps, self.radii, out=np.where(gaps > 0, np.inf, 0), where=self.radii > 0)
         order = np.argsort(-expected, axis=1)
         query, place = np.nonzero(sizes[order].cumsum(axis=1) - sizes[order] < NEAR_ROWS_PER_RESULT * k)
@@ -121,7 +129,7 @@ class _Lists:
 
     def route(self, k: int, reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each query once per shelf that it needs, with the ``lists`` to scan there and their number of ``codes``."""
-        for asked in (batch[rows] for batch in batches for rows in chunks(len(batch), _ROWS_AT_ONCE // 8)):
+        for asked in (batch[rows] for batch in batches for rows in chunks(len(batch), _QUERIES_AT_ONCE)):
             queries = matrix(asked["embedding"], self.centroids.shape[1])
             query, chosen = np.nonzero(self.reach_needed(queries, asked["bar"].to_numpy(), k) <= reach)
             first, last = self.bounds[chosen] // self.shelf_rows, (self.bounds[chosen + 1] - 1) // self.shelf_rows
@@ -150,7 +158,7 @@ class _Visit:
         self.lengths, self.wanted = norms(self.queries), entries(visitors["lists"])
 
     def _scan(self) -> Iterator[tuple[np.ndarray, slice, np.ndarray, np.ndarray]]:
-        """Per block: some queries, the rows of a list that they want, its centroid's scores, and the differing bits."""
+        """Per block: some queries, the rows of a list that they want, its centroid's scores, and the bits by row."""
         visitor, wanted = self.wanted
         order = np.argsort(wanted, kind="stable")
         numbers, firsts = np.unique(wanted[order], return_index=True)
@@ -158,7 +166,7 @@ class _Visit:
             first, last = np.searchsorted(self.list_of, [number, number + 1])
             expected = self.queries @ self.centroids[number]
             for part in chunks(len(asking), 1 + _PAIRS_AT_ONCE // (last - first)) if first < last else ():
-                differing = differing_bits(self.query_codes[asking[part]], self.codes[first:last])
+                differing = differing_bits(self.codes[first:last], self.query_codes[asking[part]])
                 yield asking[part], slice(first, last), expected, differing
 
     def _offset(self, query: np.ndarray, row: np.ndarray, differing: np.ndarray, deviations: float) -> np.ndarray:
@@ -168,31 +176,37 @@ class _Visit:
 
     def _exact(self, query: np.ndarray, row: np.ndarray, k: int) -> Scored:
         scores = pair_products(self.queries, self.vectors, query, row)
-        counts = (self.query_ids[query] != self.ids[row]) & (scores >= self.bars[query])
-        return _top([(self.query_ids[query[counts]], self.ids[row[counts]], scores[counts])], k)
+        high = np.flatnonzero(scores >= self.bars[query])
+        high = high[self.query_ids[query[high]] != self.ids[row[high]]]
+        return _top([(self.query_ids[query[high]], self.ids[row[high]], scores[high])], k)
 
     def most_promising(self, k: int) -> Iterator[Scored]:
         estimated = []
         for asking, rows, expected, differing in self._scan():
-            closest = np.argsort(differing, axis=1, kind="stable")[:, : k + 1]
+            closest = np.argsort(differing.T, axis=1, kind="stable")[:, : k + 1]
             query, row = np.repeat(asking, closest.shape[1]), rows.start + closest.ravel()
-            offset = self._offset(query, row, np.take_along_axis(differing, closest, axis=1).ravel(), 0)
+            offset = self._offset(query, row, np.take_along_axis(differing.T, closest, axis=1).ravel(), 0)
             estimated.append((query, row, expected[query] + offset))
         if estimated:
-            yield self._exact(*_top(estimated, 2 * k)[:2], k)
+            query, row, estimate = map(np.concatenate, zip(*estimated))
+            order = np.argsort(-estimate)
+            order = order[np.argsort(query[order] * len(order) + np.arange(len(order)))]
+            best = order[ranks_within(query[order]) < 2 * k]
+            yield self._exact(query[best], row[best], k)
 
     def within_bounds(self, k: int, confidence: float) -> Iterator[Scored]:
-        bars = self.bars - 1e-9 * np.abs(self.bars)
+        bars = _lowered(self.bars)
         # At its most hopeful alignment, every count of bits allows this cosine. That sifts the codes in whole numbers.
         extremes = [[pick(self.query_alignment) * pick(self.alignment)] for pick in (np.min, np.max)]
         allowed = cosine_bound(np.arange(self.bits + 1), np.array(extremes), self.bits, confidence).max(axis=0)
         for asking, rows, expected, differing in self._scan():
             gaps = (bars[asking] - expected[asking]) / self.lengths[asking]
             limits = np.searchsorted(-allowed.clip(0) * self.distance[rows].max(), -gaps, side="right")
-            cells = np.flatnonzero(differing < limits.astype(np.uint16)[:, None])
-            place = cells // differing.shape[1]
-            query, row = asking[place], rows.start + cells - place * differing.shape[1]
-            reaches = expected[query] + self._offset(query, row, differing.take(cells), confidence) >= bars[query]
+            cells = np.flatnonzero(differing < limits.astype(np.uint16))
+            place = cells // len(asking)
+            query, row = asking[cells - place * len(asking)], rows.start + place
+            upper = expected[query] + self._offset(query, row, differing.take(cells), confidence)
+            reaches = np.flatnonzero(upper >= bars[query])
             yield self._exact(query[reaches], row[reaches], k)
 
 
@@ -212,7 +226,7 @@ class Audit(NamedTuple):
 class CodeIndex:
     """All usable vectors as the table ``(shelf, list, vec_id, embedding, code, distance, alignment)``.
 
-    There are as many lists as a list has vectors, up to ``MAX_CENTROIDS``, and their centroids are fitted on
+    The lists number twice the root of the vectors, up to ``MAX_CENTROIDS``, and their centroids are fitted on
     ``SAMPLE_ROWS_PER_LIST`` vectors each. See :func:`checked_vectors` for null, zero, non-finite and repeated rows.
     """
 
@@ -221,13 +235,13 @@ class CodeIndex:
             rows, dimensions = checked_vectors(vectors)
             rows, measured = materialize_and_measure(rows.dropna(), rows=F.count("*"))
             self.size: int = measured["rows"]
-            count = min(math.isqrt(self.size), MAX_CENTROIDS)
+            count = min(2 * math.isqrt(self.size), MAX_CENTROIDS)
             sample = matrix(sample_vectors(rows, count * SAMPLE_ROWS_PER_LIST)["embedding"], dimensions)
             centroids = k_means(sample, count, seed) if count else np.zeros((1, dimensions))
             bits = max(MIN_BITS, 64 * math.ceil(dimensions / 64))
             rotation = random_isometry(dimensions, bits, seed).astype(np.float32)
 
-            @F.arrow_udf("struct<list: int, code: binary, distance: double, alignment: double>")
+            @F.arrow_udf("struct<list: int, code: binary, distance: double, alignment: float>")
             def quantize(embeddings: pa.Array) -> pa.Array:
                 exact = matrix(embeddings, dimensions)
                 nearest = nearest_centroid(exact, centroids)
@@ -248,19 +262,21 @@ class CodeIndex:
         self.table = coded.withColumn("shelf", F.floor(place / self._lists.shelf_rows))
 
     def search(
-        self, queries: DataFrame, k: int, confidence: float = CONFIDENCE, list_recall: float = LIST_RECALL
+        self, queries: DataFrame, k: int, confidence: float | None = None, list_recall: float = LIST_RECALL
     ) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the ``k`` vectors of largest inner product found for each query.
 
         Scores are exact, in double precision, and ties go to the smaller id. A query never finds its own id, finds all
         vectors if there are fewer than ``k``, and finds nothing if it is not usable itself or has another length than
         the indexed vectors. Without queries or without vectors there are no rows.
+
+        ``confidence`` fixes the width of the error bounds, in standard deviations.
         """
         with scratch_scope(queries.sparkSession) as keep:
             return keep(self._search(self._usable(queries), k, confidence, list_recall)[0])
 
     def audit(
-        self, queries: DataFrame, k: int, confidence: float = CONFIDENCE, list_recall: float = LIST_RECALL
+        self, queries: DataFrame, k: int, confidence: float | None = None, list_recall: float = LIST_RECALL
     ) -> Audit:
         """Run a search, and hold it against brute force on a fresh sample of ``AUDIT_QUERIES`` of its queries."""
         with scratch_scope(queries.sparkSession):
@@ -275,7 +291,9 @@ class CodeIndex:
         rows, _ = checked_vectors(queries, self._lists.centroids.shape[1])
         return materialize(rows.dropna().toDF("query_id", "embedding"))
 
-    def _search(self, asked: DataFrame, k: int, confidence: float, list_recall: float) -> tuple[DataFrame, DataFrame]:
+    def _search(
+        self, asked: DataFrame, k: int, confidence: float | None, list_recall: float
+    ) -> tuple[DataFrame, DataFrame]:
         """The result, and the visits of the second round."""
         if k < 1 or not 0 <= list_recall <= 1:
             raise ValueError("k must be positive, and list_recall must lie in [0, 1]")
@@ -293,24 +311,33 @@ class CodeIndex:
         first = materialize(_best(answered(nearest, None), k))
         bars = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("bar"))
         barred = materialize(asked.join(bars, "query_id", "left").fillna(-math.inf, ["bar"]))
-        visits = routed(barred, self._reach(barred, k, list_recall))
-        found = answered(visits, confidence).unionByName(first.drop("rank")).groupBy("query_id", "vec_id")
-        best = _best(found.agg(F.max("score").alias("score")), k)
+        reach, width = self._calibrate(barred, k, list_recall)
+        visits = routed(barred, reach if list_recall < 1 else 1.0)
+        found = answered(visits, width if confidence is None else confidence).unionByName(first.drop("rank"))
+        best = _best(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
         return best.select("query_id", "rank", "vec_id", "score"), visits
 
-    def _reach(self, barred: DataFrame, k: int, list_recall: float) -> float:
-        """The least reach at which sampled queries visit the lists of that share of their true neighbours."""
-        if list_recall == 1:
-            return 1.0
+    def _calibrate(self, barred: DataFrame, k: int, list_recall: float) -> tuple[float, float]:
+        """The least reach and the narrowest bounds with which sampled queries find enough of their true neighbours."""
+        lists = self._lists
         probes = barred.orderBy(F.xxhash64("query_id")).limit(AUDIT_QUERIES).toArrow().sort_by("query_id")
         true = self._brute_force(probes, k).toArrow()
-        queries = matrix(probes["embedding"], self._lists.centroids.shape[1])
-        needed = self._lists.reach_needed(queries, probes["bar"].to_numpy(), k).clip(0, 1)
-        needed = needed[np.searchsorted(probes["query_id"], true["query_id"]), true["list"].to_numpy()]
-        return float(np.quantile(needed, list_recall, method="higher")) if len(needed) else 1.0
+        if not len(true):
+            return 1.0, _WIDTHS[-1]
+        queries, bars = matrix(probes["embedding"], lists.centroids.shape[1]), probes["bar"].to_numpy()
+        query, home = np.searchsorted(probes["query_id"], true["query_id"]), true["list"].to_numpy()
+        reach = np.quantile(lists.reach_needed(queries, bars, k)[query, home].clip(0, 1), list_recall, method="higher")
+
+        codes, alignment = encode(queries[query], lists.rotation)
+        differing = np.bitwise_count(codes ^ unpack_rows(true["code"], np.uint64)).sum(axis=1)
+        cosines = cosine_bound(differing, alignment * true["alignment"], lists.rotation.shape[1], _WIDTHS[:, None])
+        expected = pair_products(queries, lists.centroids, query, home)
+        upper = expected + norms(queries)[query] * true["distance"] * cosines
+        shares = (upper >= _lowered(bars)[query]).mean(axis=1)
+        return float(reach), float(_WIDTHS.take(np.searchsorted(shares, CODE_RECALL), mode="clip"))
 
     def _brute_force(self, probes: pa.Table, k: int) -> DataFrame:
-        """The true neighbours of a few queries, with their lists."""
+        """The true neighbours of a few queries, with their lists and codes."""
         query_ids, queries = probes["query_id"].to_numpy(), matrix(probes["embedding"], self._lists.centroids.shape[1])
 
         def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -319,9 +346,9 @@ class CodeIndex:
                 scores, kth = queries @ matrix(batch["embedding"], queries.shape[1]).T, -min(k + 1, len(batch))
                 query, row = np.nonzero(scores >= np.partition(scores, kth, axis=1)[:, [kth]])
                 query, row, score = _top([(query, row, scores[query, row])], k + 1)
-                rows = batch.select(["vec_id", "list"]).take(row)
-                yield pa.record_batch([query_ids[query], score, *rows.columns], ["query_id", "score", "vec_id", "list"])
+                rows = batch.drop_columns("embedding").take(row)
+                yield pa.record_batch([query_ids[query], score, *rows.columns], schema.names)
 
-        vectors = self.table.select("vec_id", "list", "embedding")
-        scored = vectors.mapInArrow(score_all, "query_id long, score double, vec_id long, list int")
+        schema = StructType.fromDDL(f"query_id long, score double, {self.table.drop('embedding').schema.toDDL()}")
+        scored = self.table.mapInArrow(score_all, schema)
         return _best(scored.where(F.col("query_id") != F.col("vec_id")), k)

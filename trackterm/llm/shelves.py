@@ -44,8 +44,9 @@ def visit_shelves(
     def search_lane(shelf: pa.Table, visitors: pa.Table) -> pa.Table:
         return search(shelf, visitors) if len(shelf) and len(visitors) else schema.empty_table()
 
-    # A search costs far more per byte than adaptive execution assumes, so the number of tasks is fixed here.
-    tasks = math.ceil(total / width)
+    # A search costs far more per byte than adaptive execution assumes, so the number of tasks is fixed here. With
+    # spare ones, a hash rarely puts several full lanes into the same.
+    tasks = 3 * math.ceil(total / width)
     # Both sides may stem from one table, and Spark tells their columns apart only once they are named anew.
     sides = (rows.toDF(*rows.columns).repartition(tasks, "shelf", "lane") for rows in (copies, dealt))
     left, right = (rows.groupBy("shelf", "lane") for rows in sides)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trackterm.llm.texts import binary_array, list_array
 
-_CACHED_BYTES = 120 * 2**10
+_CACHED_BYTES = 2**18
 
 
 def is_finite(vector: Column | str = "embedding") -> Column:
