@@ -19,7 +19,6 @@ Shingles and sets are identified by 64-bit hashes; results are exact up to colli
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -34,6 +33,7 @@ from trackterm.llm.texts import distinct_per_run, list_array, offsets_of, sliced
 from trackterm.llm.vectors import entries, list_rows
 from trackterm.operators.graphs import connected_components, resolve_roots
 from trackterm.operators.joins import Lookup, lookup_join, union_all
+from trackterm.session import setting
 from trackterm.workspace import materialize, materialize_and_measure, release, scratch_scope
 
 SHINGLE_WORDS = 5
@@ -121,7 +121,9 @@ def _private_counts(docs: DataFrame, shingle_words: int, threshold: float, total
 
     claims = docs.select("text").mapInArrow(claim, _PACKED).repartitionById(buckets, "bucket")
     settled = claims.groupBy("bucket").applyInArrow(settle, _PACKED).repartitionById(buckets, "bucket")
-    return settled.groupBy("bucket").applyInArrow(add_up, "set_key long, private long")
+    # This is the largest shuffle of the join, and its files would otherwise stay until the driver collects garbage.
+    with setting(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+        return materialize(settled.groupBy("bucket").applyInArrow(add_up, "set_key long, private long"))
 
 
 def _tally(suffixes: pa.Array, weights: pa.Array) -> pa.Array:
@@ -176,6 +178,7 @@ class JaccardJoin:
         unproven = F.coalesce("private", F.lit(0)) < self._prefix_length(F.col("size"))
         open_sets = self._sets.join(private, "set_key", "left").where(unproven).select("doc_id", "set_key")
         texts = lookup_join(docs, open_sets, ["doc_id"])
+        release(private)
         spelled = texts.mapInArrow(spell_out, "set_key long, shingles array<long>").dropDuplicates(["set_key"])
         self._records = self._rare_first(materialize(spelled))
 
