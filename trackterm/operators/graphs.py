@@ -20,7 +20,8 @@ _LOT_BITS = 48
 def resolve_roots(parents: DataFrame) -> DataFrame:
     """``(node, root, depth)`` for a forest given as ``(node, parent)``, in which a root has a null parent.
 
-    Each pass multiplies the distance that a node has looked up by four, so deep trees need few passes.
+    Each pass multiplies the distance that a node has looked up by four, so deep trees need few passes. A node that has
+    found its root looks no further.
     """
     is_root = F.col("parent").isNull()
     reached = materialize(
@@ -34,6 +35,7 @@ def resolve_roots(parents: DataFrame) -> DataFrame:
     open_before = None
     while True:
         before, onward = reached, reached.toDF("root", "_root", "_depth", "_done")
+        reached = before.where(~F.col("done"))
         for _ in range(_JUMPS_PER_PASS):
             reached = reached.join(onward, "root").select(
                 "node",
@@ -41,6 +43,7 @@ def resolve_roots(parents: DataFrame) -> DataFrame:
                 (F.col("depth") + F.col("_depth")).alias("depth"),
                 F.col("_done").alias("done"),
             )
+        reached = reached.unionByName(before.where("done"))
         reached, measured = materialize_and_measure(reached, open=F.count_if(~F.col("done")))
         release(before)
         if measured["open"] == 0:
