@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_rows, rows_of
 from tests.llm.samples import FILLERS, docs_of, odd_documents, table
 from trackterm.llm.mixing import UNKNOWN, Margin, mix, rake, word_count
-from trackterm.llm.topics import DEFAULT_TOPIC, learn_topics
+from trackterm.llm.topics import DEFAULT_TOPIC, WORD_BUCKETS, learn_topics
 
 TARGETS = {"source": {"web": 2, "books": 1, "news": 1}, "lang": {"en": 1, "de": 1}, "topic": {"art": 1, "law": 3}}
 
@@ -103,6 +103,21 @@ def test_topics_follow_the_vocabulary_of_whole_texts_and_not_contact_details(spa
     assert [found[-1], found[-2], found[-3][1], found[300][1]] == [(DEFAULT_TOPIC, 1)] * 2 + [4, 50_501]
 
 
+def test_every_document_teaches_its_words_and_a_rare_subject_gets_a_topic(spark):
+    # Made up for the test: two common subjects, a third in three documents, and one word of its own in each text.
+    subjects = [n % 2 for n in range(9000)] + [2] * 3
+    rows = [(n, " ".join([*(f"term{s}-{k}" for k in range(10)), f"own{n}"])) for n, s in enumerate(subjects)]
+    docs = docs_of(spark, rows)
+    model, own = learn_topics(docs), F.substring_index("text", " ", -1)
+    found = rows_of(docs.select("doc_id", model.of(), model.of(own), F.pmod(F.hash(own), F.lit(WORD_BUCKETS))))
+    words = docs.select(F.explode(F.split("text", " ")).alias("word")).distinct()
+    sharing = Counter(bucket for (bucket,) in rows_of(words.select(F.pmod(F.hash("word"), F.lit(WORD_BUCKETS)))))
+    agrees = [of_text == of_word for _, of_text, of_word, bucket in found if sharing[bucket] == 1]
+    assert len(agrees) > 7000 and all(agrees)
+    topics = {topic for _, topic, *_ in found}
+    assert len({(subjects[n], topic) for n, topic, *_ in found}) == len(topics - {DEFAULT_TOPIC}) == 3
+
+
 def test_odd_rows_pass_unchanged_when_everything_is_wanted(spark):
     rows = [(*row, None if n % 2 else "web", None) for n, row in enumerate(odd_documents())]
     columns = {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string(), "lang": pa.string()}

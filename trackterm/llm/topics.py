@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from trackterm.workspace import materialize, scratch_scope
 
 TOPICS = 8
-SAMPLE_ROWS = 4_000
 WORD_BUCKETS = 2**16
 PASSES = 3
 # The topic of a text in which no word votes.
@@ -24,6 +23,7 @@ DEFAULT_TOPIC = "general"
 # A word votes for a topic that has this share of its rates of use, summed over all topics.
 _VOTING_SHARE = 0.6
 _ABSTAINS = " "
+_TRIED_PER_SEED = 8
 
 
 def words_of(text: Column | str) -> Column:
@@ -79,31 +79,42 @@ def _refit(labelled: DataFrame, names: str) -> Topics:
     return Topics(names, "".join(votes).encode())
 
 
-def _seeds(candidates: list[set[int]], count: int) -> list[set[int]]:
-    """The documents that in turn add the most widespread words that no earlier one has, if they are mostly new."""
+def _seeds(texts: DataFrame, count: int) -> list[set[int]]:
+    """Documents to start from, which in turn add the most widespread words that no earlier one has.
+
+    A seed's words are mostly new. Such documents are drawn from all of ``texts`` by their lots, a few at a time, until
+    there are ``count`` seeds or the corpus has none left.
+    """
+    spread = dict(texts.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().collect())
     seeds, covered = [], set()
-    while len(seeds) < count and (candidates := [own for own in candidates if len(own - covered) > len(own) / 2]):
-        seeds.append(max(candidates, key=lambda words: sum(len((words & other) - covered) for other in candidates)))
-        covered |= seeds[-1]
+    while len(seeds) < count:
+        is_covered = F.lit(bytes(bucket in covered for bucket in range(WORD_BUCKETS)))
+        new = F.filter("buckets", lambda bucket: F.substring(is_covered, bucket + 1, 1) == F.lit(bytes(1)))
+        mostly_new = texts.where(2 * F.array_size(new if covered else "buckets") > F.array_size("buckets"))
+        drawn = mostly_new.orderBy("lot", "buckets").limit(_TRIED_PER_SEED * count).collect()
+        if not drawn:
+            break
+        tried = [set(row["buckets"]) for row in drawn]
+        while len(seeds) < count and (tried := [own for own in tried if len(own - covered) > len(own) / 2]):
+            seeds.append(max(tried, key=lambda words: sum(spread[bucket] for bucket in words - covered)))
+            covered |= seeds[-1]
     return seeds
 
 
-def learn_topics(docs: DataFrame, topics: int = TOPICS, max_rows: int = SAMPLE_ROWS) -> Topics:
-    """Fit at most ``topics`` topics on at most ``max_rows`` whole texts, chosen by a hash of their ids.
+def learn_topics(docs: DataFrame, topics: int = TOPICS) -> Topics:
+    """Fit at most ``topics`` topics on every whole text. The texts are split into words once, and never shuffled.
 
     Null and empty texts take no part, and without any other every text gets ``DEFAULT_TOPIC``.
     """
     if not 1 <= topics <= len(ascii_lowercase):
         raise ValueError(f"topics must lie between 1 and {len(ascii_lowercase)}")
-    names, lot = ascii_lowercase[:topics], F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) / 2**53
-    chosen = docs.where(lot < max_rows / max(docs.count(), 1))
-    chosen = chosen.select(lot.alias("lot"), F.array_distinct(F.transform(words_of("text"), _bucket)).alias("buckets"))
+    names, lot = ascii_lowercase[:topics], F.pmod(F.xxhash64("doc_id"), F.lit(2**53))
+    buckets = F.array_distinct(F.transform(words_of("text"), _bucket))
     with scratch_scope(docs.sparkSession):
-        sample = materialize(chosen.orderBy("lot", "buckets").limit(max_rows))
-        candidates = sample.orderBy("lot", "buckets").limit(8 * topics).collect()
-        seeds = _seeds([set(row["buckets"]) for row in candidates], topics)
+        texts = materialize(docs.select(lot.alias("lot"), buckets.alias("buckets")))
+        seeds = _seeds(texts, topics)
         holders = ([name for name, seed in zip(names, seeds) if bucket in seed] for bucket in range(WORD_BUCKETS))
         model = Topics(names, "".join(own[0] if len(own) == 1 else _ABSTAINS for own in holders).encode())
         for _ in range(PASSES):
-            model = _refit(sample.withColumn("topic", _winner(F.transform("buckets", model.ballot), names)), names)
+            model = _refit(texts.withColumn("topic", _winner(F.transform("buckets", model.ballot), names)), names)
     return model
