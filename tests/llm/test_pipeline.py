@@ -10,6 +10,7 @@ import pytest
 import corpus_pipeline
 from tests.comparison import assert_rows, rows_of
 from tests.llm.samples import odd_documents, prose, table, token_ids
+from trackterm.llm import topics
 from trackterm.workspace import materialize
 
 COLUMNS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
@@ -58,3 +59,16 @@ def test_the_whole_run_on_next_to_nothing(spark, tmp_path, rows):
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert "ids_crc32" in pieces.columns and pieces.count() <= len(rows)
+
+
+def test_the_mixing_stage_fits_its_topics_on_every_document(spark, monkeypatch):
+    fitted, refit = [], topics._refit
+
+    def counted(labelled, names):
+        fitted.append(labelled.count())
+        return refit(labelled, names)
+
+    monkeypatch.setattr(topics, "_refit", counted)
+    docs = table(spark, [(n, f"term{n % 2} word{n % 2}", "en", "web") for n in range(5000)], **COLUMNS)
+    assert 2300 < corpus_pipeline.mix_sources(spark, docs, "").count() < 2700
+    assert fitted == [5000] * topics.PASSES
