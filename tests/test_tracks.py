@@ -190,6 +190,23 @@ def test_each_ship_of_a_crowded_id_gets_one_track_at_a_cost_in_proportion(spark,
     assert tried[2000] < 5 * tried[500]
 
 
+def test_ships_are_followed_across_regions_without_shuffling_their_boxes(spark, monkeypatch, capsys):
+    matching = shared_ids.greedy_matching
+
+    def explained(steps):
+        steps.explain()
+        return matching(steps)
+
+    monkeypatch.setattr(shared_ids, "greedy_matching", explained)
+    # Made up for the test: two ships of one id, each heard twice, cross the equator, which is a border of regions.
+    ships = [report(at(6 * n), 1, lon, (n - 4.5) / 60, 10.0, 0.0) for lon in (24.0, 24.5) for n in range(10)]
+    found = shared_ids.shared_id_tracks(reports_frame(spark, ships * 2)).groupBy("track", "longitude").count()
+    assert sorted(row[1:] for row in rows_of(found)) == [(24.0, 10), (24.5, 10)]
+    assert len({row[0] for row in rows_of(found)}) == 2
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("box#" in line for line in shuffles)
+
+
 def test_more_simultaneous_fixes_than_a_start_tries_are_all_continued(spark):
     reports = [report(at(10 * leg), 1, 24 + ship / 1e5 + leg / 10, speed=None) for ship in range(40) for leg in (0, 1)]
     tracks = shared_ids.shared_id_tracks(reports_frame(spark, reports)).groupBy("track").count()

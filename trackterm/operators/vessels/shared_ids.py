@@ -9,6 +9,9 @@ A track is a chain of steps, and each fix has at most one step in and one step o
    best-fitting steps are taken by rounds of greedy matching.
 3. What is left tries worse fits, and at last every end that it could possibly continue, which makes the matching
    maximal.
+
+Only what a report says is shuffled and stored. Positions and velocities in space, and the many boxes of a loose end,
+are worked out in the task that needs them.
 """
 
 from __future__ import annotations
@@ -27,7 +30,8 @@ from trackterm.functions.reports import has_course, has_position, has_speed
 from trackterm.operators.graphs import greedy_matching, resolve_roots
 from trackterm.operators.joins import union_all
 from trackterm.operators.vessels.tracks import COORDINATES, JUMP_KNOTS, STOP_SPEED, TRIP_GAP, is_jump, pause
-from trackterm.workspace import materialize, scratch_scope
+from trackterm.session import setting
+from trackterm.workspace import materialize, materialize_and_measure, release, scratch_scope
 
 # A misfit is in kilometres off the expected position, and a change of velocity by one knot weighs this much.
 KM_PER_KNOT_CHANGED = 0.5
@@ -39,8 +43,15 @@ FAIR_FIT_KM = 8.0
 PIECE_SECONDS = 4 * HOUR
 PIECE_KM = 200.0
 LATEST_ENDS = 8
+# Loose ends travel to cubes of about this size, each of which holds whole boxes of every grid.
+REGION_KM = 432.0
+# Tasks are sized so that they sort in memory.
+REPORTS_PER_TASK = 1_000_000
+ENDS_PER_TASK = 100_000
 
 _FIX = ["mmsi", "report_time", *COORDINATES]
+_MOTION = ["speedoverground", "courseoverground"]
+_SENT = [*_FIX[1:], *_MOTION]
 _AXES = "xyz"
 _KNOT = KMH_PER_KNOT / HOUR
 _LONGEST_STEP_KM = JUMP_KNOTS * _KNOT * TRIP_GAP
@@ -53,6 +64,17 @@ class _Grid(NamedTuple):
     box_km: float
     follows_course: bool
 
+    def touched(self, axis: str) -> tuple[Column, Column]:
+        """The first and the last box along an axis for a row of ``fix``, ``slot``, ``t`` and ``is_end``."""
+        ahead = ((F.col("slot") + 0.5) * TRIP_GAP - F.col("t")) * int(self.follows_course)
+        at = F.col("fix")[axis] + F.coalesce(F.col("fix")[f"v{axis}"], F.lit(0.0)) * ahead
+        reach = F.col("is_end").cast("int") * self.reach_km
+        return F.floor((at - reach) / self.box_km), F.floor((at + reach) / self.box_km)
+
+    @property
+    def boxes_per_region(self) -> int:
+        return math.ceil(REGION_KM / self.box_km)
+
 
 _FINE, _COARSE = _Grid(0.5, 2.0, True), _Grid(4.0, 16.0, True)
 _WHOLE_RANGE = _Grid(_LONGEST_STEP_KM, 2 * _LONGEST_STEP_KM, False)
@@ -64,16 +86,18 @@ _PASSES = [
 ]
 
 
-def _fixes(reports: DataFrame) -> DataFrame:
-    """``(mmsi, fix)``. The velocity is in kilometres per second, and null if it is unknown."""
-    fixes = reports.where(known("mmsi", "report_time") & has_position()).groupBy(*_FIX)
-    fixes = fixes.agg(*(F.min(name).alias(name) for name in ("speedoverground", "courseoverground")))
+def _dealt(rows: DataFrame, key: str, tasks: float) -> DataFrame:
+    return rows.repartition(max(math.ceil(tasks), rows.sparkSession.sparkContext.defaultParallelism), key)
+
+
+def _with_fix(rows: DataFrame) -> DataFrame:
+    """Add the row's place in time and space. The velocity is in kilometres per second, and null if it is unknown."""
     speed, place = F.when(has_speed(), F.col("speedoverground")), [F.col(name) for name in COORDINATES]
     moving = cartesian_velocity(*place, speed * _KNOT, F.when(has_course(), F.col("courseoverground")))
     still = F.when(speed < STOP_SPEED, 0.0)
     velocity = (F.coalesce(part, still).alias(f"v{axis}") for axis, part in zip(_AXES, moving))
     position = (part.alias(axis) for axis, part in zip(_AXES, cartesian_km(*place)))
-    return fixes.select("mmsi", F.struct("report_time", *COORDINATES, *position, *velocity).alias("fix"))
+    return rows.withColumn("fix", F.struct("report_time", *COORDINATES, *position, *velocity))
 
 
 def _misfit(before: Column, after: Column) -> Column:
@@ -87,52 +111,83 @@ def _misfit(before: Column, after: Column) -> Column:
     return F.when(continues, F.sqrt(off) + F.sqrt(changed) * (KM_PER_KNOT_CHANGED / _KNOT))
 
 
-def _pieces(fixes: DataFrame) -> DataFrame:
-    """Every fix with its ``piece``. The first and the last fix of a piece are also its ``start`` and its ``end``."""
-    fix, time = F.col("fix"), F.col("fix.report_time")
-    patch = F.xxhash64(time_slot(time, PIECE_SECONDS), *(F.floor(fix[axis] / PIECE_KM) for axis in _AXES))
-    in_order = Window.partitionBy("mmsi", "patch").orderBy(*_FIX[1:])
-    rows = fixes.select("*", patch.alias("patch"), *(fix[name].alias(name) for name in _FIX[1:]))
-    rows = rows.withColumn("before", F.lag(fix).over(in_order))
-    rows = rows.withColumn("opens", F.coalesce(_misfit(F.col("before"), fix) > GOOD_FIT_KM, F.lit(True)))
-    name = F.last(F.when(F.col("opens"), F.xxhash64(*_FIX)), ignorenulls=True).over(in_order)
-    start, end = F.when(F.col("opens"), fix), F.when(F.lead("opens", default=True).over(in_order), fix)
-    return rows.select(*_FIX, name.alias("piece"), start.alias("start"), end.alias("end"))
+def _pieces(reports: DataFrame) -> DataFrame:
+    """Every fix with its ``piece``, and whether it ``opens`` or ``closes`` it. Only those fixes keep their motion."""
+    # Adding zero makes one number of 0.0 and -0.0.
+    place = [(F.col(name) + 0).alias(name) for name in COORDINATES]
+    rows = reports.where(known("mmsi", "report_time") & has_position()).select("mmsi", "report_time", *place, *_MOTION)
+    cube = (F.floor(part / PIECE_KM) for part in cartesian_km(*map(F.col, COORDINATES)))
+    rows = rows.withColumn("patch", F.xxhash64("mmsi", time_slot(F.col("report_time"), PIECE_SECONDS), *cube))
+    rows = _dealt(rows, "patch", reports.count() / REPORTS_PER_TASK)
+
+    in_order = Window.partitionBy("patch", "mmsi").orderBy(*_FIX[1:])
+    same_fix = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+    motion = (F.min(name).over(same_fix).alias(name) for name in _MOTION)
+    rows = _with_fix(rows.select("patch", *_FIX, *motion, is_first.alias("is_first")).where("is_first"))
+    rows = rows.withColumn("before", F.lag("fix").over(in_order))
+    rows = rows.withColumn("opens", F.coalesce(_misfit(F.col("before"), F.col("fix")) > GOOD_FIT_KM, F.lit(True)))
+    piece = F.last(F.when(F.col("opens"), F.xxhash64(*_FIX)), ignorenulls=True).over(in_order)
+    rows = rows.withColumns({"piece": piece, "closes": F.lead("opens", default=True).over(in_order)})
+    motion = (F.when(F.col("opens") | F.col("closes"), F.col(name)).alias(name) for name in _MOTION)
+    return rows.select(*_FIX, *motion, "piece", "opens", "closes")
+
+
+def _boxes(ends: DataFrame, starts: DataFrame, grids: Sequence[_Grid], tasks: float) -> DataFrame:
+    """A start lies in one box. An end lies in all that its reach touches, in its own slot of time and the next.
+
+    Each is sent once to every ``region`` that holds such boxes, and is only there copied into them.
+    """
 
+    def placed(rows: DataFrame) -> DataFrame:
+        return _with_fix(rows).withColumn("t", epoch_seconds(F.col("report_time")))
 
-def _boxes(loose: DataFrame, grid: _Grid, is_end: bool) -> DataFrame:
-    """A start lies in one box. An end lies in all that its reach touches, in its own slot of time and the next."""
-    rows, reach = loose.toDF("mmsi", "piece", "fix"), grid.reach_km * is_end
-    rows = rows.withColumn("t", epoch_seconds(F.col("fix.report_time")))
+    rows = placed(union_all(ends.withColumn("is_end", F.lit(True)), starts.withColumn("is_end", F.lit(False))))
     slot = F.floor(F.col("t") / TRIP_GAP)
-    rows = rows.withColumn("slot", F.explode(F.sequence(slot, slot + int(is_end))))
-    ahead = ((F.col("slot") + 0.5) * TRIP_GAP - F.col("t")) * int(grid.follows_course)
+    rows = rows.withColumn("slot", F.explode(F.sequence(slot, slot + F.col("is_end").cast("int"))))
     for axis in _AXES:
-        at = F.col("fix")[axis] + F.coalesce(F.col("fix")[f"v{axis}"], F.lit(0.0)) * ahead
-        touched = F.sequence(F.floor((at - reach) / grid.box_km), F.floor((at + reach) / grid.box_km))
-        rows = rows.withColumn(axis, F.explode(touched))
-    box, micros = F.xxhash64("mmsi", F.lit(grid.box_km), "slot", *_AXES), F.floor(F.col("t") * _MICROS + 0.5)
-    return rows.select(box.alias("box"), micros.alias("micros"), "piece", F.lit(is_end).alias("is_end"))
+        regions = [F.floor(box / grid.boxes_per_region) for grid in grids for box in grid.touched(axis)]
+        rows = rows.withColumn(axis, F.explode(F.sequence(F.least(*regions), F.greatest(*regions))))
+    rows = rows.select("mmsi", "piece", *_SENT, "is_end", "slot", F.hash("mmsi", "slot", *_AXES).alias("region"))
+
+    rows = placed(_dealt(rows, "region", tasks))
+    spans = (
+        F.struct(
+            F.lit(grid.box_km).alias("box_km"),
+            F.lit(grid.boxes_per_region).alias("per_region"),
+            *(F.sequence(*grid.touched(axis)).alias(axis) for axis in _AXES),
+        )
+        for grid in grids
+    )
+    rows = rows.withColumn("span", F.explode(F.array(*spans)))
+    for axis in _AXES:
+        rows = rows.withColumn(axis, F.explode(F.col("span")[axis]))
+    home = F.hash("mmsi", "slot", *(F.floor(F.col(axis) / F.col("span.per_region")) for axis in _AXES))
+    box, micros = F.xxhash64("mmsi", "span.box_km", "slot", *_AXES), F.floor(F.col("t") * _MICROS + 0.5)
+    rows = rows.where(home == F.col("region"))
+    return rows.select("region", box.alias("box"), micros.alias("micros"), "piece", "is_end", *_SENT)
 
 
-def _candidates(ends: DataFrame, starts: DataFrame, grids: Sequence[_Grid], latest: int | None) -> DataFrame:
-    """``(a, b)``: for the start of piece ``b``, the ``latest`` earlier ends in each of its boxes, or all recent ones.
+def _candidates(boxes: DataFrame, latest: int | None) -> DataFrame:
+    """``(region, a, end, b, start)``: for each box of a start, the ``latest`` earlier ends in it, or all recent ones.
 
     The ends of a box are numbered in order of time and fetched by their numbers, so no other pair is ever formed.
     """
-    rows = union_all(*(_boxes(loose, grid, loose is ends) for loose in (ends, starts) for grid in grids))
-    box, count = Window.partitionBy("box"), F.count_if("is_end")
+    box, count = Window.partitionBy("region", "box"), F.count_if("is_end")
     expired, earlier = (
         count.over(box.orderBy("micros").rangeBetween(Window.unboundedPreceding, -wait - 1))
         for wait in (TRIP_GAP * _MICROS, 0)
     )
-    rows = rows.select("*", count.over(box.orderBy("micros", "piece")).alias("number"))
+    rows = boxes.select("*", count.over(box.orderBy("micros", "piece")).alias("number"))
     rows = rows.withColumns({"expired": expired, "last": earlier})
     first = (F.col("expired") if latest is None else F.greatest("expired", F.col("last") - latest)) + 1
     asking = rows.where(~F.col("is_end") & (first <= F.col("last")))
-    wanted = asking.select("box", F.explode(F.sequence(first, "last")).alias("number"), F.col("piece").alias("b"))
-    offered = rows.where("is_end").select("box", "number", F.col("piece").alias("a"))
-    return offered.join(wanted, ["box", "number"]).select("a", "b").distinct()
+    wanted = _with_fix(asking).withColumn("number", F.explode(F.sequence(first, "last")))
+    wanted = wanted.select("region", "box", "number", F.col("piece").alias("b"), F.col("fix").alias("start"))
+    offered = rows.where("is_end").select("region", "box", "number", F.col("piece").alias("a"), *_SENT)
+    pairs = _with_fix(offered.hint("merge").join(wanted, ["region", "box", "number"]))
+    # A generator computes the fix once. A plain column would be copied into every filter that mentions it.
+    return pairs.select("region", "a", F.explode(F.array("fix")).alias("end"), "b", "start")
 
 
 def shared_id_tracks(reports: DataFrame) -> DataFrame:
@@ -141,21 +196,27 @@ def shared_id_tracks(reports: DataFrame) -> DataFrame:
     A fix can continue an earlier one within 30 minutes unless the step is a jump, and no track starts with a fix that
     could continue the last one of another.
     """
-    with scratch_scope(reports.sparkSession) as keep:
-        pieces = materialize(_pieces(_fixes(reports)))
-        ends = pieces.where(known("end")).select("mmsi", F.col("piece").alias("a"), "end")
-        starts = all_starts = pieces.where(known("start")).select("mmsi", F.col("piece").alias("b"), "start")
+    spark = reports.sparkSession
+    pieces, measured = materialize_and_measure(_pieces(reports), ends=F.count_if("closes"))
+    # With this setting, rows that are dealt out by region are joined by region and box where they lie.
+    with scratch_scope(spark) as keep, setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", False):
+        ends, starts = (pieces.where(edge).select("mmsi", "piece", *_SENT) for edge in ("closes", "opens"))
         taken = []
         for grids, latest, worst in _PASSES:
-            steps = _candidates(ends, starts, grids, latest).join(ends, "a").join(starts, "b")
-            steps = steps.withColumn("misfit", _misfit(F.col("end"), F.col("start"))).where(F.col("misfit") <= worst)
+            steps = _candidates(_boxes(ends, starts, grids, measured["ends"] / ENDS_PER_TASK), latest)
+            steps = steps.withColumn("misfit", F.explode(F.array(_misfit(F.col("end"), F.col("start")))))
             waited = pause(F.col("end"), F.col("start")) * (KM_PER_HOUR_WAITED / HOUR)
             cost = F.log2(F.greatest(F.col("misfit") - NOISE_KM, F.lit(0.0)) + waited) * _COST_CLASSES_PER_DOUBLING
-            taken.append(greedy_matching(steps.select("a", "b", F.floor(cost).alias("cost"))))
+            steps = steps.where(F.col("misfit") <= worst).select("region", "a", "b", F.floor(cost).alias("cost"))
+            # A step that two regions find is listed twice, which changes no matching and saves a shuffle.
+            taken.append(greedy_matching(steps.distinct()))
             if latest is not None:
-                ends = materialize(ends.join(taken[-1], "a", "left_anti").select(*ends.columns))
-                starts = materialize(starts.join(taken[-1], "b", "left_anti").select(*starts.columns))
-
-        forest = all_starts.join(union_all(*taken), "b", "left").select("b", "a").toDF("node", "parent")
-        tracks = resolve_roots(forest).select(F.col("node").alias("piece"), F.col("root").alias("track"))
-        return keep(pieces.join(tracks, "piece").select(*_FIX, "track"))
+                before, (left, entered) = (ends, starts), (taken[-1].select(side).toDF("piece") for side in "ab")
+                ends, measured = materialize_and_measure(ends.join(left, "piece", "left_anti"), ends=F.count("*"))
+                starts = materialize(starts.join(entered, "piece", "left_anti"))
+                release(*before)
+
+        nodes = pieces.where("opens").select(F.col("piece").alias("b"))
+        forest = nodes.join(union_all(*taken), "b", "left").select("b", "a").toDF("node", "parent")
+        tracks = keep(resolve_roots(forest).select(F.col("node").alias("piece"), F.col("root").alias("track")))
+    return pieces.join(tracks, "piece").select(*_FIX, "track")
