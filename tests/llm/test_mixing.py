@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_rows, rows_of
 from tests.llm.samples import FILLERS, docs_of, odd_documents, table
 from trackterm.llm.mixing import UNKNOWN, Margin, mix, rake, word_count
-from trackterm.llm.topics import DEFAULT_TOPIC, WORD_BUCKETS, learn_topics
+from trackterm.llm.topics import DEFAULT_TOPIC, WORD_BUCKETS, _seeds, learn_topics
 
 TARGETS = {"source": {"web": 2, "books": 1, "news": 1}, "lang": {"en": 1, "de": 1}, "topic": {"art": 1, "law": 3}}
 
@@ -118,6 +118,23 @@ def test_every_document_teaches_its_words_and_a_rare_subject_gets_a_topic(spark)
     assert len({(subjects[n], topic) for n, topic, *_ in found}) == len(topics - {DEFAULT_TOPIC}) == 3
 
 
+def test_starting_documents_are_the_best_of_the_whole_corpus_as_by_a_plain_loop(spark):
+    rng = random.Random(1)
+    lengths = [1 + int(rng.expovariate(0.05)) for _ in range(3000)]
+    rows = [sorted({int(2000 ** rng.random()) for _ in range(length)}) for length in lengths]
+    spread, usual = Counter(bucket for row in rows for bucket in row), sorted(map(len, rows))[2969]
+    expected, covered = [], set()
+
+    def rank(row: list[int]) -> tuple:
+        return -sum(spread[bucket] for bucket in set(row) - covered) * min(usual / len(row), 1) ** 2, row
+
+    for _ in range(4):
+        expected.append(set(min((row for row in rows if 2 * len(set(row) - covered) > len(row)), key=rank)))
+        covered |= expected[-1]
+    texts = table(spark, list(enumerate([*rows, *[[]] * 500])), doc_id=pa.int64(), buckets=pa.list_(pa.int32()))
+    assert _seeds(texts.repartition(5), 4) == expected
+
+
 def test_odd_rows_pass_unchanged_when_everything_is_wanted(spark):
     rows = [(*row, None if n % 2 else "web", None) for n, row in enumerate(odd_documents())]
     columns = {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string(), "lang": pa.string()}

@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from tests.comparison import assert_rows, rows_of
 from tests.llm.samples import odd_documents, prose, table, token_ids
-from trackterm.llm import topics
+from trackterm.llm import mixing, topics
 from trackterm.workspace import materialize
 
 COLUMNS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
@@ -72,3 +72,18 @@ def test_the_mixing_stage_fits_its_topics_on_every_document(spark, monkeypatch):
     docs = table(spark, [(n, f"term{n % 2} word{n % 2}", "en", "web") for n in range(5000)], **COLUMNS)
     assert 2300 < corpus_pipeline.mix_sources(spark, docs, "").count() < 2700
     assert fitted == [5000] * topics.PASSES
+
+
+def test_the_mixing_stage_learns_the_same_topics_however_the_documents_are_numbered(spark, monkeypatch):
+    models = []
+
+    def recorded(docs):
+        models.append(topics.learn_topics(docs))
+        return models[-1]
+
+    monkeypatch.setattr(mixing, "learn_topics", recorded)
+    texts = [prose(40, seed) for seed in range(600)]
+    for first in (0, 10_000):
+        docs = table(spark, [(first + n, text, "en", "web") for n, text in enumerate(texts)], **COLUMNS)
+        corpus_pipeline.mix_sources(spark, docs, "")
+    assert models[0] == models[1] and len(set(models[0].votes)) > 2

@@ -7,7 +7,10 @@ turns. Words are hashed, so the model is one byte per bucket and a text is label
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +26,8 @@ DEFAULT_TOPIC = "general"
 # A word votes for a topic that has this share of its rates of use, summed over all topics.
 _VOTING_SHARE = 0.6
 _ABSTAINS = " "
-_TRIED_PER_SEED = 8
+# Texts with more words than this share of all are marked down as seeds, or they would win by mixing several subjects.
+_USUAL_SHARE = 0.99
 
 
 def words_of(text: Column | str) -> Column:
@@ -80,24 +84,34 @@ def _refit(labelled: DataFrame, names: str) -> Topics:
 
 
 def _seeds(texts: DataFrame, count: int) -> list[set[int]]:
-    """Documents to start from, which in turn add the most widespread words that no earlier one has.
+    """Documents to start from, each the best of all ``texts`` at adding widespread words that no earlier one has.
 
-    A seed's words are mostly new. Such documents are drawn from all of ``texts`` by their lots, a few at a time, until
-    there are ``count`` seeds or the corpus has none left.
+    A seed's words are mostly new. One pass scores every document and finds one seed, until there are ``count`` or the
+    corpus has none left. Ties go by the words themselves, so ids and the order of the rows play no part.
     """
-    spread = dict(texts.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().collect())
-    seeds, covered = [], set()
+    size = F.array_size("buckets")
+    texts = texts.where(size > 0)
+    # Every document also holds its negated size, so the same pass counts the documents of each size.
+    words = texts.select(F.explode(F.array_append("buckets", -size)).alias("bucket"))
+    spread = dict(words.groupBy("bucket").count().collect())
+    up_to = list(accumulate(spread.get(-own, 0) for own in range(1, WORD_BUCKETS + 1)))
+    usual = 1 + bisect_left(up_to, _USUAL_SHARE * up_to[-1])
+    discount = F.pow(F.least(usual / size, F.lit(1.0)), 2)
+    # One sum holds both the number of new words, in its low bits, and their spread.
+    unit = 2 * WORD_BUCKETS
+    worth = [spread.get(bucket, 0) * unit + 1 for bucket in range(WORD_BUCKETS)]
+    new, gain = F.col("added") % unit, F.floor(F.col("added") / unit)
+    seeds = []
     while len(seeds) < count:
-        is_covered = F.lit(bytes(bucket in covered for bucket in range(WORD_BUCKETS)))
-        new = F.filter("buckets", lambda bucket: F.substring(is_covered, bucket + 1, 1) == F.lit(bytes(1)))
-        mostly_new = texts.where(2 * F.array_size(new if covered else "buckets") > F.array_size("buckets"))
-        drawn = mostly_new.orderBy("lot", "buckets").limit(_TRIED_PER_SEED * count).collect()
-        if not drawn:
+        table = F.from_json(F.lit(json.dumps(worth)), "array<long>")
+        added = F.aggregate("buckets", F.lit(0).cast("long"), lambda total, bucket: total + table[bucket])
+        scored = texts.withColumn("added", added).withColumn("score", F.when(2 * new > size, gain * discount))
+        best = scored.orderBy(F.desc_nulls_last("score"), "buckets").first()
+        if best is None or best["score"] is None:
             break
-        tried = [set(row["buckets"]) for row in drawn]
-        while len(seeds) < count and (tried := [own for own in tried if len(own - covered) > len(own) / 2]):
-            seeds.append(max(tried, key=lambda words: sum(spread[bucket] for bucket in words - covered)))
-            covered |= seeds[-1]
+        seeds.append(set(best["buckets"]))
+        for bucket in seeds[-1]:
+            worth[bucket] = 0
     return seeds
 
 
@@ -108,10 +122,10 @@ def learn_topics(docs: DataFrame, topics: int = TOPICS) -> Topics:
     """
     if not 1 <= topics <= len(ascii_lowercase):
         raise ValueError(f"topics must lie between 1 and {len(ascii_lowercase)}")
-    names, lot = ascii_lowercase[:topics], F.pmod(F.xxhash64("doc_id"), F.lit(2**53))
+    names = ascii_lowercase[:topics]
     buckets = F.array_distinct(F.transform(words_of("text"), _bucket))
     with scratch_scope(docs.sparkSession):
-        texts = materialize(docs.select(lot.alias("lot"), buckets.alias("buckets")))
+        texts = materialize(docs.select(buckets.alias("buckets")))
         seeds = _seeds(texts, topics)
         holders = ([name for name, seed in zip(names, seeds) if bucket in seed] for bucket in range(WORD_BUCKETS))
         model = Topics(names, "".join(own[0] if len(own) == 1 else _ABSTAINS for own in holders).encode())
