@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of
-from tests.llm.samples import FILLERS, docs_of, odd_documents, table
-from trackterm.llm.mixing import UNKNOWN, Margin, mix, rake, word_count
+from tests.llm.samples import FILLERS, docs_of, odd_documents, prose, table
+from trackterm.llm.mixing import UNKNOWN, Margin, default_margins, mix, rake, word_count
 from trackterm.llm.topics import DEFAULT_TOPIC, WORD_BUCKETS, _seeds, learn_topics
 
 TARGETS = {"source": {"web": 2, "books": 1, "news": 1}, "lang": {"en": 1, "de": 1}, "topic": {"art": 1, "law": 3}}
@@ -135,6 +135,19 @@ def test_starting_documents_are_the_best_of_the_whole_corpus_as_by_a_plain_loop(
     assert _seeds(texts.repartition(5), 4) == expected
 
 
+@pytest.mark.parametrize("counted", [None, "size"])
+def test_the_default_mix_labels_each_text_once_and_draws_as_its_margins_do(spark, counted):
+    texts = [*((n, prose(30, n)) for n in range(200)), *odd_documents()]
+    rows = [(*row, None if n % 3 else "web", "en", n % 9) for n, row in enumerate(texts)]
+    columns = {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string(), "lang": pa.string()}
+    docs, tokens = table(spark, rows, **columns, size=pa.int64()), F.col(counted) if counted else None
+    sample, plain = mix(docs, tokens=tokens), mix(docs, default_margins(docs), tokens)
+    assert "split(" not in sample._jdf.queryExecution().executedPlan().toString()
+    found = ("row.*", F.array_join("categories", "/"), "tokens", "probability", "is_met")
+    assert sample.count() > 50 and sample.dtypes == plain.dtypes
+    assert_rows(sample.select(*found), rows_of(plain.select(*found)))
+
+
 def test_odd_rows_pass_unchanged_when_everything_is_wanted(spark):
     rows = [(*row, None if n % 2 else "web", None) for n, row in enumerate(odd_documents())]
     columns = {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string(), "lang": pa.string()}

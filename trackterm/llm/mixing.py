@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trackterm.llm.topics import learn_topics, words_of
 from trackterm.operators.joins import lookup_join
-from trackterm.workspace import materialize_and_measure, release
+from trackterm.workspace import materialize, materialize_and_measure, release
 
 UNKNOWN = "unknown"
 TOKEN_SHARE = 0.5
@@ -58,8 +58,11 @@ class Margin:
 
 def default_margins(docs: DataFrame) -> list[Margin]:
     """Damp large sources strongly, large languages less, and large topics, as learned from ``docs``, a little."""
-    topic = Margin(learn_topics(docs).of(), exponent=0.9, within="lang")
-    return [Margin("source", exponent=0.5), Margin("lang", exponent=0.7), topic]
+    return _damping_margins(learn_topics(docs).of())
+
+
+def _damping_margins(topic: Column | str) -> list[Margin]:
+    return [Margin("source", exponent=0.5), Margin("lang", exponent=0.7), Margin(topic, exponent=0.9, within="lang")]
 
 
 def word_count(text: str = "text") -> Column:
@@ -143,26 +146,44 @@ def rake(
         fitted = fitted.withColumn("rate", F.least(ahead, F.lit(_LARGEST_RATE)))
 
 
+def _with_topics(docs: DataFrame, row: Column, tokens: Column | None) -> DataFrame:
+    """``(row, source, lang, topic, tokens)``, stored so that fitting and drawing share one reading of each text."""
+    topics, ballots = learn_topics(docs), F.col("ballots")
+    given = [] if tokens is None else [tokens.alias("tokens")]
+    voted = docs.select(row.alias("row"), "source", "lang", topics.ballots().alias("ballots"), *given)
+    if tokens is None:
+        # Each word casts one ballot, so this is ``word_count`` without a second split.
+        voted = voted.withColumn("tokens", F.octet_length(ballots).cast("long") + 1)
+    return materialize(voted.select("row", "source", "lang", topics.elected(ballots).alias("topic"), "tokens"))
+
+
 def mix(
     docs: DataFrame,
     margins: Sequence[Margin] | None = None,
     tokens: Column | None = None,
     token_share: float = TOKEN_SHARE,
     seed: int = 0,
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """The sampled documents: ``(row, categories, tokens, probability, is_met)``; ``row`` holds all input columns.
+    """The sampled documents: ``(row, categories, tokens, probability, is_met)``; ``row`` holds the input ``columns``.
+
+    Without ``margins``, :func:`default_margins` apply, and those columns are stored once with each document's topic in
+    the shared folder. They must include ``doc_id``.
 
     A document is drawn if a hash of its id and the seed falls below its cell's probability, so every run and every
     repeated task draws the same ones, and rows with one id, null included, share their fate within a cell. A null
     category counts as ``UNKNOWN``, a null text as empty, and an empty table gives no rows. A very long text is held
     whole by one task. See :func:`rake` for ``is_met``.
     """
-    margins = default_margins(docs) if margins is None else margins
+    row = F.struct(*columns)
+    if margins is None:
+        docs = _with_topics(docs, row, tokens)
+        row, margins, tokens = F.col("row"), _damping_margins("topic"), F.col("tokens")
     tokens = word_count() if tokens is None else tokens
     keys = _keys(margins)
     cells = rake(docs, margins, tokens, token_share).select(*keys, "probability", "is_met")
     categories = (key.alias(name) for name, key in keys.items())
-    rows = docs.select(F.struct("*").alias("row"), tokens.alias("tokens"), *categories)
+    rows = docs.select(row.alias("row"), tokens.alias("tokens"), *categories)
     draw = F.pmod(F.xxhash64(F.lit(seed), "row.doc_id"), F.lit(2**53)) / 2**53
     drawn = lookup_join(rows, cells, list(keys)).where(draw < F.col("probability"))
     return drawn.select("row", F.array(*keys).alias("categories"), "tokens", "probability", "is_met")

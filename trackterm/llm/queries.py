@@ -144,7 +144,8 @@ def verified_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents drawn for a mix of half the tokens that is more even by source, language and topic."""
     categories = (F.col("categories")[number].alias(name) for number, name in enumerate(("source", "lang", "topic")))
-    return mix(documents(spark, data_dir)).select("row.doc_id", *categories, "tokens", "probability", "is_met")
+    drawn = mix(documents(spark, data_dir), columns=["doc_id"])
+    return drawn.select("row.doc_id", *categories, "tokens", "probability", "is_met")
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:

@@ -13,11 +13,10 @@ from dataclasses import dataclass
 from itertools import accumulate
 from string import ascii_lowercase
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackterm.workspace import materialize, scratch_scope
-
 TOPICS = 8
 WORD_BUCKETS = 2**16
 PASSES = 3
@@ -42,15 +41,15 @@ def _bucket(word: Column) -> Column:
 
 
 def _winner(ballots: Column, names: str) -> Column:
-    """The commonest of the letters ``names`` in an array, the later one in a tie, and null if none occurs."""
+    """The commonest of the letters ``names`` in a string, the later one in a tie, and null if none occurs."""
 
     def most(letters: Column) -> Column:
         counts = (F.octet_length(letters) - F.octet_length(F.replace(letters, F.lit(name))) for name in names)
         tally = (F.struct(count.alias("votes"), F.lit(name).alias("name")) for count, name in zip(counts, names))
-        return F.when(F.trim(letters) != "", F.array_max(F.array(*tally))["name"])
+        return F.when(letters != "", F.array_max(F.array(*tally))["name"])
 
-    # Binding the joined letters to a name computes them once, and not once per topic.
-    return F.transform(F.array(F.array_join(ballots, "")), most)[0]
+    # Binding the letters that vote to a name computes them once, and not once per topic.
+    return F.transform(F.array(F.replace(ballots, F.lit(_ABSTAINS))), most)[0]
 
 
 @dataclass(frozen=True)
@@ -63,17 +62,26 @@ class Topics:
     def ballot(self, bucket: Column) -> Column:
         return F.substring(F.lit(self.votes), bucket + 1, 1).cast("string")
 
+    def ballots(self, text: Column | str = "text") -> Column:
+        """A string of one byte for each word of a whole text: the letter that it votes for, or a space."""
+        return F.array_join(F.transform(words_of(text), lambda word: self.ballot(_bucket(word))), "")
+
+    def elected(self, ballots: Column) -> Column:
+        """The topic that wins such a string."""
+        return F.coalesce(F.concat(F.lit("topic "), _winner(ballots, self.names)), F.lit(DEFAULT_TOPIC))
+
     def of(self, text: Column | str = "text") -> Column:
         """The topic of a whole text."""
-        ballots = F.transform(words_of(text), lambda word: self.ballot(_bucket(word)))
-        return F.coalesce(F.concat(F.lit("topic "), _winner(ballots, self.names)), F.lit(DEFAULT_TOPIC))
+        return self.elected(self.ballots(text))
 
 
 def _refit(labelled: DataFrame, names: str) -> Topics:
     """The votes that follow from ``(topic, buckets)``. At most one row per bucket reaches the driver."""
-    uses = [F.count_if(F.col("topic") == name) for name in names]
+    # Topics are compared once per document, and not once per word.
+    flagged = labelled.select("buckets", *((F.col("topic") == name).alias(name) for name in names))
+    uses = [F.count_if(name) for name in names]
     # Every document also holds the bucket -1, whose row therefore has the sizes of the topics.
-    words = labelled.select("topic", F.explode(F.array_append("buckets", -1)).alias("bucket"))
+    words = flagged.select(*names, F.explode(F.array_append("buckets", -1)).alias("bucket"))
     counts = {bucket: used for bucket, *used in words.groupBy("bucket").agg(*uses).collect()}
     sizes, votes = counts.pop(-1, ()), [_ABSTAINS] * WORD_BUCKETS
     for bucket, used in counts.items():
@@ -124,11 +132,15 @@ def learn_topics(docs: DataFrame, topics: int = TOPICS) -> Topics:
         raise ValueError(f"topics must lie between 1 and {len(ascii_lowercase)}")
     names = ascii_lowercase[:topics]
     buckets = F.array_distinct(F.transform(words_of("text"), _bucket))
-    with scratch_scope(docs.sparkSession):
-        texts = materialize(docs.select(buckets.alias("buckets")))
+    # Spark's cache hands arrays back as they are, where Parquet would decode each element again in every pass.
+    texts = docs.select(buckets.alias("buckets")).persist(StorageLevel.DISK_ONLY)
+    try:
         seeds = _seeds(texts, topics)
         holders = ([name for name, seed in zip(names, seeds) if bucket in seed] for bucket in range(WORD_BUCKETS))
         model = Topics(names, "".join(own[0] if len(own) == 1 else _ABSTAINS for own in holders).encode())
         for _ in range(PASSES):
-            model = _refit(texts.withColumn("topic", _winner(F.transform("buckets", model.ballot), names)), names)
+            ballots = F.array_join(F.transform("buckets", model.ballot), "")
+            model = _refit(texts.withColumn("topic", _winner(ballots, names)), names)
+    finally:
+        texts.unpersist()
     return model
