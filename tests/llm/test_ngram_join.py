@@ -12,8 +12,10 @@ import pytest
 
 from tests.comparison import assert_rows, rows_of
 from tests.llm.samples import components, docs_of, odd_documents, words
-from trackterm.llm import queries
+from tests.test_execution_plans import final_plan
+from trackterm.llm import ngram_join, queries
 from trackterm.llm.ngram_join import JaccardJoin, drop_near_duplicates
+from trackterm.operators.joins import union_all
 
 
 def shingle_set(text: str | None, size: int = 5) -> frozenset:
@@ -71,6 +73,32 @@ def test_odd_rows_and_the_exact_threshold(spark, without_broadcasts):
     assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in (None, 1, 2, 3, 4, 5, 6, 10, 12, 13)])
 
 
+def test_repeated_rows_and_ids_and_nulls_may_lie_in_different_tasks(spark):
+    said = words(44, 7)
+    first, middle, last = (" ".join(said[start : start + 36]) for start in (0, 4, 8))
+    repeated = [(1, first), (3, last)]
+    tasks = [repeated * 2, repeated, [(2, middle), (4, None)], [(1, "another text")], [(None, first.upper())]]
+    join = JaccardJoin(union_all(*(docs_of(spark, rows).coalesce(1) for rows in tasks)))
+    assert_rows(join.pairs(), [(1, 2, 28 / 36), (2, 3, 28 / 36)])
+    assert_rows(join.groups(), [(1, 32, 1), (3, 32, 1)] * 3 + [(2, 32, 1), (4, 0, 4), (1, 1, 1), (None, 32, 1)])
+
+
+def test_the_shingles_are_shuffled_once_and_a_common_one_once_per_slice(spark, without_broadcasts, monkeypatch):
+    plans, sent, materialize = [], [], ngram_join.materialize
+
+    def watched(rows):
+        plans.append(final_plan(rows.select("*")))
+        if "shingles" in rows.columns:
+            sent.extend(shingle for row in rows.collect() for shingle in row.shingles)
+        return materialize(rows)
+
+    monkeypatch.setattr(ngram_join, "materialize", watched)
+    JaccardJoin(docs_of(spark, [(n, " ".join([*words(44, 8), f"end{n}"])) for n in range(50)]).coalesce(1))
+    # The second exchange carries one row per passage.
+    assert "".join(plans).count("- Exchange hashpartitioning(shingle") == 2
+    assert len(sent) == 40 + 50
+
+
 def test_a_large_family_of_near_copies_is_verified_once_per_member(spark, monkeypatch):
     base, verified, verify = words(120, 5), [], JaccardJoin._verify
     rows = [(n, " ".join([*base[: n % 120], f"edit{n}", *base[n % 120 + 1 :]])) for n in range(1500)]

@@ -6,7 +6,8 @@ meet. The join has five steps:
 1. Equal sets collapse into one, and sets with too many shingles that no other set has are put aside. In a typical
    corpus that is nine in ten, and it is found with packed hashes, without ever making a row per shingle.
 2. Shingles that exactly the same sets hold, such as those of a shared passage, are represented by the least of them,
-   with their number as its weight. The sets are ordered rare-first, and each prefix shingle is a *signature*.
+   with their number as its weight, at the cost of one shuffle of the shingles. The sets are ordered rare-first, and
+   each prefix shingle is a *signature*.
 3. Where too many sets share a signature, it is extended by each shingle that could be the next one in common, for as
    long as that promises to save work. So one stock passage makes no candidates. Sets are joined on their signatures,
    under the length and positional filters.
@@ -29,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from trackterm.functions.nulls import known
 from trackterm.llm.texts import distinct_per_run, list_array, offsets_of, sliced, split_words
 from trackterm.llm.vectors import entries, list_rows
 from trackterm.operators.graphs import connected_components, resolve_roots
@@ -45,6 +47,7 @@ SETS_PER_LANE = 1_024
 _MAX_CHOICES, _MIN_UNLIKENESS, _MAX_STRAIN, _STRAIN_PER_STEP = 16, 1.25, 6.0, 1.3
 _SHARED = 0
 _PACKED = "bucket int, is_claim boolean, owners array<long>, numbers array<int>"
+_PIECES = "sets array<struct<set_key: long, size: long>>, shingles array<long>"
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,6 +129,24 @@ def _private_counts(docs: DataFrame, shingle_words: int, threshold: float, total
         return materialize(settled.groupBy("bucket").applyInArrow(add_up, "set_key long, private long"))
 
 
+def _lists(rows: np.ndarray, values: pa.Array) -> pa.Array:
+    """A column of lists with each value in the list of its row."""
+    return list_array(values.take(np.argsort(rows)), offsets_of(np.bincount(rows)))
+
+
+def _pieces(sets: pa.RecordBatch) -> pa.RecordBatch:
+    """Cut the sets of one slice into pieces ``(sets, shingles)``: the shingles that exactly those of its sets hold."""
+    keys, firsts = np.unique(sets["set_key"].to_numpy(), return_index=True)
+    owner, shingle = entries(sets["shingles"].take(firsts))
+    distinct, place = np.unique(shingle, return_inverse=True)
+    holders = np.zeros(len(distinct), np.int64)
+    np.bitwise_xor.at(holders, place, keys[owner])
+    _, piece = np.unique(holders, return_inverse=True)
+    held, holder = np.divmod(np.unique(piece[place] * len(keys) + owner), len(keys))
+    sized = pa.StructArray.from_arrays([keys, np.bincount(owner)], ["set_key", "size"])
+    return pa.record_batch({"sets": _lists(held, sized.take(holder)), "shingles": _lists(piece, pa.array(distinct))})
+
+
 def _tally(suffixes: pa.Array, weights: pa.Array) -> pa.Array:
     """For each suffix its weight from every position on, and its weight in each range of hashes."""
     (record, shingle), (_, weight) = entries(suffixes), entries(weights)
@@ -167,7 +188,7 @@ class JaccardJoin:
             for batch in sliced(batches):
                 shingles, bounds, keys = _shingle_sets(batch["text"], shingle_words)
                 sets = pa.record_batch({"set_key": keys, "shingles": list_array(shingles, bounds)})
-                yield sets.filter(keys == batch["set_key"].to_numpy())
+                yield _pieces(sets.filter(keys == batch["set_key"].to_numpy()))
 
         described = docs.mapInArrow(describe, "doc_id long, set_key long, n_shingles long")
         self._members, measured = materialize_and_measure(described, shingles=F.sum("n_shingles"))
@@ -179,8 +200,8 @@ class JaccardJoin:
         open_sets = self._sets.join(private, "set_key", "left").where(unproven).select("doc_id", "set_key")
         texts = lookup_join(docs, open_sets, ["doc_id"])
         release(private)
-        spelled = texts.mapInArrow(spell_out, "set_key long, shingles array<long>").dropDuplicates(["set_key"])
-        self._records = self._rare_first(materialize(spelled))
+        pieces = texts.mapInArrow(spell_out, _PIECES).withColumn("piece", F.monotonically_increasing_id())
+        self._records = self._rare_first(materialize(pieces))
 
     def _prefix_length(self, size: Column) -> Column:
         return size - F.ceil(size * self._threshold.numerator / self._threshold.denominator) + 1
@@ -190,19 +211,14 @@ class JaccardJoin:
         union = F.col("size_a") + F.col("size_b") - overlap
         return overlap.cast("long") * self._threshold.denominator >= union * self._threshold.numerator
 
-    def _rare_first(self, sets: DataFrame) -> DataFrame:
+    def _rare_first(self, pieces: DataFrame) -> DataFrame:
         """``(set_key, size, suffix, weights, rests, parts, typicality, sketch)`` for the sets that may have a partner.
 
         Shingles of one set only come first in the order and match nothing, so just the ``suffix`` after them is kept.
         The ``sketch`` is a random projection, whose variance over sets is about the share of one that another lacks.
         """
-        size = F.size("shingles").cast("long").alias("size")
-        postings = sets.select("set_key", size, F.explode("shingles").alias("shingle"))
-        held = postings.groupBy("shingle").agg(F.count("*").alias("count"), F.bit_xor("set_key").alias("holders"))
-        passages = held.where(F.col("count") > 1).groupBy("count", "holders")
-        passages = passages.agg(F.min("shingle").alias("shingle"), F.count("*").cast("int").alias("weight"))
-        passages = materialize(passages.drop("holders"))
-        records = postings.join(passages, "shingle").groupBy("set_key", "size")
+        # The copies of a repeated row may lie in several slices, and each of those lists the passages of its set.
+        records = _passages(pieces).repartition("set_key").distinct().groupBy("set_key", "size")
         records = records.agg(
             F.sort_array(F.collect_list(F.struct("count", "shingle", "weight"))).alias("ordered"),
             F.sum("weight").alias("shared"),
@@ -219,7 +235,7 @@ class JaccardJoin:
         )
         tally = F.arrow_udf(_tally, "struct<rests: array<long>, parts: array<int>>")("suffix", "weights")
         records = materialize(records.withColumn("tally", tally).select(*records.columns, "tally.*"))
-        release(sets, passages)
+        release(pieces)
         return records
 
     def _extended(self, rows: DataFrame, *carried: str) -> DataFrame:
@@ -289,7 +305,7 @@ class JaccardJoin:
         The first extensions often add shingles that the signature implies, and split nothing yet. So they may multiply
         the pairs for a while, and ``strain`` is by how much they have done so.
         """
-        prefixes = self._prefixes(self._records.join(groups, "set_key"), "group")
+        prefixes = self._prefixes(self._records).join(groups, "set_key")
         buckets = _buckets(prefixes, self._threshold)
         (rows, is_crowded), settled = self._contested(prefixes.withColumn("strain", F.lit(1.0)), buckets), []
         records, carried = self._records.drop("size", "sketch"), ["parent", "strain_per_pair"]
@@ -369,6 +385,24 @@ class JaccardJoin:
         return members.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _passages(pieces: DataFrame) -> DataFrame:
+    """``(set_key, size, count, shingle, weight)`` for each set and each shared passage in it.
+
+    The shingles are shuffled once, to be counted and to meet their passages. They travel with the number of their
+    piece in place of its sets, so the commonest shingle has no more than one row per slice.
+    """
+    pieces, piece = pieces.withColumn("n_sets", F.size("sets")), ["piece", "n_sets"]
+    postings = pieces.select(*piece, F.explode("shingles").alias("shingle"))
+    # Spark shares a shuffle between readers that need the same columns and rows, and the joins need known keys.
+    postings = postings.where(known(*postings.columns)).repartition("shingle")
+    holders = F.bit_xor(F.xxhash64("piece")).alias("holders")
+    held = postings.groupBy("shingle").agg(F.sum("n_sets").alias("count"), holders)
+    passages = held.where(F.col("count") > 1).groupBy("count", "holders")
+    passages = passages.agg(F.min("shingle").alias("shingle"), F.count("*").cast("int").alias("weight"))
+    found = postings.join(passages.hint("shuffle_hash"), "shingle").join(pieces.drop("shingles"), piece)
+    return found.select(F.inline("sets"), "count", "shingle", "weight")
+
+
 def _buckets(rows: DataFrame, threshold: Fraction, *carried: str) -> DataFrame:
     """The signatures that several groups share, with the least size there as ``size_b`` and a bound on the ``pairs``.
 
