@@ -23,7 +23,10 @@ def _is_located() -> Column:
 
 
 def _fixes(reports: DataFrame) -> DataFrame:
-    """Per vessel and time the smallest position, with the smallest real values reported there and its receptions."""
+    """Per vessel and time the smallest position, with the smallest real values reported there and its receptions.
+
+    ``has_rivals`` tells that other positions were reported for that time.
+    """
     values = {
         "speedoverground": has_speed(),
         "courseoverground": has_course(),
@@ -34,23 +37,20 @@ def _fixes(reports: DataFrame) -> DataFrame:
     positions = reports.where(known(*_KEY) & _is_located()).groupBy(*_KEY, *COORDINATES)
     positions = positions.agg(*smallest, F.count("*").alias("receptions"))
     fix = F.min(F.struct(*COORDINATES, *values, "receptions")).alias("fix")
-    return positions.groupBy(*_KEY).agg(fix).select(*_KEY, "fix.*")
+    has_rivals = (F.count("*") > 1).alias("has_rivals")
+    return positions.groupBy(*_KEY).agg(fix, has_rivals).select(*_KEY, "fix.*", "has_rivals")
 
 
 def _spikes(fixes: DataFrame) -> DataFrame:
-    """The keys of the fixes that no ship could reach from either neighbour, although the neighbours agree."""
+    """Add ``is_spike``: no ship could reach the fix from either neighbour, although the neighbours agree."""
 
     def clash(earlier, later) -> Column:
         return is_jump(distance_km(earlier, later), pause(earlier, later))
 
-    earlier = {f"earlier_{name}": F.col("previous")[name] for name in _PLACE}
-    steps = with_previous(fixes.select("mmsi", *_PLACE), "mmsi", "report_time", COORDINATES, None)
-    steps = materialize(steps.withColumns(earlier).drop("previous"))
-    triples = with_previous(steps, "mmsi", "report_time", [*COORDINATES, *earlier], None)
-    middle = F.col("previous")
-    first, last = {name: middle[f"earlier_{name}"] for name in _PLACE}, {name: F.col(name) for name in _PLACE}
-    spikes = triples.where(clash(first, middle) & clash(middle, last) & ~clash(first, last))
-    return spikes.select("mmsi", middle["report_time"].alias("report_time"))
+    triples = with_previous(fixes, "mmsi", "report_time", COORDINATES, and_next=True)
+    first, middle, last = F.col("previous"), {name: F.col(name) for name in _PLACE}, F.col("next")
+    is_spike = clash(first, middle) & clash(middle, last) & ~clash(first, last)
+    return triples.select(*fixes.columns, F.coalesce(is_spike, F.lit(False)).alias("is_spike"))
 
 
 def clean_tracks(reports: DataFrame, output: str, quarantine: str) -> DataFrame:
@@ -60,15 +60,18 @@ def clean_tracks(reports: DataFrame, output: str, quarantine: str) -> DataFrame:
     ``unidentified``, ``no_position``, ``other_position`` at the time of a fix, or ``spike``.
     """
     with scratch_scope(reports.sparkSession):
-        fixes = materialize(_fixes(reports))
-        judged = materialize(fixes.join(_spikes(fixes).withColumn("is_spike", F.lit(True)), _KEY, "left"))
+        judged = materialize(_spikes(_fixes(reports)))
 
-        is_usable = known(*_KEY) & _is_located()
-        unusable = F.when(known(*_KEY), "no_position").otherwise("unidentified")
-        chosen = judged.select(*_KEY, *(F.col(axis).alias(f"fix_{axis}") for axis in COORDINATES), "is_spike")
+        # Any other fix counts all the located reports of its vessel and time.
+        disputed = judged.where(F.col("is_spike") | F.col("has_rivals"))
+        chosen = disputed.select(*_KEY, *(F.col(axis).alias(f"fix_{axis}") for axis in COORDINATES), "is_spike")
         elsewhere = (F.col("longitude") != F.col("fix_longitude")) | (F.col("latitude") != F.col("fix_latitude"))
-        reason = F.when(elsewhere, "other_position").when(F.col("is_spike"), "spike")
-        outvoted = reports.where(is_usable).join(chosen, _KEY).select(*REPORT_COLUMNS, reason.alias("reason"))
-        rejected = reports.where(~is_usable).select(*REPORT_COLUMNS, unusable.alias("reason"))
-        write_table(rejected.unionByName(outvoted.where(known("reason"))), quarantine)
-        return write_table(judged.where(F.col("is_spike").isNull()).drop("is_spike"), output)
+        reason = (
+            F.when(~known(*_KEY), "unidentified")
+            .when(~_is_located(), "no_position")
+            .when(elsewhere, "other_position")
+            .when(F.col("is_spike"), "spike")
+        )
+        explained = reports.join(materialize(chosen), _KEY, "left").select(*REPORT_COLUMNS, reason.alias("reason"))
+        write_table(explained.where(known("reason")), quarantine)
+        return write_table(judged.where(~F.col("is_spike")).drop("is_spike", "has_rivals"), output)

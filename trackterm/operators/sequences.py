Clean track job: judge each fix in one ordering of the tracks

Symptom: clean_track_job read 27.1 million rows to clean 3.2 million reports.
Evidence: The fixes were stored three times, ordered twice and joined back to their spikes, and the quarantine scanned the reports twice and joined them to every fix: 18 stages, 10 of them with scans.
Fix: One ordering gives each fix both neighbours, the judged fixes are stored once, and the quarantine joins one scan of the reports to just the spikes and the fixes with rival positions.
Effect: at 1 GB of input CPU 1062 -> 878 s, shuffle 7.99 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 3.16 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4186 -> 3266 s, shuffle 45.87 -> 27.66 GB, spill 0.00 -> 0.00 GB, read 43.33 -> 18.08 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1065 -> 904 s, shuffle 7.73 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 3.03 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -12,20 +12,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackterm.functions.clock import seconds_between
+from trackterm.functions.nulls import known
 
 RowColumns = Mapping[str, Column]
 PairExpression = Callable[[RowColumns, RowColumns], Column]
 
 
 def with_previous(
-    rows: DataFrame, key: str, time: str, columns: Sequence[str], look_back: int | None = None
+    rows: DataFrame, key: str, time: str, columns: Sequence[str], look_back: int | None = None, and_next: bool = False
 ) -> DataFrame:
     """Add the struct ``previous``: ``time`` and ``columns`` of the key's preceding row, null if there is none.
 
     A caller that ignores gaps of more than ``look_back`` seconds saves a pass by saying so. ``previous`` may then
-    also be null after such a gap.
+    also be null after such a gap. ``and_next`` adds the following row as ``next``, and finds both across any gap.
     """
     values = F.struct(time, *columns)
+    if and_next:
+        return _between_any_gaps(rows, key, time, values)
     if look_back is None:
         return _after_any_gap(rows, key, time, values)
     return _after_short_gap(rows, key, time, values, look_back)
@@ -56,6 +59,17 @@ def _after_any_gap(rows: DataFrame, key: str, time: str, values: Column) -> Data
     return marked.where(~starts_day).drop("_ends_day").unionByName(day_starts)
 
 
+def _between_any_gaps(rows: DataFrame, key: str, time: str, values: Column) -> DataFrame:
+    """The two passes of :func:`_after_any_gap`, each looking both ways."""
+    in_day, across_days = Window.partitionBy(key, "_day").orderBy(time), Window.partitionBy(key).orderBy(time)
+    sides = {"previous": F.lag(values), "next": F.lead(values)}
+    # Shuffling first keeps the struct of values, which doubles its columns, off the network.
+    by_day = rows.withColumn("_day", F.col(time).cast("date")).repartition(key, "_day")
+    marked = by_day.withColumns({name: side.over(in_day) for name, side in sides.items()}).drop("_day")
+    linked = {name: F.coalesce(name, side.over(across_days)) for name, side in sides.items()}
+    return marked.where(known(*sides)).unionByName(marked.where(~known(*sides)).withColumns(linked))
+
+
 def collapse_runs(
     rows: DataFrame,
     key: str,
