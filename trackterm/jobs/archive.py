@@ -2,29 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackterm.functions.reports import report_day
 from trackterm.operators.joins import join_null_safe, lookup_join
 from trackterm.sources import schemas
 from trackterm.sources.store import TableStore
-from trackterm.workspace import materialize, scratch_scope
+from trackterm.workspace import materialize, materialize_and_measure, scratch_scope
 
 ARCHIVE_SCHEMAS = {"reports": f"{schemas.REPORTS}, day date"}
 
 
-def possible_copies(store: TableStore, arrived: DataFrame) -> DataFrame:
+def _span() -> dict[str, Column]:
+    """Aggregates that tell when reports were made. As text, times pass through Python unchanged, whatever the year."""
+    return {
+        "first": F.min("report_time").cast("string"),
+        "last": F.max("report_time").cast("string"),
+        "days": F.collect_set("day").cast("array<string>"),
+        "undated": F.count_if(F.col("day").isNull()),
+    }
+
+
+def possible_copies(store: TableStore, arrived: DataFrame, span: Mapping[str, Any] | None = None) -> DataFrame:
     """The stored reports that may equal one of ``arrived``, found without shuffling the others.
 
     Only the days of the new reports are listed, and of their time-ordered files only the new reports' range of times is
     read. What remains is sifted by the fingerprints of the new reports, which are broadcast if they are few enough.
+    A caller that has measured the ``span`` of the new reports, as :func:`_span` defines it, saves a pass over them.
     """
     time, fingerprint = F.col("report_time"), F.xxhash64(*schemas.REPORT_COLUMNS)
-    # As text the times pass through Python unchanged, whatever their year.
-    first, last = arrived.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    in_range = time.between(*(F.lit(end).cast("timestamp_ntz") for end in (first, last))) | time.isNull()
-    stored = store.read_days_of("reports", arrived).where(in_range).withColumn("fingerprint", fingerprint)
+    span = span or arrived.agg(*(measure.alias(name) for name, measure in _span().items())).first().asDict()
+    in_range = time.between(*(F.lit(span[end]).cast("timestamp_ntz") for end in ("first", "last"))) | time.isNull()
+    days = pa.array([*span["days"], None] if span["undated"] else span["days"], pa.string())
+    stored = store.read_days_of("reports", store.spark.createDataFrame(pa.table({"day": days})))
+    stored = stored.where(in_range).withColumn("fingerprint", fingerprint)
     wanted = arrived.select(fingerprint.alias("fingerprint"))
     return lookup_join(stored, wanted, ["fingerprint"], "left_semi").drop("fingerprint")
 
@@ -34,8 +50,10 @@ def append_missing_reports(store: TableStore, reports: DataFrame) -> None:
     missing = reports.select(*schemas.REPORT_COLUMNS).distinct().select("*", report_day())
     with scratch_scope(store.spark):
         if not store.is_empty("reports"):
-            arrived = materialize(missing)
-            missing = join_null_safe(arrived, possible_copies(store, arrived), arrived.columns, "left_anti")
+            arrived, span = materialize_and_measure(missing, **_span())
+            # Once Spark knows that the copies are few, it removes them without shuffling the new reports.
+            copies = materialize(possible_copies(store, arrived, span).hint("rebalance", "day"))
+            missing = join_null_safe(arrived, copies, arrived.columns, "left_anti")
         store.append("reports", missing, order_by=["report_time"])
 
 
